@@ -1,0 +1,84 @@
+"""The step of `deep_forest` that runs inside a task: finishing a branch that fits in memory."""
+
+import numpy as np
+
+LEAF = -1
+# A split holds its threshold in `number` and has children `left` and `left + 1`; a leaf its value.
+NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("number", "<f8")])
+# Targets this close, relative to their size, differ only by the rounding of their sums.
+PURITY = 1e-12
+
+
+def grow(
+    values: np.ndarray, weights: np.ndarray, totals: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split weighted points until all leaves are pure; give the nodes and each feature's gain.
+
+    `values` has one row per feature. All nodes of a level are searched at once: row f of `orders`
+    lists the points node by node, and within a node by feature f.
+    """
+    nodes, gains = np.zeros(2 * len(weights) - 1, NODE), np.zeros(len(values))
+    orders, targets = np.argsort(values, axis=1, kind="stable"), totals / weights
+    ids, sizes, used = np.array([0]), np.array([len(weights)]), 1
+    while len(ids):
+        starts, first = np.cumsum(sizes) - sizes, orders[0]
+        weight = np.add.reduceat(weights[first], starts)
+        mean = np.add.reduceat(totals[first], starts) / weight
+        spread = np.maximum.reduceat(np.abs(targets[first] - np.repeat(mean, sizes)), starts)
+
+        scores = _split_scores(values, weights, targets, orders, sizes, weight, mean)
+        best = np.maximum.reduceat(scores, starts, axis=1)
+        # Features that divide a node equally well take turns at random.
+        feature = (best * random.uniform(1, 1 + 1e-9, best.shape)).argmax(axis=0)
+        gain = best[feature, np.arange(len(ids))]
+        places = np.arange(len(first))
+        chosen = np.repeat(feature * len(first), sizes) + places
+        winners = np.flatnonzero(scores.take(chosen) == np.repeat(gain, sizes))
+        splits = (gain >= 0) & (spread > PURITY * np.abs(mean))
+        cut = winners[np.searchsorted(winners, starts[splits])]
+
+        feature = feature[splits]
+        below, above = (values[feature, orders[feature, cut + step]] for step in (0, 1))
+        middle, children = below / 2 + above / 2, used + 2 * np.arange(len(cut))
+        nodes["feature"][ids], nodes["number"][ids] = LEAF, mean
+        inner = ids[splits]
+        nodes["feature"][inner], nodes["left"][inner] = feature, children
+        nodes["number"][inner] = np.where(middle < above, middle, below)
+        gains += np.bincount(feature, gain[splits], len(values))
+
+        last_left = np.zeros(len(ids), int)
+        last_left[splits] = cut
+        side = np.zeros(len(weights), "int8")
+        side[orders.take(chosen)] = np.repeat(splits, sizes) * (1 + (places > np.repeat(last_left, sizes)))
+        sides = side.take(orders).ravel()
+        orders = np.hstack([orders.compress(sides == s).reshape(len(values), -1) for s in (1, 2)])
+        left_sizes = cut - starts[splits] + 1
+        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        ids, used = np.concatenate([children, children + 1]), used + 2 * len(cut)
+    return nodes[:used], gains
+
+
+def predict(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The leaf value for each column of `values`."""
+    feature, left, number = (np.ascontiguousarray(nodes[name]) for name in NODE.names)
+    at, moving = np.zeros(values.shape[1], int), np.arange(values.shape[1])
+    while len(moving := moving[feature[at[moving]] != LEAF]):
+        node = at[moving]
+        at[moving] = left[node] + (values[feature[node], moving] > number[node])
+    return number[at]
+
+
+def _split_scores(values, weights, targets, orders, sizes, node_weights, node_means) -> np.ndarray:
+    """The reduction in squared error from cutting after each place; -1 where no cut can go."""
+    whole, mean = np.repeat(node_weights, sizes), np.repeat(node_means, sizes)
+    earlier = np.repeat(np.cumsum(node_weights) - node_weights, sizes)
+    scores = np.empty(orders.shape)
+    for score, feature_values, order in zip(scores, values, orders, strict=True):
+        weight, ordered = weights[order], feature_values[order]
+        left = np.cumsum(weight) - earlier
+        right = whole - left
+        # Deviations from a node's mean add up to zero, so the running sum restarts by itself.
+        deviation = np.cumsum(weight * (targets[order] - mean))
+        allowed = np.append(ordered[:-1] < ordered[1:], False) & (right > 0)
+        score[:] = np.where(allowed, deviation * deviation * whole / (left * np.maximum(right, 1)), -1)
+    return scores

@@ -1,0 +1,29 @@
+"""What the text of a CSV field stands for: a missing value, or a value of which types."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablefit.functions.numbers import DECIMAL, matches, parse_integer
+
+# The texts that mean "no value", quoted or not.
+MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None")
+
+# One flag per type, narrowest first. A value may fit several.
+TYPE_FLAGS = {"bigint": 1, "double": 2, "boolean": 4}
+
+
+def fitting_types(text: Column) -> Column:
+    """The flags of all types that can hold the text; null for a missing value."""
+    return (
+        F.when(parse_integer(text).isNotNull(), TYPE_FLAGS["bigint"] | TYPE_FLAGS["double"])
+        .when(matches(text, DECIMAL), TYPE_FLAGS["double"])
+        .when(matches(text, "(?i)true|false"), TYPE_FLAGS["boolean"])
+        .when(text.isNotNull(), 0)
+    )
+
+
+def common_type(flags: Column) -> Column:
+    """Aggregate `fitting_types` to the narrowest type that holds every value, or ``string``."""
+    shared = F.bit_and(flags)
+    fitting = (F.when(shared.bitwiseAND(flag) > 0, name) for name, flag in TYPE_FLAGS.items())
+    return F.coalesce(*fitting, F.lit("string"))

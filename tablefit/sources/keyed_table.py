@@ -1,0 +1,53 @@
+"""Upserts into plain Parquet: changes are appended, and readers keep each key's newest row."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablefit.operators.grouping import latest_versions
+from tablefit.sources.publishing import new_version, published_versions
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key: the one whose `version` is greatest.
+
+    Applying a batch twice, or after a newer one, changes nothing. Parts are merged like the carries
+    of a binary counter, so after n batches a reader opens at most log2(n) + 1 of them and no row
+    has been rewritten more than log2(n) times.
+    """
+
+    folder: str
+    keys: Sequence[str]
+    version: str
+
+    def upsert(self, changes: DataFrame) -> None:
+        spark = changes.sparkSession
+        parts = published_versions(spark, self.folder)
+        batches = max(parts, default=0)
+        absorbed = set(_live_parts(batches)) - set(_live_parts(batches + 1))
+        if absorbed:
+            older = spark.read.schema(changes.schema).parquet(*(parts[n] for n in absorbed))
+            changes = changes.unionByName(older)
+        with new_version(spark, self.folder) as part:
+            latest_versions(changes, self.keys, self.version).write.parquet(part)
+
+    def live_folders(self, spark: SparkSession) -> list[str]:
+        """The parts that make up the table now. Retention may remove all the others."""
+        parts = published_versions(spark, self.folder)
+        return [parts[number] for number in _live_parts(max(parts, default=0))]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        folders = self.live_folders(spark)
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
+        rows = spark.read.parquet(*folders)
+        return rows if len(folders) == 1 else latest_versions(rows, self.keys, self.version)
+
+
+def _live_parts(batches: int) -> Iterator[int]:
+    """After 13 = 8 + 4 + 1 batches, part 8 holds the first eight, part 12 four more, part 13 one."""
+    while batches:
+        yield batches
+        batches &= batches - 1
