@@ -1,0 +1,68 @@
+"""The streaming jobs from folder to folder. Each follows the files that arrive in `source`."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tablefit.retail import CORRELATION_ORDER, MAIN_FEATURES, MAIN_MEASURES, ROW_KEY, TARGET
+from tablefit.sources.csv_lines import read_csv_lines
+from tablefit.sources.tables import stream_parquet
+from tablefit.streaming import ingest, models, profiles
+
+
+def follow_csv_files(
+    spark: SparkSession, source: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Load arriving cleaned CSV files into a typed table, and quarantine their broken lines."""
+    return ingest.start_csv_ingest(read_csv_lines(spark, source, streaming=True), output, interval)
+
+
+def follow_order_lines(
+    spark: SparkSession, source: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a table of current order lines as new, corrected, repeated and late ones arrive."""
+    return ingest.start_order_upsert(stream_parquet(spark, source), output, interval)
+
+
+def follow_summary(
+    spark: SparkSession, source: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the summary of sales, quantity, discount and profit current."""
+    return profiles.start_summary(stream_parquet(spark, source), MAIN_MEASURES, output, interval)
+
+
+def follow_correlations(
+    spark: SparkSession, source: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the correlation matrix of profit, sales, quantity and discount current."""
+    lines = stream_parquet(spark, source)
+    return profiles.start_correlations(lines, CORRELATION_ORDER, output, interval)
+
+
+def follow_profit_drift(
+    spark: SparkSession, source: str, output: str, baseline: str, interval: str | None = None
+) -> StreamingQuery:
+    """Count arriving profits in the bins of a baseline table, to see whether they have moved."""
+    lines, earlier = stream_parquet(spark, source), spark.read.parquet(baseline)
+    return profiles.start_drift_histogram(lines, earlier, TARGET, output, interval)
+
+
+def follow_linear_model(
+    spark: SparkSession, source: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the linear profit model fitted to all cleaned lines that have arrived."""
+    lines = stream_parquet(spark, source)
+    return models.start_linear_refit(lines, MAIN_FEATURES, TARGET, ROW_KEY, output, interval)
+
+
+def follow_requests(
+    spark: SparkSession, source: str, output: str, model: str, interval: str | None = None
+) -> StreamingQuery:
+    """Answer arriving what-if requests with a published model, each exactly once."""
+    return models.start_whatif(stream_parquet(spark, source), model, output, interval)
+
+
+def follow_model_runs(
+    spark: SparkSession, source: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the daily MSE, RMSE and R2 of each model run current as its scored pairs arrive."""
+    return models.start_daily_metrics(stream_parquet(spark, source), output, interval)

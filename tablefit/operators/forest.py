@@ -71,7 +71,7 @@ class Forest:
         scored = self._look_up_cells(binned) if few_cells else self._ask_trees(_use_all_cores(binned))
         # A mean of training values can leave their range by rounding only.
         lowest, highest = map(F.lit, self.target_range)
-        prediction = F.least(F.greatest("_prediction", lowest), highest)
+        prediction = F.least(F.greatest(F.col("_prediction") + self._origin, lowest), highest)
         answered = scored.withColumn(output, F.when(all_finite(self.features), prediction))
         return answered.drop("_prediction", *self._bin_columns)
 
@@ -95,6 +95,12 @@ class Forest:
             return forest
         return replace(forest, trees=RandomForestRegressionModel.load(f"{path}/trees"))
 
+    @property
+    def _origin(self) -> float:
+        """Trees learn the target's distance from here, or a large offset would drown its variance."""
+        lowest, highest = self.target_range
+        return min(max(0.0, lowest), highest)
+
     @property
     def _bin_columns(self) -> list[str]:
         return [f"_bin{i}" for i in range(len(self.features))]
@@ -212,7 +218,7 @@ def _examples(forest: Forest, rows: DataFrame, key: str, settings: ForestSetting
     bundles = (
         forest._with_bins(rows)
         .groupBy(*forest._bin_columns, draw.alias("bundle"))
-        .agg(F.count("*").alias("weight"), F.avg(column(forest.target)).alias("label"))
+        .agg(F.count("*").alias("weight"), F.avg(column(forest.target) - forest._origin).alias("label"))
     )
     return forest._with_vectors(bundles.repartition(tasks, *identity).sortWithinPartitions(*identity))
 

@@ -77,7 +77,9 @@ def count_in_bins(rows: DataFrame, layouts: Mapping[str, Bins]) -> DataFrame:
         .when(value > F.col("hi"), F.col("count"))
         .otherwise(F.least(number, F.col("count") - 1))
     )
-    return values.groupBy(position, final.alias("bin_no")).agg(F.count("*").alias("n_values"))
+    # Filters cannot pass a generator. One pushed into the search would double in size at each step.
+    binned = values.select(position, F.explode(F.array(final)).alias("bin_no"))
+    return binned.groupBy(position, number).agg(F.count("*").alias("n_values"))
 
 
 def histograms(

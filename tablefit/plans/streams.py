@@ -1,75 +1,75 @@
 """The streaming jobs run over the retailer's tables until they have read everything."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tablefit.jobs import following
 from tablefit.jobs.training import publish_model
 from tablefit.plans.inputs import fit_profit_model, profit_examples
-from tablefit.retail import CORRELATION_ORDER, MAIN_FEATURES, MAIN_MEASURES, ROW_KEY, TARGET
-from tablefit.sources.csv_lines import read_csv_lines
 from tablefit.sources.publishing import read_published
-from tablefit.sources.tables import read_table, stream_parquet, table_path
+from tablefit.sources.tables import table_path
 from tablefit.sources.workspace import scratch_path
-from tablefit.streaming import ingest, models, profiles
+from tablefit.streaming.ingest import order_lines_table, read_ingested
+from tablefit.streaming.models import daily_metrics_table, read_answers
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the cleaned CSV files as they arrive; return what became of each file's lines."""
-    output = scratch_path(spark, "csv-ingest")
-    lines = read_csv_lines(spark, table_path(data_dir, "cleaned_csv"), streaming=True)
-    ingest.start_csv_ingest(lines, output).awaitTermination()
-    return ingest.read_ingested(spark, output)["files"]
+    output = _drain(spark, following.follow_csv_files, table_path(data_dir, "cleaned_csv"))
+    return read_ingested(spark, output)["files"]
 
 
 def stream_prepared_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert new, corrected, repeated and late order lines; return the table of current ones."""
-    output = scratch_path(spark, "order-upsert")
-    ingest.start_order_upsert(_stream(spark, data_dir, "order_lines"), output).awaitTermination()
-    return ingest.order_lines_table(output).read(spark)
+    output = _drain(spark, following.follow_order_lines, table_path(data_dir, "order_lines"))
+    return order_lines_table(output).read(spark)
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the summary of the main measures current; return the last one."""
-    lines, output = _stream(spark, data_dir, "cleaned_lines"), scratch_path(spark, "summary")
-    profiles.start_summary(lines, MAIN_MEASURES, output).awaitTermination()
+    output = _drain(spark, following.follow_summary, table_path(data_dir, "cleaned_lines"))
     return read_published(spark, output, "summary")
 
 
 def stream_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the correlation matrix of the main measures current; return the last one."""
-    lines, output = _stream(spark, data_dir, "cleaned_lines"), scratch_path(spark, "correlations")
-    profiles.start_correlations(lines, CORRELATION_ORDER, output).awaitTermination()
+    output = _drain(spark, following.follow_correlations, table_path(data_dir, "cleaned_lines"))
     return read_published(spark, output, "correlations")
 
 
 def stream_profit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count incoming profits in the cleaned table's bins, to see whether they have moved."""
-    export, output = _stream(spark, data_dir, "order_lines"), scratch_path(spark, "profit-drift")
-    baseline = read_table(spark, data_dir, "cleaned_lines")
-    profiles.start_drift_histogram(export, baseline, TARGET, output).awaitTermination()
+    """Count incoming profits in the cleaned table's bins; return both counts for every bin."""
+    source, baseline = table_path(data_dir, "order_lines"), table_path(data_dir, "cleaned_lines")
+    output = _drain(spark, following.follow_profit_drift, source, baseline=baseline)
     return read_published(spark, output, "histogram")
 
 
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the linear profit model fitted to all lines so far; return the last fit."""
-    lines, output = _stream(spark, data_dir, "cleaned_lines"), scratch_path(spark, "linear-refit")
-    models.start_linear_refit(lines, MAIN_FEATURES, TARGET, ROW_KEY, output).awaitTermination()
+    output = _drain(spark, following.follow_linear_model, table_path(data_dir, "cleaned_lines"))
     return read_published(spark, output, "fit")
 
 
 def stream_whatif_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer what-if requests as they arrive with the stored linear model, each exactly once."""
-    model, output = scratch_path(spark, "linear-model"), scratch_path(spark, "whatif")
+    source, model = table_path(data_dir, "scenario_inputs"), scratch_path(spark, "linear-model")
     publish_model(spark, fit_profit_model(profit_examples(spark, data_dir)), model)
-    models.start_whatif(_stream(spark, data_dir, "scenario_inputs"), model, output).awaitTermination()
-    return models.read_answers(spark, output).select("scenario_id", "status", "prediction")
+    output = _drain(spark, following.follow_requests, source, model=model)
+    return read_answers(spark, output).select("scenario_id", "status", "prediction")
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each run's MSE, RMSE and R2 per day while pairs arrive, some late and some twice."""
-    output = scratch_path(spark, "daily-metrics")
-    models.start_daily_metrics(_stream(spark, data_dir, "holdout_pairs"), output).awaitTermination()
-    return models.daily_metrics_table(output).read(spark)
+    output = _drain(spark, following.follow_model_runs, table_path(data_dir, "holdout_pairs"))
+    return daily_metrics_table(output).read(spark)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, table))
+def _drain(
+    spark: SparkSession, job: Callable[..., StreamingQuery], source: str, **inputs: str
+) -> str:
+    """Run a job on all that its source holds now, and give its new output folder."""
+    output = scratch_path(spark, job.__name__)
+    job(spark, source, output, **inputs).awaitTermination()
+    return output

@@ -11,7 +11,8 @@ from tablefit.functions.columns import column, columns_of
 from tablefit.sources.csv_types import MISSING_TOKENS, common_type, fitting_types
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Unless the quote is also named as its own escape, the reader drops NUL characters next to it.
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 EXPORT_DIALECT = DIALECT | {
     "lineSep": "\n",

@@ -27,7 +27,9 @@ def read_csv_lines(spark: SparkSession, source: str, streaming: bool = False) ->
         archive = stream_parquet(spark, source) if streaming else spark.read.parquet(source)
         return archive.select("file_name", "line_text")
     reader = stream_reader(spark) if streaming else spark.read
-    return reader.text(source).select("_metadata.file_name", F.col("value").alias("line_text"))
+    # Spark gives the name as it stands in a URL, where a plus sign is no space.
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return reader.text(source).selectExpr(file_name, "value AS line_text")
 
 
 def key_text() -> Column:

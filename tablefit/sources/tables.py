@@ -37,7 +37,11 @@ def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few tuples. Arrow makes it part of the plan, so no Python task has to run."""
+    """A table of a few tuples, in one partition so that it is written as one file, in order.
+
+    Arrow makes the values part of the plan, so no Python task has to run.
+    """
     fields = StructType.fromDDL(schema)
     values = list(zip(*records, strict=True)) or [()] * len(fields)
-    return spark.createDataFrame(pa.table([pa.array(v) for v in values], fields.names), fields)
+    table = pa.table([pa.array(cells) for cells in values], fields.names)
+    return spark.createDataFrame(table, fields).coalesce(1)
