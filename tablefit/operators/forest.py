@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column
@@ -32,22 +32,23 @@ from tablefit.sources.workspace import shared_folder
 THRESHOLD_PROBES = 1000
 EXAMPLES_PER_TASK = 100_000
 MAX_LOOKUP_CELLS = 50_000
+MAX_BUNDLES_PER_CELL = 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Bootstrap trees on squared error, with every feature eligible at every split.
 
-    Tables of up to `row_draws_up_to` training rows are resampled row by row. In larger ones each
-    cell is divided at random into `bundles_per_cell` bundles.
+    A table of up to `bundles` training rows is resampled row by row. A larger one is divided at
+    random into about that many bundles of alike rows, and at least one for each occupied cell.
+    `math.inf` keeps single rows at any size.
     """
 
     trees: int = 200
     max_depth: int = 6
     bins: int = 32
     seed: int = DEFAULT_SEED
-    row_draws_up_to: float = 20_000
-    bundles_per_cell: int = 8
+    bundles: float = 10_000
 
 
 @dataclass(frozen=True)
@@ -209,18 +210,31 @@ def _choose_thresholds(probes: np.ndarray, bins: int) -> list[float]:
 
 def _examples(forest: Forest, rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
     """The weighted examples that the bootstrap draws from, in an order that retries repeat."""
-    draw, most = F.xxhash64(column(key), F.lit(settings.seed)), forest.n_train
-    if forest.n_train > settings.row_draws_up_to:
-        draw = F.pmod(draw, F.lit(settings.bundles_per_cell))
-        most = min(most, math.prod(forest._bin_counts) * settings.bundles_per_cell)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, most // EXAMPLES_PER_TASK)
-    identity = [*forest._bin_columns, "bundle"]
-    bundles = (
-        forest._with_bins(rows)
-        .groupBy(*forest._bin_columns, draw.alias("bundle"))
-        .agg(F.count("*").alias("weight"), F.avg(column(forest.target) - forest._origin).alias("label"))
+    cell, most = forest._bin_columns, forest.n_train
+    examples = forest._with_bins(rows).select(
+        *cell,
+        F.xxhash64(column(key), F.lit(settings.seed)).alias("draw"),
+        F.lit(1).alias("weight"),
+        (column(forest.target) - forest._origin).alias("total"),
     )
-    return forest._with_vectors(bundles.repartition(tasks, *identity).sortWithinPartitions(*identity))
+    if forest.n_train > settings.bundles:
+        examples = _bundle(examples, cell, forest.n_train / settings.bundles)
+        most = min(most, math.prod(forest._bin_counts) + int(settings.bundles))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, most // EXAMPLES_PER_TASK)
+    ordered = examples.repartition(tasks, *cell, "draw").sortWithinPartitions(*cell, "draw")
+    return forest._with_vectors(ordered.withColumn("label", F.expr("total / weight")))
+
+
+def _bundle(examples: DataFrame, cell: Sequence[str], rows_per_bundle: float) -> DataFrame:
+    """Sum each cell's rows into as many bundles as its size calls for."""
+
+    def merge(table: DataFrame, bundles: Column) -> DataFrame:
+        drawn = table.withColumn("draw", F.pmod("draw", bundles)).groupBy(*cell, "draw")
+        return drawn.agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
+
+    # The first merge leaves so few rows per cell that a window can count the largest one.
+    cell_rows = F.sum("weight").over(Window.partitionBy(*cell))
+    return merge(merge(examples, F.lit(MAX_BUNDLES_PER_CELL)), F.ceil(cell_rows / rows_per_bundle))
 
 
 def _use_all_cores(rows: DataFrame) -> DataFrame:

@@ -60,9 +60,12 @@ def linear_errors_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_mllib_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE and R2 of the profit model when it is fitted as MLlib stages."""
     examples = profit_examples(spark, data_dir)
-    stages = fit_mllib_linear(training_rows(examples), MAIN_FEATURES, TARGET)
-    pairs = stages.transform(held_out_rows(examples)).withColumnRenamed(TARGET, "actual")
-    return metric_rows(regression_metrics(pairs))
+    training, test = training_rows(examples), held_out_rows(examples)
+    if training.isEmpty():
+        scored = test.selectExpr("*", "double(NULL) AS predicted")
+    else:
+        scored = fit_mllib_linear(training, MAIN_FEATURES, TARGET).transform(test)
+    return metric_rows(regression_metrics(scored.withColumnRenamed(TARGET, "actual")))
 
 
 def linear_wide_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_a_stored_forest_predicts_as_the_fitted_one(spark, forest, lines, tmp_pa
 
 
 def test_drawing_bundles_gives_nearly_the_forest_of_drawing_rows(spark, forest, lines):
-    bundled = fit_forest(lines, MAIN_FEATURES, "profit", "row_id", replace(QUICK, row_draws_up_to=0))
+    bundled = fit_forest(lines, MAIN_FEATURES, "profit", "row_id", replace(QUICK, bundles=2000))
     assert predictions_of(bundled, lines).corr(predictions_of(forest, lines)) > 0.995
     shares = ([row.importance for row in model.importances(spark).collect()] for model in (bundled, forest))
     assert next(shares) == pytest.approx(next(shares), abs=0.02)
