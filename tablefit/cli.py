@@ -6,16 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefit.jobs import analysis, following, loading, preparation, scoring, training
+from tablefit.jobs import analysis, loading, preparation, scoring, training
 from tablefit.sources.publishing import read_published
+from tablefit.streaming import following
 
 OPTIONS = {
     "source": {"help": "the input file or folder, or the output of the job that comes before"},
     "output": {"help": "the folder in which results are published"},
     "table": {"help": "the name of a published table"},
-    "--any-layout": {"action": "store_true", "help": "take names and types from the CSV files"},
     "--target": {"required": True, "help": "the column to chart or to predict"},
     "--features": {"required": True, "nargs": "+", "help": "the columns to predict from"},
+    "--trees": {"type": int, "help": "how many trees to grow"},
+    "--max-depth": {
+        "type": lambda text: None if text == "full" else int(text),
+        "help": "how deep a tree may grow; 'full' grows it until its leaves are pure",
+    },
     "--model": {"required": True, "help": "the output of a job that publishes a model"},
     "--baseline": {"required": True, "help": "the Parquet table to compare with"},
     "--interval": {"help": "such as '1 minute'; without it, stop when all input is read"},
@@ -47,10 +52,13 @@ JOBS = {
     "prepare": (preparation.run_preparation, "source output"),
     "raw-to-model": (preparation.run_raw_to_model, "source output"),
     "load": (loading.run_typed_load, "source output"),
-    "describe": (analysis.run_description, "source output --any-layout"),
-    "analyse": (analysis.run_profit_analysis, "source output --any-layout"),
-    "distribution": (analysis.run_distribution, "source output --target --any-layout"),
-    "train-forest": (training.run_forest_training, "source output --features --target --any-layout"),
+    "describe": (analysis.run_description, "source output"),
+    "analyse": (analysis.run_profit_analysis, "source output"),
+    "distribution": (analysis.run_distribution, "source output --target"),
+    "train-forest": (
+        training.run_forest_training,
+        "source output --features --target --trees --max-depth",
+    ),
     "score": (scoring.run_batch_scoring, "source output --model"),
     "whatif": (scoring.run_whatif, "source output --model"),
     "follow-csv": (following.follow_csv_files, "source output --interval"),
@@ -73,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+            command.add_argument(option, default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
 
 

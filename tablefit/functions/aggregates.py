@@ -59,7 +59,7 @@ def approximate_quartiles(value: Column, rank_error: float = DEFAULT_RANK_ERROR)
 
 
 def error_metrics(actual: Column, predicted: Column) -> list[Column]:
-    """``mse, rmse, r2`` over the complete pairs. R2 is null if their actual values are all equal."""
+    """``mse, rmse, r2`` over the complete pairs. R2 is null if all their actuals are equal."""
     residual = actual - predicted
     paired = F.when(predicted.isNotNull(), actual)
     mse = F.avg(residual * residual)

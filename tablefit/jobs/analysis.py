@@ -1,13 +1,10 @@
 """Describe the cleaned CSV files, chart a column's distribution, and fit the linear model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import DEFAULT_RANK_ERROR
 from tablefit.functions.columns import column
-from tablefit.jobs.loading import load_lines, load_table
+from tablefit.jobs.loading import load_split_table, load_table
 from tablefit.operators.correlation import correlation_matrix, heat_map
 from tablefit.operators.density import kernel_densities
 from tablefit.operators.evaluation import actual_and_predicted, ideal_line, metric_rows
@@ -21,70 +18,52 @@ from tablefit.operators.profile import (
     summary_layout,
 )
 from tablefit.operators.roles import model_rows, require_numeric
-from tablefit.operators.split import held_out_rows, random_split, weighted_split
+from tablefit.operators.split import held_out_rows
 from tablefit.retail import (
-    CSV_HEADER,
+    CORRELATION_ORDER,
     CSV_HEADINGS,
     DERIVED_FEATURES,
     MAIN_FEATURES,
-    ROW_KEY,
+    MAIN_MEASURES,
     TARGET,
     headings,
 )
-from tablefit.sources.csv_lines import key_text, parse_records
 from tablefit.sources.publishing import new_version, publish, write_tables
 from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import cached
 
 FEATURES = headings(MAIN_FEATURES)
+MEASURES = headings(MAIN_MEASURES)
 PROFIT = CSV_HEADINGS[TARGET]
 
 
-def run_description(
-    spark: SparkSession, source: str, output: str, any_layout: bool = False
-) -> dict[str, DataFrame]:
+def run_description(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Describe sales, quantity, discount and profit in the cleaned CSV files.
 
     Publishes ``columns``, ``preview``, ``statistics`` and ``correlations``, and the last two again
     for reading: as the eight-row ``summary`` and as a ``heat_map`` labelled to two decimals.
     """
-    with cached(load_table(spark, source, any_layout)) as table, new_version(spark, output) as folder:
-        return _write_description(table, folder, FEATURES, PROFIT)
+    table = load_table(spark, source)
+    require_numeric(table, MEASURES)
+    with cached(table.select(*MEASURES)) as measures, new_version(spark, output) as folder:
+        return _write_description(table, measures, folder)
 
 
-def run_profit_analysis(
-    spark: SparkSession, source: str, output: str, any_layout: bool = False
-) -> dict[str, DataFrame]:
+def run_profit_analysis(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Describe the cleaned CSV files, then fit and test the linear profit model on an 80/20 split.
 
     Publishes what `run_description` does, the ``model``, its ``coefficients`` and ``metrics``, the
     ``predictions`` for every test row, and a one-row ``overview``.
     """
-    with cached(_load_split(spark, source, any_layout)) as split, new_version(spark, output) as folder:
-        results = _write_description(split.drop("side"), folder, FEATURES, PROFIT)
-
-        examples = model_rows(split.drop(*headings(DERIVED_FEATURES)), FEATURES, PROFIT)
-        model, evaluation = fit_and_evaluate(examples, FEATURES, PROFIT)
-        model.save(spark, f"{folder}/model")
-        keys = [name for name in examples.columns if name == CSV_HEADINGS[ROW_KEY]]
-        predictions = actual_and_predicted(model, held_out_rows(examples), keys)
-        line = ideal_line(predictions).first()
-        overview = from_records(
-            spark,
-            [(split.count(), *evaluation, line.actual_lo, line.actual_hi)],
-            f"n_records bigint, {EVALUATION_SCHEMA}, line_lo double, line_hi double",
-        )
-        reports = {
-            "coefficients": model.terms(spark),
-            "metrics": metric_rows(overview),
-            "predictions": predictions,
-            "overview": overview,
-        }
-        return results | write_tables(folder, reports)
+    table = load_split_table(spark, source)
+    require_numeric(table, MEASURES)
+    needed = table.drop(*headings(DERIVED_FEATURES))
+    with cached(needed) as split, new_version(spark, output) as folder:
+        return _write_description(table.drop("side"), split, folder) | _write_fit(split, folder)
 
 
 def run_distribution(
-    spark: SparkSession, source: str, output: str, target: str, any_layout: bool = False
+    spark: SparkSession, source: str, output: str, target: str
 ) -> dict[str, DataFrame]:
     """Chart one column as a 100-bin histogram of unit area and a 500-point density curve.
 
@@ -92,7 +71,7 @@ def run_distribution(
     """
     if not target:
         raise ValueError("Choose a target column")
-    table = load_table(spark, source, any_layout)
+    table = load_table(spark, source)
     require_numeric(table, [target])
     with cached(table.select(column(target))) as values:
         extents = measure_extents(values, [target])
@@ -106,26 +85,37 @@ def run_distribution(
         return publish(output, {"loaded": row_count(values), "chart": chart})
 
 
-def _load_split(spark: SparkSession, source: str, any_layout: bool) -> DataFrame:
-    if any_layout:
-        return random_split(load_table(spark, source, any_layout))
-    lines = weighted_split(load_lines(spark, source).withColumn("key", key_text()), "key")
-    return parse_records(lines, CSV_HEADER, keep=["side"])
-
-
-def _write_description(
-    table: DataFrame, folder: str, features: Sequence[str], target: str
-) -> dict[str, DataFrame]:
-    measures, matrix_order = [*features, target], [target, *features]
+def _write_description(table: DataFrame, measures: DataFrame, folder: str) -> dict[str, DataFrame]:
+    matrix_order = headings(CORRELATION_ORDER)
     figures = {
         "columns": schema_table(table),
-        "preview": preview(table, order_by=table.columns[:1]),
-        "statistics": column_statistics(table, measures, rank_error=DEFAULT_RANK_ERROR),
-        "correlations": correlation_matrix(table, matrix_order, missing="zero"),
+        "preview": preview(table),
+        "statistics": column_statistics(measures, MEASURES, rank_error=DEFAULT_RANK_ERROR),
+        "correlations": correlation_matrix(measures, matrix_order, missing="zero"),
     }
     stored = write_tables(folder, figures)
     layouts = {
-        "summary": summary_layout(stored["statistics"], measures),
+        "summary": summary_layout(stored["statistics"], MEASURES),
         "heat_map": heat_map(stored["correlations"], matrix_order),
     }
     return stored | write_tables(folder, layouts)
+
+
+def _write_fit(split: DataFrame, folder: str) -> dict[str, DataFrame]:
+    spark, examples = split.sparkSession, model_rows(split, FEATURES, PROFIT)
+    model, evaluation = fit_and_evaluate(examples, FEATURES, PROFIT)
+    model.save(spark, f"{folder}/model")
+    predictions = actual_and_predicted(model, held_out_rows(examples), split.columns[:1])
+    line = ideal_line(predictions).first()
+    overview = from_records(
+        spark,
+        [(split.count(), *evaluation, line.actual_lo, line.actual_hi)],
+        f"n_records bigint, {EVALUATION_SCHEMA}, line_lo double, line_hi double",
+    )
+    reports = {
+        "coefficients": model.terms(spark),
+        "metrics": metric_rows(overview),
+        "predictions": predictions,
+        "overview": overview,
+    }
+    return write_tables(folder, reports)

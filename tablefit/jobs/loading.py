@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.numbers import all_finite
+from tablefit.operators.split import random_split, weighted_split
 from tablefit.retail import ALL_MEASURES, CSV_HEADER, CSV_HEADINGS, TARGET
 from tablefit.sources.csv_files import read_csv
 from tablefit.sources.csv_lines import (
@@ -11,6 +12,8 @@ from tablefit.sources.csv_lines import (
     REJECTED,
     SKIPPED,
     classify_lines,
+    has_header,
+    key_text,
     parse_records,
     read_csv_lines,
 )
@@ -20,20 +23,25 @@ from tablefit.sources.publishing import new_version, resolve_input
 CLEANED_FILES = "cleaned"
 
 
-def load_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of the cleaned CSV files. The source may be the preparation job's output."""
-    return read_csv_lines(spark, resolve_input(spark, source, CLEANED_FILES))
+def load_table(spark: SparkSession, source: str) -> DataFrame:
+    """The records of CSV files under their header's names. `source` may be a preparation's output.
 
+    Files with the cleaned table's header are judged line by line. Any other header is taken as it
+    is, and the types are inferred from the values.
+    """
+    path = resolve_input(spark, source, CLEANED_FILES)
+    if not has_header(spark, path, CSV_HEADER):
+        return read_csv(spark, path)
+    return parse_records(read_csv_lines(spark, path), CSV_HEADER)
 
-def load_table(spark: SparkSession, source: str, any_layout: bool = False) -> DataFrame:
-    """The records of CSV files with a header, under its headings.
 
-    The files have the cleaned table's layout, unless `any_layout` asks for names and types to be
-    taken from the files themselves.
-    """
-    if any_layout:
-        return read_csv(spark, resolve_input(spark, source, CLEANED_FILES))
-    return parse_records(load_lines(spark, source), CSV_HEADER)
+def load_split_table(spark: SparkSession, source: str) -> DataFrame:
+    """`load_table` with each record's ``side`` of an 80/20 split, by its Row ID if it has one."""
+    path = resolve_input(spark, source, CLEANED_FILES)
+    if not has_header(spark, path, CSV_HEADER):
+        return random_split(read_csv(spark, path))
+    lines = weighted_split(read_csv_lines(spark, path).withColumn("key", key_text()), "key")
+    return parse_records(lines, CSV_HEADER, keep=["side"])
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def sort_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_results(stored: DataFrame) -> dict[str, DataFrame]:
-    """Views of stored `sort_lines`: the ``records``, the ``quarantine``, and totals of ``files``."""
+    """Stored `sort_lines` seen as the ``records``, the ``quarantine`` and totals of ``files``."""
     kind = F.col("kind")
     files = stored.groupBy("file_name").agg(
         F.count_if(kind == RECORD).alias("n_records"),
@@ -64,7 +72,7 @@ def run_typed_load(spark: SparkSession, source: str, output: str) -> dict[str, D
 
     One pass without a shuffle writes ``lines/kind=record`` and ``lines/kind=rejected``.
     """
-    lines = sort_lines(load_lines(spark, source))
+    lines = sort_lines(read_csv_lines(spark, resolve_input(spark, source, CLEANED_FILES)))
     with new_version(spark, output) as folder:
         lines.write.partitionBy("kind").parquet(f"{folder}/lines")
     return load_results(spark.read.schema(lines.schema).parquet(f"{folder}/lines"))

@@ -34,8 +34,8 @@ ACCEPTED_LINES = "lines/verdict=accepted"
 def run_cleaning(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Reduce the raw export to its current lines, tidy them, and set the unusable ones aside.
 
-    Publishes all ``lines``, partitioned into ``accepted`` and ``rejected`` by their ``verdict``, and
-    an ``audit`` that counts each problem. The output can be the source of `run_preparation`.
+    Publishes all ``lines``, partitioned into ``accepted`` and ``rejected`` by their ``verdict``,
+    and an ``audit`` that counts each problem. The output can be the source of `run_preparation`.
     """
     verdict = F.when(F.col("problems").isNull(), "accepted").otherwise("rejected")
     lines = clean_lines(_read_export(spark, source)).withColumn("verdict", verdict)
@@ -75,11 +75,11 @@ def run_raw_to_model(spark: SparkSession, source: str, output: str) -> dict[str,
         stored = write_tables(folder, {"prepared": prepared.select(*CSV_HEADINGS, "side")})
         model, evaluation = fit_and_evaluate(stored["prepared"], ALL_FEATURES, TARGET)
         model.save(spark, f"{folder}/model")
-        metrics = [(label, getattr(evaluation, name)) for label, name in METRIC_ROWS.items()]
-        terms = model.terms(spark).selectExpr("term AS figure", "raw_coefficient AS figure_value")
+        figures = model.named_coefficients() | {"intercept": model.intercept}
+        figures |= {label: getattr(evaluation, name) for label, name in METRIC_ROWS.items()}
         reports = {
             "summary": summary(stored["prepared"], MAIN_MEASURES),
-            "figures": terms.union(from_records(spark, metrics, "figure string, figure_value double")),
+            "figures": from_records(spark, figures.items(), "figure string, figure_value double"),
         }
         return stored | {"encodings": encodings} | write_tables(folder, reports)
 

@@ -1,5 +1,6 @@
 """Use a published model: on every current order line, or on typed what-if requests."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,9 @@ from tablefit.operators.model import Model
 from tablefit.operators.orders import current_lines
 from tablefit.operators.roles import require_roles
 from tablefit.operators.scenarios import answer_scenarios, parse_scenarios
-from tablefit.retail import CSV_HEADINGS, ROW_KEY
+from tablefit.retail import CSV_HEADINGS, REQUEST_KEY, ROW_KEY
 from tablefit.sources.publishing import publish
 
-REQUEST_KEY = "scenario_id"
-
 
 def load_table_model(spark: SparkSession, model_output: str) -> Model:
     """A published model under the tables' column names, also if it learned from CSV headings."""
@@ -24,16 +23,20 @@ def load_table_model(spark: SparkSession, model_output: str) -> Model:
     return replace(model, features=features, target=names.get(model.target, model.target))
 
 
-def answer_requests(model: Model, requests: DataFrame) -> DataFrame:
-    """``scenario_id, bad_fields, prediction, shown`` once per request.
+def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each request once, as numbers. Copies are removed after parsing, so no text is shuffled."""
+    return parse_scenarios(requests, features, [REQUEST_KEY]).dropDuplicates([REQUEST_KEY])
 
-    Texts are parsed before retried copies are removed, so only numbers are shuffled.
-    """
-    scenarios = parse_scenarios(requests, model.features, [REQUEST_KEY]).dropDuplicates([REQUEST_KEY])
-    return answer_scenarios(model, scenarios).select(REQUEST_KEY, "bad_fields", "prediction", "shown")
+
+def answer_requests(model: Model, requests: DataFrame) -> DataFrame:
+    """``scenario_id, bad_fields, prediction, shown`` once per request."""
+    answers = answer_scenarios(model, parse_requests(requests, model.features))
+    return answers.select(REQUEST_KEY, "bad_fields", "prediction", "shown")
 
 
-def run_batch_scoring(spark: SparkSession, source: str, output: str, model: str) -> dict[str, DataFrame]:
+def run_batch_scoring(
+    spark: SparkSession, source: str, output: str, model: str
+) -> dict[str, DataFrame]:
     """Predict the profit of every current line of the raw export with a published model.
 
     Publishes ``scores``: ``row_id, actual, predicted``, with null where a value is missing.

@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.jobs.loading import load_table
+from tablefit.operators.deep_forest import DeepForest, fit_deep_forest
 from tablefit.operators.evaluation import (
     actual_and_predicted,
     ideal_line,
     metric_rows,
     regression_metrics,
 )
-from tablefit.operators.forest import Forest, ForestSettings, fit_forest
+from tablefit.operators.forest import DEFAULT_SETTINGS, Forest, ForestSettings, fit_forest
 from tablefit.operators.linear import LinearModel
+from tablefit.operators.model import Model, stored_kind
 from tablefit.operators.profile import row_count, schema_table
 from tablefit.operators.roles import model_rows, require_roles
 from tablefit.operators.split import exact_split, held_out_rows, training_rows, with_row_numbers
-from tablefit.sources import filesystem
-from tablefit.sources.publishing import current_version, new_version, write_tables
+from tablefit.sources.publishing import new_version, version_folder, write_tables
 
-RECORD_KEY = "record_no"
+RECORD_KEY = "_record"
+MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, Forest, DeepForest)}
 
 
-def publish_model(spark: SparkSession, model: LinearModel | Forest, output: str) -> None:
+def publish_model(spark: SparkSession, model: Model, output: str) -> None:
     with new_version(spark, output) as folder:
         model.save(spark, f"{folder}/model")
 
 
-def load_model(spark: SparkSession, output: str) -> LinearModel | Forest:
+def load_model(spark: SparkSession, output: str) -> Model:
     """The current model of any job that publishes one."""
-    path = f"{current_version(spark, output)}/model"
-    kind = Forest if "layout" in filesystem.list_names(spark, path) else LinearModel
-    return kind.load(spark, path)
+    path = f"{version_folder(spark, output)}/model"
+    return MODEL_KINDS[stored_kind(spark, path)].load(spark, path)
 
 
 def run_forest_training(
@@ -41,20 +42,25 @@ def run_forest_training(
     output: str,
     features: Sequence[str],
     target: str,
-    any_layout: bool = False,
-    settings: ForestSettings = ForestSettings(),
+    trees: int = DEFAULT_SETTINGS.trees,
+    max_depth: int | None = DEFAULT_SETTINGS.max_depth,
 ) -> dict[str, DataFrame]:
     """Train a random forest on chosen columns of CSV files, holding out exactly a fifth.
 
-    Publishes the ``model``, the ``columns`` on offer, the number of rows ``loaded``, the ascending
-    ``importances``, the held-out ``predictions``, their ``metrics`` and their ``ideal_line``.
+    Without a maximum depth, trees grow until their leaves are pure. Publishes the ``model``, the
+    ``columns`` on offer, the number of rows ``loaded``, the ascending ``importances``, the held-out
+    ``predictions``, their ``metrics`` and their ``ideal_line``.
     """
-    table = load_table(spark, source, any_layout)
+    table = load_table(spark, source)
     require_roles(table, features, target)
     # Records may repeat, key and all, and an exact split has to tell the copies apart.
     records = with_row_numbers(table, RECORD_KEY)
-    split = exact_split(model_rows(records, features, target), RECORD_KEY, seed=settings.seed)
-    forest = fit_forest(training_rows(split), features, target, RECORD_KEY, settings)
+    split = exact_split(model_rows(records, features, target), RECORD_KEY)
+    task = training_rows(split), features, target, RECORD_KEY
+    if max_depth is None:
+        forest = fit_deep_forest(*task, trees)
+    else:
+        forest = fit_forest(*task, ForestSettings(trees, max_depth))
 
     with new_version(spark, output) as folder:
         forest.save(spark, f"{folder}/model")

@@ -3,7 +3,8 @@
 import numpy as np
 
 LEAF = -1
-# A split holds its threshold in `number` and has children `left` and `left + 1`; a leaf its value.
+# A split holds its threshold in `number` and has the children `left` and `left + 1`. A leaf holds
+# its value there.
 NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("number", "<f8")])
 # Targets this close, relative to their size, differ only by the rounding of their sums.
 PURITY = 1e-12
@@ -21,40 +22,28 @@ def grow(
     orders, targets = np.argsort(values, axis=1, kind="stable"), totals / weights
     ids, sizes, used = np.array([0]), np.array([len(weights)]), 1
     while len(ids):
-        starts, first = np.cumsum(sizes) - sizes, orders[0]
-        weight = np.add.reduceat(weights[first], starts)
-        mean = np.add.reduceat(totals[first], starts) / weight
-        spread = np.maximum.reduceat(np.abs(targets[first] - np.repeat(mean, sizes)), starts)
+        starts, points = np.cumsum(sizes) - sizes, orders[0]
+        weight = np.add.reduceat(weights[points], starts)
+        mean = np.add.reduceat(totals[points], starts) / weight
+        spread = np.maximum.reduceat(np.abs(targets[points] - np.repeat(mean, sizes)), starts)
+        nodes["feature"][ids], nodes["number"][ids] = LEAF, mean
 
         scores = _split_scores(values, weights, targets, orders, sizes, weight, mean)
-        best = np.maximum.reduceat(scores, starts, axis=1)
-        # Features that divide a node equally well take turns at random.
-        feature = (best * random.uniform(1, 1 + 1e-9, best.shape)).argmax(axis=0)
-        gain = best[feature, np.arange(len(ids))]
-        places = np.arange(len(first))
-        chosen = np.repeat(feature * len(first), sizes) + places
-        winners = np.flatnonzero(scores.take(chosen) == np.repeat(gain, sizes))
+        feature, cut, gain = _best_cuts(scores, starts, sizes, random)
         splits = (gain >= 0) & (spread > PURITY * np.abs(mean))
-        cut = winners[np.searchsorted(winners, starts[splits])]
+        next_orders = _partition(orders, sizes, feature, cut, splits)
 
-        feature = feature[splits]
+        feature, cut, inner = feature[splits], cut[splits], ids[splits]
         below, above = (values[feature, orders[feature, cut + step]] for step in (0, 1))
-        middle, children = below / 2 + above / 2, used + 2 * np.arange(len(cut))
-        nodes["feature"][ids], nodes["number"][ids] = LEAF, mean
-        inner = ids[splits]
+        middle, children = below / 2 + above / 2, used + 2 * np.arange(len(inner))
         nodes["feature"][inner], nodes["left"][inner] = feature, children
         nodes["number"][inner] = np.where(middle < above, middle, below)
         gains += np.bincount(feature, gain[splits], len(values))
 
-        last_left = np.zeros(len(ids), int)
-        last_left[splits] = cut
-        side = np.zeros(len(weights), "int8")
-        side[orders.take(chosen)] = np.repeat(splits, sizes) * (1 + (places > np.repeat(last_left, sizes)))
-        sides = side.take(orders).ravel()
-        orders = np.hstack([orders.compress(sides == s).reshape(len(values), -1) for s in (1, 2)])
         left_sizes = cut - starts[splits] + 1
         sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
-        ids, used = np.concatenate([children, children + 1]), used + 2 * len(cut)
+        ids, orders = np.concatenate([children, children + 1]), next_orders
+        used += len(ids)
     return nodes[:used], gains
 
 
@@ -79,6 +68,27 @@ def _split_scores(values, weights, targets, orders, sizes, node_weights, node_me
         right = whole - left
         # Deviations from a node's mean add up to zero, so the running sum restarts by itself.
         deviation = np.cumsum(weight * (targets[order] - mean))
-        allowed = np.append(ordered[:-1] < ordered[1:], False) & (right > 0)
-        score[:] = np.where(allowed, deviation * deviation * whole / (left * np.maximum(right, 1)), -1)
+        reduction = deviation * deviation * whole / (left * np.maximum(right, 1))
+        allowed = np.append(ordered[:-1] < ordered[1:], False) & (right > 0) & (reduction >= 0)
+        score[:] = np.where(allowed, reduction, -1)
     return scores
+
+
+def _best_cuts(scores, starts, sizes, random) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best feature, place and score. Equally good features take turns at random."""
+    best = np.maximum.reduceat(scores, starts, axis=1)
+    feature = (best * random.uniform(1, 1 + 1e-9, best.shape)).argmax(axis=0)
+    gain = best[feature, np.arange(len(sizes))]
+    own_scores = scores[np.repeat(feature, sizes), np.arange(scores.shape[1])]
+    winners = np.flatnonzero(own_scores == np.repeat(gain, sizes))
+    return feature, winners[np.searchsorted(winners, starts)], gain
+
+
+def _partition(orders, sizes, feature, cut, splits) -> np.ndarray:
+    """The next level's orders: all left children, then all right ones, without the leaves."""
+    places = np.arange(orders.shape[1])
+    side = np.zeros(orders[0].max() + 1, "int8")
+    turns = np.where(places <= np.repeat(cut, sizes), 1, 2) * np.repeat(splits, sizes)
+    side[orders[np.repeat(feature, sizes), places]] = turns
+    sides = side.take(orders).ravel()
+    return np.hstack([orders.compress(sides == turn).reshape(len(orders), -1) for turn in (1, 2)])

@@ -80,7 +80,8 @@ def check_choices(choices: DataFrame, known: Sequence[str]) -> DataFrame:
         .when(F.array_contains(features, target), "target_is_feature")
         .otherwise("ok")
     )
-    return choices.withColumns({"status": status, "features": F.sort_array(F.array_distinct(features))})
+    feature_set = F.sort_array(F.array_distinct(features))
+    return choices.withColumns({"status": status, "features": feature_set})
 
 
 def count_usable_rows(choices: DataFrame, rows: DataFrame, known: Sequence[str]) -> DataFrame:

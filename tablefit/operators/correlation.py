@@ -19,7 +19,7 @@ from tablefit.sources.tables import from_records
 def pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
     """The correlation from centred sums, kept within [-1, 1]. Unlike ``corr`` it cannot raise."""
     ratio = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    return F.when(ratio.isNotNull() & ~F.isnan(ratio), F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
+    return finite(F.signum(ratio) * F.least(F.abs(ratio), F.lit(1.0)))
 
 
 def triangle(names: Sequence[str]) -> list[Pair]:
@@ -60,7 +60,7 @@ def heat_map(matrix: DataFrame, names: Sequence[str], places: int = 2) -> DataFr
     square = labelled.groupBy(F.col("measure_x").alias("measure")).agg(
         *(F.max(F.when(F.col("measure_y") == name, F.col("label"))).alias(name) for name in names)
     )
-    return square.orderBy(F.array_position(F.lit(list(names)), F.col("measure"))).limit(len(names))
+    return square.orderBy(F.array_position(F.lit(list(names)), F.col("measure")))
 
 
 def rank_by_correlation(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -70,8 +70,8 @@ def rank_by_correlation(rows: DataFrame, features: Sequence[str], target: str) -
     found = _label_pairs(pair_moments(rows, pairs), [(i, *pair) for i, pair in enumerate(pairs)])
     # The window spans one row per feature.
     strongest_first = Window.orderBy(F.abs("correlation").desc_nulls_last(), "measure_x")
-    place = F.row_number().over(strongest_first)
-    return found.select(F.col("measure_x").alias("feature"), "n", "correlation", place.alias("place"))
+    place = F.row_number().over(strongest_first).alias("place")
+    return found.select(F.col("measure_x").alias("feature"), "n", "correlation", place)
 
 
 def correlations_by_group(
@@ -84,14 +84,13 @@ def correlations_by_group(
         x = column(feature).cast("double")
         return pearson(F.covar_pop(x, y) * n, squared_deviations(x), squared_deviations(y))
 
-    grouped = model_rows(rows, features, target).groupBy(*columns_of(by))
-    return grouped.agg(n.alias("n"), *(with_target(name).alias(f"corr_{name}") for name in features))
+    figures = (with_target(name).alias(f"corr_{name}") for name in features)
+    return model_rows(rows, features, target).groupBy(*columns_of(by)).agg(n.alias("n"), *figures)
 
 
 def _label_pairs(moments: DataFrame, cells: Sequence[tuple[int, str, str]]) -> DataFrame:
-    expected = from_records(moments.sparkSession, cells, "pair int, measure_x string, measure_y string")
-    value = pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))
-    on_diagonal = (F.col("measure_x") == F.col("measure_y")) & (F.col("sxx") > 0)
-    return fill_groups(expected, moments, ["pair"], ["n"]).select(
-        "measure_x", "measure_y", "n", F.when(on_diagonal, 1.0).otherwise(value).alias("correlation")
-    )
+    schema = "pair int, measure_x string, measure_y string"
+    found = fill_groups(from_records(moments.sparkSession, cells, schema), moments, ["pair"], ["n"])
+    on_diagonal = F.expr("measure_x = measure_y AND sxx > 0")
+    value = F.when(on_diagonal, 1.0).otherwise(pearson(F.col("sxy"), F.col("sxx"), F.col("syy")))
+    return found.select("measure_x", "measure_y", "n", value.alias("correlation"))

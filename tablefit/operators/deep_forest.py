@@ -1,92 +1,121 @@
 """A random forest grown until its leaves are pure, trying every distinct value as a threshold.
 
-MLlib can do neither, and such a forest grows with its training set, so the model is itself a
-distributed table. As in PLANET (Panda et al., 2009), a tree has a *trunk* of nodes too large for
-one task, which Spark splits level by level, and *branches* that are each finished in one task.
+MLlib can do neither, and such a forest grows with its training set, so the model is itself a pair
+of distributed tables. As in PLANET (Panda et al., 2009), a tree has a *trunk* of nodes too large
+for one task, which Spark splits level by level, and *branches* that are each finished in one task.
 
 Rows with equal features are merged into *points* first, with a weight and a target total per tree.
-The weights are a Poisson bootstrap drawn from each row's key, so retries give the same trees.
+The weights are a Poisson bootstrap drawn from each row's key, so a retry draws the same ones.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column
 from tablefit.functions.hashing import DEFAULT_SEED
-from tablefit.operators import subtrees
+from tablefit.operators import branches
 from tablefit.operators.forest import importance_table
 from tablefit.operators.lookup import Lookup
+from tablefit.operators.model import read_layout, write_layout
 from tablefit.operators.profile import stack_values
 from tablefit.operators.ranges import ValueRanges
 from tablefit.operators.roles import complete_rows, model_rows
-from tablefit.operators.split_search import best_splits
+from tablefit.operators.split import with_row_numbers
+from tablefit.operators.split_search import best_splits, weight_sums
+from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import checkpoint, materialize
 
 POINTS_PER_TASK = 750_000
+# Equal rows are merged batch by batch, so about this many of them may count as one point.
+ROWS_PER_POINT = 1000
 # While no tree needs a trunk, this many trees share one copy of the features: a *grove*.
 GROVE_SIZE = 13
+
 # A node is named by its grove and by the turns, L or R, that lead to it.
 NODE = ["grove", "path"]
-BRANCH_SCHEMA = "grove int, path string, tree int, nodes binary, gains array<double>"
+TRUNK_SCHEMA = "grove int, path string, position int, threshold double, reduction double"
+BRANCH_SCHEMA = "grove int, path string, tree bigint, nodes binary, gains array<double>"
+
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
+# The increment and the two multipliers of the SplitMix64 generator.
+SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], "uint64")
 
 
 @dataclass(frozen=True)
 class DeepForest:
-    """The trunks' splits, one table per level, and a table with one row per branch."""
+    """A table of the trunks' splits, which are `levels` deep, and a table of the branches."""
 
     features: list[str]
     target: str
+    n_train: int
     groves: int
-    trunk: list[Lookup]
-    branches: DataFrame
+    levels: int
     rows_per_task: int
+    trunks: DataFrame
+    branches: DataFrame
 
-    def predict(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``predicted``, null where a feature is missing. `key` must be a unique ``bigint``.
+    def score(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
+        """Add the mean of the trees' values, which is null where a feature is missing.
 
         Rows travel down the trunks to the branches. A branch that many rows reach is copied, so
         that each copy serves a bounded share of them.
         """
-        inputs = _inputs(self.features)
-        routed = complete_rows(rows, self.features).select(
-            column(key).alias("key"),
-            *(column(name).cast("double").alias(x) for name, x in zip(self.features, inputs)),
-            F.explode(F.sequence(F.lit(0), F.lit(self.groves - 1))).alias("grove"),
-            F.lit("").alias("path"),
-        )
-        for splits in self.trunk:
-            routed = materialize(_descend(routed, splits, inputs), "routed")
+        numbered, inputs = with_row_numbers(rows, "_row"), _inputs(self.features)
+        routed = self._route(complete_rows(numbered, self.features))
         copies = F.ceil(F.count("*") / self.rows_per_task).alias("copies")
         demand = Lookup.build(routed.groupBy(*NODE).agg(copies), NODE)
-        requests = demand.attach(routed).withColumn("copy", F.expr("pmod(xxhash64(key), copies)"))
-        branches = demand.attach(self.branches).withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+
+        def by_copy(table: DataFrame, copy: str):
+            copied = demand.attach(table).withColumn("copy", F.expr(copy)).drop("copies")
+            return copied.groupBy(*NODE, "copy")
+
         votes = (
-            requests.drop("copies")
-            .groupBy(*NODE, "copy")
-            .cogroup(branches.drop("copies").groupBy(*NODE, "copy"))
-            .applyInArrow(lambda r, b: _vote(r, b, inputs), "key bigint, total double, trees bigint")
+            by_copy(routed, "pmod(xxhash64(_row), copies)")
+            .cogroup(by_copy(self.branches, "explode(sequence(0, copies - 1))"))
+            .applyInArrow(lambda r, b: _vote(r, b, inputs), "_row bigint, total double, n bigint")
         )
-        means = votes.groupBy(F.col("key").alias(key)).agg(F.try_divide(F.sum("total"), F.sum("trees")).alias("predicted"))
-        return rows.join(means, [key], "left")
+        means = votes.groupBy("_row").agg(F.expr("try_divide(sum(total), sum(n))").alias(output))
+        return numbered.drop(output).join(means, "_row", "left").drop("_row")
 
-    def importances(self) -> DataFrame:
+    def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
-        parts = [self.branches.select("tree", F.posexplode("gains").alias("position", "reduction"))]
-        parts += [s.table.select(F.col("grove").alias("tree"), "position", "reduction") for s in self.trunk]
-        per_tree = reduce(DataFrame.unionByName, parts).groupBy("tree")
-        sums = per_tree.pivot("position", list(range(len(self.features)))).sum("reduction")
-        gains = np.array(sums.drop("tree").collect()).reshape(-1, len(self.features))
+        lower = self.branches.select("tree", F.posexplode("gains").alias("position", "reduction"))
+        upper = self.trunks.selectExpr("grove AS tree", "position", "reduction")
+        positions = list(range(len(self.features)))
+        per_tree = lower.unionByName(upper).groupBy("tree").pivot("position", positions)
+        gains = np.reshape(per_tree.sum("reduction").drop("tree").collect(), (-1, len(positions)))
         grown = gains[gains.sum(axis=1) > 0]
         shares = (grown / grown.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(grown), 1)
-        return importance_table(self.branches.sparkSession, self.features, shares.tolist())
+        return importance_table(spark, self.features, shares.tolist())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_layout(spark, path, self, without=["trunks", "branches"])
+        self.trunks.write.parquet(f"{path}/trunks")
+        # A branch can take megabytes, so the size of a row group is checked after every row.
+        size_checks = {f"parquet.page.size.row.check.{bound}": 1 for bound in ("min", "max")}
+        self.branches.write.options(**size_checks).parquet(f"{path}/branches")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DeepForest":
+        tables = {name: spark.read.parquet(f"{path}/{name}") for name in ("trunks", "branches")}
+        return cls(**read_layout(spark, path), **tables)
+
+    def _route(self, rows: DataFrame) -> DataFrame:
+        """Each row once per grove, at the node where it leaves the trunk."""
+        groves = F.explode(F.sequence(F.lit(0), F.lit(self.groves - 1))).alias("grove")
+        routed = rows.select("_row", *_as_inputs(self.features), groves, F.lit("").alias("path"))
+        if self.levels:
+            splits = Lookup.build(self.trunks, NODE)
+            for _ in range(self.levels):
+                routed = materialize(_descend(routed, splits, _inputs(self.features)), "routed")
+        return routed
 
 
 def fit_deep_forest(
@@ -101,42 +130,82 @@ def fit_deep_forest(
     """Fit on the complete rows. `key` tells rows apart and seeds their bootstrap weights."""
     inputs = _inputs(features)
     rows = model_rows(training, features, target).select(
-        *(column(name).cast("double").alias(x) for name, x in zip(features, inputs)),
+        *_as_inputs(features),
         F.xxhash64(column(key), F.lit(seed)).alias("draw"),
         column(target).cast("double").alias("y"),
     )
-    # Equal rows are merged batch by batch, so a much repeated one may remain as several points.
-    repeats = rows.groupBy(*inputs).count()
-    most_points = repeats.agg(F.sum(F.ceil(F.col("count") / 1000))).first()[0] or 0
-    needs_trunk = most_points > points_per_task
-    grove_size = 1 if needs_trunk else GROVE_SIZE
+    sizes = F.sum("count"), F.sum(F.ceil(F.col("count") / ROWS_PER_POINT))
+    n_train, most_points = rows.groupBy(*inputs).count().agg(*sizes).fillna(0).first()
 
-    fields = ", ".join(f"{x} double" for x in inputs)
-    points = rows.orderBy(*inputs, "draw").mapInArrow(
-        partial(_bootstrap, inputs=inputs, trees=trees, grove_size=grove_size),
-        f"grove int, {fields}, weights array<double>, totals array<double>",
-    ).withColumn("path", F.lit(""))
-    groves, trunk = math.ceil(trees / grove_size), []
-    if needs_trunk:
-        points, trunk = _grow_trunks(points, inputs, points_per_task)
-    branches = points.groupBy(*NODE).applyInArrow(
+    grove_size = GROVE_SIZE if most_points <= points_per_task else 1
+    groves, levels = math.ceil(trees / grove_size), []
+    points = _bootstrap_points(rows, inputs, trees, grove_size)
+    if most_points <= points_per_task:
+        points = points.repartitionById(groves, "grove")
+    else:
+        points, levels = _grow_trunks(points, inputs, points_per_task)
+    grown = points.groupBy(*NODE).applyInArrow(
         lambda node: _grow_branches(node, inputs, grove_size, seed), BRANCH_SCHEMA
     )
-    return DeepForest(list(features), target, groves, trunk, checkpoint(branches), points_per_task)
+    trunks = reduce(DataFrame.union, levels, from_records(rows.sparkSession, [], TRUNK_SCHEMA))
+    shape = n_train, groves, len(levels), points_per_task
+    return DeepForest(list(features), target, *shape, trunks, checkpoint(grown))
+
+
+def bootstrap_weights(draws: np.ndarray, trees: range) -> np.ndarray:
+    """How often each row is drawn for each tree: Poisson counts of mean 1 from the row's hash."""
+    state = draws.view("uint64")[:, None] + np.array(trees, "uint64") * SPLITMIX[0]
+    state = (state ^ (state >> 30)) * SPLITMIX[1]
+    state = (state ^ (state >> 27)) * SPLITMIX[2]
+    return np.searchsorted(POISSON_CDF, (state ^ (state >> 31)) / 2.0**64).astype("float64")
 
 
 def _inputs(features: Sequence[str]) -> list[str]:
     return [f"x{i}" for i in range(len(features))]
 
 
-def _grow_trunks(points: DataFrame, inputs: list[str], limit: int) -> tuple[DataFrame, list[Lookup]]:
-    """Split nodes of single trees until none has more than `limit` points."""
-    sums = F.sum("weight").alias("weight"), F.sum("total").alias("total")
+def _as_inputs(features: Sequence[str]) -> list[Column]:
+    return [column(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)]
+
+
+def _matrix(table: pa.Table | pa.RecordBatch, inputs: list[str]) -> np.ndarray:
+    return np.stack([table[x].to_numpy() for x in inputs])
+
+
+def _bootstrap_points(rows: DataFrame, inputs: list[str], trees: int, grove_size: int) -> DataFrame:
+    """Each point once per grove, with the ``weights`` and ``totals`` of that grove's trees."""
+
+    def merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values, y = _matrix(batch, inputs), batch["y"].to_numpy()[:, None]
+            starts = np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+            for grove, first in enumerate(range(0, trees, grove_size)):
+                members = range(first, min(first + grove_size, trees))
+                weights = bootstrap_weights(batch["draw"].to_numpy(), members)
+                offsets = np.arange(len(starts) + 1) * len(members)
+                sums = (np.add.reduceat(cells, starts).ravel() for cells in (weights, weights * y))
+                lists = [pa.ListArray.from_arrays(offsets, flat) for flat in sums]
+                yield pa.record_batch(
+                    [np.full(len(starts), grove, "int32"), *values[:, starts], *lists],
+                    names=["grove", *inputs, "weights", "totals"],
+                )
+
+    fields = ", ".join(f"{x} double" for x in inputs)
+    schema = f"grove int, {fields}, weights array<double>, totals array<double>"
+    # Sorting by the draw as well lets the rows of one much repeated point span many tasks.
+    points = rows.orderBy(*inputs, "draw").mapInArrow(merge_neighbours, schema)
+    return points.withColumn("path", F.lit(""))
+
+
+def _grow_trunks(
+    points: DataFrame, inputs: list[str], limit: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Split single trees until no node has more than `limit` points; give those and the splits."""
     drawn = points.withColumns({"weight": F.get("weights", 0), "total": F.get("totals", 0)})
-    active = drawn.where(F.col("weight") > 0).groupBy(*NODE, *inputs).agg(*sums)
+    active = drawn.where(F.col("weight") > 0).groupBy(*NODE, *inputs).agg(*weight_sums())
     y = F.col("total") / F.col("weight")
-    mixed = F.max(y) - F.min(y) > subtrees.PURITY * F.max(F.abs(y))
-    finished, trunk = [], []
+    mixed = F.max(y) - F.min(y) > branches.PURITY * F.max(F.abs(y))
+    finished, levels = [], []
     while True:
         active = materialize(active, "points")
         nodes = active.groupBy(*NODE).agg(F.count("*").alias("size"), mixed.alias("mixed"))
@@ -145,7 +214,7 @@ def _grow_trunks(points: DataFrame, inputs: list[str], limit: int) -> tuple[Data
         finished.append(sized.where(F.col("size").isNull()).select(*active.columns))
         # A large node with one target is a leaf already, and one point can stand for it.
         pure = sized.where(~F.col("mixed")).groupBy(*NODE)
-        finished.append(pure.agg(*(F.min(x).alias(x) for x in inputs), *sums))
+        finished.append(pure.agg(*(F.min(x).alias(x) for x in inputs), *weight_sums()))
         n_points = large.table.where("mixed").agg(F.sum("size")).first()[0]
         if not n_points:
             break
@@ -153,10 +222,11 @@ def _grow_trunks(points: DataFrame, inputs: list[str], limit: int) -> tuple[Data
         values = stack_values(growing, inputs, [*NODE, "weight", "total"])
         ranges = ValueRanges.balanced(values, n_points * len(inputs), limit)
         found = best_splits(values, NODE, ranges, ties=0.0)
-        trunk.append(Lookup.build(found.select(*NODE, "position", "threshold", "reduction"), NODE))
-        active = _descend(growing, trunk[-1], inputs)
-    arrays = F.array("weight").alias("weights"), F.array("total").alias("totals")
-    return reduce(DataFrame.unionByName, finished).select(*NODE, *inputs, *arrays), trunk
+        splits = Lookup.build(found.select(*NODE, "position", "threshold", "reduction"), NODE)
+        levels.append(splits.table)
+        active = _descend(growing, splits, inputs)
+    lists = F.array("weight").alias("weights"), F.array("total").alias("totals")
+    return reduce(DataFrame.unionByName, finished).select(*NODE, *inputs, *lists), levels
 
 
 def _descend(rows: DataFrame, splits: Lookup, inputs: list[str]) -> DataFrame:
@@ -166,56 +236,29 @@ def _descend(rows: DataFrame, splits: Lookup, inputs: list[str]) -> DataFrame:
     return splits.attach(rows).withColumn("path", F.concat("path", turn)).select(*rows.columns)
 
 
-def _matrix(table: pa.Table | pa.RecordBatch, inputs: list[str]) -> np.ndarray:
-    return np.stack([table[x].to_numpy() for x in inputs])
-
-
-def bootstrap_weights(draws: np.ndarray, trees: range) -> np.ndarray:
-    """How often each row is drawn for each tree: SplitMix64 turned into Poisson counts of mean 1."""
-    state = draws.view("uint64")[:, None] + np.array(trees, "uint64") * np.uint64(0x9E3779B97F4A7C15)
-    state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(POISSON_CDF, (state ^ (state >> 31)) / 2.0**64).astype("float64")
-
-
-def _bootstrap(
-    batches: Iterator[pa.RecordBatch], inputs: list[str], trees: int, grove_size: int
-) -> Iterator[pa.RecordBatch]:
-    """Merge sorted rows into points, once for each grove."""
-    for batch in filter(len, batches):
-        values, y = _matrix(batch, inputs), batch["y"].to_numpy()[:, None]
-        starts = np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
-        for grove, first in enumerate(range(0, trees, grove_size)):
-            members = range(first, min(first + grove_size, trees))
-            weights = bootstrap_weights(batch["draw"].to_numpy(), members)
-            offsets = np.arange(len(starts) + 1) * len(members)
-            sums = (np.add.reduceat(cells, starts).ravel() for cells in (weights, weights * y))
-            yield pa.record_batch(
-                [np.full(len(starts), grove, "int32"), *values[:, starts]]
-                + [pa.ListArray.from_arrays(offsets, flat) for flat in sums],
-                names=["grove", *inputs, "weights", "totals"],
-            )
-
-
 def _grow_branches(points: pa.Table, inputs: list[str], grove_size: int, seed: int) -> pa.Table:
     points = points.sort_by([(x, "ascending") for x in inputs])
-    grove, path, values = points["grove"][0].as_py(), points["path"][0].as_py(), _matrix(points, inputs)
+    values, first_tree = _matrix(points, inputs), points["grove"][0].as_py() * grove_size
     weights, totals = (
         points[name].combine_chunks().flatten().to_numpy().reshape(len(points), -1).T
         for name in ("weights", "totals")
     )
-    branches = []
-    for tree, (weight, total) in enumerate(zip(weights, totals, strict=True), grove * grove_size):
-        if (drawn := weight > 0).any():
-            random = np.random.default_rng([seed, tree])
-            nodes, gains = subtrees.grow(values.compress(drawn, axis=1), weight[drawn], total[drawn], random)
-            branches.append({"grove": grove, "path": path, "tree": tree, "nodes": nodes.tobytes(), "gains": gains})
-    schema = pa.schema({"grove": pa.int32(), "path": pa.string(), "tree": pa.int32(), "nodes": pa.binary(), "gains": pa.list_(pa.float64())})
-    return pa.Table.from_pylist(branches, schema)
-
-
-def _vote(requests: pa.Table, branches: pa.Table, inputs: list[str]) -> pa.Table:
-    values, total = _matrix(requests, inputs), np.zeros(len(requests))
-    for nodes in branches["nodes"]:
-        total += subtrees.predict(np.frombuffer(nodes.as_buffer(), subtrees.NODE), values)
-    return pa.table({"key": requests["key"], "total": total, "trees": np.full(len(total), len(branches))})
+    members, grown = np.flatnonzero(weights.any(axis=1)), []
+    for member in members:
+        drawn, random = weights[member] > 0, np.random.default_rng([seed, first_tree + member])
+        sample = values.compress(drawn, axis=1), weights[member][drawn], totals[member][drawn]
+        grown.append(branches.grow(*sample, random))
+    return (
+        points.select(NODE)
+        .take(np.zeros_like(members))
+        .append_column("tree", pa.array(first_tree + members))
+        .append_column("nodes", pa.array([nodes.tobytes() for nodes, _ in grown], pa.binary()))
+        .append_column("gains", pa.array([gains for _, gains in grown], pa.list_(pa.float64())))
+    )
+
+
+def _vote(rows: pa.Table, reached: pa.Table, inputs: list[str]) -> pa.Table:
+    values, total = _matrix(rows, inputs), np.zeros(len(rows))
+    for nodes in reached["nodes"]:
+        total += branches.predict(np.frombuffer(nodes.as_buffer(), branches.NODE), values)
+    return pa.table({"_row": rows["_row"], "total": total, "n": np.full(len(rows), len(reached))})

@@ -30,6 +30,7 @@ DEFAULT_POINTS = 500
 FULL_PRECISION = 1e-15
 SMALLEST_DENSITY = 1e-30
 MAX_PRODUCT = 0.5
+GRID_VALUE = "lo + point_no * step"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class _Kernel:
         dominance = max(math.log(extent.n), -math.log(SMALLEST_DENSITY) - math.log(bandwidth))
         reach = math.sqrt(2 * (dominance - math.log(error))) + MAX_PRODUCT
         height = 1 / (extent.n * bandwidth * math.sqrt(math.tau))
-        return cls(extent.lo, _step(extent, points), bandwidth, reach, 2 * MAX_PRODUCT / reach, height)
+        cell_width = 2 * MAX_PRODUCT / reach
+        return cls(extent.lo, _step(extent, points), bandwidth, reach, cell_width, height)
 
 
 def kernel_densities(
@@ -74,7 +76,10 @@ def kernel_densities(
     curves = {name: (position, kernels[name].height) for position, name in enumerate(kernels)}
     grid = from_records(
         rows.sparkSession,
-        [(name, e.lo, _step(e, points), *curves.get(name, (-1, None))) for name, e in extents.items()],
+        [
+            (name, extent.lo, _step(extent, points), *curves.get(name, (None, None)))
+            for name, extent in extents.items()
+        ],
         "measure string, lo double, step double, position int, height double",
     ).withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     if kernels:
@@ -84,18 +89,14 @@ def kernel_densities(
     else:
         grid = grid.withColumn("kernel_sum", F.lit(0.0))
     density = F.col("kernel_sum") * F.col("height")
-    density = F.when(density < SMALLEST_DENSITY, 0.0).otherwise(density)
-    return grid.select("measure", "point_no", _grid_value().alias("x"), density.alias("density"))
+    reported = F.when(density < SMALLEST_DENSITY, 0.0).otherwise(density).alias("density")
+    return grid.select("measure", "point_no", F.expr(GRID_VALUE).alias("x"), reported)
 
 
 def _step(extent: Extent, points: int) -> float:
     return (extent.hi - extent.lo) / (points - 1)
 
 
-def _grid_value() -> Column:
-    return F.col("lo") + F.col("point_no") * F.col("step")
-
-
 def _series_length(error: float) -> int:
     """How many terms of exp(z) keep the relative error small enough for all |z| <= 1/2."""
     return next(
@@ -131,16 +132,15 @@ def _spread_cells(
     cells: DataFrame, kernels: Mapping[str, _Kernel], terms: int, points: int
 ) -> DataFrame:
     """Per column and grid point, the ``kernel_sum`` over the cells within reach."""
-    first, last, distance = F.col("first"), F.col("last"), F.col("distance")
-    series = F.col(f"sum{terms - 1}")
+    first = F.expr("greatest(ceil((centre - reach) * bandwidth / step), 0)")
+    last = F.expr(f"least(floor((centre + reach) * bandwidth / step), {points - 1})")
+    distance, series = F.col("distance"), F.col(f"sum{terms - 1}")
     for p in reversed(range(1, terms)):
         series = F.col(f"sum{p - 1}") + series * distance * (1 / p)
     return (
         cells.withColumns(_settings(kernels, "lo", "step", "bandwidth", "reach"))
-        .withColumn("first", F.expr("greatest(ceil((centre - reach) * bandwidth / step), 0)"))
-        .withColumn("last", F.expr(f"least(floor((centre + reach) * bandwidth / step), {points - 1})"))
         .withColumn("point_no", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("distance", (_grid_value() - F.col("lo")) / F.col("bandwidth") - F.col("centre"))
+        .withColumn("distance", F.expr(f"(({GRID_VALUE}) - lo) / bandwidth - centre"))
         .groupBy("position", "point_no")
         .agg(F.sum(F.exp(distance * distance * -0.5) * series).alias("kernel_sum"))
     )

@@ -24,15 +24,18 @@ def fit_target_encoding(training: DataFrame, categories: Sequence[str], target:
     entries = complete_rows(training, [target]).select(
         F.posexplode(texts).alias("position", "category"), column(target).cast("double").alias("y")
     )
-    placeholder = from_records(training.sparkSession, [(overall, "", None)], "position int, category string, y double")
+    # A row without a target keeps that group alive if there are no training rows.
+    placeholder = from_records(
+        training.sparkSession, [(overall, "", None)], "position int, category string, y double"
+    )
     means = (
         entries.where(F.col("category").isNotNull())
         .unionByName(placeholder)
         .groupBy("position", "category")
         .agg(F.count("y").alias("n_train"), mean(F.col("y")).alias("mean_target"))
     )
-    specific = F.col("position") < overall
-    owners = F.when(specific, F.array(pick(categories, F.col("position")))).otherwise(F.lit(list(categories)))
+    specific, own_name = F.col("position") < overall, pick(categories, F.col("position"))
+    owners = F.when(specific, F.array(own_name)).otherwise(F.lit(list(categories)))
     return means.select(
         F.explode(owners).alias("column_name"),
         F.when(specific, F.col("category")).alias("category"),

@@ -1,4 +1,4 @@
-"""Judge predictions. All operators read the columns ``actual`` and ``predicted``.
+"""Measure predictions. All operators read the columns ``actual`` and ``predicted``.
 
 A pair counts if both its values are finite. `by` names the columns that tell runs apart.
 """
@@ -74,7 +74,9 @@ def ideal_line(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def scatter_grid(pairs: DataFrame, lines: DataFrame, by: Sequence[str], cells: int = 50) -> DataFrame:
+def scatter_grid(
+    pairs: DataFrame, lines: DataFrame, by: Sequence[str] = (), cells: int = 50
+) -> DataFrame:
     """The scatter as counts ``n`` per ``actual_cell, predicted_cell`` of a square grid.
 
     The grid spans ``lo`` to ``hi`` on both axes, as given by the `ideal_line` of each group.

@@ -10,13 +10,13 @@ lets both ends use that:
 * Scoring asks the trees once per cell, where there are few enough cells, and looks the answers up.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tablefit.functions.columns import column
 from tablefit.functions.formatting import format_fixed
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.functions.numbers import all_finite, finite
+from tablefit.operators.model import read_layout, write_layout
 from tablefit.operators.roles import model_rows, require_numeric
 from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import shared_folder
@@ -51,6 +52,47 @@ class ForestSettings:
     bundles: float = 10_000
 
 
+DEFAULT_SETTINGS = ForestSettings()
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The grid that each feature's thresholds span."""
+
+    thresholds: list[list[float]]
+
+    @property
+    def bins(self) -> list[str]:
+        """The columns that hold a row's bin of each feature."""
+        return [f"_bin{i}" for i in range(len(self.thresholds))]
+
+    @property
+    def count(self) -> int:
+        return math.prod(len(cuts) + 1 for cuts in self.thresholds)
+
+    def assign(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add the `bins`. Missing values land in some bin and have to be masked by the caller."""
+        inputs = {
+            f"_input{i}": F.coalesce(finite(column(name)), F.lit(0.0)) + 0.0
+            for i, name in enumerate(features)
+        }
+        splits = [[-math.inf, *cuts, math.inf] for cuts in self.thresholds]
+        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=self.bins)
+        binned = bucketizer.transform(rows.withColumns(inputs)).drop(*inputs)
+        return binned.withColumns({name: F.expr(f"int({name})") for name in self.bins})
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The `bins` of every cell."""
+        digits, stride = [], 1
+        for name, cuts in zip(self.bins, self.thresholds, strict=True):
+            digits.append(f"int(id div {stride} % {len(cuts) + 1}) AS {name}")
+            stride *= len(cuts) + 1
+        return spark.range(self.count).selectExpr(*digits)
+
+    def with_vectors(self, binned: DataFrame) -> DataFrame:
+        return binned.withColumn("_vector", array_to_vector(F.array(*self.bins)))
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest with its feature order. Without training rows it predicts null."""
@@ -62,80 +104,51 @@ class Forest:
     thresholds: list[list[float]] | None = None
     trees: RandomForestRegressionModel | None = None
 
+    @property
+    def origin(self) -> float:
+        """Trees learn the target's distance from here, or an offset could drown its variance."""
+        lowest, highest = self.target_range
+        return min(max(0.0, lowest), highest)
+
     def score(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the mean of the trees' values, which is null where a feature is missing."""
         require_numeric(rows, self.features)
         if self.trees is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
-        binned = self._with_bins(rows)
-        few_cells = math.prod(self._bin_counts) <= MAX_LOOKUP_CELLS
-        scored = self._look_up_cells(binned) if few_cells else self._ask_trees(_use_all_cores(binned))
+        cells = _Cells(self.thresholds)
+        if cells.count <= MAX_LOOKUP_CELLS:
+            answers = self._ask_trees(cells, cells.table(rows.sparkSession))
+            binned = cells.assign(rows, self.features)
+            scored = binned.join(F.broadcast(answers), cells.bins, "left")
+        else:
+            scored = self._ask_trees(cells, cells.assign(_use_all_cores(rows), self.features))
         # A mean of training values can leave their range by rounding only.
         lowest, highest = map(F.lit, self.target_range)
-        prediction = F.least(F.greatest(F.col("_prediction") + self._origin, lowest), highest)
+        prediction = F.least(F.greatest(F.col("_prediction") + self.origin, lowest), highest)
         answered = scored.withColumn(output, F.when(all_finite(self.features), prediction))
-        return answered.drop("_prediction", *self._bin_columns)
+        return answered.drop("_prediction", *cells.bins)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees."""
-        if self.trees is None:
-            return importance_table(spark, self.features, [0.0] * len(self.features))
-        return importance_table(spark, self.features, self.trees.featureImportances.toArray().tolist())
+        shares = [0.0] * len(self.features)
+        if self.trees is not None:
+            shares = self.trees.featureImportances.toArray().tolist()
+        return importance_table(spark, self.features, shares)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees in MLlib's format, and the rest as a line of JSON beside them."""
-        layout = json.dumps(vars(replace(self, trees=None)))
-        from_records(spark, [(layout,)], "value string").write.text(f"{path}/layout")
+        write_layout(spark, path, self, without=["trees"])
         if self.trees is not None:
             self.trees.save(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
-        forest = cls(**json.loads(spark.read.text(f"{path}/layout").first().value))
+        forest = cls(**read_layout(spark, path))
         if not forest.n_train:
             return forest
         return replace(forest, trees=RandomForestRegressionModel.load(f"{path}/trees"))
 
-    @property
-    def _origin(self) -> float:
-        """Trees learn the target's distance from here, or a large offset would drown its variance."""
-        lowest, highest = self.target_range
-        return min(max(0.0, lowest), highest)
-
-    @property
-    def _bin_columns(self) -> list[str]:
-        return [f"_bin{i}" for i in range(len(self.features))]
-
-    @property
-    def _bin_counts(self) -> list[int]:
-        return [len(thresholds) + 1 for thresholds in self.thresholds]
-
-    def _with_bins(self, rows: DataFrame) -> DataFrame:
-        """Add each feature's bin. Missing values land in some bin and are masked after scoring."""
-        inputs = {
-            f"_input{i}": F.coalesce(finite(column(name)), F.lit(0.0)) + 0.0
-            for i, name in enumerate(self.features)
-        }
-        splits = [[-math.inf, *thresholds, math.inf] for thresholds in self.thresholds]
-        bucketizer = Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=self._bin_columns)
-        binned = bucketizer.transform(rows.withColumns(inputs)).drop(*inputs)
-        # The cast sheds the metadata by which MLlib would take the bins for unordered categories.
-        return binned.withColumns({name: F.col(name).cast("int") for name in self._bin_columns})
-
-    def _with_vectors(self, binned: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=self._bin_columns, outputCol="_vector").transform(binned)
-
-    def _ask_trees(self, binned: DataFrame) -> DataFrame:
-        return self.trees.transform(self._with_vectors(binned)).drop("_vector")
-
-    def _look_up_cells(self, binned: DataFrame) -> DataFrame:
-        spark, counts = binned.sparkSession, self._bin_counts
-        digits = (
-            F.expr(f"int(id div {math.prod(counts[:i])} % {counts[i]})").alias(name)
-            for i, name in enumerate(self._bin_columns)
-        )
-        cells = self._ask_trees(spark.range(math.prod(counts)).select(*digits))
-        return binned.join(F.broadcast(cells), self._bin_columns, "left")
+    def _ask_trees(self, cells: _Cells, binned: DataFrame) -> DataFrame:
+        return self.trees.transform(cells.with_vectors(binned)).drop("_vector")
 
 
 def fit_forest(
@@ -143,13 +156,14 @@ def fit_forest(
     features: Sequence[str],
     target: str,
     key: str,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> Forest:
     """Fit on the complete rows, unscaled. `key` tells rows apart, so that retries draw alike."""
     rows = model_rows(training, features, target)
     forest = _place_thresholds(rows, features, target, settings.bins)
     if not forest.n_train:
         return forest
+    # MLlib cuts the lineage of its cached node ids by checkpoints in this folder.
     shared_folder(rows.sparkSession)
     learner = RandomForestRegressor(
         featuresCol="_vector",
@@ -166,7 +180,9 @@ def fit_forest(
     return replace(forest, trees=learner.fit(_examples(forest, rows, key, settings)))
 
 
-def importance_table(spark: SparkSession, features: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def importance_table(
+    spark: SparkSession, features: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
     """``feature, importance, place, shown``, with place 1 for the least important feature."""
     ranked = enumerate(sorted(zip(shares, features, strict=True)), 1)
     records = [(feature, share, place) for place, (share, feature) in ranked]
@@ -182,7 +198,9 @@ def _place_thresholds(rows: DataFrame, features: Sequence[str], target: str, bin
         for name in features
     )
     y = column(target).cast("double")
-    n, lowest, highest, *probes = rows.agg(F.count("*"), F.min(y), F.max(y), *sketches).first()
+    n, lowest, highest, probes = rows.agg(
+        F.count("*"), F.min(y), F.max(y), F.array(*sketches).alias("probes")
+    ).first()
     if not n:
         return Forest(list(features), target, n)
     thresholds = [_choose_thresholds(np.array(values), bins) for values in probes]
@@ -210,19 +228,20 @@ def _choose_thresholds(probes: np.ndarray, bins: int) -> list[float]:
 
 def _examples(forest: Forest, rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
     """The weighted examples that the bootstrap draws from, in an order that retries repeat."""
-    cell, most = forest._bin_columns, forest.n_train
-    examples = forest._with_bins(rows).select(
-        *cell,
+    cells, most = _Cells(forest.thresholds), forest.n_train
+    examples = cells.assign(rows, forest.features).select(
+        *cells.bins,
         F.xxhash64(column(key), F.lit(settings.seed)).alias("draw"),
         F.lit(1).alias("weight"),
-        (column(forest.target) - forest._origin).alias("total"),
+        (column(forest.target) - forest.origin).alias("total"),
     )
     if forest.n_train > settings.bundles:
-        examples = _bundle(examples, cell, forest.n_train / settings.bundles)
-        most = min(most, math.prod(forest._bin_counts) + int(settings.bundles))
+        examples = _bundle(examples, cells.bins, forest.n_train / settings.bundles)
+        most = min(most, cells.count + int(settings.bundles))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, most // EXAMPLES_PER_TASK)
-    ordered = examples.repartition(tasks, *cell, "draw").sortWithinPartitions(*cell, "draw")
-    return forest._with_vectors(ordered.withColumn("label", F.expr("total / weight")))
+    identity = [*cells.bins, "draw"]
+    ordered = examples.repartition(tasks, *identity).sortWithinPartitions(*identity)
+    return cells.with_vectors(ordered.withColumn("label", F.expr("total / weight")))
 
 
 def _bundle(examples: DataFrame, cell: Sequence[str], rows_per_bundle: float) -> DataFrame:
@@ -240,4 +259,5 @@ def _bundle(examples: DataFrame, cell: Sequence[str], rows_per_bundle: float) ->
 def _use_all_cores(rows: DataFrame) -> DataFrame:
     """Walking hundreds of trees is slow, so even a few files' worth of rows is shared out."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    enough = rows.isStreaming or rows.rdd.getNumPartitions() >= cores
+    return rows if enough else rows.repartition(cores)

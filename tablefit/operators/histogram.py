@@ -99,6 +99,7 @@ def histograms(
         ],
         "position int, bin_no int, measure string, bin_lo double, bin_hi double, area double",
     )
-    counts = fill_groups(expected, count_in_bins(rows, layouts), ["position", "bin_no"], ["n_values"])
+    occupied = count_in_bins(rows, layouts)
+    counts = fill_groups(expected, occupied, ["position", "bin_no"], ["n_values"])
     density = F.try_divide("n_values", "area").alias("density")
     return counts.select("measure", "bin_no", "bin_lo", "bin_hi", "n_values", density)

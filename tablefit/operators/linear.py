@@ -1,9 +1,9 @@
 """Least-squares regression with an intercept, on standardised features, from one pass."""
 
-import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column
 from tablefit.functions.numbers import finite
+from tablefit.operators.model import read_layout, write_layout
 from tablefit.operators.moments import Moments, collect_moments
 from tablefit.operators.roles import model_rows, require_numeric
 from tablefit.operators.split import TEST
@@ -69,7 +70,8 @@ class LinearModel:
         norms = np.sqrt(np.diag(moments.products))[:-1]
         scale = np.divide(1, norms, out=np.zeros_like(norms), where=norms > 0)
         correlations = moments.products[:-1, :-1] * scale * scale[:, None]
-        solution = np.linalg.lstsq(correlations, moments.products[:-1, -1] * scale, RANK_TOLERANCE)[0]
+        with_target = moments.products[:-1, -1] * scale
+        solution = np.linalg.lstsq(correlations, with_target, RANK_TOLERANCE)[0]
         *means, target_mean = moments.means.tolist()
         stddevs, coefficients = moments.stddevs[:-1].tolist(), (solution * scale + 0.0).tolist()
         return cls(list(features), target, moments.n, target_mean, means, stddevs, coefficients)
@@ -80,6 +82,9 @@ class LinearModel:
             return None
         return self.target_mean - float(np.dot(self.coefficients, self.means))
 
+    def named_coefficients(self) -> dict[str, float | None]:
+        return dict(zip_longest(self.features, self.coefficients or []))
+
     def score(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the prediction, which is null where a feature is missing. Rows may be a stream."""
         require_numeric(rows, self.features)
@@ -118,12 +123,11 @@ class LinearModel:
         return from_records(spark, [*slopes, intercept], TERMS_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as one line of JSON, in which doubles keep their exact values."""
-        from_records(spark, [(json.dumps(asdict(self)),)], "value string").write.text(path)
+        write_layout(spark, path, self)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        return cls(**json.loads(spark.read.text(path).first().value))
+        return cls(**read_layout(spark, path))
 
     def _prediction(self) -> Column:
         if self.coefficients is None:

@@ -32,8 +32,8 @@ def fit_by_group(
     means, slopes = F.col("means"), [F.col(_cell(i, size)) for i in range(size)]
     intercept = means[size] - sum(slope * means[i] for i, slope in enumerate(slopes))
     trusted = (F.col("n") >= min_rows) & (F.col("determinant") >= min_determinant)
-    figures = zip(["intercept", *(f"coef_{n}" for n in features)], [intercept, *slopes], strict=True)
-    return system.select(*groups, "n", *(F.when(trusted, v).alias(name) for name, v in figures))
+    fits = system.select(*groups, "n", *(F.when(trusted, term) for term in [intercept, *slopes]))
+    return fits.toDF(*by, "n", "intercept", *(f"coef_{name}" for name in features))
 
 
 def _cell(row: int, col: int) -> str:
@@ -59,6 +59,7 @@ def _solve(moments: DataFrame, size: int) -> DataFrame:
         for j in range(k + 1, size + 1):
             ratio = F.try_divide(_cell(k, j), pivot)
             for i in range(size):
-                step[_cell(i, j)] = ratio if i == k else F.col(_cell(i, j)) - F.col(_cell(i, k)) * ratio
+                step[_cell(i, j)] = F.col(_cell(i, j)) - F.col(_cell(i, k)) * ratio
+            step[_cell(k, j)] = ratio
         system = system.withColumns(step)
     return system

@@ -1,13 +1,40 @@
-"""What evaluation and what-if scoring expect of a fitted model."""
+"""What all fitted models have in common."""
 
-from typing import Protocol
+import json
+from collections.abc import Sequence
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tablefit.sources import filesystem
+
+LAYOUT_FILE = "layout.json"
 
 
 class Model(Protocol):
     features: list[str]
     target: str
+    n_train: int
 
     def score(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Every row with its prediction, which is null if one of its features is missing."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, from which its class can `load` it."""
+
+
+def write_layout(spark: SparkSession, path: str, model: Model, without: Sequence[str] = ()) -> None:
+    """Store a model's feature order and other small fields as JSON, which keeps doubles exact."""
+    fields = {name: value for name, value in vars(model).items() if name not in without}
+    layout = {"kind": type(model).__name__, "fields": fields}
+    filesystem.create_file(spark, f"{path}/{LAYOUT_FILE}", json.dumps(layout))
+
+
+def read_layout(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The fields that `write_layout` stored."""
+    return json.loads(filesystem.read_file(spark, f"{path}/{LAYOUT_FILE}"))["fields"]
+
+
+def stored_kind(spark: SparkSession, path: str) -> str:
+    """The name of a stored model's class."""
+    return json.loads(filesystem.read_file(spark, f"{path}/{LAYOUT_FILE}"))["kind"]

@@ -98,5 +98,5 @@ def read_moments(table: DataFrame, names: Sequence[str]) -> dict[int, Moments]:
     found = table.orderBy("group").limit(MAX_GROUPS + 1).collect()
     if len(found) > MAX_GROUPS:
         raise ValueError(f"More than {MAX_GROUPS} groups; `fit_by_group` is made for that many")
-    moments = {row.group: Moments.from_triangle(names, row.n, row.means, row.triangle) for row in found}
+    moments = {group: Moments.from_triangle(names, *figures) for group, *figures in found}
     return defaultdict(lambda: Moments.empty(names), moments)

@@ -46,7 +46,7 @@ def pair_moments(rows: DataFrame, pairs: Sequence[Pair], group: Column | None =
 
 def _aggregate_pairs(values: DataFrame, positions: Sequence[tuple[int, int]]) -> DataFrame:
     sides = (
-        F.struct(F.lit(pair).alias("pair"), F.col(f"value{i}").alias("x"), F.col(f"value{j}").alias("y"))
+        F.expr(f"struct({pair} AS pair, value{i} AS x, value{j} AS y)")
         for pair, (i, j) in enumerate(positions)
     )
     x, y = F.col("x"), F.col("y")
@@ -67,7 +67,7 @@ def _aggregate_pairs(values: DataFrame, positions: Sequence[tuple[int, int]]) ->
 
 def _multiply_blocks(values: DataFrame, positions: Sequence[tuple[int, int]]) -> DataFrame:
     """The moments of blocks of rows, still to be merged."""
-    xs, ys = np.array(positions).T
+    (xs, ys), pairs = np.array(positions).T, np.arange(len(positions), dtype="int32")
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -77,7 +77,7 @@ def _multiply_blocks(values: DataFrame, positions: Sequence[tuple[int, int]]) ->
             keys, starts = np.unique(groups[order], return_index=True)
             parts = np.split(matrix, starts[1:], axis=1)
             figures = np.hstack([_block_moments(part, xs, ys) for part in parts])
-            labels = [np.repeat(keys, len(xs)), np.tile(np.arange(len(xs), dtype="int32"), len(keys))]
+            labels = np.repeat(keys, len(pairs)), np.tile(pairs, len(keys))
             yield pa.record_batch([*labels, *figures], names=["group", "pair", *FIGURES])
 
     schema = "group bigint, pair int, " + ", ".join(f"{name} double" for name in FIGURES)

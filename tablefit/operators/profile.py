@@ -36,14 +36,16 @@ SUMMARY_ROWS = {
 
 def schema_table(rows: DataFrame) -> DataFrame:
     """``column_no, column_name, column_type`` in table order, without reading any row."""
-    listing = [(number, *entry) for number, entry in enumerate(column_types(rows).items(), 1)]
     schema = "column_no int, column_name string, column_type string"
-    return from_records(rows.sparkSession, listing, schema)
+    return from_records(rows.sparkSession, _listing(rows), schema)
 
 
 def preview(rows: DataFrame, order_by: Sequence[str] = (), n: int = 5) -> DataFrame:
     """The first rows: repeatable if an order is given, else whichever are read first."""
-    return (rows.orderBy(*columns_of(order_by)) if order_by else rows).limit(n)
+    if order_by:
+        return rows.orderBy(*columns_of(order_by)).limit(n)
+    # A limit that is fetched stops at the first file, while one that is written opens them all.
+    return rows.sparkSession.createDataFrame(rows.limit(n).toArrow(), rows.schema).coalesce(1)
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def completeness(rows: DataFrame) -> DataFrame:
             present.alias("n_present"),
         )
 
-    entries = (describe(number, *entry) for number, entry in enumerate(column_types(rows).items(), 1))
+    entries = (describe(*entry) for entry in _listing(rows))
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
@@ -96,11 +98,15 @@ def column_statistics(
     if len(names) <= NARROW_COLUMNS or rows.isStreaming:
         values = {name: f"_value{i}" for i, name in enumerate(names)}
         cleaned = rows.select(*groups, *(finite(column(n)).alias(v) for n, v in values.items()))
-        entries = [F.struct(F.lit(n).alias("measure"), *statistics(F.col(values[n]))) for n in names]
+        entries = (
+            F.struct(F.lit(name).alias("measure"), *statistics(F.col(value)))
+            for name, value in values.items()
+        )
         packed = cleaned.groupBy(*groups).agg(F.array(*entries).alias("_entries"))
         return packed.select(*groups, F.inline("_entries"))
 
-    found = stack_values(rows, names, by).groupBy(*groups, "position").agg(*statistics(F.col("value")))
+    cells = stack_values(rows, names, by)
+    found = cells.groupBy(*groups, "position").agg(*statistics(F.col("value")))
     figures = found.columns[len(by) + 1 :]
     if not by:
         positions = from_records(rows.sparkSession, zip(range(len(names))), "position int")
@@ -127,5 +133,9 @@ def summary_layout(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
     table = cells.groupBy("_row").agg(
         *(F.max(F.when(F.col("measure") == name, F.col("figure"))).alias(name) for name in names)
     )
-    ordered = table.orderBy("_row").limit(len(SUMMARY_ROWS))
-    return ordered.select(pick(SUMMARY_ROWS, F.col("_row")).alias("summary"), *columns_of(names))
+    label = pick(list(SUMMARY_ROWS), F.col("_row")).alias("summary")
+    return table.orderBy("_row").select(label, *columns_of(names))
+
+
+def _listing(rows: DataFrame) -> list[tuple[int, str, str]]:
+    return [(number, *entry) for number, entry in enumerate(column_types(rows).items(), 1)]

@@ -30,7 +30,7 @@ def exact_quantiles(
         raise ValueError("Name a grouping column; `profile.summary` covers whole columns")
     groups = columns_of(by)
     values = complete_rows(rows, [measure]).select(
-        *groups, column(measure).cast("double").alias("value"), F.lit(1).cast("bigint").alias("weight")
+        *groups, column(measure).cast("double").alias("value"), F.lit(1).alias("weight")
     )
     large = Lookup.build(values.groupBy(*groups).count().where(F.col("count") > rows_per_task), by)
     if not large.is_empty:

@@ -57,7 +57,8 @@ def exact_split(
     last = _last_held_out(rows.select(draw.alias("draw")).select("draw.*"), _share(test_share))
     if last is None:
         return _with_side(rows, F.lit(False))
-    return _with_side(rows, draw <= F.struct(F.lit(last.digest).alias("digest"), F.lit(last.key).alias("key")))
+    end = F.struct(F.lit(last.digest).alias("digest"), F.lit(last.key).alias("key"))
+    return _with_side(rows, draw <= end)
 
 
 def random_split(

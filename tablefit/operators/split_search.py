@@ -1,20 +1,25 @@
 """Exact search for the threshold that most reduces squared error, over every distinct value.
 
 Equal values are summed before the shuffle. The running sums that score a threshold are then taken
-range by range (see `ValueRanges`), so no task ever holds all values of a feature.
+range by range (see `ValueRanges`), so no task ever holds all values of a large feature.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablefit.operators.ranges import ValueRanges
 
 FIRST, CURRENT, LAST = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
+# Means this close, relative to their size, are equal but for rounding.
+EQUAL_MEANS = 1e-13
 
-def best_splits(values: DataFrame, by: Sequence[str], ranges: ValueRanges, ties: float) -> DataFrame:
+
+def best_splits(
+    values: DataFrame, by: Sequence[str], ranges: ValueRanges, ties: float
+) -> DataFrame:
     """The best split of each group in `by` that has one.
 
     `values` has a feature's ``position`` and ``value``, the ``weight`` of the rows with that value
@@ -22,18 +27,18 @@ def best_splits(values: DataFrame, by: Sequence[str], ranges: ValueRanges, ties:
     Reductions within the relative distance `ties` of the best are equal, and among them the first
     feature and then the lowest threshold wins.
 
-    The result has ``position, threshold, reduction`` and each side's weight and total. Values at or
-    below the threshold go left.
+    The result has ``position, threshold, reduction`` and the weight and mean of the ``left_`` and
+    the ``right_`` side. Values at or below the threshold go left.
     """
     feature = list(dict.fromkeys([*by, "position"]))
-    distinct = values.groupBy(*feature, "value").agg(*_sums())
+    distinct = values.groupBy(*feature, "value").agg(*weight_sums())
     if ranges.cuts:
         section = [*feature, "range_no"]
         sections = _with_earlier_ranges(ranges.assign(distinct), feature)
     else:
         section = feature
         whole = Window.partitionBy(*feature).orderBy("value").rowsBetween(FIRST, LAST)
-        sections = distinct.select("*", *_sums(whole, "all_"))
+        sections = distinct.select("*", *weight_sums(whole, "all_"))
     contenders = _contenders(_candidates(sections, section), section, ties)
 
     ordered = Window.partitionBy(*by).orderBy("position", "threshold")
@@ -41,14 +46,17 @@ def best_splits(values: DataFrame, by: Sequence[str], ranges: ValueRanges, ties:
         contenders.withColumn("best", F.max("reduction").over(ordered.rowsBetween(FIRST, LAST)))
         .where(F.col("reduction") >= F.col("best") * (1 - ties))
         .withColumn("place", F.row_number().over(ordered))
-        .where(F.col("place") == 1)
+        .where("place = 1")
         .drop("best", "place", "range_no", "value")
     )
 
 
-def _sums(window=None, prefix: str = "") -> list[Column]:
-    sums = {name: F.sum(name) for name in ("weight", "total")}
-    return [(s if window is None else s.over(window)).alias(prefix + n) for n, s in sums.items()]
+def weight_sums(window: WindowSpec | None = None, prefix: str = "") -> list[Column]:
+    """The sums of ``weight`` and ``total`` over a group or a window."""
+    return [
+        (F.sum(name) if window is None else F.sum(name).over(window)).alias(prefix + name)
+        for name in ("weight", "total")
+    ]
 
 
 def _with_earlier_ranges(distinct: DataFrame, feature: Sequence[str]) -> DataFrame:
@@ -56,38 +64,43 @@ def _with_earlier_ranges(distinct: DataFrame, feature: Sequence[str]) -> DataFra
 
     That row also brings along the sums over the whole feature, which spares a join.
     """
-    per_range = distinct.groupBy(*feature, "range_no").agg(F.max("value").alias("value"), *_sums())
+    section, greatest = [*feature, "range_no"], F.max("value")
+    per_range = distinct.groupBy(*section).agg(greatest.alias("value"), *weight_sums())
     ordered = Window.partitionBy(*feature).orderBy("range_no")
     earlier, whole = ordered.rowsBetween(FIRST, -1), ordered.rowsBetween(FIRST, LAST)
     leads = per_range.select(
-        *feature, "range_no", F.max("value").over(earlier).alias("value"), *_sums(earlier), *_sums(whole, "all_")
+        *section,
+        greatest.over(earlier).alias("value"),
+        *weight_sums(earlier),
+        *weight_sums(whole, "all_"),
     )
-    section = Window.partitionBy(*feature, "range_no").orderBy("value").rowsBetween(FIRST, CURRENT)
-    shared = {name: F.first(name).over(section) for name in ("all_weight", "all_total")}
+    from_lead = Window.partitionBy(*section).orderBy("value").rowsBetween(FIRST, CURRENT)
+    shared = {name: F.first(name).over(from_lead) for name in ("all_weight", "all_total")}
     return leads.unionByName(distinct, allowMissingColumns=True).withColumns(shared)
 
 
 def _candidates(sections: DataFrame, section: Sequence[str]) -> DataFrame:
     """One split between each value and the one before it."""
     ordered = Window.partitionBy(*section).orderBy("value")
-    value, below = F.col("value"), F.col("below")
-    middle = below / 2 + value / 2
-    gap = F.expr("try_divide(left_total, left_weight) - try_divide(right_total, right_weight)")
-    return (
-        sections.select("*", F.lag(value).over(ordered).alias("below"), *_sums(ordered.rowsBetween(FIRST, -1), "left_"))
-        .where(below.isNotNull())
-        .select(
+    below, left = F.lag("value").over(ordered), weight_sums(ordered.rowsBetween(FIRST, -1), "left_")
+    sides = (
+        sections.select("*", below.alias("below"), *left)
+        .where("below IS NOT NULL")
+        .selectExpr(
             *section,
-            value,
+            "value",
             # Between neighbouring doubles the midpoint may be rounded onto the upper one.
-            F.when(middle < value, middle).otherwise(below).alias("threshold"),
+            "if(below / 2 + value / 2 < value, below / 2 + value / 2, below) AS threshold",
             "left_weight",
-            "left_total",
-            F.expr("all_weight - left_weight").alias("right_weight"),
-            F.expr("all_total - left_total").alias("right_total"),
+            "all_weight - left_weight AS right_weight",
+            "try_divide(left_total, left_weight) AS left_mean",
+            "try_divide(all_total - left_total, all_weight - left_weight) AS right_mean",
         )
-        .withColumn("reduction", gap * gap * F.expr("left_weight / (left_weight + right_weight) * right_weight"))
     )
+    gap = F.expr("left_mean - right_mean")
+    reduction = gap * gap * F.expr("left_weight / (left_weight + right_weight) * right_weight")
+    differs = F.abs(gap) > EQUAL_MEANS * F.abs("left_mean")
+    return sides.withColumn("reduction", F.when(differs, reduction).otherwise(0.0))
 
 
 def _contenders(candidates: DataFrame, section: Sequence[str], ties: float) -> DataFrame:

@@ -26,15 +26,16 @@ def best_split_by_feature(
     Each feature uses the rows where it and the target are finite. A constant feature has no row.
     """
     require_roles(rows, features, target)
-    examples, centre, ranges = _prepare(complete_rows(rows, [target]), features, target, rows_per_task)
+    usable = complete_rows(rows, [target])
+    examples, centre, ranges = _prepare(usable, features, target, rows_per_task)
     return best_splits(_values(examples, features), ["position"], ranges, FEATURE_TIES).select(
         pick(features, F.col("position")).alias("feature"),
         "threshold",
         F.col("reduction").alias("sse_reduction"),
         F.col("left_weight").alias("n_left"),
         F.col("right_weight").alias("n_right"),
-        (F.col("left_total") / F.col("left_weight") + centre).alias("mean_left"),
-        (F.col("right_total") / F.col("right_weight") + centre).alias("mean_right"),
+        (F.col("left_mean") + centre).alias("mean_left"),
+        (F.col("right_mean") + centre).alias("mean_right"),
     )
 
 
@@ -47,12 +48,13 @@ def tree_rules(
 ) -> DataFrame:
     """``node_id, n, mean_target, feature, threshold`` of an exact tree on all complete rows.
 
-    The root is node 1, and node k has the children 2k (at or below the threshold) and 2k + 1. Leaves
-    have no feature. All nodes of a level are searched in the same pass.
+    The root is node 1, and node k has the children 2k (at or below the threshold) and 2k + 1.
+    Leaves have no feature. All nodes of a level are searched in the same pass.
     """
     if not 1 <= depth <= MAX_READABLE_DEPTH:
         raise ValueError(f"depth must lie between 1 and {MAX_READABLE_DEPTH}, got {depth}")
-    examples, _, ranges = _prepare(model_rows(rows, features, target), features, target, rows_per_task)
+    usable = model_rows(rows, features, target)
+    examples, _, ranges = _prepare(usable, features, target, rows_per_task)
     splits: dict[int, Row] = {}
     for level in range(depth):
         placed = examples.withColumn("node", _route(splits)).where(F.col("node") >= 1 << level)
@@ -83,7 +85,7 @@ def tree_rules(
 def _prepare(
     rows: DataFrame, features: Sequence[str], target: str, rows_per_task: int
 ) -> tuple[DataFrame, float, ValueRanges]:
-    """The examples with their target centred, which keeps running sums accurate, and that centre."""
+    """The examples, whose target is centred to keep running sums accurate; the centre; ranges."""
     examples = rows.select(
         *(column(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)),
         column(target).cast("double").alias("y"),
@@ -92,12 +94,13 @@ def _prepare(
     examples = examples.withColumns({"weight": F.lit(1), "total": F.col("y") - centre})
     if n <= rows_per_task:
         return examples, centre, ValueRanges()
-    return examples, centre, ValueRanges.balanced(_values(examples, features), n * len(features), rows_per_task)
+    values = _values(examples, features)
+    return examples, centre, ValueRanges.balanced(values, n * len(features), rows_per_task)
 
 
 def _values(examples: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     inputs = [f"x{i}" for i in range(len(features))]
-    return stack_values(examples, inputs, [*keep, "weight", "total"]).where(F.col("value").isNotNull())
+    return stack_values(examples, inputs, [*keep, "weight", "total"]).where("value IS NOT NULL")
 
 
 def _route(splits: Mapping[int, Row], node: int = 1) -> Column:

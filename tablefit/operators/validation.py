@@ -30,8 +30,8 @@ def cross_validate(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``fold`` and the evaluation on its rows of a model fitted to all other folds."""
-    names = [*features, target]
-    found = collect_moments(model_rows(rows, features, target), names, fold_number(key, folds, seed))
+    names, examples = [*features, target], model_rows(rows, features, target)
+    found = collect_moments(examples, names, fold_number(key, folds, seed))
     results = []
     for fold in range(folds):
         training = sum((found[k] for k in range(folds) if k != fold), Moments.empty(names))
@@ -56,8 +56,8 @@ def backtest(rows: DataFrame, features: Sequence[str], target: str, period: str)
         predicted = model.mean_prediction(test)
         totals = float(test.means[-1]) * test.n, None if predicted is None else predicted * test.n
         results.append((current, *model.evaluate(test), *totals))
-    schema = f"{quoted(period)} int, {EVALUATION_SCHEMA}, actual_total double, predicted_total double"
-    return from_records(rows.sparkSession, results, schema)
+    figures = f"{EVALUATION_SCHEMA}, actual_total double, predicted_total double"
+    return from_records(rows.sparkSession, results, f"{quoted(period)} int, {figures}")
 
 
 def forward_selection(split: DataFrame, candidates: Sequence[str], target: str) -> DataFrame:

@@ -38,7 +38,7 @@ def distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and keep a forest on all eight features of the cleaned CSV files; return its metrics."""
+    """Train and keep a forest on all features of the cleaned CSV files; return its metrics."""
     source, output = table_path(data_dir, "cleaned_csv"), scratch_path(spark, "forest-training")
     features, target = headings(ALL_FEATURES), CSV_HEADINGS[TARGET]
     return run_forest_training(spark, source, output, features, target)["metrics"]

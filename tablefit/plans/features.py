@@ -95,8 +95,8 @@ def shipping_days_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the mean training profit of each ship mode, segment and region."""
     lines = current_order_lines(spark, data_dir, *ENCODED_CATEGORIES, *MAIN_MEASURES)
-    training = split.training_rows(split.weighted_split(complete_rows(lines, MAIN_MEASURES), ROW_KEY))
-    encodings = fit_target_encoding(training, list(ENCODED_CATEGORIES), TARGET)
+    sides = split.weighted_split(complete_rows(lines, MAIN_MEASURES), ROW_KEY)
+    encodings = fit_target_encoding(split.training_rows(sides), list(ENCODED_CATEGORIES), TARGET)
     stored = publish(scratch_path(spark, "target-encoding"), {"encodings": encodings})
     return stored["encodings"].withColumnRenamed("mean_target", "mean_profit")
 

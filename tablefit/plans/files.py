@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.formatting import format_dollars, format_fixed
 from tablefit.jobs.loading import run_typed_load
-from tablefit.jobs.scoring import REQUEST_KEY
-from tablefit.operators.scenarios import name_bad_fields, parse_scenarios
+from tablefit.jobs.scoring import parse_requests
+from tablefit.operators.scenarios import name_bad_fields
 from tablefit.retail import MAIN_FEATURES, ROW_KEY, TARGET
 from tablefit.sources import uploads
 from tablefit.sources.csv_files import export_csv, read_exported_csv
@@ -45,8 +45,7 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each what-if request once, as numbers, with the names of the fields that cannot be used."""
     requests = read_table(spark, data_dir, "scenario_inputs")
-    scenarios = parse_scenarios(requests, MAIN_FEATURES, [REQUEST_KEY]).dropDuplicates([REQUEST_KEY])
-    return name_bad_fields(scenarios, MAIN_FEATURES)
+    return name_bad_fields(parse_requests(requests, MAIN_FEATURES), MAIN_FEATURES)
 
 
 def amount_formatting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tablefit.operators.linear import LinearModel, fit_linear
 from tablefit.operators.orders import current_lines
 from tablefit.operators.roles import model_rows
 from tablefit.operators.split import training_rows, weighted_split
-from tablefit.retail import MAIN_FEATURES, ROW_KEY, TARGET
+from tablefit.retail import MAIN_FEATURES, MAIN_MEASURES, ROW_KEY, TARGET
 from tablefit.sources.tables import read_table
 
 
@@ -15,6 +15,12 @@ def current_order_lines(spark: SparkSession, data_dir: str, *names: str) -> Data
     return current_lines(read_table(spark, data_dir, "order_lines"), names)
 
 
+def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main measures of the current order lines that name a product."""
+    lines = current_order_lines(spark, data_dir, "product_id", *MAIN_MEASURES)
+    return lines.where("product_id IS NOT NULL")
+
+
 def store_measures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The wide table of store days, and its measures: the columns from ``sales`` on."""
     days = read_table(spark, data_dir, "store_days")

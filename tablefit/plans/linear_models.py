@@ -21,20 +21,13 @@ from tablefit.operators.linear_groups import fit_by_group
 from tablefit.operators.split import held_out_rows, training_rows, weighted_split
 from tablefit.operators.validation import backtest, cross_validate, forward_selection
 from tablefit.plans.inputs import (
-    current_order_lines,
     fit_profit_model,
+    product_lines,
     profit_examples,
     split_cleaned_lines,
     store_measures,
 )
-from tablefit.retail import (
-    ALL_FEATURES,
-    ALL_MEASURES,
-    MAIN_FEATURES,
-    MAIN_MEASURES,
-    ROW_KEY,
-    TARGET,
-)
+from tablefit.retail import ALL_FEATURES, ALL_MEASURES, MAIN_FEATURES, ROW_KEY, TARGET
 from tablefit.sources.tables import from_records, read_table, table_path
 from tablefit.sources.workspace import scratch_path
 
@@ -88,8 +81,7 @@ def linear_fit_per_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_fit_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a separate profit model for every product."""
-    lines = current_order_lines(spark, data_dir, "product_id", *MAIN_MEASURES)
-    return fit_by_group(lines.dropna(subset="product_id"), MAIN_FEATURES, TARGET, ["product_id"])
+    return fit_by_group(product_lines(spark, data_dir), MAIN_FEATURES, TARGET, ["product_id"])
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +92,8 @@ def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit model as a forecast: each year predicted from the years before it."""
-    return backtest(read_table(spark, data_dir, "cleaned_lines"), MAIN_FEATURES, TARGET, "order_year")
+    lines = read_table(spark, data_dir, "cleaned_lines")
+    return backtest(lines, MAIN_FEATURES, TARGET, "order_year")
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from tablefit.operators.evaluation import (
     scatter_grid,
     worst_pairs,
 )
+from tablefit.retail import PAIR_KEY
 from tablefit.sources.tables import read_table
 
 RUN = ["run_id"]
-PAIR_KEY = "pair_id"
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tablefit.operators.density import kernel_densities
 from tablefit.operators.histogram import histograms, measure_extents
 from tablefit.operators.profile import column_statistics, completeness, preview, summary
 from tablefit.operators.quantiles import exact_quantiles
-from tablefit.plans.inputs import current_order_lines, store_measures
+from tablefit.plans.inputs import current_order_lines, product_lines, store_measures
 from tablefit.retail import (
     ALL_FEATURES,
     DERIVED_FEATURES,
@@ -22,6 +22,7 @@ from tablefit.retail import (
     TARGET,
 )
 from tablefit.sources.tables import read_table
+from tablefit.sources.workspace import materialize
 
 # Far finer than a chart can show, at a third of the sums that the exact curve needs.
 CHART_ERROR = 1e-3
@@ -85,10 +86,13 @@ def region_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profit_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact range and quartiles of profit for every customer, however large the account."""
     lines = current_order_lines(spark, data_dir, "customer_id", TARGET)
-    return exact_quantiles(lines, TARGET, ["customer_id"], {"minimum": 0, **QUARTILES, "maximum": 1})
+    # Large accounts take several passes, which should not each look for the current lines again.
+    profits = materialize(lines.select("customer_id", TARGET), "customer-profits")
+    shares = {"minimum": 0, **QUARTILES, "maximum": 1}
+    return exact_quantiles(profits, TARGET, ["customer_id"], shares)
 
 
 def product_profit_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, how profit correlates with sales, quantity and discount."""
-    lines = current_order_lines(spark, data_dir, "product_id", *MAIN_MEASURES)
-    return correlations_by_group(lines.dropna(subset="product_id"), MAIN_FEATURES, TARGET, ["product_id"])
+    lines = product_lines(spark, data_dir)
+    return correlations_by_group(lines, MAIN_FEATURES, TARGET, ["product_id"])

@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefit.jobs import following
 from tablefit.jobs.training import publish_model
 from tablefit.plans.inputs import fit_profit_model, profit_examples
 from tablefit.sources.publishing import read_published
 from tablefit.sources.tables import table_path
 from tablefit.sources.workspace import scratch_path
+from tablefit.streaming import following
 from tablefit.streaming.ingest import order_lines_table, read_ingested
 from tablefit.streaming.models import daily_metrics_table, read_answers
 

@@ -79,8 +79,7 @@ def forest_full_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted profit of the held-out rows, from 200 trees with pure leaves."""
     split = _split_lines(spark, data_dir)
     forest = fit_deep_forest(training_rows(split), MAIN_FEATURES, TARGET, ROW_KEY)
-    scored = forest.predict(held_out_rows(split), ROW_KEY)
-    return scored.select(ROW_KEY, F.col(TARGET).alias("actual"), "predicted")
+    return actual_and_predicted(forest, held_out_rows(split), [ROW_KEY])
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def _split_lines(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MAIN_FEATURES
 ) -> DataFrame:
     lines = model_rows(read_table(spark, data_dir, "cleaned_lines"), features, TARGET)
-    return exact_split(lines, ROW_KEY)
+    return exact_split(lines.select(ROW_KEY, *features, TARGET), ROW_KEY)
 
 
 def _fit(split: DataFrame, features: Sequence[str] = MAIN_FEATURES) -> Forest:

@@ -61,7 +61,8 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def _infer_types(texts: DataFrame) -> dict[str, str]:
-    cells = texts.select(F.posexplode(F.array(*columns_of(texts.columns))).alias("position", "text"))
+    fields = F.array(*columns_of(texts.columns))
+    cells = texts.select(F.posexplode(fields).alias("position", "text"))
     kinds = cells.groupBy("position").agg(common_type(fitting_types(F.col("text"))))
     found = dict(kinds.collect())
     return {name: found.get(position, "string") for position, name in enumerate(texts.columns)}

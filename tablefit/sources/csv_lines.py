@@ -23,7 +23,7 @@ def read_csv_lines(spark: SparkSession, source: str, streaming: bool = False) ->
     The source is a CSV file, a folder of them, or a ``.parquet`` archive that stores such files
     with one row per line. An archive is read in place rather than unpacked first.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if _is_archive(source):
         archive = stream_parquet(spark, source) if streaming else spark.read.parquet(source)
         return archive.select("file_name", "line_text")
     reader = stream_reader(spark) if streaming else spark.read
@@ -32,6 +32,12 @@ def read_csv_lines(spark: SparkSession, source: str, streaming: bool = False) ->
     return reader.text(source).selectExpr(file_name, "value AS line_text")
 
 
+def has_header(spark: SparkSession, source: str, header: Sequence[str]) -> bool:
+    """Whether the first file starts with this header. An archive has no first file, and passes."""
+    first = None if _is_archive(source) else spark.read.text(source).first()
+    return first is None or [name.strip() for name in first.value.split(",")] == list(header)
+
+
 def key_text() -> Column:
     """A line's first field as written, without the spaces around it."""
     return F.trim(F.substring_index("line_text", ",", 1))
@@ -56,6 +62,10 @@ def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return typed.withColumn("line_text", F.when(kind == REJECTED, text))
 
 
+def _is_archive(source: str) -> bool:
+    return source.rstrip("/").endswith(".parquet")
+
+
 def _is_record(header: Sequence[str]) -> Column:
     full_width = F.col("line_text").rlike(rf"\A(?:[^,]*+,){{{len(header) - 1}}}[^,]*+\z")
     return full_width & parse_integer(key_text()).isNotNull()

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,15 +17,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The alphabetically last name in a folder that fits a glob pattern, if there is one."""
     system, location = _resolve(spark, folder)
     if not system.isDirectory(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+        return None
+    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    matches = system.globStatus(_resolve(spark, f"{literal_folder}/{pattern}")[1])
+    return matches[-1].getPath().getName() if matches else None
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file, and fail if it exists."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create a file without content, and fail if it exists."""
+def read_file(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -2,55 +2,69 @@
 
 Each run writes into a new numbered folder and then puts an empty marker beside it::
 
-    output/000001-9f3a1c2e/summary/...
-    output/000001-9f3a1c2e.done
+    output/000000001-9f3a1c2e/summary/...
+    output/000000001-9f3a1c2e.done
 
 Readers take the highest marked number. So a rerun replaces the result at once, a failed run is
 never seen, and no file is overwritten or deleted, on HDFS and object stores alike. An output has
 one writer at a time; old versions are left to the owner's retention rules.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.sources import filesystem
 
-MARKER = re.compile(r"(?P<folder>(?P<number>[0-9]+)-[0-9a-f]{8})\.done")
+NUMBER_DIGITS = 9
 
 
-def published_versions(spark: SparkSession, output: str) -> dict[int, str]:
-    """The folder of every complete version, by its number."""
-    markers = filter(None, map(MARKER.fullmatch, filesystem.list_names(spark, output)))
-    return {int(marker["number"]): f"{output}/{marker['folder']}" for marker in markers}
+class Version(NamedTuple):
+    number: int
+    folder: str
 
 
-def current_version(spark: SparkSession, output: str) -> str:
-    """The folder of the newest complete version."""
-    versions = published_versions(spark, output)
-    if not versions:
-        raise FileNotFoundError(f"Nothing has been published in {output}")
-    return versions[max(versions)]
+def find_version(spark: SparkSession, output: str, number: int | None = None) -> Version | None:
+    """The complete version of this number, or else the newest one. Numbers count up from 1."""
+    digits = "[0-9]" * NUMBER_DIGITS if number is None else f"{number:0{NUMBER_DIGITS}d}"
+    marker = filesystem.last_match(spark, output, f"{digits}-*.done")
+    if marker is None:
+        return None
+    return Version(int(marker[:NUMBER_DIGITS]), f"{output}/{marker.removesuffix('.done')}")
+
+
+def version_folder(spark: SparkSession, output: str, number: int | None = None) -> str:
+    """The folder of a version that must exist; by default, of the current one."""
+    version = find_version(spark, output, number)
+    if version is None:
+        raise FileNotFoundError(f"{output} lacks a published version {number or ''}".rstrip())
+    return version.folder
 
 
 def resolve_input(spark: SparkSession, path: str, table: str) -> str:
     """The current place of a table if the path is another job's output, else the path itself."""
-    versions = published_versions(spark, path)
-    return f"{versions[max(versions)]}/{table}" if versions else path
+    version = find_version(spark, path)
+    return f"{version.folder}/{table}" if version else path
+
+
+def version_count(spark: SparkSession, output: str) -> int:
+    """How many versions have ever been published."""
+    version = find_version(spark, output)
+    return version.number if version else 0
 
 
 @contextmanager
 def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     """A folder to write into, which becomes the current version if the block succeeds."""
-    number = max(published_versions(spark, output), default=0) + 1
-    folder = f"{output}/{number:06d}-{uuid.uuid4().hex[:8]}"
+    number = version_count(spark, output) + 1
+    folder = f"{output}/{number:0{NUMBER_DIGITS}d}-{uuid.uuid4().hex[:8]}"
     yield folder
-    filesystem.create_empty_file(spark, f"{folder}.done")
+    filesystem.create_file(spark, f"{folder}.done")
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -78,4 +92,4 @@ def publish(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
 
 def read_published(spark: SparkSession, output: str, table: str) -> DataFrame:
     """One Parquet table of the output's current version."""
-    return spark.read.parquet(f"{current_version(spark, output)}/{table}")
+    return spark.read.parquet(f"{version_folder(spark, output)}/{table}")

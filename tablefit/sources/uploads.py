@@ -52,7 +52,7 @@ def upload_schemas(uploads: DataFrame) -> DataFrame:
 def _parse(uploads: DataFrame) -> DataFrame:
     """``file_id, status, records``: the header and the records as arrays of still quoted fields."""
     text = F.concat(F.regexp_replace("csv_text", "\\A\ufeff", ""), F.lit("\r\n"))
-    lines = uploads.select("file_id", F.regexp_extract_all(text, F.lit(RECORD_OR_REST)).alias("lines"))
+    lines = uploads.withColumn("lines", F.regexp_extract_all(text, F.lit(RECORD_OR_REST)))
     split = lines.select(
         "file_id",
         # What follows an unclosed quote matches as the rest, which captures nothing.
@@ -78,13 +78,14 @@ def _split_fields(line: Column) -> Column:
 
 def _fields(uploads: DataFrame) -> DataFrame:
     """One row per field of the ``ok`` files, with its unquoted ``text``. Record 0 is the header."""
+    readable = F.when(F.col("status") == "ok", F.col("records"))
     records = _parse(uploads).select(
         "file_id",
         F.get("records", 0).alias("header"),
-        F.posexplode(F.when(F.col("status") == "ok", F.col("records"))).alias("record_no", "record"),
+        F.posexplode(readable).alias("record_no", "record"),
     )
-    padding = F.array_repeat(F.lit(""), F.size("header") - F.size("record"))
-    fields = records.select("*", F.posexplode(F.concat("record", padding)).alias("position", "field"))
+    padded = F.concat("record", F.array_repeat(F.lit(""), F.size("header") - F.size("record")))
+    fields = records.select("*", F.posexplode(padded).alias("position", "field"))
     return fields.select(
         "file_id",
         "header",

@@ -45,9 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of a block. Lost partitions are computed again."""
-    rows.persist()
+    """Keep the rows for the length of a block. Lost partitions are computed again.
+
+    The cache is filled at once, or jobs that start together would each compute the rows.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tablefit.jobs.loading import load_results, sort_lines
 from tablefit.operators.orders import with_date_features, with_finite_amounts
 from tablefit.retail import DATE_FEATURES, MAIN_MEASURES, ROW_KEY, ROW_VERSION
-from tablefit.sources.keyed_table import KeyedTable
 from tablefit.sources.tables import from_records
+from tablefit.streaming.keyed_table import KeyedTable
 from tablefit.streaming.runner import start
 
 
@@ -30,7 +30,9 @@ def order_lines_table(output: str) -> KeyedTable:
     return KeyedTable(f"{output}/order_lines", [ROW_KEY], ROW_VERSION)
 
 
-def start_order_upsert(export: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_order_upsert(
+    export: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert arriving order lines with their date features into `order_lines_table`.
 
     The table itself settles which version is newest, so the stream needs no state or watermark.

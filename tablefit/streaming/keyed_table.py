@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.operators.grouping import latest_versions
-from tablefit.sources.publishing import new_version, published_versions
+from tablefit.sources.publishing import new_version, version_count, version_folder
 
 
 @dataclass(frozen=True)
@@ -24,19 +24,17 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         spark = changes.sparkSession
-        parts = published_versions(spark, self.folder)
-        batches = max(parts, default=0)
-        absorbed = set(_live_parts(batches)) - set(_live_parts(batches + 1))
-        if absorbed:
-            older = spark.read.schema(changes.schema).parquet(*(parts[n] for n in absorbed))
-            changes = changes.unionByName(older)
+        batches = version_count(spark, self.folder)
+        if absorbed := set(_live_parts(batches)) - set(_live_parts(batches + 1)):
+            folders = (version_folder(spark, self.folder, number) for number in absorbed)
+            changes = changes.unionByName(spark.read.schema(changes.schema).parquet(*folders))
         with new_version(spark, self.folder) as part:
             latest_versions(changes, self.keys, self.version).write.parquet(part)
 
     def live_folders(self, spark: SparkSession) -> list[str]:
         """The parts that make up the table now. Retention may remove all the others."""
-        parts = published_versions(spark, self.folder)
-        return [parts[number] for number in _live_parts(max(parts, default=0))]
+        numbers = _live_parts(version_count(spark, self.folder))
+        return [version_folder(spark, self.folder, number) for number in numbers]
 
     def read(self, spark: SparkSession) -> DataFrame:
         folders = self.live_folders(spark)
@@ -47,7 +45,7 @@ class KeyedTable:
 
 
 def _live_parts(batches: int) -> Iterator[int]:
-    """After 13 = 8 + 4 + 1 batches, part 8 holds the first eight, part 12 four more, part 13 one."""
+    """After 13 batches, part 8 holds the first eight, part 12 four more and part 13 the last."""
     while batches:
         yield batches
         batches &= batches - 1

@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefit.functions.columns import quoted
-from tablefit.jobs.scoring import REQUEST_KEY, load_table_model
+from tablefit.jobs.scoring import load_table_model
 from tablefit.operators.evaluation import regression_metrics, usable_pairs
 from tablefit.operators.linear import TEST_GROUP, TRAIN_GROUP, LinearModel, side_group
 from tablefit.operators.moments import moment_aggregates, read_moments
 from tablefit.operators.roles import model_rows
 from tablefit.operators.scenarios import answer_scenarios, parse_scenarios
 from tablefit.operators.split import weighted_split
-from tablefit.sources.keyed_table import KeyedTable
+from tablefit.retail import PAIR_KEY, REQUEST_KEY
 from tablefit.sources.publishing import new_version, write_tables
 from tablefit.sources.tables import from_records
+from tablefit.streaming.keyed_table import KeyedTable
 from tablefit.streaming.runner import LARGE_STATE, first_arrivals, start, start_totals
 
-ANSWER_SCHEMA = "scenario_id bigint, status string, prediction double, shown string, bad_fields string"
+ANSWER_SCHEMA = (
+    "scenario_id bigint, status string, prediction double, shown string, bad_fields string"
+)
 
 
 def start_linear_refit(
@@ -60,9 +63,9 @@ def start_whatif(
     """Answer each request exactly once, with the model that is published when the stream starts."""
     spark = requests.sparkSession
     fitted = load_table_model(spark, model)
-    scenarios = first_arrivals(parse_scenarios(requests, fitted.features, [REQUEST_KEY]), REQUEST_KEY)
+    scenarios = parse_scenarios(requests, fitted.features, [REQUEST_KEY])
     status = F.when(F.col("bad_fields").isNull(), "ok").otherwise("error")
-    answers = answer_scenarios(fitted, scenarios).select(
+    answers = answer_scenarios(fitted, first_arrivals(scenarios, REQUEST_KEY)).select(
         REQUEST_KEY, status.alias("status"), "prediction", "shown", "bad_fields"
     )
     writer = answers.writeStream.format("parquet").option("path", f"{output}/answers")
@@ -79,17 +82,27 @@ def daily_metrics_table(output: str) -> KeyedTable:
     return KeyedTable(f"{output}/daily_metrics", ["run_id", "score_date"], "n")
 
 
-def start_daily_metrics(pairs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_daily_metrics(
+    pairs: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``n, mse, rmse, r2`` per run and UTC day in `daily_metrics_table`.
 
-    Each pair counts once. A batch rewrites only the days that it touches, however old they are.
+    Each pair counts once. A batch updates only the days that it touches, however old they are.
     """
-    scored_at = F.col("scored_at")
-    if dict(pairs.dtypes)["scored_at"] == "timestamp":
-        scored_at = F.timestamp_add("MICROSECOND", F.unix_micros(scored_at), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    dated = usable_pairs(pairs).where(scored_at.isNotNull())
-    dated = dated.select("pair_id", "run_id", scored_at.cast("date").alias("score_date"), "actual", "predicted")
     table = daily_metrics_table(output)
-    metrics = regression_metrics(first_arrivals(dated, "pair_id"), table.keys).drop("n_skipped")
-    writer = metrics.writeStream.outputMode("update").foreachBatch(lambda days, _: table.upsert(days))
+    dated = (
+        usable_pairs(pairs)
+        .where("scored_at IS NOT NULL")
+        .withColumn("score_date", _utc_date(pairs, "scored_at"))
+        .select(PAIR_KEY, *table.keys, "actual", "predicted")
+    )
+    days = regression_metrics(first_arrivals(dated, PAIR_KEY), table.keys).drop("n_skipped")
+    writer = days.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
     return start(pairs.sparkSession, writer, output, interval, LARGE_STATE)
+
+
+def _utc_date(rows: DataFrame, name: str) -> Column:
+    """A time without a zone is taken to be UTC. The session's zone plays no part."""
+    if dict(rows.dtypes)[name] == "timestamp_ntz":
+        return F.to_date(name)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(name) / 86_400).cast("int"))

@@ -1,6 +1,7 @@
 """Profiles that follow a stream. Their state does not grow with the number of rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tablefit.operators.grouping import fill_groups
 from tablefit.operators.histogram import DEFAULT_BINS, Bins, count_in_bins, measure_extents
 from tablefit.operators.pair_moments import pair_moments
 from tablefit.operators.profile import column_statistics
-from tablefit.sources.publishing import publish, published_versions, read_published
+from tablefit.sources.publishing import find_version, publish, read_published
 from tablefit.sources.tables import from_records
 from tablefit.streaming.runner import start_report
 
@@ -22,7 +23,7 @@ def start_summary(
 ) -> StreamingQuery:
     """Publish each column's count, mean, spread, range and quartiles as ``summary``."""
     statistics = column_statistics(stream, names, rank_error=DEFAULT_RANK_ERROR)
-    return start_report(statistics, "summary", lambda rows: rows.drop("n_missing"), output, interval)
+    return start_report(statistics.drop("n_missing"), "summary", output, interval)
 
 
 def start_correlations(
@@ -30,7 +31,8 @@ def start_correlations(
 ) -> StreamingQuery:
     """Publish the correlation matrix of the columns as ``correlations``."""
     moments = pair_moments(stream, triangle(names))
-    return start_report(moments, "correlations", lambda rows: mirror_triangle(rows, names), output, interval)
+    to_matrix = partial(mirror_triangle, names=names)
+    return start_report(moments, "correlations", output, interval, to_matrix)
 
 
 def start_drift_histogram(
@@ -51,19 +53,21 @@ def start_drift_histogram(
         both = fill_groups(bins, rows, ["bin_no"], ["n_values"])
         return both.select("bin_no", "n_baseline", F.col("n_values").alias("n_stream"))
 
-    return start_report(counts, "histogram", compare, output, interval)
+    return start_report(counts, "histogram", output, interval, compare)
 
 
 def _stored_baseline(baseline: DataFrame, name: str, folder: str) -> DataFrame:
     spark = baseline.sparkSession
-    if published_versions(spark, folder):
+    if find_version(spark, folder):
         return read_published(spark, folder, "bins")
     schema = "bin_no int, lo double, hi double"
     if extent := measure_extents(baseline, [name]).get(name):
         bins = Bins.spanning(extent)
-        numbers = from_records(spark, [(k, bins.lo, bins.hi) for k in range(-1, bins.count + 1)], schema)
-        counts = count_in_bins(baseline, {name: bins}).selectExpr("bin_no", "n_values AS n_baseline")
-        table = fill_groups(numbers, counts, ["bin_no"], ["n_baseline"])
+        numbers = [(k, bins.lo, bins.hi) for k in range(-1, bins.count + 1)]
+        occupied = count_in_bins(baseline, {name: bins})
+        counts = occupied.selectExpr("bin_no", "n_values AS n_baseline")
+        expected = from_records(spark, numbers, schema)
+        table = fill_groups(expected, counts, ["bin_no"], ["n_baseline"])
     else:
         table = from_records(spark, [], f"{schema}, n_baseline bigint")
     return publish(folder, {"bins": table})["bins"]

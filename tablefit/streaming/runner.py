@@ -41,7 +41,7 @@ def start(
     try:
         for name in previous:
             spark.conf.set(name, settings[name])
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
     finally:
         for name, value in previous.items():
             if value is None:
@@ -64,12 +64,16 @@ def start_totals(
 def start_report(
     totals: DataFrame,
     table: str,
-    finish: Callable[[DataFrame], DataFrame],
     output: str,
     interval: str | None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Publish ``finish(totals)`` under the name `table` after each batch."""
-    return start_totals(totals, lambda rows: publish(output, {table: finish(rows)}), output, interval)
+    """After each batch, publish the totals, or what `finish` makes of them, as `table`."""
+
+    def publish_report(rows: DataFrame) -> None:
+        publish(output, {table: finish(rows) if finish else rows})
+
+    return start_totals(totals, publish_report, output, interval)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

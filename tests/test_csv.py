@@ -61,7 +61,8 @@ def test_types_are_inferred_past_missing_tokens_and_doubled_quotes(spark, tmp_pa
 def test_a_schema_replaces_inference_and_quotes_may_span_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('code,note\n007,"two\nlines"\n')
     schema = StructType.fromDDL("code string, note string")
-    assert read_csv(spark, str(tmp_path), schema, multiline=True).collect() == [("007", "two\nlines")]
+    table = read_csv(spark, str(tmp_path), schema, multiline=True)
+    assert table.collect() == [("007", "two\nlines")]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
@@ -69,7 +70,8 @@ def test_an_export_reads_back_value_for_value(spark, settings, tmp_path, zone):
     settings("spark.sql.session.timeZone", zone)
     # Made up for the test: random texts from the characters that CSV handles worst.
     draw = random.Random(2)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\x00", "﻿", "é配😀", "0", "NA"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#"]
+    pieces += ["\x00", "\ufeff", "é配😀", "0", "NA"]
     texts = [None, "", "null", "\\N", "x" * 30_000]
     texts += ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(3000)]
     numbers = [None, NAN, INF, -INF, -0.0, 5e-324, 1.7976931348623157e308, 0.1 + 0.2]
@@ -80,7 +82,8 @@ def test_an_export_reads_back_value_for_value(spark, settings, tmp_path, zone):
         (text, i, draw.choice(numbers), draw.choice(days), draw.choice(times), draw.choice(texts))
         for i, text in enumerate(texts)
     ]
-    rows = from_records(spark, records, "a string, i int, x double, d date, t timestamp_ntz, z string")
+    schema = "a string, i int, x double, d date, t timestamp_ntz, z string"
+    rows = from_records(spark, records, schema)
     export_csv(rows, str(tmp_path / "out"))
     settings("spark.sql.session.timeZone", "Asia/Tokyo")
     back = read_exported_csv(spark, str(tmp_path / "out"), rows.schema).orderBy("i").toArrow()

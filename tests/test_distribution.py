@@ -35,7 +35,8 @@ def test_histograms_equal_numpys(spark, name):
     found = histograms(*table_of(spark, SAMPLES[name])).orderBy("bin_no").toPandas()
     counts, edges = np.histogram(SAMPLES[name], 100)
     assert found.n_values.tolist() == counts.tolist()
-    assert found.bin_lo.tolist() == edges[:-1].tolist() and found.bin_hi.tolist() == edges[1:].tolist()
+    assert found.bin_lo.tolist() == edges[:-1].tolist()
+    assert found.bin_hi.tolist() == edges[1:].tolist()
     assert (found.density * np.diff(edges)).sum() == pytest.approx(1)
 
 
@@ -50,7 +51,8 @@ def test_a_constant_column_gets_wider_bins_and_no_curve(spark):
     rows, extents = table_of(spark, [5, 5])
     expected = [("v", 0, 4.5, 5.0, 0, 0.0), ("v", 1, 5.0, 5.5, 2, 2.0)]
     assert_same_rows(histograms(rows, extents, bins=2).collect(), expected)
-    assert kernel_densities(rows, extents, points=2).collect() == [("v", i, 5.0, None) for i in (0, 1)]
+    curve = kernel_densities(rows, extents, points=2)
+    assert curve.collect() == [("v", 0, 5.0, None), ("v", 1, 5.0, None)]
 
 
 def test_a_column_without_values_gives_no_rows(spark):
@@ -74,6 +76,7 @@ def test_approximate_curves_stay_within_a_tenth_of_a_percent(spark, data_dir):
     for measure, curve in curves:
         values = days[measure].dropna().to_numpy(float)
         if np.ptp(values):
-            np.testing.assert_allclose(curve.density, exact_density(values, curve.x.to_numpy()), rtol=1e-3, atol=2e-30)
+            expected = exact_density(values, curve.x.to_numpy())
+            np.testing.assert_allclose(curve.density, expected, rtol=1e-3, atol=2e-30)
         else:
             assert curve.density.isna().all()

@@ -43,12 +43,13 @@ def test_metric_rows_show_three_decimals(pairs):
 
 def test_the_grid_caps_its_last_cell_and_handles_a_single_point(pairs):
     grid = scatter_grid(pairs, ideal_line(pairs, ["run"]), ["run"]).drop("run")
-    assert_same_rows(grid.collect(), [(0, 49, 1, 1.0, 3.0), (49, 0, 1, 1.0, 3.0), (0, 0, 2, 0.1, 0.1)])
+    expected = [(0, 49, 1, 1.0, 3.0), (49, 0, 1, 1.0, 3.0), (0, 0, 2, 0.1, 0.1)]
+    assert_same_rows(grid.collect(), expected)
 
 
 def test_a_single_run_needs_no_grouping(pairs):
     assert ideal_line(pairs).collect() == [(0.1, 3.0, 0.1, 3.0)]
-    grid = scatter_grid(pairs, ideal_line(pairs), [], cells=2).select("actual_cell", "predicted_cell", "n")
+    grid = scatter_grid(pairs, ideal_line(pairs), cells=2).drop("lo", "hi")
     assert_same_rows(grid.collect(), [(0, 0, 2), (0, 1, 1), (1, 0, 1)])
     worst = worst_pairs(pairs, "id", limit=2).select("place", "id", "residual")
     assert_same_rows(worst.collect(), [(1, 0, -2.0), (2, 1, 2.0)])

@@ -40,7 +40,8 @@ def test_gaps_and_wrong_types_can_be_made_errors(rows):
     assert complete_rows(rows, ["i"], strict=True).count() == 4
     with pytest.raises(ValueError, match="finite"):
         complete_rows(rows, ["y"], strict=True)
-    with pytest.raises(ValueError, match="i should be bigint but is int; z should be date but is absent"):
+    complaint = "i should be bigint but is int; z should be date but is absent"
+    with pytest.raises(ValueError, match=complaint):
         require_types(rows, {"i": "bigint", "y": "double", "z": "date"})
 
 
@@ -51,10 +52,13 @@ def test_the_scale_comes_from_the_training_rows_only(rows):
 
 @pytest.mark.parametrize("broadcast", [1 << 20, 0])
 @pytest.mark.parametrize(("smoothing", "a", "empty"), [(0, 15.0, 60.0), (1, 20.0, 45.0)])
-def test_unseen_and_null_categories_get_the_overall_mean(spark, monkeypatch, broadcast, smoothing, a, empty):
+def test_unseen_and_null_categories_get_the_overall_mean(
+    spark, monkeypatch, broadcast, smoothing, a, empty
+):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast)
     taught = [("a", 10.0), ("a", 20.0), ("", 60.0), (None, 30.0), ("a", INF), ("b", None)]
-    encodings = fit_target_encoding(from_records(spark, taught, "category string, y double"), ["category"], "y")
+    training = from_records(spark, taught, "category string, y double")
+    encodings = fit_target_encoding(training, ["category"], "y")
     new = from_records(spark, zip(["a", "", "A", "a ", "b", None]), "category string")
     found = apply_target_encoding(new, encodings, {"category": "te"}, smoothing).collect()
     assert_same_rows(found, [("a", a), ("", empty), *((c, 30.0) for c in ("A", "a ", "b", None))])
@@ -63,6 +67,7 @@ def test_unseen_and_null_categories_get_the_overall_mean(spark, monkeypatch, bro
 def test_without_training_rows_encodings_are_null(rows):
     encodings = fit_target_encoding(rows.limit(0), ["text", "i"], "y")
     assert_same_rows(encodings.collect(), [("text", None, 0, None), ("i", None, 0, None)])
-    assert [row.te for row in apply_target_encoding(rows, encodings, {"i": "te"}).collect()] == [None] * 4
+    encoded = apply_target_encoding(rows, encodings, {"i": "te"})
+    assert [row.te for row in encoded.collect()] == [None] * 4
     with pytest.raises(ValueError, match="No encoding"):
         apply_target_encoding(rows, encodings.where(F.col("column_name") == "i"), {"text": "te"})

@@ -28,7 +28,8 @@ QUICK = ForestSettings(trees=20)
 def sides(data_dir):
     """The training and held-out rows of the exact split, worked out in pandas."""
     lines = load_frame(data_dir, "cleaned_lines").dropna(subset=MAIN_MEASURES)
-    shuffled, held = lines.sort_values("row_id", key=lambda ids: ids.map(md5_of)), -(-len(lines) // 5)
+    shuffled = lines.sort_values("row_id", key=lambda ids: ids.map(md5_of))
+    held = math.ceil(len(lines) / 5)
     return shuffled[held:], shuffled[:held]
 
 
@@ -41,9 +42,15 @@ def second_opinion(spark, sides):
         schema = ", ".join(f"{name} double" for name in frame)
         return assembler.transform(from_records(spark, frame.to_numpy(float).tolist(), schema))
 
-    learner = RandomForestRegressor(labelCol="profit", maxDepth=12, maxBins=128, featureSubsetStrategy="all", seed=1)
+    learner = RandomForestRegressor(
+        labelCol="profit", maxDepth=12, maxBins=128, featureSubsetStrategy="all", seed=1
+    )
     model = learner.fit(vectors(sides[0][MAIN_MEASURES]))
-    return lambda frame: model.transform(vectors(frame[MAIN_FEATURES])).select("prediction").toPandas().prediction
+
+    def predict(frame):
+        return [row.prediction for row in model.transform(vectors(frame[MAIN_FEATURES])).collect()]
+
+    return predict
 
 
 @pytest.fixture(scope="module")
@@ -68,22 +75,26 @@ def test_looking_cells_up_equals_asking_the_trees(forest, lines, monkeypatch):
 
 def test_a_stored_forest_predicts_as_the_fitted_one(spark, forest, lines, tmp_path):
     forest.save(spark, f"{tmp_path}/model")
-    assert predictions_of(Forest.load(spark, f"{tmp_path}/model"), lines).equals(predictions_of(forest, lines))
+    loaded = Forest.load(spark, f"{tmp_path}/model")
+    assert predictions_of(loaded, lines).equals(predictions_of(forest, lines))
 
 
 def test_drawing_bundles_gives_nearly_the_forest_of_drawing_rows(spark, forest, lines):
     bundled = fit_forest(lines, MAIN_FEATURES, "profit", "row_id", replace(QUICK, bundles=2000))
     assert predictions_of(bundled, lines).corr(predictions_of(forest, lines)) > 0.995
-    shares = ([row.importance for row in model.importances(spark).collect()] for model in (bundled, forest))
+    tables = (model.importances(spark).toPandas() for model in (bundled, forest))
+    shares = (table.importance.tolist() for table in tables)
     assert next(shares) == pytest.approx(next(shares), abs=0.02)
 
 
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, None), (1, 0.1), (9, 0.1)])
 def test_a_forest_with_nothing_to_split_has_no_importances(spark, n_rows, expected):
-    rows = from_records(spark, [(i, 1.0, 0.1) for i in range(n_rows)], "id int, `a.b` double, y double")
+    records = [(i, 1.0, 0.1) for i in range(n_rows)]
+    rows = from_records(spark, records, "id int, `a.b` double, y double")
     model = fit_forest(rows, ["id", "a.b"], "y", "id", QUICK)
     assert model.importances(spark).collect() == [("a.b", 0.0, 1, "0.000"), ("id", 0.0, 2, "0.000")]
-    asked = from_records(spark, [(1, 1e300), (None, 1.0), (1, NAN), (1, INF)], "id int, `a.b` double")
+    questions = [(1, 1e300), (None, 1.0), (1, NAN), (1, INF)]
+    asked = from_records(spark, questions, "id int, `a.b` double")
     assert [row.predicted for row in model.score(asked).collect()] == [expected, None, None, None]
 
 
@@ -124,10 +135,11 @@ def test_every_current_order_line_is_scored(spark, data_dir):
 
 def test_whatif_answers_agree_with_a_deeper_forest(spark, data_dir, sides, second_opinion):
     asked = files.scenario_parsing(spark, data_dir).toPandas().set_index("scenario_id").sort_index()
-    found = trees.forest_whatif_job(spark, data_dir).toPandas().set_index("scenario_id").sort_index()
+    answers = trees.forest_whatif_job(spark, data_dir)
+    found = answers.toPandas().set_index("scenario_id").sort_index()
     assert found.bad_fields.equals(asked.bad_fields)
     assert found.prediction.isna().equals(asked.bad_fields.notna())
-    assert found.shown.dropna().tolist() == [f"${amount:,.2f}" for amount in found.prediction.dropna()]
+    assert found.shown.dropna().tolist() == [f"${x:,.2f}" for x in found.prediction.dropna()]
     inputs, seen = asked[MAIN_FEATURES], sides[0][MAIN_FEATURES]
     familiar = ((inputs >= seen.min()) & (inputs <= seen.max())).all(axis=1)
     assert np.corrcoef(found.prediction[familiar], second_opinion(asked[familiar]))[0, 1] > 0.97

@@ -37,9 +37,10 @@ def test_missing_values_have_no_format(spark):
 
 
 def test_decimals_follow_one_strict_grammar(spark):
-    good = [" 1.5 ", "\t2\n", "\x0b3\x0c", "1e3", "+.5", "3.", "-0.1E-2", "1e-999", "0" * 5000 + "7"]
+    good = [" 1.5 ", "\t2\n", "\x0b3\x0c", "1e3", "+.5", "3.", "-0.1E-2", "1e-999"]
+    good += ["0" * 5000 + "7"]
     bad = [None, "", " ", ".", "-", "1e", "1,5", "$20", "3d", "3f", "0x1A", "0x1p3", "1_000", "nan"]
-    bad += ["inf", "1e999", "1 2", " 1", "1\x00", "1 ", "٣", "−1", "1" * 5000 + "x"]
+    bad += ["inf", "1e999", "1 2", "\u00a01", "1\x00", "1\u2028", "٣", "−1", "1" * 5000 + "x"]
     found = evaluate(spark, good + bad, "string", finite(parse_decimal(F.col("v"), WHITE_SPACE)))
     assert [number for (number,) in found] == [*map(float, good), *[None] * len(bad)]
 

@@ -12,13 +12,19 @@ from tablefit.jobs.loading import run_typed_load
 from tablefit.jobs.preparation import run_cleaning, run_preparation
 from tablefit.jobs.scoring import run_whatif
 from tablefit.jobs.training import run_forest_training
-from tablefit.operators.forest import ForestSettings
 from tablefit.plans import end_to_end
 from tablefit.plans.end_to_end_sql import PROFIT_ANALYSIS_JOB
 from tablefit.plans.files_sql import CSV_TYPED_LOAD
 from tablefit.plans.streams_sql import STREAM_CSV_INGEST
-from tablefit.retail import ALL_FEATURES, CSV_HEADER, ENCODED_CATEGORIES, EXPORT_TYPES, MAIN_MEASURES
-from tablefit.sources.publishing import current_version, read_published
+from tablefit.retail import (
+    ALL_FEATURES,
+    CSV_HEADER,
+    ENCODED_CATEGORIES,
+    EXPORT_TYPES,
+    MAIN_MEASURES,
+    headings,
+)
+from tablefit.sources.publishing import read_published, version_folder
 from tablefit.sources.tables import from_records
 from tests.support import (
     NAN,
@@ -37,7 +43,8 @@ from tests.support import (
 def csv_dir(data_dir, tmp_path_factory):
     """The archived lines unpacked into the CSV files that they came from."""
     folder = tmp_path_factory.mktemp("csv")
-    for name, lines in load_frame(data_dir, "cleaned_csv").sort_values("line_no").groupby("file_name"):
+    archive = load_frame(data_dir, "cleaned_csv").sort_values("line_no")
+    for name, lines in archive.groupby("file_name"):
         (folder / name).write_text("\n".join(lines.line_text) + "\n")
     return str(folder)
 
@@ -54,8 +61,10 @@ def test_the_analysis_of_csv_files_publishes_every_result(spark, data_dir, csv_d
     assert_same_rows([overview], run_sql(PROFIT_ANALYSIS_JOB, data_dir)[1])
     assert [row.column_name for row in results["columns"].collect()] == CSV_HEADER
     assert results["preview"].count() == 5
-    assert [row.summary for row in results["summary"].collect()] == "count mean stddev min max Q1 Q2 Q3".split()
-    assert [row.measure for row in results["heat_map"].collect()] == ["Profit", "Sales", "Quantity", "Discount"]
+    statistics = [row.summary for row in results["summary"].collect()]
+    assert statistics == ["count", "mean", "stddev", "min", "max", "Q1", "Q2", "Q3"]
+    matrix_rows = [row.measure for row in results["heat_map"].collect()]
+    assert matrix_rows == ["Profit", "Sales", "Quantity", "Discount"]
     pairs = results["predictions"].toPandas()
     assert len(pairs) == overview.n_test
     metrics = results["metrics"].toPandas()
@@ -63,6 +72,16 @@ def test_the_analysis_of_csv_files_publishes_every_result(spark, data_dir, csv_d
     assert metrics.metric_value.tolist() == pytest.approx(metrics_of(pairs.actual, pairs.predicted))
 
 
+def test_the_analysis_follows_a_header_of_another_order_and_without_a_key(spark, records, tmp_path):
+    columns = ["profit", "order_year", "discount", "quantity", "sales"]
+    renamed = records[columns].set_axis(headings(columns), axis=1)
+    renamed.to_csv(tmp_path / "own.csv", index=False, na_rep="NA")
+    results = run_profit_analysis(spark, f"{tmp_path}/own.csv", f"{tmp_path}/out")
+    (overview,) = results["overview"].collect()
+    assert overview.n_records == len(records) and overview.r2 > 0.5
+    assert overview.n_train + overview.n_test == len(records.dropna(subset=MAIN_MEASURES))
+
+
 def test_the_typed_load_accounts_for_every_line(spark, data_dir, csv_dir, tmp_path):
     results = run_typed_load(spark, csv_dir, str(tmp_path))
     files = results["files"].collect()
@@ -89,17 +108,21 @@ def test_forest_training_holds_out_exactly_a_fifth(spark, data_dir, records):
     assert [row.shown for row in found] == [f"{row.metric_value:.3f}" for row in found]
 
 
-def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path):
-    lines = ["Name,Unit Price,cost.usd", *(f'"a, {i}",{i % 2},{i % 2 * 1500}' for i in range(200)), "b,NA,1"]
+@pytest.mark.parametrize("depth", [3, None])
+def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path, depth):
+    body = [f'"a, {i}",{i % 2},{i % 2 * 1500}' for i in range(200)]
+    lines = ["Name,Unit Price,cost.usd", *body, "b,NA,1"]
     (tmp_path / "own.csv").write_text("\n".join(lines))
-    model, settings = f"{tmp_path}/model", ForestSettings(trees=5)
-    results = run_forest_training(spark, f"{tmp_path}/own.csv", model, ["Unit Price"], "cost.usd", True, settings)
+    source, model = f"{tmp_path}/own.csv", f"{tmp_path}/model"
+    results = run_forest_training(spark, source, model, ["Unit Price"], "cost.usd", 5, depth)
     assert results["loaded"].collect() == [(201,)] and results["predictions"].count() == 40
     assert results["ideal_line"].collect() == [(0, 1500, 0, 1500)]
-    requests = from_records(spark, [(1, " 1 "), (2, "one")], "scenario_id bigint, `Unit Price_text` string")
+    typed = [(1, " 1 "), (2, "one")]
+    requests = from_records(spark, typed, "scenario_id bigint, `Unit Price_text` string")
     requests.write.parquet(f"{tmp_path}/requests")
     answers = run_whatif(spark, f"{tmp_path}/requests", f"{tmp_path}/answers", model)["answers"]
-    assert_same_rows(answers.collect(), [(1, None, 1500.0, "$1,500.00"), (2, "Unit Price", None, None)])
+    expected = [(1, None, 1500.0, "$1,500.00"), (2, "Unit Price", None, None)]
+    assert_same_rows(answers.collect(), expected)
 
 
 def test_jobs_refuse_bad_choices_before_writing_anything(spark, data_dir, csv_dir, tmp_path):
@@ -114,7 +137,8 @@ def test_jobs_refuse_bad_choices_before_writing_anything(spark, data_dir, csv_di
 
 def test_raw_to_model_equals_the_same_steps_in_pandas(spark, data_dir):
     export = load_frame(data_dir, "order_lines").sort_values("exported_at")
-    lines = export.drop_duplicates("row_id", keep="last").dropna(subset=[*MAIN_MEASURES, "order_date", "ship_date"])
+    current = export.drop_duplicates("row_id", keep="last")
+    lines = current.dropna(subset=[*MAIN_MEASURES, "order_date", "ship_date"])
     ordered, shipped = pd.to_datetime(lines.order_date), pd.to_datetime(lines.ship_date)
     lines = lines.assign(order_year=ordered.dt.year, shipping_days=(shipped - ordered).dt.days)
     in_training = lines.row_id.map(trains)
@@ -149,25 +173,31 @@ def test_cleaning_feeds_preparation_and_a_rerun_adds_no_rows(spark, tmp_path):
         cleaned["lines"].select("row_id", "ship_mode", "segment", "problems").collect(),
         [
             (1, "Same Day", None, None),
-            (2, "Express", "A", "missing_measure,shipped_before_ordered,quantity_below_one,discount_out_of_range"),
+            (
+                2,
+                "Express",
+                "A",
+                "missing_measure,shipped_before_ordered,quantity_below_one,discount_out_of_range",
+            ),
             (3, "Express", "A", "missing_date,negative_sales"),
         ],
     )
     assert [row.n_lines for row in cleaned["audit"].collect()] == [1] * 6
     for _ in range(2):
         run_preparation(spark, f"{tmp_path}/clean", f"{tmp_path}/prepared")
-    files = Path(current_version(spark, f"{tmp_path}/prepared")).glob("cleaned/*.csv")
-    assert [path.read_text() for path in files] == [",".join(CSV_HEADER) + "\n1,10.0,1,0.0,-4.0,2024,2,-4.0,-4.0,-4.0\n"]
+    files = Path(version_folder(spark, f"{tmp_path}/prepared")).glob("cleaned/*.csv")
+    expected = [",".join(CSV_HEADER), "1,10.0,1,0.0,-4.0,2024,2,-4.0,-4.0,-4.0"]
+    assert [path.read_text().splitlines() for path in files] == [expected]
 
 
 def test_jobs_chain_on_the_command_line(spark, data_dir, tmp_path, capsys):
     export = f"{data_dir}/order_lines.parquet"
     cli.main(["prepare", export, f"{tmp_path}/prepared"])
-    cli.main(["analyse", f"{tmp_path}/prepared", f"{tmp_path}/analysis", "--any-layout"])
+    cli.main(["analyse", f"{tmp_path}/prepared", f"{tmp_path}/analysis"])
     assert "RMSE" in capsys.readouterr().out
     cli.main(["score", export, f"{tmp_path}/scores", "--model", f"{tmp_path}/analysis"])
     cli.main(["show", f"{tmp_path}/scores", "scores"])
     assert "predicted" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="1"):
-        cli.main(["distribution", f"{tmp_path}/prepared", f"{tmp_path}/chart", "--target", "Margin"])
+        cli.main(["distribution", f"{tmp_path}/prepared", f"{tmp_path}/chart", "--target=Margin"])
     assert "choose among" in capsys.readouterr().err

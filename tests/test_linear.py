@@ -27,7 +27,8 @@ from tests.support import (
 @pytest.fixture
 def points(spark):
     records = [(1.0, 2.0), (2.0, 4.0), (3.0, 5.0), (4.0, 4.0), (5.0, 5.0), (NAN, 1.0), (9.0, None)]
-    return from_records(spark, records, "x double, y double").selectExpr("*", "2 * x AS twice", "0.07D AS k")
+    rows = from_records(spark, records, "x double, y double")
+    return rows.selectExpr("*", "2 * x AS twice", "0.07D AS k")
 
 
 def test_constant_and_collinear_features_share_the_smallest_solution(spark, points):
@@ -71,9 +72,10 @@ def test_moments_give_the_model_and_metrics_of_mllib(spark, data_dir):
     stages = fit_mllib_linear(training_rows(examples), MAIN_FEATURES, "profit")
     scaled = np.multiply(model.coefficients, model.stddevs)
     assert stages.stages[-1].coefficients.toArray() == pytest.approx(scaled, rel=1e-9)
+    evaluator = RegressionEvaluator(predictionCol="predicted", labelCol="profit")
+    scored = stages.transform(held_out_rows(examples))
     for metric in ("rmse", "r2"):
-        judge = RegressionEvaluator(predictionCol="predicted", labelCol="profit", metricName=metric)
-        expected = judge.evaluate(stages.transform(held_out_rows(examples)))
+        expected = evaluator.setMetricName(metric).evaluate(scored)
         assert getattr(evaluation, metric) == pytest.approx(expected, rel=1e-9)
 
 
@@ -85,10 +87,11 @@ def test_the_wide_fit_equals_least_squares_on_the_rows(spark, data_dir):
 
 
 @pytest.mark.parametrize("columns_per_pass", [12, 7])
-def test_every_valid_choice_is_fitted_on_its_own_rows(spark, data_dir, monkeypatch, columns_per_pass):
+def test_each_valid_choice_uses_its_own_rows(spark, data_dir, monkeypatch, columns_per_pass):
     monkeypatch.setattr(choices, "COLUMNS_PER_PASS", columns_per_pass)
     lines, expected = load_frame(data_dir, "cleaned_lines"), []
-    for choice_id, features, target in spark.read.parquet(f"{data_dir}/column_choices.parquet").collect():
+    picks = spark.read.parquet(f"{data_dir}/column_choices.parquet").collect()
+    for choice_id, features, target in picks:
         if features and {*features, target} <= set(ALL_MEASURES) and target not in features:
             expected.append((choice_id, *linear_evaluation(lines, list(set(features)), target)))
     assert_same_rows(linear_models.linear_fit_per_choice(spark, data_dir).collect(), expected)
@@ -100,7 +103,7 @@ def test_forward_selection_equals_refitting_on_the_rows(spark, data_dir):
 
     def errors(features):
         intercept, slopes = least_squares(sides[0], features, "profit")
-        return [metrics_of(side.profit, intercept + side[features].to_numpy() @ slopes)[0] for side in sides]
+        return [metrics_of(s.profit, intercept + s[features].to_numpy() @ slopes)[0] for s in sides]
 
     chosen, expected = [], []
     for step in range(1, 9):
@@ -111,20 +114,28 @@ def test_forward_selection_equals_refitting_on_the_rows(spark, data_dir):
 
 def test_equally_good_features_are_selected_by_name(points):
     steps = forward_selection(points.withColumn("side", F.lit("train")), ["x", "twice", "k"], "y")
-    assert_same_rows(steps.collect(), [(1, "twice", 0.48, None), (2, "k", 0.48, None), (3, "x", 0.48, None)])
+    expected = [(1, "twice", 0.48, None), (2, "k", 0.48, None), (3, "x", 0.48, None)]
+    assert_same_rows(steps.collect(), expected)
 
 
 def test_studies_of_an_empty_table_are_undefined(spark):
     rows = from_records(spark, [], "id bigint, year int, x double, y double, side string")
-    assert cross_validate(rows, ["x"], "y", "id").collect() == [(k, 0, 0, None, None, None) for k in range(5)]
+    folds = cross_validate(rows, ["x"], "y", "id")
+    assert folds.collect() == [(k, 0, 0, None, None, None) for k in range(5)]
     assert backtest(rows, ["x"], "y", "year").isEmpty()
     assert forward_selection(rows, ["x"], "y").collect() == [(1, "x", None, None)]
 
 
 def test_group_fits_that_cannot_be_trusted_are_null(spark):
     shapes = {"good": lambda i: i * i, "constant": lambda i: 0.1, "collinear": lambda i: 0.3 * i}
-    records = [(g, float(i), float(b(i)), 1 + 2.0 * i - 3 * b(i)) for g, b in shapes.items() for i in range(10)]
+    records = [
+        (group, float(i), float(b(i)), 1 + 2.0 * i - 3 * b(i))
+        for group, b in shapes.items()
+        for i in range(10)
+    ]
     records += [("short", *row[1:]) for row in records[:9]] + [("short", INF, 1.0, 1.0)]
     rows = from_records(spark, records, "g string, a double, b double, y double")
-    untrusted = [(g, n, None, None, None) for g, n in [("constant", 10), ("collinear", 10), ("short", 9)]]
-    assert_same_rows(fit_by_group(rows, ["a", "b"], "y", ["g"]).collect(), [("good", 10, 1.0, 2.0, -3.0), *untrusted])
+    sizes = {"constant": 10, "collinear": 10, "short": 9}
+    untrusted = [(group, n, None, None, None) for group, n in sizes.items()]
+    fits = fit_by_group(rows, ["a", "b"], "y", ["g"])
+    assert_same_rows(fits.collect(), [("good", 10, 1.0, 2.0, -3.0), *untrusted])

@@ -27,6 +27,11 @@ ROWS = [
 ]
 
 
+def value_at(share, values):
+    position = math.ceil(Fraction(str(share)) * len(values))
+    return sorted(values)[max(position, 1) - 1]
+
+
 def assert_summarises(row, values):
     values = np.asarray(values, float)
     assert row.n == len(values)
@@ -77,7 +82,7 @@ def test_completeness_tells_nulls_from_other_gaps(spark):
     assert [row[3:] for row in completeness(rows.limit(0)).collect()] == [(0, 0, 0, 0)] * 2
 
 
-@pytest.mark.parametrize(("rows_per_task", "broadcast"), [(10**6, 1 << 20), (100, 1 << 20), (100, 0)])
+@pytest.mark.parametrize(("rows_per_task", "broadcast"), [(10**6, 2**20), (100, 2**20), (100, 0)])
 def test_exact_quantiles_equal_a_sort_on_every_route(spark, monkeypatch, rows_per_task, broadcast):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast)
     random = np.random.default_rng(5)
@@ -92,7 +97,7 @@ def test_exact_quantiles_equal_a_sort_on_every_route(spark, monkeypatch, rows_pe
     shares = {"lowest": 0, "tenth": 0.1, "median": 0.5, "seventh": 0.7, "highest": 1}
     expected = [
         (key, len(values))
-        + tuple(sorted(values)[max(math.ceil(Fraction(str(p)) * len(values)), 1) - 1] for p in shares.values())
+        + tuple(value_at(share, values) for share in shares.values())
         for key, values in groups.items()
     ]
     found = exact_quantiles(rows, "v", ["key"], shares, rows_per_task).collect()
@@ -117,7 +122,8 @@ def test_every_region_and_segment_is_summarised(spark, data_dir):
     found = profiles.region_segment_summary(spark, data_dir).collect()
     assert len(found) == 4 * len(groups)
     for row in found:
-        assert_summarises(row, groups.get_group((repr(row.region), repr(row.segment)))[row.measure].dropna())
+        members = groups.get_group((repr(row.region), repr(row.segment)))
+        assert_summarises(row, members[row.measure].dropna())
 
 
 def test_residuals_are_summarised_per_run(spark, data_dir):

@@ -42,7 +42,8 @@ def test_a_large_lookup_scatters_hot_keys_and_loses_no_row(skewed, settings, mon
 
 def test_the_newest_version_wins_whole_and_copies_collapse_before_the_shuffle(spark):
     versions = [(1, 2, None), (1, 1, "old"), (1, 2, None), (2, 1, "only")]
-    latest = latest_versions(from_records(spark, versions, "key int, v int, note string"), ["key"], "v")
+    rows = from_records(spark, versions, "key int, v int, note string")
+    latest = latest_versions(rows, ["key"], "v")
     assert "partial_max_by" in plan_of(latest)
     assert_same_rows(latest.collect(), [(1, 2, None), (2, 1, "only")])
 

@@ -13,7 +13,8 @@ def held_out(rows):
 
 
 def assert_about_a_fifth(rows, *groups):
-    for *_, n, n_test in rows.groupBy(*groups).agg(F.count("*"), F.count_if(rows.side == "test")).collect():
+    counts = rows.groupBy(*groups).agg(F.count("*"), F.count_if(rows.side == "test"))
+    for *_, n, n_test in counts.collect():
         assert abs(n_test - 0.2 * n) <= 2 + 2 * math.sqrt(n)
 
 
@@ -41,7 +42,8 @@ def test_numbered_copies_can_be_split_exactly(spark):
 
 
 def test_copies_fall_independently_and_alike_however_files_are_divided(spark, settings, tmp_path):
-    spark.range(40_000).selectExpr("id", "1 AS same").write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/t")
+    rows = spark.range(40_000).selectExpr("id", "1 AS same")
+    rows.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/t")
     first = held_out(split.random_split(spark.read.parquet(f"{tmp_path}/t")))
     settings("spark.sql.files.maxPartitionBytes", "8192")
     assert held_out(split.random_split(spark.read.parquet(f"{tmp_path}/t"))) == first

@@ -1,4 +1,4 @@
-"""Streams get their input out of order and in pieces, and are stopped and made to replay a batch."""
+"""Streams get their input shuffled and in pieces, and are stopped and made to replay a batch."""
 
 import datetime as dt
 from functools import partial
@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tablefit.jobs import following
 from tablefit.jobs.training import load_model, publish_model
 from tablefit.plans import streams_sql
 from tablefit.plans.inputs import fit_profit_model, profit_examples
-from tablefit.sources.publishing import published_versions, read_published
+from tablefit.sources.publishing import read_published, version_count
 from tablefit.sources.tables import from_records
+from tablefit.streaming import following
 from tablefit.streaming.ingest import order_lines_table, read_ingested
 from tablefit.streaming.models import daily_metrics_table, read_answers
 from tests.support import assert_quartiles_within_one_percent, assert_same_rows, load_frame, run_sql
@@ -26,7 +26,8 @@ def deliver(spark, data_dir, tmp_path):
         rows = pq.read_table(f"{data_dir}/{table}.parquet")
         source, output = tmp_path / "arrivals.parquet", tmp_path / "output"
         source.mkdir()
-        for number, part in enumerate(np.array_split(np.random.default_rng(11).permutation(len(rows)), 3)):
+        order = np.random.default_rng(11).permutation(len(rows))
+        for number, part in enumerate(np.array_split(order, 3)):
             pq.write_table(rows.take(part), source / f"{number}.parquet")
             job(spark, str(source), str(output)).awaitTermination()
             if number == 1:
@@ -56,7 +57,8 @@ def test_ingest_picks_up_real_files(spark, tmp_path):
     stored = read_ingested(spark, f"{tmp_path}/out")
     assert stored["records"].collect() == [(*range(1, 10), None)]
     assert stored["quarantine"].collect() == [("c.csv", "1,2,3")]
-    assert_same_rows(stored["files"].collect(), [("a b.csv", 1, 1, 0, 0, 5.0), ("c.csv", 0, 1, 1, 0, None)])
+    totals = [("a b.csv", 1, 1, 0, 0, 5.0), ("c.csv", 0, 1, 1, 0, None)]
+    assert_same_rows(stored["files"].collect(), totals)
 
 
 def test_late_and_replayed_versions_change_nothing(spark, deliver, assert_matches):
@@ -66,18 +68,21 @@ def test_late_and_replayed_versions_change_nothing(spark, deliver, assert_matche
 
 def test_the_summary_is_published_after_each_batch(spark, data_dir, deliver):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    output, lines = deliver(following.follow_summary, "cleaned_lines"), load_frame(data_dir, "cleaned_lines")
-    assert len(published_versions(spark, output)) == 4
+    output = deliver(following.follow_summary, "cleaned_lines")
+    lines = load_frame(data_dir, "cleaned_lines")
+    assert version_count(spark, output) == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
     for measure, *figures in read_published(spark, output, "summary").collect():
         values = lines[measure].dropna()
-        assert_same_rows([figures[:5]], [(len(values), values.mean(), values.std(), values.min(), values.max())])
+        expected = len(values), values.mean(), values.std(), values.min(), values.max()
+        assert_same_rows([figures[:5]], [expected])
         assert_quartiles_within_one_percent(figures[5:], values)
 
 
 def test_correlations_count_each_row_once(spark, deliver, assert_matches):
     output = deliver(following.follow_correlations, "cleaned_lines")
-    assert_matches(read_published(spark, output, "correlations"), streams_sql.STREAM_CORRELATION_MATRIX)
+    matrix = read_published(spark, output, "correlations")
+    assert_matches(matrix, streams_sql.STREAM_CORRELATION_MATRIX)
 
 
 def test_the_histogram_counts_each_delivery_once(spark, data_dir, deliver, assert_matches):
@@ -95,7 +100,8 @@ def test_the_refitted_model_equals_one_fit_on_everything(spark, deliver, assert_
 
 def test_each_request_is_answered_once(spark, data_dir, tmp_path, deliver, assert_matches):
     publish_model(spark, fit_profit_model(profit_examples(spark, data_dir)), f"{tmp_path}/model")
-    output = deliver(partial(following.follow_requests, model=f"{tmp_path}/model"), "scenario_inputs")
+    job = partial(following.follow_requests, model=f"{tmp_path}/model")
+    output = deliver(job, "scenario_inputs")
     answers = read_answers(spark, output).select("scenario_id", "status", "prediction")
     assert_matches(answers, streams_sql.STREAM_WHATIF_SCORING)
 

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, plan_of
 
 def read_records(text):
     """The records of a file, or None if it is malformed."""
-    text = (text or "").removeprefix("﻿") + "\r\n"
+    text = (text or "").removeprefix("\ufeff") + "\r\n"
     records, record, field, state, i = [], [], "", "start", 0
     while i < len(text):
         char, step = text[i], 1
@@ -70,11 +70,13 @@ def expected_tables(uploads):
 def awkward_dir(spark, tmp_path_factory):
     # Made up for the test: files that are corrupted at random, and a few very long ones.
     draw = random.Random(3)
-    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "\r", " ", "NA", "1", "2.5", "TRUE", "é😀", " "]
-    texts = [None, "", "﻿", "\n\r\n", "a", '""', "﻿﻿a", "a,b\n,\n", "n\n" + "9" * 19]
-    texts += ['a\n"' + 'x"",\n' * 50_000 + '"', 'a\n"' + "x,\n" * 50_000, '"a",' * 3000, "a\n" * 9000]
+    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "\r", " "]
+    pieces += ["NA", "1", "2.5", "TRUE", "é😀", "\N{LINE SEPARATOR}"]
+    texts = [None, "", "\ufeff", "\n\r\n", "a", '""', "\ufeff\ufeffa", "a,b\n,\n", "n\n" + "9" * 19]
+    texts += ['a\n"' + 'x"",\n' * 50_000 + '"', 'a\n"' + "x,\n" * 50_000]
+    texts += ['"a",' * 3000, "a\n" * 9000]
     for _ in range(3000):
-        header = draw.choice(["", "a,b,c\n", '﻿"a",,a\r\n'])
+        header = draw.choice(["", "a,b,c\n", '\ufeff"a",,a\r\n'])
         texts.append(header + "".join(draw.choices(pieces, k=draw.randint(0, 12))))
     folder = tmp_path_factory.mktemp("uploads")
     table = from_records(spark, enumerate(texts), "file_id bigint, csv_text string")
