@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tablefit.functions.columns import column, columns_of
-from tablefit.sources.csv_types import MISSING_TOKENS, common_type, fitting_types
+from tablefit.functions.numbers import matches
+from tablefit.sources.csv_types import MISSING_TOKENS, TYPE_FLAGS, common_type, fitting_types
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
 # Unless the quote is also named as its own escape, the reader drops NUL characters next to it.
@@ -63,6 +64,8 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
 def _infer_types(texts: DataFrame) -> dict[str, str]:
     fields = F.array(*columns_of(texts.columns))
     cells = texts.select(F.posexplode(fields).alias("position", "text"))
-    kinds = cells.groupBy("position").agg(common_type(fitting_types(F.col("text"))))
-    found = dict(kinds.collect())
+    # One overflowed value should not make a column of numbers unusable.
+    infinite = matches(F.col("text"), "(?i)[+-]?inf(?:inity)?")
+    flags = F.when(infinite, TYPE_FLAGS["double"]).otherwise(fitting_types(F.col("text")))
+    found = dict(cells.groupBy("position").agg(common_type(flags)).collect())
     return {name: found.get(position, "string") for position, name in enumerate(texts.columns)}

@@ -58,6 +58,11 @@ def test_types_are_inferred_past_missing_tokens_and_doubled_quotes(spark, tmp_pa
     ]
 
 
+def test_infinities_leave_a_column_numeric(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\n1\ninf\n-Infinity\n")
+    assert read_csv(spark, str(tmp_path)).collect() == [(1.0,), (INF,), (-INF,)]
+
+
 def test_a_schema_replaces_inference_and_quotes_may_span_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('code,note\n007,"two\nlines"\n')
     schema = StructType.fromDDL("code string, note string")
