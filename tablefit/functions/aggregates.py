@@ -5,6 +5,7 @@ partial results can leave a trace of rounding noise in its variance.
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,8 +43,10 @@ def basic_statistics(value: Column) -> list[Column]:
     ]
 
 
-def approximate_quartiles(value: Column, rank_error: float = DEFAULT_RANK_ERROR) -> list[Column]:
-    """``q1, q2, q3``: values that occur in the group and rank within `rank_error` of the quartiles.
+def approximate_quantiles(
+    value: Column, shares: Mapping[str, float], rank_error: float
+) -> list[Column]:
+    """For each named share, a value of the group that ranks within `rank_error` of it.
 
     The KLL sketch (Karnin, Lang and Liberty, 2016) loses no accuracy however often it is merged.
     Its error is random, and it is sized so that the allowed error is about nine standard errors.
@@ -54,7 +57,7 @@ def approximate_quartiles(value: Column, rank_error: float = DEFAULT_RANK_ERROR)
     filled = F.count(value) > 0
     return [
         F.when(filled, F.kll_sketch_get_quantile_double(sketch, F.lit(share))).alias(name)
-        for name, share in QUARTILES.items()
+        for name, share in shares.items()
     ]
 
 

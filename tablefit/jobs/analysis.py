@@ -10,15 +10,10 @@ from tablefit.operators.density import kernel_densities
 from tablefit.operators.evaluation import actual_and_predicted, ideal_line, metric_rows
 from tablefit.operators.histogram import histograms, measure_extents
 from tablefit.operators.linear import EVALUATION_SCHEMA, fit_and_evaluate
-from tablefit.operators.profile import (
-    column_statistics,
-    preview,
-    row_count,
-    schema_table,
-    summary_layout,
-)
+from tablefit.operators.profile import column_statistics, preview, row_count, schema_table
 from tablefit.operators.roles import model_rows, require_numeric
 from tablefit.operators.split import held_out_rows
+from tablefit.operators.summary import summary_layout
 from tablefit.retail import (
     CORRELATION_ORDER,
     CSV_HEADINGS,

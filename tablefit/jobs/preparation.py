@@ -8,9 +8,9 @@ from tablefit.operators.encoding import apply_target_encoding, fit_target_encodi
 from tablefit.operators.evaluation import METRIC_ROWS
 from tablefit.operators.linear import fit_and_evaluate
 from tablefit.operators.orders import clean_lines, current_lines, with_date_features
-from tablefit.operators.profile import summary
 from tablefit.operators.roles import complete_rows, require_types
 from tablefit.operators.split import training_rows, weighted_split
+from tablefit.operators.summary import summary
 from tablefit.retail import (
     ALL_FEATURES,
     CSV_HEADER,

@@ -26,6 +26,7 @@ from tablefit.functions.formatting import format_fixed
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.functions.numbers import all_finite, finite
 from tablefit.operators.model import read_layout, write_layout
+from tablefit.operators.profile import MAX_SKETCH_TASKS
 from tablefit.operators.roles import model_rows, require_numeric
 from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import shared_folder
@@ -198,9 +199,8 @@ def _place_thresholds(rows: DataFrame, features: Sequence[str], target: str, bin
         for name in features
     )
     y = column(target).cast("double")
-    n, lowest, highest, probes = rows.agg(
-        F.count("*"), F.min(y), F.max(y), F.array(*sketches).alias("probes")
-    ).first()
+    figures = F.count("*"), F.min(y), F.max(y), F.array(*sketches).alias("probes")
+    n, lowest, highest, probes = rows.coalesce(MAX_SKETCH_TASKS).agg(*figures).first()
     if not n:
         return Forest(list(features), target, n)
     thresholds = [_choose_thresholds(np.array(values), bins) for values in probes]
@@ -219,8 +219,9 @@ def _choose_thresholds(probes: np.ndarray, bins: int) -> list[float]:
     elif len(values) <= bins:
         cuts = values[:-1] / 2 + values[1:] / 2
     else:
-        steps = np.linspace(0, 1, (bins + 1) // 2 + 1)[1:-1]
-        by_value = values[0] * (1 - steps) + values[-1] * steps
+        # The extremes are left out, so that one outlier cannot draw the cuts away from the rest.
+        steps = np.linspace(0, 1, (bins - 1) // 2)
+        by_value = probes[1] * (1 - steps) + probes[-2] * steps
         by_rank = np.quantile(probes, np.linspace(0, 1, bins // 2 + 2)[1:-1], method="higher")
         cuts = np.concatenate([by_value, by_rank])
     return np.unique(cuts + 0.0).tolist()

@@ -41,7 +41,7 @@ def pair_moments(rows: DataFrame, pairs: Sequence[Pair], group: Column | None =
     positions = [(names.index(x), names.index(y)) for x, y in pairs]
     if len(pairs) <= FEW_PAIRS or rows.isStreaming:
         return _aggregate_pairs(values, positions)
-    return _merge_blocks(_multiply_blocks(values, positions))
+    return _merge_tasks(_multiply_blocks(values, positions))
 
 
 def _aggregate_pairs(values: DataFrame, positions: Sequence[tuple[int, int]]) -> DataFrame:
@@ -66,18 +66,18 @@ def _aggregate_pairs(values: DataFrame, positions: Sequence[tuple[int, int]]) ->
 
 
 def _multiply_blocks(values: DataFrame, positions: Sequence[tuple[int, int]]) -> DataFrame:
-    """The moments of blocks of rows, still to be merged."""
+    """The moments of each task's rows, still to be merged."""
     (xs, ys), pairs = np.array(positions).T, np.arange(len(positions), dtype="int32")
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
         for block in _blocks(batches):
-            groups = block.column(0).to_numpy()
-            order = np.argsort(groups, kind="stable")
-            matrix = np.stack([cells.to_numpy()[order] for cells in block.columns[1:]])
-            keys, starts = np.unique(groups[order], return_index=True)
-            parts = np.split(matrix, starts[1:], axis=1)
-            figures = np.hstack([_block_moments(part, xs, ys) for part in parts])
-            labels = np.repeat(keys, len(pairs)), np.tile(pairs, len(keys))
+            for group, matrix in _group_matrices(block):
+                figures = _block_moments(matrix, xs, ys)
+                totals[group] = _add(totals[group], figures) if group in totals else figures
+        if totals:
+            labels = np.repeat(list(totals), len(pairs)), np.tile(pairs, len(totals))
+            figures = np.hstack(list(totals.values()))
             yield pa.record_batch([*labels, *figures], names=["group", "pair", *FIGURES])
 
     schema = "group bigint, pair int, " + ", ".join(f"{name} double" for name in FIGURES)
@@ -97,6 +97,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _group_matrices(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    groups, *columns = (cells.to_numpy() for cells in block.columns)
+    order = np.argsort(groups, kind="stable")
+    keys, starts = np.unique(groups[order], return_index=True)
+    matrix = np.stack([cells[order] for cells in columns])
+    return zip(keys, np.split(matrix, starts[1:], axis=1), strict=True)
+
+
+def _add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The `FIGURES` of two sets of rows together."""
+    n, gaps = first[0] + second[0], second[1:3] - first[1:3]
+    share = second[0] / np.maximum(n, 1)
+    between = gaps[[0, 1, 0]] * gaps[[0, 1, 1]] * (first[0] * share)
+    return np.vstack([n, first[1:3] + gaps * share, first[3:] + second[3:] + between])
+
+
 def _block_moments(matrix: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
     """`FIGURES` by pair, for a matrix that holds one table column in each row."""
     present = np.isfinite(matrix)
@@ -109,7 +125,7 @@ def _block_moments(matrix: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.nda
     dx, dy = sums[xs, ys] / np.maximum(n, 1), sums[ys, xs] / np.maximum(n, 1)
     sxx, syy = squares[xs, ys] - n * dx * dx, squares[ys, xs] - n * dy * dy
     sxy = products[xs, ys] - n * dx * dy
-    figures = np.stack([n, origin[xs] + dx, origin[ys] + dy, sxx, syy, sxy])
+    figures = np.where(n > 0, [n, origin[xs] + dx, origin[ys] + dy, sxx, syy, sxy], 0.0)
     # Digits are lost if the origin lies far from the rows that count for a pair. Redo those pairs.
     lossy = (sxx < CANCELLATION * squares[xs, ys]) | (syy < CANCELLATION * squares[ys, xs])
     for pair in np.flatnonzero(lossy):
@@ -124,8 +140,8 @@ def _two_pass_moments(sides: np.ndarray) -> tuple[float, ...]:
     return len(x), *means, x @ x, y @ y, x @ y
 
 
-def _merge_blocks(blocks: DataFrame) -> DataFrame:
-    """Add the spread between the blocks' means to the spread within them (Chan et al., 1979)."""
+def _merge_tasks(parts: DataFrame) -> DataFrame:
+    """Add the spread between the tasks' means to the spread within them (Chan et al., 1979)."""
     n, same_pair = F.col("n"), Window.partitionBy("group", "pair")
 
     def overall(name: str) -> Column:
@@ -135,7 +151,7 @@ def _merge_blocks(blocks: DataFrame) -> DataFrame:
 
     dx, dy = F.col("mean_x") - F.col("centre_x"), F.col("mean_y") - F.col("centre_y")
     return (
-        blocks.withColumns({"centre_x": overall("mean_x"), "centre_y": overall("mean_y")})
+        parts.withColumns({"centre_x": overall("mean_x"), "centre_y": overall("mean_y")})
         .groupBy("group", "pair")
         .agg(
             F.sum(n).cast("bigint").alias("n"),

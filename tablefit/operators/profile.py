@@ -1,37 +1,22 @@
-"""What a table holds: its columns, its first rows, its gaps and its summary statistics."""
+"""What a table holds: its columns, its first rows, its gaps and its statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.functions.aggregates import (
-    DEFAULT_RANK_ERROR,
-    QUARTILES,
-    approximate_quartiles,
-    basic_statistics,
-)
+from tablefit.functions.aggregates import QUARTILES, approximate_quantiles, basic_statistics
 from tablefit.functions.columns import column, columns_of, pick
 from tablefit.functions.numbers import finite
 from tablefit.operators.grouping import fill_groups
-from tablefit.operators.quantiles import exact_quantiles
 from tablefit.operators.roles import column_types, require_numeric
 from tablefit.sources.tables import from_records
 
 # Side by side, the aggregates of more columns would outgrow Spark's generated code.
 NARROW_COLUMNS = 6
 
-# The rows of the summary table, and the statistic that each shows.
-SUMMARY_ROWS = {
-    "count": "n",
-    "mean": "mean",
-    "stddev": "stddev",
-    "min": "minimum",
-    "max": "maximum",
-    "Q1": "q1",
-    "Q2": "q2",
-    "Q3": "q3",
-}
+# Every task sends its sketches of a group to the same reducer, which bounds how many may run.
+MAX_SKETCH_TASKS = 20_000
 
 
 def schema_table(rows: DataFrame) -> DataFrame:
@@ -81,19 +66,25 @@ def stack_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
 
 
 def column_statistics(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = (), rank_error: float | None = None
+    rows: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    rank_error: float | None = None,
+    shares: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
     """``measure, n, n_missing, mean, stddev, minimum, maximum`` per group and column, in one pass.
 
-    Each column skips only its own missing values. A `rank_error` adds approximate ``q1, q2, q3``.
-    The rows may be a stream.
+    Each column skips only its own missing values. A `rank_error` adds approximate ``q1, q2, q3``,
+    or the quantiles that `shares` names. The rows may be a stream.
     """
     require_numeric(rows, names)
     groups = columns_of(by)
+    if rank_error is not None:
+        rows = rows.coalesce(MAX_SKETCH_TASKS)
 
     def statistics(value: Column) -> list[Column]:
-        quartiles = [] if rank_error is None else approximate_quartiles(value, rank_error)
-        return basic_statistics(value) + quartiles
+        quantiles = [] if rank_error is None else approximate_quantiles(value, shares, rank_error)
+        return basic_statistics(value) + quantiles
 
     if len(names) <= NARROW_COLUMNS or rows.isStreaming:
         values = {name: f"_value{i}" for i, name in enumerate(names)}
@@ -114,28 +105,5 @@ def column_statistics(
     return found.select(*groups, pick(names, F.col("position")).alias("measure"), *figures)
 
 
-def summary(
-    rows: DataFrame, names: Sequence[str], rank_error: float = DEFAULT_RANK_ERROR
-) -> DataFrame:
-    """The eight-row summary with one column per measure. A `rank_error` of 0 makes it exact."""
-    if rank_error:
-        return summary_layout(column_statistics(rows, names, rank_error=rank_error), names)
-    quartiles = exact_quantiles(stack_values(rows, names), "value", ["position"], QUARTILES)
-    named = quartiles.select(pick(names, F.col("position")).alias("measure"), *QUARTILES)
-    statistics = column_statistics(rows, names).unionByName(named, allowMissingColumns=True)
-    return summary_layout(statistics, names)
-
-
-def summary_layout(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn ungrouped `column_statistics` around: a row per statistic and a column per measure."""
-    figures = F.array(*(F.col(name).cast("double") for name in SUMMARY_ROWS.values()))
-    cells = statistics.select("measure", F.posexplode(figures).alias("_row", "figure"))
-    table = cells.groupBy("_row").agg(
-        *(F.max(F.when(F.col("measure") == name, F.col("figure"))).alias(name) for name in names)
-    )
-    label = pick(list(SUMMARY_ROWS), F.col("_row")).alias("summary")
-    return table.orderBy("_row").select(label, *columns_of(names))
-
-
 def _listing(rows: DataFrame) -> list[tuple[int, str, str]]:
     return [(number, *entry) for number, entry in enumerate(column_types(rows).items(), 1)]

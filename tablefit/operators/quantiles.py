@@ -23,24 +23,43 @@ def exact_quantiles(
     """Per group, ``n`` and for each named share p the value at position p * n, rounded up.
 
     Values are never interpolated; shares 0 and 1 give the extremes. Missing values are skipped.
-    Groups of up to `rows_per_task` rows are simply sorted. Larger ones are first counted by value
-    range, and only the few ranges that hold a wanted position are opened.
+    The rows are read more than once, so store them first if they are costly to compute.
     """
     if not by:
-        raise ValueError("Name a grouping column; `profile.summary` covers whole columns")
-    groups = columns_of(by)
+        raise ValueError("Name a grouping column; `summary` covers whole columns")
     values = complete_rows(rows, [measure]).select(
-        *groups, column(measure).cast("double").alias("value"), F.lit(1).alias("weight")
+        *columns_of(by), column(measure).cast("double").alias("value"), F.lit(1).alias("weight")
     )
-    large = Lookup.build(values.groupBy(*groups).count().where(F.col("count") > rows_per_task), by)
+    return weighted_quantiles(values, by, shares, rows_per_task)
+
+
+def weighted_quantiles(
+    values: DataFrame,
+    by: Sequence[str],
+    shares: Mapping[str, float],
+    rows_per_task: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """`exact_quantiles` of a table in which each ``value`` counts ``weight`` times.
+
+    Groups of up to `rows_per_task` rows are simply sorted. Larger ones are first counted by value
+    range, and only the few ranges that hold a wanted position are opened.
+    """
+    sizes = values.groupBy(*columns_of(by)).count()
+    large = Lookup.build(sizes.where(F.col("count") > rows_per_task), by)
     if not large.is_empty:
         values = _condense(values, large, max(1, rows_per_task // len(shares)), shares.values())
+    return sorted_quantiles(values, by, shares)
+
 
+def sorted_quantiles(
+    values: DataFrame, by: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    """`weighted_quantiles` of groups that are known to be small."""
     quantiles = (
         F.min(F.when(_reaches(F.col("through"), share), F.col("value"))).alias(name)
         for name, share in shares.items()
     )
-    return _accumulate(values, by).groupBy(*groups).agg(F.max("n").alias("n"), *quantiles)
+    return _accumulate(values, by).groupBy(*columns_of(by)).agg(F.max("n").alias("n"), *quantiles)
 
 
 def _accumulate(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,8 +10,9 @@ from tablefit.operators.correlation import (
 )
 from tablefit.operators.density import kernel_densities
 from tablefit.operators.histogram import histograms, measure_extents
-from tablefit.operators.profile import column_statistics, completeness, preview, summary
+from tablefit.operators.profile import column_statistics, completeness, preview
 from tablefit.operators.quantiles import exact_quantiles
+from tablefit.operators.summary import summary
 from tablefit.plans.inputs import current_order_lines, product_lines, store_measures
 from tablefit.retail import (
     ALL_FEATURES,

@@ -27,8 +27,10 @@ def pairwise(x, y):
 
 
 @pytest.mark.parametrize("few_pairs", [0, 1000], ids=["matrix products", "aggregates"])
-def test_both_routes_survive_gaps_offsets_and_constants(spark, monkeypatch, few_pairs):
+def test_both_routes_survive_gaps_offsets_and_constants(spark, settings, monkeypatch, few_pairs):
     monkeypatch.setattr(pair_moments, "FEW_PAIRS", few_pairs)
+    monkeypatch.setattr(pair_moments, "BLOCK_CELLS", 1)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     random = np.random.default_rng(6)
     base, gap = random.normal(size=600), np.arange(600) % 3 == 0
     frame = pd.DataFrame(

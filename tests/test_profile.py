@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from tablefit.operators import lookup
-from tablefit.operators.profile import column_statistics, completeness, schema_table, summary
+from tablefit.operators.profile import column_statistics, completeness, schema_table
 from tablefit.operators.quantiles import exact_quantiles
+from tablefit.operators.summary import BRACKET_ENDS, summary
 from tablefit.plans import model_runs, profiles, streams
 from tablefit.sources.tables import from_records
 from tests.support import (
@@ -62,6 +63,20 @@ def test_summary_skips_gaps_by_column_and_never_interpolates(spark, rank_error):
     assert_same_rows(found, expected, rel=1e-14, absolute=0)
 
 
+@pytest.mark.parametrize(
+    "override",
+    [{}, {"ROWS_PER_RANGE": 1}, {"BRACKET_ENDS": dict.fromkeys(BRACKET_ENDS, 0.4)}],
+    ids=["small brackets", "large brackets", "brackets that miss"],
+)
+def test_the_exact_summary_equals_a_sort(spark, monkeypatch, override):
+    for name, value in override.items():
+        monkeypatch.setattr(f"tablefit.operators.summary.{name}", value)
+    rows = spark.range(40_001).selectExpr("tan(id) AS tailed", "greatest(sin(id), 0) AS tied")
+    expected = np.sort(rows.toPandas(), axis=0)[[10_000, 20_000, 30_000]]
+    quartiles = summary(rows, rows.columns, rank_error=0).drop("summary").collect()[5:]
+    assert np.array_equal(quartiles, expected)
+
+
 def test_the_approximate_summary_scans_once(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/cleaned_lines.parquet")
     plan = plan_of(summary(lines, ["sales", "profit"]))
