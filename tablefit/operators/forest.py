@@ -7,7 +7,7 @@ lets both ends use that:
 * Training on a large table sums each cell's rows into a few weighted bundles first. Every row
   counts, and split gains, leaf means and importances are those of the rows themselves. The one
   difference is that the bootstrap draws bundles of rows rather than single rows.
-* Scoring asks the trees once per cell, where there are few enough cells, and looks the answers up.
+* Scoring asks the trees once per cell and looks the answers up.
 """
 
 import math
@@ -25,6 +25,8 @@ from tablefit.functions.columns import column
 from tablefit.functions.formatting import format_fixed
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.functions.numbers import all_finite, finite
+from tablefit.operators.grouping import fixed_partitions
+from tablefit.operators.lookup import Lookup
 from tablefit.operators.model import read_layout, write_layout
 from tablefit.operators.profile import MAX_SKETCH_TASKS
 from tablefit.operators.roles import model_rows, require_numeric
@@ -33,7 +35,7 @@ from tablefit.sources.workspace import shared_folder
 
 THRESHOLD_PROBES = 1000
 EXAMPLES_PER_TASK = 100_000
-MAX_LOOKUP_CELLS = 50_000
+MAX_BROADCAST_CELLS = 50_000
 MAX_BUNDLES_PER_CELL = 32
 
 
@@ -117,12 +119,7 @@ class Forest:
         if self.trees is None:
             return rows.withColumn(output, F.lit(None).cast("double"))
         cells = _Cells(self.thresholds)
-        if cells.count <= MAX_LOOKUP_CELLS:
-            answers = self._ask_trees(cells, cells.table(rows.sparkSession))
-            binned = cells.assign(rows, self.features)
-            scored = binned.join(F.broadcast(answers), cells.bins, "left")
-        else:
-            scored = self._ask_trees(cells, cells.assign(_use_all_cores(rows), self.features))
+        scored = self._predict_cells(cells, cells.assign(rows, self.features))
         # A mean of training values can leave their range by rounding only.
         lowest, highest = map(F.lit, self.target_range)
         prediction = F.least(F.greatest(F.col("_prediction") + self.origin, lowest), highest)
@@ -148,8 +145,20 @@ class Forest:
             return forest
         return replace(forest, trees=RandomForestRegressionModel.load(f"{path}/trees"))
 
-    def _ask_trees(self, cells: _Cells, binned: DataFrame) -> DataFrame:
-        return self.trees.transform(cells.with_vectors(binned)).drop("_vector")
+    def _predict_cells(self, cells: _Cells, binned: DataFrame) -> DataFrame:
+        """Add ``_prediction``, from all cells if they are few and else from those that occur."""
+        spark = binned.sparkSession
+
+        def ask_trees(table: DataFrame) -> DataFrame:
+            return self.trees.transform(cells.with_vectors(table)).drop("_vector")
+
+        if cells.count <= MAX_BROADCAST_CELLS:
+            return binned.join(F.broadcast(ask_trees(cells.table(spark))), cells.bins, "left")
+        if binned.isStreaming:
+            return ask_trees(binned)
+        # Walking hundreds of trees is slow, so even a few megabytes of cells are shared out.
+        occupied = binned.select(*cells.bins).distinct().repartition(fixed_partitions(spark))
+        return Lookup.build(ask_trees(occupied), cells.bins).attach(binned)
 
 
 def fit_forest(
@@ -255,10 +264,3 @@ def _bundle(examples: DataFrame, cell: Sequence[str], rows_per_bundle: float) ->
     # The first merge leaves so few rows per cell that a window can count the largest one.
     cell_rows = F.sum("weight").over(Window.partitionBy(*cell))
     return merge(merge(examples, F.lit(MAX_BUNDLES_PER_CELL)), F.ceil(cell_rows / rows_per_bundle))
-
-
-def _use_all_cores(rows: DataFrame) -> DataFrame:
-    """Walking hundreds of trees is slow, so even a few files' worth of rows is shared out."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = rows.isStreaming or rows.rdd.getNumPartitions() >= cores
-    return rows if enough else rows.repartition(cores)

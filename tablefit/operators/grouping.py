@@ -2,12 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column, columns_of
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot adapt their number to the work.
+
+    The session's own choice comes first. Without one, a cluster of fixed size gets one per core.
+    """
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if elastic or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return spark.sparkContext.defaultParallelism
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

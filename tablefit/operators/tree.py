@@ -27,15 +27,15 @@ def best_split_by_feature(
     """
     require_roles(rows, features, target)
     usable = complete_rows(rows, [target])
-    examples, centre, ranges = _prepare(usable, features, target, rows_per_task)
+    examples, origin, ranges = _prepare(usable, features, target, rows_per_task)
     return best_splits(_values(examples, features), ["position"], ranges, FEATURE_TIES).select(
         pick(features, F.col("position")).alias("feature"),
         "threshold",
         F.col("reduction").alias("sse_reduction"),
         F.col("left_weight").alias("n_left"),
         F.col("right_weight").alias("n_right"),
-        (F.col("left_mean") + centre).alias("mean_left"),
-        (F.col("right_mean") + centre).alias("mean_right"),
+        (F.col("left_mean") + origin).alias("mean_left"),
+        (F.col("right_mean") + origin).alias("mean_right"),
     )
 
 
@@ -85,17 +85,21 @@ def tree_rules(
 def _prepare(
     rows: DataFrame, features: Sequence[str], target: str, rows_per_task: int
 ) -> tuple[DataFrame, float, ValueRanges]:
-    """The examples, whose target is centred to keep running sums accurate; the centre; ranges."""
+    """The examples, the origin from which their ``total`` is measured, and the value ranges.
+
+    The origin is the point of the target's range nearest to zero. It keeps running sums accurate
+    under a large offset, and unlike the mean it cannot be dragged away by an outlier.
+    """
     examples = rows.select(
         *(column(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)),
         column(target).cast("double").alias("y"),
     )
-    n, centre = examples.agg(F.count("*"), F.coalesce(mean(F.col("y")), F.lit(0.0))).first()
-    examples = examples.withColumns({"weight": F.lit(1), "total": F.col("y") - centre})
+    n, origin = examples.selectExpr("count(*)", "least(greatest(0D, min(y)), max(y))").first()
+    examples = examples.withColumns({"weight": F.lit(1), "total": F.col("y") - origin})
     if n <= rows_per_task:
-        return examples, centre, ValueRanges()
+        return examples, origin, ValueRanges()
     values = _values(examples, features)
-    return examples, centre, ValueRanges.balanced(values, n * len(features), rows_per_task)
+    return examples, origin, ValueRanges.balanced(values, n * len(features), rows_per_task)
 
 
 def _values(examples: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tablefit.retail import PAIR_KEY, REQUEST_KEY
 from tablefit.sources.publishing import new_version, write_tables
 from tablefit.sources.tables import from_records
 from tablefit.streaming.keyed_table import KeyedTable
-from tablefit.streaming.runner import LARGE_STATE, first_arrivals, start, start_totals
+from tablefit.streaming.runner import first_arrivals, large_state, start, start_totals
 
 ANSWER_SCHEMA = (
     "scenario_id bigint, status string, prediction double, shown string, bad_fields string"
@@ -69,7 +69,7 @@ def start_whatif(
         REQUEST_KEY, status.alias("status"), "prediction", "shown", "bad_fields"
     )
     writer = answers.writeStream.format("parquet").option("path", f"{output}/answers")
-    return start(spark, writer, output, interval, LARGE_STATE)
+    return start(spark, writer, output, interval, large_state(spark))
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -98,7 +98,7 @@ def start_daily_metrics(
     )
     days = regression_metrics(first_arrivals(dated, PAIR_KEY), table.keys).drop("n_skipped")
     writer = days.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return start(pairs.sparkSession, writer, output, interval, LARGE_STATE)
+    return start(pairs.sparkSession, writer, output, interval, large_state(pairs.sparkSession))
 
 
 def _utc_date(rows: DataFrame, name: str) -> Column:

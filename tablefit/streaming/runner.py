@@ -12,20 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablefit.operators.grouping import SHUFFLE_PARTITIONS, fixed_partitions
 from tablefit.sources.publishing import publish
 
 STATE_STORE = "spark.sql.streaming.stateStore"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # For aggregates with a fixed handful of groups, which would leave most state partitions empty.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+SMALL_STATE = {SHUFFLE_PARTITIONS: "2"}
 
-# For one entry per key ever seen: kept on disk, with only each batch's changes checkpointed.
-LARGE_STATE = {
-    f"{STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """For one entry per key ever seen: kept on disk, with only a batch's changes checkpointed."""
+    return {
+        SHUFFLE_PARTITIONS: str(fixed_partitions(spark)),
+        f"{STATE_STORE}.providerClass": ROCKSDB,
+        f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 def start(
@@ -77,7 +80,7 @@ def start_report(
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each value of an integer key once, however late its copies come; run it with `LARGE_STATE`.
+    """Each non-null integer key once, however late its copies come; run it with `large_state`.
 
     There is no watermark, since one would either drop late rows or let late copies through. Spark
     shuffles every row to deduplicate a stream, so a flood of copies is thinned out before that.

@@ -1,9 +1,11 @@
 import math
+from bisect import bisect_right
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 
 from tablefit.operators import forest as forests
@@ -67,10 +69,14 @@ def predictions_of(model, lines):
     return model.score(lines).select("row_id", "predicted").orderBy("row_id").toPandas().predicted
 
 
-def test_looking_cells_up_equals_asking_the_trees(forest, lines, monkeypatch):
-    looked_up = predictions_of(forest, lines)
-    monkeypatch.setattr(forests, "MAX_LOOKUP_CELLS", 0)
-    assert looked_up.equals(predictions_of(forest, lines))
+@pytest.mark.parametrize("broadcast_cells", [10**5, 0], ids=["all cells", "occupied cells"])
+def test_looking_cells_up_equals_asking_the_trees(forest, lines, monkeypatch, broadcast_cells):
+    monkeypatch.setattr(forests, "MAX_BROADCAST_CELLS", broadcast_cells)
+    scored = forest.score(lines).toPandas()
+    assert len(scored) == lines.count()
+    for _, row in scored.dropna(subset="predicted").sample(200, random_state=0).iterrows():
+        bins = map(bisect_right, forest.thresholds, row[MAIN_FEATURES])
+        assert row.predicted == forest.trees.predict(Vectors.dense(*bins))
 
 
 def test_a_stored_forest_predicts_as_the_fitted_one(spark, forest, lines, tmp_path):
@@ -147,6 +153,6 @@ def test_whatif_answers_agree_with_a_deeper_forest(spark, data_dir, sides, secon
 
 def test_the_discount_sweep_agrees_with_a_deeper_forest(spark, data_dir, sides, second_opinion):
     found = trees.forest_discount_sweep(spark, data_dir).orderBy("discount_pct").toPandas()
-    expected = [second_opinion(sides[1].assign(discount=p / 100)).mean() for p in range(0, 80, 10)]
+    expected = [np.mean(second_opinion(sides[1].assign(discount=p / 100))) for p in range(0, 80, 10)]
     assert found.n.tolist() == [len(sides[1])] * 8
     assert found.mean_predicted.tolist() == pytest.approx(expected, abs=np.ptp(expected) / 8)

@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tablefit import cli
+from tablefit.jobs.scoring import answer_requests
 from tablefit.jobs.training import load_model, publish_model
+from tablefit.operators.forest import ForestSettings, fit_forest
 from tablefit.plans import streams_sql
 from tablefit.plans.inputs import fit_profit_model, profit_examples
 from tablefit.sources.publishing import read_published, version_count
@@ -106,6 +109,20 @@ def test_each_request_is_answered_once(spark, data_dir, tmp_path, deliver, asser
     assert_matches(answers, streams_sql.STREAM_WHATIF_SCORING)
 
 
+@pytest.mark.parametrize("broadcast_cells", [10**5, 0])
+def test_a_forest_answers_a_stream_as_it_answers_a_table(
+    spark, data_dir, tmp_path, monkeypatch, broadcast_cells
+):
+    monkeypatch.setattr("tablefit.operators.forest.MAX_BROADCAST_CELLS", broadcast_cells)
+    examples, requests = profit_examples(spark, data_dir), f"{data_dir}/scenario_inputs.parquet"
+    forest = fit_forest(examples, ["sales"], "profit", "row_id", ForestSettings(trees=3))
+    publish_model(spark, forest, f"{tmp_path}/model")
+    cli.main(["follow-whatif", requests, f"{tmp_path}/out", "--model", f"{tmp_path}/model"])
+    expected = answer_requests(forest, spark.read.parquet(requests))
+    found = read_answers(spark, f"{tmp_path}/out").select(*expected.columns)
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def test_late_pairs_update_their_own_day(spark, deliver, assert_matches):
     output = deliver(following.follow_model_runs, "holdout_pairs")
     assert_matches(daily_metrics_table(output).read(spark), streams_sql.STREAM_DAILY_METRICS)
