@@ -1,12 +1,14 @@
 """Run a job from the command line: ``python -m tablefit <job> <source> <output> [options]``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefit.jobs import analysis, loading, preparation, scoring, training
+from tablefit.plans.catalogue import Query, all_queries
+from tablefit.sources.csv_files import export_csv
 from tablefit.sources.publishing import read_published
 from tablefit.streaming import following
 
@@ -14,6 +16,9 @@ OPTIONS = {
     "source": {"help": "the input file or folder, or the output of the job that comes before"},
     "output": {"help": "the folder in which results are published"},
     "table": {"help": "the name of a published table"},
+    "to": {"help": "a new folder for the CSV files"},
+    "data_dir": {"help": "the folder that holds the retailer's tables as <name>.parquet"},
+    "--to": {"help": "a new folder in which to store the result as Parquet"},
     "--target": {"required": True, "help": "the column to chart or to predict"},
     "--features": {"required": True, "nargs": "+", "help": "the columns to predict from"},
     "--trees": {"type": int, "help": "how many trees to grow"},
@@ -41,10 +46,23 @@ REPORTS = (
 )
 
 
-def show_table(spark: SparkSession, output: str, table: str) -> dict[str, DataFrame]:
+def show_table(spark: SparkSession, output: str, table: str) -> None:
     """Print the first rows of a published table."""
     read_published(spark, output, table).show(truncate=False)
-    return {}
+
+
+def export_table(spark: SparkSession, output: str, table: str, to: str) -> None:
+    """Copy a published table into CSV files, for a spreadsheet or a plotting tool."""
+    export_csv(read_published(spark, output, table), to)
+
+
+def run_query(spark: SparkSession, query: Query, data_dir: str, to: str | None = None) -> None:
+    """Run a ready-made query on the retailer's tables, and print its first rows or store all."""
+    result = query(spark, data_dir)
+    if to:
+        result.write.parquet(to)
+    else:
+        result.show(truncate=False)
 
 
 JOBS = {
@@ -70,21 +88,30 @@ JOBS = {
     "follow-whatif": (following.follow_requests, "source output --model --interval"),
     "follow-metrics": (following.follow_model_runs, "source output --interval"),
     "show": (show_table, "output table"),
+    "export": (export_table, "output table to"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job and query, each explained by its own docstring."""
     parser = argparse.ArgumentParser(prog="tablefit", description="Profile tables and fit models.")
-    commands = parser.add_subparsers(required=True, metavar="job")
+    jobs = parser.add_subparsers(required=True, metavar="job")
     for name, (job, options) in JOBS.items():
-        about = job.__doc__.replace("`", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
-        for option in options.split():
-            command.add_argument(option, default=argparse.SUPPRESS, **OPTIONS[option])
+        _add_command(jobs, name, job, options).set_defaults(job=job)
+    queries = _add_command(jobs, "query", run_query).add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        _add_command(queries, name, query, "data_dir --to").set_defaults(job=run_query, query=query)
     return parser
 
 
+def _add_command(group, name: str, action: Callable, options: str = "") -> argparse.ArgumentParser:
+    about = action.__doc__.replace("`", "")
+    command = group.add_parser(name, help=about.splitlines()[0], description=about)
+    for option in options.split():
+        command.add_argument(option, default=argparse.SUPPRESS, **OPTIONS[option])
+    return command
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
@@ -96,8 +123,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"tablefit: {refusal}\n")
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
-        return
-    for name in REPORTS:
-        if name in outcome:
+    elif outcome:
+        for name in (name for name in REPORTS if name in outcome):
             print(name)
             outcome[name].show(100, truncate=False)

@@ -34,7 +34,7 @@ from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import shared_folder
 
 THRESHOLD_PROBES = 1000
-EXAMPLES_PER_TASK = 100_000
+MIN_TASK_EXAMPLES, MAX_TASK_EXAMPLES = 1000, 100_000
 MAX_BROADCAST_CELLS = 50_000
 MAX_BUNDLES_PER_CELL = 32
 
@@ -123,7 +123,8 @@ class Forest:
         # A mean of training values can leave their range by rounding only.
         lowest, highest = map(F.lit, self.target_range)
         prediction = F.least(F.greatest(F.col("_prediction") + self.origin, lowest), highest)
-        answered = scored.withColumn(output, F.when(all_finite(self.features), prediction))
+        known = all_finite([*self.features, "_prediction"])
+        answered = scored.withColumn(output, F.when(known, prediction))
         return answered.drop("_prediction", *cells.bins)
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -202,7 +203,7 @@ def importance_table(
 
 def _place_thresholds(rows: DataFrame, features: Sequence[str], target: str, bins: int) -> Forest:
     """A forest without trees yet, from one pass over the training rows."""
-    shares = F.expr(f"array({', '.join(f'{p}D' for p in np.linspace(0, 1, THRESHOLD_PROBES))})")
+    shares = F.lit(np.linspace(0, 1, THRESHOLD_PROBES))
     sketches = (
         F.percentile_approx(column(name).cast("double"), shares, 2 * THRESHOLD_PROBES)
         for name in features
@@ -238,29 +239,33 @@ def _choose_thresholds(probes: np.ndarray, bins: int) -> list[float]:
 
 def _examples(forest: Forest, rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
     """The weighted examples that the bootstrap draws from, in an order that retries repeat."""
-    cells, most = _Cells(forest.thresholds), forest.n_train
+    cells = _Cells(forest.thresholds)
     examples = cells.assign(rows, forest.features).select(
         *cells.bins,
         F.xxhash64(column(key), F.lit(settings.seed)).alias("draw"),
         F.lit(1).alias("weight"),
         (column(forest.target) - forest.origin).alias("total"),
     )
+    most = int(min(forest.n_train, cells.count + settings.bundles))
+    # Each task sends statistics for all nodes, so few examples should not occupy a large cluster.
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, most // MIN_TASK_EXAMPLES + 1)
+    tasks = max(cores, most // MAX_TASK_EXAMPLES)
     if forest.n_train > settings.bundles:
-        examples = _bundle(examples, cells.bins, forest.n_train / settings.bundles)
-        most = min(most, cells.count + int(settings.bundles))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, most // EXAMPLES_PER_TASK)
-    identity = [*cells.bins, "draw"]
-    ordered = examples.repartition(tasks, *identity).sortWithinPartitions(*identity)
+        examples = _bundle(examples, cells.bins, forest.n_train / settings.bundles, tasks)
+    else:
+        examples = examples.repartition(tasks, "draw")
+    ordered = examples.sortWithinPartitions(*cells.bins, "draw")
     return cells.with_vectors(ordered.withColumn("label", F.expr("total / weight")))
 
 
-def _bundle(examples: DataFrame, cell: Sequence[str], rows_per_bundle: float) -> DataFrame:
+def _bundle(rows: DataFrame, cell: Sequence[str], rows_per_bundle: float, tasks: int) -> DataFrame:
     """Sum each cell's rows into as many bundles as its size calls for."""
 
     def merge(table: DataFrame, bundles: Column) -> DataFrame:
         drawn = table.withColumn("draw", F.pmod("draw", bundles)).groupBy(*cell, "draw")
         return drawn.agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
 
-    # The first merge leaves so few rows per cell that a window can count the largest one.
+    # The first merge leaves so few rows per cell that even the largest cell fits in one task.
+    finest = merge(rows, F.lit(MAX_BUNDLES_PER_CELL)).repartition(tasks, *cell)
     cell_rows = F.sum("weight").over(Window.partitionBy(*cell))
-    return merge(merge(examples, F.lit(MAX_BUNDLES_PER_CELL)), F.ceil(cell_rows / rows_per_bundle))
+    return merge(finest, F.ceil(cell_rows / rows_per_bundle))

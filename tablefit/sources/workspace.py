@@ -12,15 +12,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share. Only a local session gets a temporary one by default."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tablefit-")
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tablefit-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -153,6 +153,6 @@ def test_whatif_answers_agree_with_a_deeper_forest(spark, data_dir, sides, secon
 
 def test_the_discount_sweep_agrees_with_a_deeper_forest(spark, data_dir, sides, second_opinion):
     found = trees.forest_discount_sweep(spark, data_dir).orderBy("discount_pct").toPandas()
-    expected = [np.mean(second_opinion(sides[1].assign(discount=p / 100))) for p in range(0, 80, 10)]
+    expected = [np.mean(second_opinion(sides[1].assign(discount=step / 10))) for step in range(8)]
     assert found.n.tolist() == [len(sides[1])] * 8
     assert found.mean_predicted.tolist() == pytest.approx(expected, abs=np.ptp(expected) / 8)

@@ -201,3 +201,14 @@ def test_jobs_chain_on_the_command_line(spark, data_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["distribution", f"{tmp_path}/prepared", f"{tmp_path}/chart", "--target=Margin"])
     assert "choose among" in capsys.readouterr().err
+    cli.main(["export", f"{tmp_path}/analysis", "metrics", f"{tmp_path}/csv"])
+    (exported,) = (tmp_path / "csv").glob("*.csv")
+    assert pd.read_csv(exported).metric.tolist() == ["MSE", "RMSE", "R2"]
+
+
+def test_queries_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    assert "The first five cleaned lines" in capsys.readouterr().out
+    cli.main(["query", "table_preview", data_dir, "--to", f"{tmp_path}/result"])
+    assert len(pd.read_parquet(tmp_path / "result")) == 5
