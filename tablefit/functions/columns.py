@@ -16,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def as_double(name: str) -> Column:
+    """The named numeric column as doubles."""
+    return F.expr(f"CAST({quoted(name)} AS DOUBLE)")
+
+
 def columns_of(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 

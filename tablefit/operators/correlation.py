@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import squared_deviations
-from tablefit.functions.columns import column, columns_of
+from tablefit.functions.columns import as_double, column, columns_of
 from tablefit.functions.formatting import format_fixed
 from tablefit.functions.numbers import finite
 from tablefit.operators.grouping import fill_groups
@@ -78,10 +78,10 @@ def correlations_by_group(
     rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str]
 ) -> DataFrame:
     """Per group, ``n`` and ``corr_<feature>`` with the target, over the complete rows."""
-    n, y = F.count("*"), column(target).cast("double")
+    n, y = F.count("*"), as_double(target)
 
     def with_target(feature: str) -> Column:
-        x = column(feature).cast("double")
+        x = as_double(feature)
         return pearson(F.covar_pop(x, y) * n, squared_deviations(x), squared_deviations(y))
 
     figures = (with_target(name).alias(f"corr_{name}") for name in features)

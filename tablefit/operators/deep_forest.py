@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.columns import column
+from tablefit.functions.columns import as_double, column
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.operators import branches
 from tablefit.operators.forest import importance_table
@@ -132,7 +132,7 @@ def fit_deep_forest(
     rows = model_rows(training, features, target).select(
         *_as_inputs(features),
         F.xxhash64(column(key), F.lit(seed)).alias("draw"),
-        column(target).cast("double").alias("y"),
+        as_double(target).alias("y"),
     )
     sizes = F.sum("count"), F.sum(F.ceil(F.col("count") / ROWS_PER_POINT))
     n_train, most_points = rows.groupBy(*inputs).count().agg(*sizes).fillna(0).first()
@@ -165,7 +165,7 @@ def _inputs(features: Sequence[str]) -> list[str]:
 
 
 def _as_inputs(features: Sequence[str]) -> list[Column]:
-    return [column(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)]
+    return [as_double(name).alias(f"x{i}") for i, name in enumerate(features)]
 
 
 def _matrix(table: pa.Table | pa.RecordBatch, inputs: list[str]) -> np.ndarray:

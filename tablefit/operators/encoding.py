@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import mean
-from tablefit.functions.columns import column, pick
+from tablefit.functions.columns import as_double, column, pick
 from tablefit.operators.lookup import Lookup, size_in_memory
 from tablefit.operators.roles import complete_rows
 from tablefit.sources.tables import from_records
@@ -22,7 +22,7 @@ def fit_target_encoding(training: DataFrame, categories: Sequence[str], target:
     overall = len(categories)
     texts = F.array(*(column(name).cast("string") for name in categories), F.lit(""))
     entries = complete_rows(training, [target]).select(
-        F.posexplode(texts).alias("position", "category"), column(target).cast("double").alias("y")
+        F.posexplode(texts).alias("position", "category"), as_double(target).alias("y")
     )
     # A row without a target keeps that group alive if there are no training rows.
     placeholder = from_records(

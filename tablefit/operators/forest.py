@@ -21,7 +21,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefit.functions.columns import column
+from tablefit.functions.columns import as_double, column
 from tablefit.functions.formatting import format_fixed
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.functions.numbers import all_finite, finite
@@ -205,10 +205,10 @@ def _place_thresholds(rows: DataFrame, features: Sequence[str], target: str, bin
     """A forest without trees yet, from one pass over the training rows."""
     shares = F.lit(np.linspace(0, 1, THRESHOLD_PROBES))
     sketches = (
-        F.percentile_approx(column(name).cast("double"), shares, 2 * THRESHOLD_PROBES)
+        F.percentile_approx(as_double(name), shares, 2 * THRESHOLD_PROBES)
         for name in features
     )
-    y = column(target).cast("double")
+    y = as_double(target)
     figures = F.count("*"), F.min(y), F.max(y), F.array(*sketches).alias("probes")
     n, lowest, highest, probes = rows.coalesce(MAX_SKETCH_TASKS).agg(*figures).first()
     if not n:

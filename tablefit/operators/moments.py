@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import mean, varies
-from tablefit.functions.columns import column
+from tablefit.functions.columns import as_double
 from tablefit.operators.pair_moments import FEW_PAIRS, pair_moments
 
 MAX_GROUPS = 20_000
@@ -62,7 +62,7 @@ class Moments:
 
 def moment_aggregates(names: Sequence[str]) -> list[Column]:
     """``n``, the array of ``means``, and the upper ``triangle`` of products, row by row."""
-    n, values = F.count("*"), [column(name).cast("double") for name in names]
+    n, values = F.count("*"), [as_double(name) for name in names]
     sides = [(value, varies(value)) for value in values]
     products = (
         F.when(x_varies & y_varies, F.covar_pop(x, y) * n).otherwise(0.0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import mean, squared_deviations
-from tablefit.functions.columns import column
+from tablefit.functions.columns import as_double
 from tablefit.functions.numbers import all_finite
 from tablefit.operators.roles import require_numeric
 
@@ -36,7 +36,7 @@ def pair_moments(rows: DataFrame, pairs: Sequence[Pair], group: Column | None =
     require_numeric(rows, names)
     values = rows.select(
         (F.lit(0) if group is None else group).cast("bigint").alias("group"),
-        *(column(name).cast("double").alias(f"value{i}") for i, name in enumerate(names)),
+        *(as_double(name).alias(f"value{i}") for i, name in enumerate(names)),
     )
     positions = [(names.index(x), names.index(y)) for x, y in pairs]
     if len(pairs) <= FEW_PAIRS or rows.isStreaming:

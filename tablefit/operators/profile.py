@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import QUARTILES, approximate_quantiles, basic_statistics
-from tablefit.functions.columns import column, columns_of, pick
+from tablefit.functions.columns import as_double, column, columns_of, pick
 from tablefit.functions.numbers import finite
 from tablefit.operators.grouping import fill_groups
 from tablefit.operators.roles import column_types, require_numeric
@@ -60,7 +60,7 @@ def completeness(rows: DataFrame) -> DataFrame:
 def stack_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: its column's ``position`` in `names` and its ``value``, null if missing."""
     require_numeric(rows, names)
-    cells = F.posexplode(F.array(*(column(name).cast("double") for name in names)))
+    cells = F.posexplode(F.array(*(as_double(name) for name in names)))
     stacked = rows.select(*columns_of(keep), cells.alias("position", "value"))
     return stacked.withColumn("value", finite(F.col("value")))
 

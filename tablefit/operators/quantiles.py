@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablefit.functions.columns import column, columns_of
+from tablefit.functions.columns import as_double, columns_of
 from tablefit.operators.lookup import Lookup
 from tablefit.operators.ranges import ROWS_PER_RANGE, ValueRanges
 from tablefit.operators.roles import complete_rows
@@ -28,7 +28,7 @@ def exact_quantiles(
     if not by:
         raise ValueError("Name a grouping column; `summary` covers whole columns")
     values = complete_rows(rows, [measure]).select(
-        *columns_of(by), column(measure).cast("double").alias("value"), F.lit(1).alias("weight")
+        *columns_of(by), as_double(measure).alias("value"), F.lit(1).alias("weight")
     )
     return weighted_quantiles(values, by, shares, rows_per_task)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablefit.functions.columns import column, columns_of
+from tablefit.functions.columns import as_double, columns_of
 from tablefit.functions.numbers import all_finite
 
 
@@ -76,6 +76,6 @@ def assemble_features(
     """The `keep` columns, a dense ``features`` array and the ``label`` of every complete row."""
     return model_rows(rows, features, target).select(
         *columns_of(keep),
-        F.array(*(column(name).cast("double") for name in features)).alias("features"),
-        column(target).cast("double").alias("label"),
+        F.array(*(as_double(name) for name in features)).alias("features"),
+        as_double(target).alias("label"),
     )

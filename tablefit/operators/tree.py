@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablefit.functions.aggregates import mean
-from tablefit.functions.columns import column, pick
+from tablefit.functions.columns import as_double, pick
 from tablefit.operators.profile import stack_values
 from tablefit.operators.ranges import ROWS_PER_RANGE, ValueRanges
 from tablefit.operators.roles import complete_rows, model_rows, require_roles
@@ -91,8 +91,8 @@ def _prepare(
     under a large offset, and unlike the mean it cannot be dragged away by an outlier.
     """
     examples = rows.select(
-        *(column(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)),
-        column(target).cast("double").alias("y"),
+        *(as_double(name).alias(f"x{i}") for i, name in enumerate(features)),
+        as_double(target).alias("y"),
     )
     n, origin = examples.selectExpr("count(*)", "least(greatest(0D, min(y)), max(y))").first()
     examples = examples.withColumns({"weight": F.lit(1), "total": F.col("y") - origin})

@@ -1,10 +1,15 @@
-"""What the text of a CSV field stands for: a missing value, or a value of which types."""
+"""Where a CSV field ends, and what it stands for: a missing value, or a value of which types."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablefit.functions.numbers import DECIMAL, matches, parse_integer
 
+# Only a quote at the start of a field opens quoting. All repetition is possessive, so matching
+# takes linear time and no stack.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
+
 # The texts that mean "no value", quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None")
 

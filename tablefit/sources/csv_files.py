@@ -9,7 +9,13 @@ from pyspark.sql.types import StringType, StructType
 
 from tablefit.functions.columns import column, columns_of
 from tablefit.functions.numbers import matches
-from tablefit.sources.csv_types import MISSING_TOKENS, TYPE_FLAGS, common_type, fitting_types
+from tablefit.sources.csv_fields import (
+    FIELD,
+    MISSING_TOKENS,
+    TYPE_FLAGS,
+    common_type,
+    fitting_types,
+)
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
 # Unless the quote is also named as its own escape, the reader drops NUL characters next to it.
@@ -32,14 +38,16 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """CSV files with a header as a typed table, in which the `missing` texts are null.
 
     Without a schema, one extra pass gives each column the narrowest of ``bigint``, ``double``,
     ``boolean`` and ``string`` that fits all its values. `multiline` allows line breaks inside
-    quotes, at the price of one task per file.
+    quotes, at the price of one task per file; unless it is given, a pass looks for such breaks.
     """
+    if multiline is None:
+        multiline = _has_open_quotes(spark.read.text(path))
     reader = spark.read.options(**DIALECT, multiLine=multiline)
     raw = reader.csv(path)
     texts = raw.withColumns({n: F.when(~column(n).isin(*missing), column(n)) for n in raw.columns})
@@ -61,6 +69,11 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return reader.schema(schema).csv(path)
 
 
+def _has_open_quotes(lines: DataFrame) -> bool:
+    whole_record = F.col("value").rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    return not lines.where(F.col("value").contains('"') & ~whole_record).isEmpty()
+
+
 def _infer_types(texts: DataFrame) -> dict[str, str]:
     fields = F.array(*columns_of(texts.columns))
     cells = texts.select(F.posexplode(fields).alias("position", "text"))

@@ -8,12 +8,15 @@ wider than the header, and ``empty`` without a header. Shorter records are padde
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.sources.csv_types import MISSING_TOKENS, common_type, fitting_types
-
-# Only a quote at the start of a field opens quoting. All repetition is possessive, so matching
-# takes linear time and no stack. Every record is matched with its line ending.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
+from tablefit.sources.csv_fields import (
+    FIELD,
+    MISSING_TOKENS,
+    QUOTED_TEXT,
+    common_type,
+    fitting_types,
+)
+
+# A record is matched with its line ending, and a field with a comma after it.
 RECORD_OR_REST = rf"(?s)\G(?:\r?\n)*+(?:({FIELD}(?:,{FIELD})*+\n)|.++)"
 TERMINATED_FIELD = rf"\G({FIELD}),"
 

@@ -66,7 +66,7 @@ def test_infinities_leave_a_column_numeric(spark, tmp_path):
 def test_a_schema_replaces_inference_and_quotes_may_span_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('code,note\n007,"two\nlines"\n')
     schema = StructType.fromDDL("code string, note string")
-    table = read_csv(spark, str(tmp_path), schema, multiline=True)
+    table = read_csv(spark, str(tmp_path), schema)
     assert table.collect() == [("007", "two\nlines")]
 
 

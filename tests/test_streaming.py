@@ -14,10 +14,11 @@ from tablefit.operators.forest import ForestSettings, fit_forest
 from tablefit.plans import streams_sql
 from tablefit.plans.inputs import fit_profit_model, profit_examples
 from tablefit.sources.publishing import read_published, version_count
-from tablefit.sources.tables import from_records
+from tablefit.sources.tables import from_records, stream_parquet
 from tablefit.streaming import following
 from tablefit.streaming.ingest import order_lines_table, read_ingested
 from tablefit.streaming.models import daily_metrics_table, read_answers
+from tablefit.streaming.profiles import start_summary
 from tests.support import assert_quartiles_within_one_percent, assert_same_rows, load_frame, run_sql
 
 
@@ -82,6 +83,21 @@ def test_the_summary_is_published_after_each_batch(spark, data_dir, deliver):
         assert_quartiles_within_one_percent(figures[5:], values)
 
 
+def test_a_running_job_works_off_a_backlog_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablefit.sources.tables.STREAM_BYTES_PER_CORE", 1)
+    source, output = f"{tmp_path}/in", f"{tmp_path}/out"
+    spark.range(0, 30, 1, 3).write.parquet(source)
+    query = start_summary(stream_parquet(spark, source), ["id"], output, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        spark.range(30, 40, 1, 1).write.parquet(source, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert version_count(spark, output) == 4
+    assert read_published(spark, output, "summary").first().n == 40
+
+
 def test_correlations_count_each_row_once(spark, deliver, assert_matches):
     output = deliver(following.follow_correlations, "cleaned_lines")
     matrix = read_published(spark, output, "correlations")

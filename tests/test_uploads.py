@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tablefit.plans import files
-from tablefit.sources.csv_types import MISSING_TOKENS
+from tablefit.sources.csv_fields import MISSING_TOKENS
 from tablefit.sources.tables import from_records
 from tests.support import assert_same_rows, plan_of
 
