@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -119,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tablefit {job.__name__}").getOrCreate()
     try:
         outcome = job(spark, **arguments)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         parser.exit(1, f"tablefit: {refusal}\n")
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -1,11 +1,12 @@
-"""Bring CSV files into typed tables."""
+"""The inputs of the jobs, and the job that turns CSV files into a typed table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.numbers import all_finite
+from tablefit.operators.roles import require_types
 from tablefit.operators.split import random_split, weighted_split
-from tablefit.retail import ALL_MEASURES, CSV_HEADER, CSV_HEADINGS, TARGET
+from tablefit.retail import ALL_MEASURES, CSV_HEADER, CSV_HEADINGS, EXPORT_TYPES, TARGET
 from tablefit.sources.csv_files import read_csv
 from tablefit.sources.csv_lines import (
     RECORD,
@@ -19,10 +20,18 @@ from tablefit.sources.csv_lines import (
 )
 from tablefit.sources.publishing import new_version, resolve_input
 
-# The name under which the preparation job publishes the cleaned CSV files.
+# Where the cleaning job publishes the lines without problems, and the preparation job its files.
+ACCEPTED_LINES = "lines/verdict=accepted"
 CLEANED_FILES = "cleaned"
 
 
+def load_export(spark: SparkSession, source: str) -> DataFrame:
+    """The raw order export, or a cleaning's accepted lines, with its columns checked."""
+    export = spark.read.parquet(resolve_input(spark, source, ACCEPTED_LINES))
+    require_types(export, EXPORT_TYPES)
+    return export
+
+
 def load_table(spark: SparkSession, source: str) -> DataFrame:
     """The records of CSV files under their header's names. `source` may be a preparation's output.
 

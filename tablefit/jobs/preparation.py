@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.jobs.loading import CLEANED_FILES
+from tablefit.jobs.loading import CLEANED_FILES, load_export
 from tablefit.operators.encoding import apply_target_encoding, fit_target_encoding
 from tablefit.operators.evaluation import METRIC_ROWS
 from tablefit.operators.linear import fit_and_evaluate
 from tablefit.operators.orders import clean_lines, current_lines, with_date_features
-from tablefit.operators.roles import complete_rows, require_types
+from tablefit.operators.roles import complete_rows
 from tablefit.operators.split import training_rows, weighted_split
 from tablefit.operators.summary import summary
 from tablefit.retail import (
@@ -23,13 +23,10 @@ from tablefit.retail import (
     TARGET,
 )
 from tablefit.sources.csv_files import export_csv, read_exported_csv
-from tablefit.sources.publishing import new_version, resolve_input, write_tables
+from tablefit.sources.publishing import new_version, write_tables
 from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import materialize
 
-# Where the cleaning job publishes the lines without problems.
-ACCEPTED_LINES = "lines/verdict=accepted"
-
 
 def run_cleaning(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Reduce the raw export to its current lines, tidy them, and set the unusable ones aside.
@@ -38,7 +35,7 @@ def run_cleaning(spark: SparkSession, source: str, output: str) -> dict[str, Dat
     and an ``audit`` that counts each problem. The output can be the source of `run_preparation`.
     """
     verdict = F.when(F.col("problems").isNull(), "accepted").otherwise("rejected")
-    lines = clean_lines(_read_export(spark, source)).withColumn("verdict", verdict)
+    lines = clean_lines(load_export(spark, source)).withColumn("verdict", verdict)
     with new_version(spark, output) as folder:
         lines.write.partitionBy("verdict").parquet(f"{folder}/lines")
         stored = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
@@ -54,7 +51,7 @@ def run_preparation(spark: SparkSession, source: str, output: str) -> dict[str,
     Publishes the ``cleaned`` files, with date features and target-encoded categories, and the
     ``encodings``, which are learned from the training rows only.
     """
-    export = _read_export(spark, source)
+    export = load_export(spark, source)
     with new_version(spark, output) as folder:
         prepared, encodings = _prepare(export, MAIN_MEASURES, folder)
         files = prepared.select(*CSV_HEADINGS).toDF(*CSV_HEADER)
@@ -69,7 +66,7 @@ def run_raw_to_model(spark: SparkSession, source: str, output: str) -> dict[str,
     Publishes the ``prepared`` table, its ``summary``, the ``encodings``, the ``model``, and its
     coefficients and test metrics as ``figures``.
     """
-    export = _read_export(spark, source)
+    export = load_export(spark, source)
     with new_version(spark, output) as folder:
         prepared, encodings = _prepare(export, [*MAIN_MEASURES, *DATE_FEATURES], folder)
         stored = write_tables(folder, {"prepared": prepared.select(*CSV_HEADINGS, "side")})
@@ -84,12 +81,6 @@ def run_raw_to_model(spark: SparkSession, source: str, output: str) -> dict[str,
         return stored | {"encodings": encodings} | write_tables(folder, reports)
 
 
-def _read_export(spark: SparkSession, source: str) -> DataFrame:
-    export = spark.read.parquet(resolve_input(spark, source, ACCEPTED_LINES))
-    require_types(export, EXPORT_TYPES)
-    return export
-
-
 def _prepare(export: DataFrame, required: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
     """The current lines that have all `required` values, split and encoded, and the encodings."""
     lines = complete_rows(with_date_features(current_lines(export, list(EXPORT_TYPES))), required)

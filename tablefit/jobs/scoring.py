@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablefit.jobs.loading import load_export
 from tablefit.jobs.training import load_model
 from tablefit.operators.evaluation import actual_and_predicted
 from tablefit.operators.model import Model
@@ -41,7 +42,7 @@ def run_batch_scoring(
 
     Publishes ``scores``: ``row_id, actual, predicted``, with null where a value is missing.
     """
-    fitted, export = load_table_model(spark, model), spark.read.parquet(source)
+    fitted, export = load_table_model(spark, model), load_export(spark, source)
     require_roles(export, fitted.features, fitted.target)
     lines = current_lines(export, [*fitted.features, fitted.target])
     return publish(output, {"scores": actual_and_predicted(fitted, lines, [ROW_KEY])})

@@ -98,11 +98,13 @@ def _condense(
     marked = materialize(marked, "quantile-ranges")
 
     wanted = marked.where("wanted").groupBy(*groups).agg(F.collect_list("range_no").alias("wanted"))
+    tagged = Lookup.build(wanted, large.keys).attach(values)
     opened = (
-        Lookup.build(wanted, large.keys)
-        .attach(ranges.assign(values))
-        .where(F.col("wanted").isNull() | F.array_contains("wanted", F.col("range_no")))
+        ranges.assign(tagged.where("wanted IS NOT NULL"))
+        .where(F.array_contains("wanted", F.col("range_no")))
         .groupBy(*groups, "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    return opened.unionByName(marked.where(~F.col("wanted")).select(*groups, "value", "weight"))
+    small_groups = tagged.where("wanted IS NULL").drop("wanted")
+    closed = marked.where("NOT wanted").select(*groups, "value", "weight")
+    return small_groups.unionByName(opened).unionByName(closed)
