@@ -50,6 +50,12 @@ def linear_errors_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors_by(pairs, ["discount"])
 
 
+def linear_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit model's test MSE, RMSE and R2. One pass serves both the fit and the test."""
+    _, evaluation = fit_and_evaluate(profit_examples(spark, data_dir), MAIN_FEATURES, TARGET)
+    return metric_rows(from_records(spark, [evaluation], EVALUATION_SCHEMA))
+
+
 def linear_mllib_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE and R2 of the profit model when it is fitted as MLlib stages."""
     examples = profit_examples(spark, data_dir)

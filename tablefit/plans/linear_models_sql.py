@@ -35,13 +35,15 @@ SELECT * EXCLUDE (r2) FROM (
   FROM tested GROUP BY ALL)
 """
 
-LINEAR_MLLIB_METRICS = f"""
+LINEAR_METRICS = f"""
 WITH {EXAMPLES}, {TESTED_MODEL}
 SELECT *, printf('%.3f', metric_value) AS shown FROM (
   SELECT unnest(['MSE', 'RMSE', 'R2']) AS metric, unnest([mse, rmse, r2]) AS metric_value
   FROM (SELECT {METRICS} FROM tested))
 """
 
+LINEAR_MLLIB_METRICS = LINEAR_METRICS
+
 LINEAR_FIT_PER_PRODUCT = f"""
 WITH {CURRENT_LINES},
 usable AS (

@@ -6,6 +6,7 @@ from tablefit.functions.aggregates import DEFAULT_RANK_ERROR, QUARTILES
 from tablefit.operators.correlation import (
     correlation_matrix,
     correlations_by_group,
+    heat_map,
     rank_by_correlation,
 )
 from tablefit.operators.density import kernel_densities
@@ -16,6 +17,7 @@ from tablefit.operators.summary import summary
 from tablefit.plans.inputs import current_order_lines, product_lines, store_measures
 from tablefit.retail import (
     ALL_FEATURES,
+    CORRELATION_ORDER,
     DERIVED_FEATURES,
     MAIN_FEATURES,
     MAIN_MEASURES,
@@ -45,6 +47,17 @@ def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(read_table(spark, data_dir, "cleaned_lines"), MAIN_MEASURES, rank_error=0)
 
 
+def summary_table_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-row summary of the main measures from one pass, with quartiles to one percent."""
+    return summary(read_table(spark, data_dir, "cleaned_lines"), MAIN_MEASURES)
+
+
+def correlation_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main measures' correlations as a labelled square, with a gap counted as zero."""
+    lines = read_table(spark, data_dir, "cleaned_lines")
+    return heat_map(correlation_matrix(lines, CORRELATION_ORDER, missing="zero"), CORRELATION_ORDER)
+
+
 def wide_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, gaps, mean, spread and range of every measure of the store days."""
     return column_statistics(*store_measures(spark, data_dir))

@@ -11,7 +11,7 @@ from tablefit.plans.inputs_sql import (
     pearson,
     stacked,
 )
-from tablefit.retail import ALL_FEATURES, MAIN_MEASURES
+from tablefit.retail import ALL_FEATURES, CORRELATION_ORDER, MAIN_MEASURES
 
 STORE_CELLS = f"""
   SELECT row_id, measure, {finite("raw")} AS v
@@ -51,6 +51,16 @@ SELECT summary, {", ".join(f"max(figure) FILTER (measure = '{n}') AS {n}" for n
 FROM figures GROUP BY ALL
 """
 
+CORRELATION_HEAT_MAP = f"""
+WITH cells AS (
+  SELECT row_id, measure, coalesce(v, 0) AS v FROM ({stacked("cleaned_lines", MAIN_MEASURES)})),
+labels AS (
+  SELECT a.measure, b.measure AS other, printf('%.2f', {pearson("a.v", "b.v")}) AS label
+  FROM cells a JOIN cells b USING (row_id) GROUP BY ALL)
+SELECT measure, {", ".join(f"max(label) FILTER (other = '{n}') AS {n}" for n in CORRELATION_ORDER)}
+FROM labels GROUP BY ALL
+"""
+
 WIDE_COLUMN_STATISTICS = f"SELECT measure, {STATISTICS} FROM ({STORE_CELLS}) GROUP BY ALL"
 
 WIDE_CORRELATION_MATRIX = correlation_matrix(STORE_CELLS)

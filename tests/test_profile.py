@@ -7,7 +7,7 @@ import pytest
 from tablefit.operators import lookup
 from tablefit.operators.profile import column_statistics, completeness, schema_table
 from tablefit.operators.quantiles import exact_quantiles
-from tablefit.operators.summary import BRACKET_ENDS, summary
+from tablefit.operators.summary import BRACKET_ENDS, SUMMARY_ROWS, summary
 from tablefit.plans import model_runs, profiles, streams
 from tablefit.sources.tables import from_records
 from tests.support import (
@@ -35,14 +35,14 @@ def value_at(share, values):
 
 def assert_summarises(row, values):
     values = np.asarray(values, float)
-    assert row.n == len(values)
-    if not len(values):
-        assert {row.mean, row.stddev, row.minimum, row.maximum, row.q1, row.q2, row.q3} == {None}
+    n, *figures = (row[name] for name in SUMMARY_ROWS.values())
+    assert n == len(values)
+    if not n:
+        assert figures == [None] * 7
         return
-    stddev = values.std(ddof=1) if len(values) > 1 else None
-    expected = values.mean(), stddev, values.min(), values.max()
-    assert_same_rows([(row.mean, row.stddev, row.minimum, row.maximum)], [expected])
-    assert_quartiles_within_one_percent([row.q1, row.q2, row.q3], values)
+    stddev = values.std(ddof=1) if n > 1 else None
+    assert_same_rows([figures[:4]], [(values.mean(), stddev, values.min(), values.max())])
+    assert_quartiles_within_one_percent(figures[4:], values)
 
 
 @pytest.mark.parametrize("rank_error", [0, 0.01])
@@ -77,10 +77,13 @@ def test_the_exact_summary_equals_a_sort(spark, monkeypatch, override):
     assert np.array_equal(quartiles, expected)
 
 
-def test_the_approximate_summary_scans_once(spark, data_dir):
-    lines = spark.read.parquet(f"{data_dir}/cleaned_lines.parquet")
-    plan = plan_of(summary(lines, ["sales", "profit"]))
-    assert plan.count("FileScan") == 1 and "struct<sales:double,profit:double>" in plan
+def test_the_approximate_summary_scans_four_columns_once(spark, data_dir):
+    table = profiles.summary_table_approx(spark, data_dir)
+    assert plan_of(table).count("FileScan") == 1
+    assert "struct<sales:double,quantity:int,discount:double,profit:double>" in plan_of(table)
+    lines = load_frame(data_dir, "cleaned_lines")
+    for measure, figures in table.toPandas().set_index("summary").items():
+        assert_summarises(figures.rename(SUMMARY_ROWS), lines[measure].dropna())
 
 
 @pytest.mark.parametrize("width", [2, 9])
