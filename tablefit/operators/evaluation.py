@@ -100,15 +100,14 @@ def scatter_grid(
 def sample_pairs(
     pairs: DataFrame, key: str, by: Sequence[str] = (), size: int = 200, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A uniform sample of each group for plotting: the pairs whose unique keys hash lowest."""
-    order = [digest(column(key), seed), column(key)]
-    return first_per_group(usable_pairs(pairs), by, order, size).drop("place")
+    """A uniform sample of each group for plotting: the distinct pairs whose keys hash lowest."""
+    shuffled = digest(column(key), seed)
+    return first_per_group(usable_pairs(pairs), by, shuffled, key, size).drop("place")
 
 
 def worst_pairs(pairs: DataFrame, key: str, by: Sequence[str] = (), limit: int = 20) -> DataFrame:
-    """Each group's pairs with the largest absolute ``residual``, and their ``place``."""
-    order = [F.abs("residual").desc(), column(key)]
-    return first_per_group(_with_residuals(pairs), by, order, limit)
+    """Each group's distinct pairs with the largest absolute ``residual``, and their ``place``."""
+    return first_per_group(_with_residuals(pairs), by, F.abs("residual").desc(), key, limit)
 
 
 def residual_statistics(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column, columns_of
 
-GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -34,22 +33,20 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataF
 
 
 def first_per_group(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int
+    rows: DataFrame, by: Sequence[str], order: Column, key: str, limit: int
 ) -> DataFrame:
-    """The first `limit` rows of each group with their ``place``; `order` must leave no ties.
+    """The first `limit` rows of each group with their ``place``. Rows of equal `key` count once.
 
-    Every task trims its share of a group before the shuffle. Spark plans that by itself for small
-    limits; for larger ones it is spelled out.
+    Every task trims its share of each group first, so only contenders are ever shuffled, and
+    neither a large group nor a much copied row ends up in one task.
     """
 
-    def trim(table: DataFrame, *groups: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    def trim(table: DataFrame, *groups: Column | str) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy(*groups).orderBy(order, column(key)))
         return table.withColumn("place", place).where(F.col("place") <= limit)
 
-    if limit > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        tagged = rows.withColumn("_task", F.spark_partition_id())
-        rows = trim(tagged, *columns_of(by), F.col("_task")).drop("_task")
-    return trim(rows, *columns_of(by))
+    contenders = trim(rows.withColumn("_task", F.spark_partition_id()), *columns_of(by), "_task")
+    return trim(contenders.drop("_task", "place").dropDuplicates([key]), *columns_of(by))
 
 
 def fill_groups(

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from tablefit.functions.columns import column, columns_of
+from tablefit.operators.grouping import SHUFFLE_PARTITIONS
 from tablefit.sources.workspace import materialize
 
 BROADCAST_BYTES = 64 << 20
 ENTRY_BYTES = 32
-HOT_SHARE = 0.001
+# The smallest share of the rows for which Spark can find frequent keys.
+MIN_HOT_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,10 @@ class Lookup:
         if self.size_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(table), same, "left").drop(*own)
 
-        hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        # A key is hot if it alone would fill a quarter of an average partition.
+        hot_share = max(0.25 / partitions, MIN_HOT_SHARE)
+        hot = rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], hot_share).first()[0]
 
         def salts(keys: Sequence[Column | str]) -> Column:
             return F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)

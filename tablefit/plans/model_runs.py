@@ -34,12 +34,12 @@ def actual_predicted_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, unbiased sample of 200 pairs of each run, for a scatter plot."""
-    return sample_pairs(_once(_logged_pairs(spark, data_dir)), PAIR_KEY, RUN)
+    return sample_pairs(_logged_pairs(spark, data_dir), PAIR_KEY, RUN)
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty pairs of each run that lie farthest from the ideal line."""
-    worst = worst_pairs(_once(_logged_pairs(spark, data_dir)), PAIR_KEY, RUN)
+    worst = worst_pairs(_logged_pairs(spark, data_dir), PAIR_KEY, RUN)
     return worst.select(*RUN, "place", PAIR_KEY, "actual", "predicted", "residual")
 
 

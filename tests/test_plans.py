@@ -19,7 +19,7 @@ BUDGETS = {
     "region_segment_summary": (6, 1),
     "ideal_line_ends": (3, 1),
     "run_metrics": (4, 2),
-    "largest_errors": (4, 2),
+    "largest_errors": (4, 3),
     "shipping_days_by_year": (5, 2),
     "product_profit_correlations": (7, 2),
     "linear_fit_per_product": (7, 2),

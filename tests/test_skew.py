@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefit.operators import lookup
-from tablefit.operators.grouping import GROUP_LIMIT_SETTING, first_per_group, latest_versions
+from tablefit.operators.grouping import first_per_group, latest_versions
 from tablefit.operators.ranges import ValueRanges
 from tablefit.sources.tables import from_records
 from tests.support import assert_same_rows, plan_of
@@ -48,11 +48,9 @@ def test_the_newest_version_wins_whole_and_copies_collapse_before_the_shuffle(sp
     assert_same_rows(latest.collect(), [(1, 2, None), (2, 1, "only")])
 
 
-@pytest.mark.parametrize(("threshold", "early_trim"), [("1000", "Partial"), ("1", "_task")])
-def test_groups_are_trimmed_before_they_meet_in_one_task(skewed, settings, threshold, early_trim):
-    settings(GROUP_LIMIT_SETTING, threshold)
-    top = first_per_group(skewed, ["key"], [F.desc("id")], 2)
-    assert early_trim in plan_of(top)
+def test_groups_are_trimmed_before_any_shuffle_and_copies_count_once(skewed):
+    top = first_per_group(skewed.union(skewed), ["key"], -F.col("id"), "id", 2)
+    assert "WindowGroupLimit" in plan_of(top).rpartition("Exchange")[2]
     assert_same_rows(top.where("key = 0").collect(), [(N - 2, 0, 1), (N - 4, 0, 2)])
 
 
