@@ -1,10 +1,10 @@
 """Run a job from the command line: ``python -m tablefit <job> <source> <output> [options]``."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablefit.jobs import analysis, loading, preparation, scoring, training
@@ -125,6 +125,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif outcome:
-        for name in (name for name in REPORTS if name in outcome):
+        _print_reports(outcome)
+
+
+def _print_reports(results: Mapping[str, DataFrame]) -> None:
+    print(f"published: {', '.join(results)}")
+    for name in REPORTS:
+        if name in results:
             print(name)
-            outcome[name].show(100, truncate=False)
+            results[name].show(100, truncate=False)

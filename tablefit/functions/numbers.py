@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.columns import quoted
 
-# Quantifiers are possessive, so that very long texts are judged in linear time.
+# Quantifiers are possessive, so that very long texts are checked in linear time.
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 SPACES = r" *+"

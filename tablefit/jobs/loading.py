@@ -35,7 +35,7 @@ def load_export(spark: SparkSession, source: str) -> DataFrame:
 def load_table(spark: SparkSession, source: str) -> DataFrame:
     """The records of CSV files under their header's names. `source` may be a preparation's output.
 
-    Files with the cleaned table's header are judged line by line. Any other header is taken as it
+    Files with the cleaned table's header are checked line by line. Any other header is taken as it
     is, and the types are inferred from the values.
     """
     path = resolve_input(spark, source, CLEANED_FILES)

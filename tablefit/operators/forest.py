@@ -205,8 +205,7 @@ def _place_thresholds(rows: DataFrame, features: Sequence[str], target: str, bin
     """A forest without trees yet, from one pass over the training rows."""
     shares = F.lit(np.linspace(0, 1, THRESHOLD_PROBES))
     sketches = (
-        F.percentile_approx(as_double(name), shares, 2 * THRESHOLD_PROBES)
-        for name in features
+        F.percentile_approx(as_double(name), shares, 2 * THRESHOLD_PROBES) for name in features
     )
     y = as_double(target)
     figures = F.count("*"), F.min(y), F.max(y), F.array(*sketches).alias("probes")

@@ -16,7 +16,7 @@ def _smoothed_mean(key: str) -> str:
 
 
 COLUMN_CHOICE_VALIDATION = f"""
-WITH judged AS (
+WITH checked AS (
   SELECT *, CASE
     WHEN coalesce(len(features), 0) = 0 THEN 'no_features'
     WHEN coalesce(target_name, '') = '' THEN 'no_target'
@@ -32,7 +32,7 @@ SELECT choice_id, status, if(status = 'ok', list_unique(features), NULL)::INT AS
   if(status = 'ok',
     (SELECT count(*) FROM filled WHERE list_has_all(present, list_append(features, target_name))),
     NULL) AS n_complete
-FROM judged
+FROM checked
 """
 
 WEIGHTED_SPLIT = f"SELECT row_id, {side()} AS side FROM cleaned_lines"

@@ -1,4 +1,4 @@
-"""CSV files with a known header, an integer key and numeric measures, judged line by line.
+"""CSV files with a known header, an integer key and numeric measures, checked line by line.
 
 Spark's CSV reader pads or cuts a broken line to fit the schema, and whether it notices depends on
 which columns a query reads. Here each line is a record, skipped (a header or an empty line) or
@@ -55,10 +55,10 @@ def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """Every line with its ``kind``. Records carry their fields and rejected lines their text."""
     text, kind = F.col("line_text"), F.col("kind")
     ignorable = (text == "") | text.startswith(f"{header[0]},")
-    judged = lines.withColumn(
+    checked = lines.withColumn(
         "kind", F.when(_is_record(header), RECORD).when(ignorable, SKIPPED).otherwise(REJECTED)
     )
-    typed = _typed(judged, F.when(kind == RECORD, text), header, ["file_name", "line_text", "kind"])
+    typed = _typed(checked, F.when(kind == RECORD, text), header, ["file_name", "line_text", "kind"])
     return typed.withColumn("line_text", F.when(kind == REJECTED, text))
 
 

@@ -39,7 +39,7 @@ def upload_cells(uploads: DataFrame) -> DataFrame:
 
 
 def upload_schemas(uploads: DataFrame) -> DataFrame:
-    """``file_id, column_no, column_name, column_type``, judged by all values of the column."""
+    """``file_id, column_no, column_name, column_type``, inferred from all values of the column."""
     in_header = F.col("record_no") == 0
     fields = _fields(uploads).select(
         "file_id",
