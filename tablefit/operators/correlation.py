@@ -68,8 +68,8 @@ def rank_by_correlation(rows: DataFrame, features: Sequence[str], target: str) -
     require_roles(rows, features, target)
     pairs = [(feature, target) for feature in features]
     found = _label_pairs(pair_moments(rows, pairs), [(i, *pair) for i, pair in enumerate(pairs)])
-    # The window spans one row per feature.
-    strongest_first = Window.orderBy(F.abs("correlation").desc_nulls_last(), "measure_x")
+    strength = F.abs("correlation").desc_nulls_last()
+    strongest_first = Window.partitionBy("measure_y").orderBy(strength, "measure_x")
     place = F.row_number().over(strongest_first).alias("place")
     return found.select(F.col("measure_x").alias("feature"), "n", "correlation", place)
 
