@@ -22,6 +22,7 @@ from tablefit.functions.columns import as_double, column
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.operators import branches
 from tablefit.operators.forest import importance_table
+from tablefit.operators.grouping import fixed_partitions
 from tablefit.operators.lookup import Lookup
 from tablefit.operators.model import read_layout, write_layout
 from tablefit.operators.profile import stack_values
@@ -110,7 +111,9 @@ class DeepForest:
     def _route(self, rows: DataFrame) -> DataFrame:
         """Each row once per grove, at the node where it leaves the trunk."""
         groves = F.explode(F.sequence(F.lit(0), F.lit(self.groves - 1))).alias("grove")
-        routed = rows.select("_row", *_as_inputs(self.features), groves, F.lit("").alias("path"))
+        narrow = rows.select("_row", *_as_inputs(self.features), F.lit("").alias("path"))
+        # The rows are shared out while they are still few.
+        routed = narrow.repartition(fixed_partitions(rows.sparkSession), "_row").select("*", groves)
         if self.levels:
             splits = Lookup.build(self.trunks, NODE)
             for _ in range(self.levels):
@@ -139,7 +142,10 @@ def fit_deep_forest(
 
     grove_size = GROVE_SIZE if most_points <= points_per_task else 1
     groves, levels = math.ceil(trees / grove_size), []
-    points = _bootstrap_points(rows, inputs, trees, grove_size)
+    # Sorting by the draw as well lets the rows of one much repeated point span many tasks.
+    tasks = max(fixed_partitions(rows.sparkSession), n_train // POINTS_PER_TASK)
+    ordered = rows.repartitionByRange(tasks, *inputs, "draw").sortWithinPartitions(*inputs, "draw")
+    points = _bootstrap_points(ordered, inputs, trees, grove_size)
     if most_points <= points_per_task:
         points = points.repartitionById(groves, "grove")
     else:
@@ -173,7 +179,7 @@ def _matrix(table: pa.Table | pa.RecordBatch, inputs: list[str]) -> np.ndarray:
 
 
 def _bootstrap_points(rows: DataFrame, inputs: list[str], trees: int, grove_size: int) -> DataFrame:
-    """Each point once per grove, with the ``weights`` and ``totals`` of that grove's trees."""
+    """The points of sorted rows, once per grove with its trees' ``weights`` and ``totals``."""
 
     def merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -192,9 +198,7 @@ def _bootstrap_points(rows: DataFrame, inputs: list[str], trees: int, grove_size
 
     fields = ", ".join(f"{x} double" for x in inputs)
     schema = f"grove int, {fields}, weights array<double>, totals array<double>"
-    # Sorting by the draw as well lets the rows of one much repeated point span many tasks.
-    points = rows.orderBy(*inputs, "draw").mapInArrow(merge_neighbours, schema)
-    return points.withColumn("path", F.lit(""))
+    return rows.mapInArrow(merge_neighbours, schema).withColumn("path", F.lit(""))
 
 
 def _grow_trunks(

@@ -1,4 +1,4 @@
-"""Random forest regression with MLlib, arranged so that its cost stops growing with the table.
+"""Random forest regression with MLlib, arranged so that a larger table only adds scanning.
 
 MLlib splits features only at a limited number of thresholds, so rows that fall between the same
 thresholds on every feature, a *cell*, are alike to every tree. Fixing the thresholds beforehand
@@ -8,6 +8,8 @@ lets both ends use that:
   counts, and split gains, leaf means and importances are those of the rows themselves. The one
   difference is that the bootstrap draws bundles of rows rather than single rows.
 * Scoring asks the trees once per cell and looks the answers up.
+
+The gain ends where nearly every row has a cell of its own, as with many continuous features.
 """
 
 import math

@@ -59,7 +59,8 @@ class Lookup:
         scattered = rows.withColumn("_salt", F.spark_partition_id() % salts(on))
         copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts(own) - 1)))
         same.append(F.col("_salt") == F.col("_copy"))
-        return scattered.join(copied, same, "left").drop(*own, "_salt", "_copy")
+        # Left alone, Spark would go by the compressed size on disk and might broadcast after all.
+        return scattered.join(copied.hint("merge"), same, "left").drop(*own, "_salt", "_copy")
 
 
 def size_in_memory(table: DataFrame) -> Column:

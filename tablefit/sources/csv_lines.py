@@ -55,10 +55,10 @@ def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """Every line with its ``kind``. Records carry their fields and rejected lines their text."""
     text, kind = F.col("line_text"), F.col("kind")
     ignorable = (text == "") | text.startswith(f"{header[0]},")
-    checked = lines.withColumn(
+    tagged = lines.withColumn(
         "kind", F.when(_is_record(header), RECORD).when(ignorable, SKIPPED).otherwise(REJECTED)
     )
-    typed = _typed(checked, F.when(kind == RECORD, text), header, ["file_name", "line_text", "kind"])
+    typed = _typed(tagged, F.when(kind == RECORD, text), header, ["file_name", "line_text", "kind"])
     return typed.withColumn("line_text", F.when(kind == REJECTED, text))
 
 

@@ -31,7 +31,6 @@ def test_long_keys_count_towards_a_lookups_size(spark):
 
 def test_a_large_lookup_scatters_hot_keys_and_loses_no_row(skewed, settings, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.enabled", "false")
     joined = lookup.Lookup.build(skewed.groupBy("key").count(), ["key"]).attach(skewed)
     found = joined.withColumn("task", F.spark_partition_id()).orderBy("id").toPandas()
