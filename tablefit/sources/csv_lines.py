@@ -46,6 +46,7 @@ def key_text() -> Column:
 def parse_records(lines: DataFrame, header: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The records among the lines, under the header's names, followed by the `keep` columns.
 
+    Each file's header line drops out with the broken ones, wherever it stands, as it has no key.
     The key is a ``bigint``. A measure is a double, or null unless it is a finite decimal number.
     """
     return _typed(lines.where(_is_record(header)), F.col("line_text"), header, keep)

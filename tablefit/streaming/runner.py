@@ -28,6 +28,8 @@ def large_state(spark: SparkSession) -> dict[str, str]:
         SHUFFLE_PARTITIONS: str(fixed_partitions(spark)),
         f"{STATE_STORE}.providerClass": ROCKSDB,
         f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the entries for the progress report would cost a read before every write.
+        f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
 
 
