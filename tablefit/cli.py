@@ -17,6 +17,7 @@ OPTIONS = {
     "source": {"help": "the input file or folder, or the output of the job that comes before"},
     "output": {"help": "the folder in which results are published"},
     "table": {"help": "the name of a published table"},
+    "values": {"nargs": "+", "help": "one number for each of the model's features, in order"},
     "to": {"help": "a new folder for the CSV files"},
     "data_dir": {"help": "the folder that holds the retailer's tables as <name>.parquet"},
     "--to": {"help": "a new folder in which to store the result as Parquet"},
@@ -47,6 +48,11 @@ REPORTS = (
 )
 
 
+def predict(spark: SparkSession, model: str, values: Sequence[str]) -> None:
+    """Print what a published model predicts for one set of values."""
+    print(scoring.answer_one(spark, model, values))
+
+
 def show_table(spark: SparkSession, output: str, table: str) -> None:
     """Print the first rows of a published table."""
     read_published(spark, output, table).show(truncate=False)
@@ -80,6 +86,7 @@ JOBS = {
     ),
     "score": (scoring.run_batch_scoring, "source output --model"),
     "whatif": (scoring.run_whatif, "source output --model"),
+    "predict": (predict, "values --model"),
     "follow-csv": (following.follow_csv_files, "source output --interval"),
     "follow-orders": (following.follow_order_lines, "source output --interval"),
     "follow-summary": (following.follow_summary, "source output --interval"),

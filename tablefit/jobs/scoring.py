@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablefit.functions.columns import quoted
 from tablefit.jobs.loading import load_export
 from tablefit.jobs.training import load_model
 from tablefit.operators.evaluation import actual_and_predicted
@@ -14,6 +15,7 @@ from tablefit.operators.roles import require_roles
 from tablefit.operators.scenarios import answer_scenarios, parse_scenarios
 from tablefit.retail import CSV_HEADINGS, REQUEST_KEY, ROW_KEY
 from tablefit.sources.publishing import publish
+from tablefit.sources.tables import from_records
 
 
 def load_table_model(spark: SparkSession, model_output: str) -> Model:
@@ -55,3 +57,16 @@ def run_whatif(spark: SparkSession, source: str, output: str, model: str) -> dic
     """
     answers = answer_requests(load_table_model(spark, model), spark.read.parquet(source))
     return publish(output, {"answers": answers})
+
+
+def answer_one(spark: SparkSession, model: str, texts: Sequence[str]) -> str:
+    """The dollar amount that a published model expects, given one typed value per feature."""
+    fitted = load_model(spark, model)
+    if len(texts) != len(fitted.features):
+        raise ValueError(f"Give one value for each of {fitted.features}")
+    schema = ", ".join(f"{quoted(f'{name}_text')} string" for name in fitted.features)
+    scenario = parse_scenarios(from_records(spark, [texts], schema), fitted.features, keep=[])
+    answer = answer_scenarios(fitted, scenario).first()
+    if answer.bad_fields:
+        raise ValueError(f"No finite number for {answer.bad_fields}")
+    return answer.shown

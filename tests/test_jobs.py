@@ -10,7 +10,7 @@ from tablefit import cli
 from tablefit.jobs.analysis import run_distribution, run_profit_analysis
 from tablefit.jobs.loading import run_typed_load
 from tablefit.jobs.preparation import run_cleaning, run_preparation
-from tablefit.jobs.scoring import run_whatif
+from tablefit.jobs.scoring import answer_one, run_whatif
 from tablefit.jobs.training import run_forest_training
 from tablefit.plans import end_to_end
 from tablefit.plans.end_to_end_sql import PROFIT_ANALYSIS_JOB
@@ -109,7 +109,7 @@ def test_forest_training_holds_out_exactly_a_fifth(spark, data_dir, records):
 
 
 @pytest.mark.parametrize("depth", [3, None])
-def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path, depth):
+def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path, capsys, depth):
     body = [f'"a, {i}",{i % 2},{i % 2 * 1500}' for i in range(200)]
     lines = ["Name,Unit Price,cost.usd", *body, "b,NA,1"]
     (tmp_path / "own.csv").write_text("\n".join(lines))
@@ -123,6 +123,10 @@ def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path, dep
     answers = run_whatif(spark, f"{tmp_path}/requests", f"{tmp_path}/answers", model)["answers"]
     expected = [(1, None, 1500.0, "$1,500.00"), (2, "Unit Price", None, None)]
     assert_same_rows(answers.collect(), expected)
+    cli.main(["predict", "--model", model, "1e0"])
+    assert capsys.readouterr().out == "$1,500.00\n"
+    with pytest.raises(ValueError, match="Unit Price"):
+        answer_one(spark, model, ["1,5"])
 
 
 def test_jobs_refuse_bad_choices_before_writing_anything(spark, data_dir, csv_dir, tmp_path):
