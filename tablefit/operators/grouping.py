@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column, columns_of
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -37,16 +38,18 @@ def first_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group with their ``place``. Rows of equal `key` count once.
 
-    Every task trims its share of each group first, so only contenders are ever shuffled, and
-    neither a large group nor a much copied row ends up in one task.
+    Copies collapse before the first shuffle, and every task trims its share of a group before the
+    second. Spark plans that trimming by itself for small limits; for larger ones it is spelled out.
     """
 
     def trim(table: DataFrame, *groups: Column | str) -> DataFrame:
-        place = F.dense_rank().over(Window.partitionBy(*groups).orderBy(order, column(key)))
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(order, column(key)))
         return table.withColumn("place", place).where(F.col("place") <= limit)
 
-    contenders = trim(rows.withColumn("_task", F.spark_partition_id()), *columns_of(by), "_task")
-    return trim(contenders.drop("_task", "place").dropDuplicates([key]), *columns_of(by))
+    rows, groups = rows.dropDuplicates([key]), columns_of(by)
+    if limit >= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        rows = trim(rows.withColumn("_task", F.spark_partition_id()), *groups, "_task")
+    return trim(rows.drop("_task"), *groups)
 
 
 def fill_groups(

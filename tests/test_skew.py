@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefit.operators import lookup
-from tablefit.operators.grouping import first_per_group, latest_versions
+from tablefit.operators.grouping import GROUP_LIMIT_SETTING, first_per_group, latest_versions
 from tablefit.operators.ranges import ValueRanges
 from tablefit.sources.tables import from_records
 from tests.support import assert_same_rows, plan_of
@@ -47,9 +47,13 @@ def test_the_newest_version_wins_whole_and_copies_collapse_before_the_shuffle(sp
     assert_same_rows(latest.collect(), [(1, 2, None), (2, 1, "only")])
 
 
-def test_groups_are_trimmed_before_any_shuffle_and_copies_count_once(skewed):
-    top = first_per_group(skewed.union(skewed), ["key"], -F.col("id"), "id", 2)
-    assert "WindowGroupLimit" in plan_of(top).rpartition("Exchange")[2]
+@pytest.mark.parametrize(("threshold", "early_trim"), [("1000", "Partial"), ("1", "_task")])
+def test_copies_and_groups_shrink_before_they_move(skewed, settings, threshold, early_trim):
+    settings(GROUP_LIMIT_SETTING, threshold)
+    twice = skewed.selectExpr("explode(array(id, id)) AS id", "key")
+    top = first_per_group(twice, ["key"], F.desc("id"), "id", 2)
+    *_, second_stage, first_stage = plan_of(top).split("Exchange")
+    assert "partial_first" in first_stage and early_trim in second_stage
     assert_same_rows(top.where("key = 0").collect(), [(N - 2, 0, 1), (N - 4, 0, 2)])
 
 
