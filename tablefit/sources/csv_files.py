@@ -57,6 +57,8 @@ def read_csv(
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with headers, in which null is an empty field and empty text is ``""``."""
+    if len(rows.columns) == 1 and not rows.where(column(rows.columns[0]).isNull()).isEmpty():
+        raise ValueError("A null in a table of one column would be an empty line, which CSV drops")
     rows.write.options(**EXPORT_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 

@@ -100,3 +100,5 @@ def test_an_export_keeps_rows_that_are_all_null(spark, tmp_path):
     export_csv(rows, str(tmp_path / "out"))
     back = read_exported_csv(spark, str(tmp_path / "out"), rows.schema)
     assert_same_rows(back.collect(), rows.collect())
+    with pytest.raises(ValueError, match="empty line"):
+        export_csv(rows.select("x"), str(tmp_path / "single"))
