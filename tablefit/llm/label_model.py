@@ -10,7 +10,7 @@ PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 20
 RELIABILITY_RANGE = (0.6, 0.995)
 PRIOR_STRENGTH = 5.0
-MAX_ROUNDS = 200
+MAX_ITERATIONS = 200
 TOLERANCE = 1e-9
 
 
@@ -30,7 +30,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     reliability = np.full(votes.shape[1], PRIOR_RELIABILITY)
     cast = counts @ np.abs(votes) + PRIOR_VOTES
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         truth = logistic(votes @ log_odds(reliability))
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         updated = np.clip((right + PRIOR_VOTES * PRIOR_RELIABILITY) / cast, *RELIABILITY_RANGE)
@@ -44,12 +44,20 @@ def fit_classifier(
     features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray
 ) -> np.ndarray:
     """Logistic regression on soft labels by Newton's method, with weights pulled towards `prior`."""
+
+    def loss(weights: np.ndarray) -> float:
+        scores = features @ weights
+        misfit = counts @ (np.logaddexp(0, scores) - labels * scores)
+        return misfit + PRIOR_STRENGTH / 2 * np.square(weights - prior).sum()
+
     weights = prior
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         guess = logistic(features @ weights)
         slope = features.T @ (counts * (labels - guess)) - PRIOR_STRENGTH * (weights - prior)
         curvature = (features.T * counts * guess * (1 - guess)) @ features
         step = np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), slope)
+        while loss(weights + step) > loss(weights):
+            step /= 2
         weights = weights + step
         if np.abs(step).max() < TOLERANCE:
             break

@@ -30,7 +30,7 @@ OCTAVES = 64
 # The last step stands for an estimate of zero.
 GRID_STEPS = 128
 STEPS_PER_OCTAVE = 2
-EM_ROUNDS = 200
+EM_ITERATIONS = 200
 EM_TOLERANCE = 1e-6
 
 _SCORES = (
@@ -72,7 +72,7 @@ def fit_mixture(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
     Every column is credited with one event beforehand, so no weight reaches zero.
     """
     weights = np.full(estimates.shape[1], 1 / estimates.shape[1])
-    for _ in range(EM_ROUNDS):
+    for _ in range(EM_ITERATIONS):
         credit = 1 + weights * ((counts / (estimates @ weights)) @ estimates)
         weights, before = credit / credit.sum(), weights
         if np.abs(weights - before).max() < EM_TOLERANCE:

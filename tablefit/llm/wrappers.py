@@ -25,7 +25,9 @@ RECORD_WEIGHT = 0.2
 # Beyond this many children, their order is ignored and they are matched by label.
 MAX_ALIGNED = 48
 
-PROSE = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tr ul".split())
+# A table is part of the text, unless it holds the headline and so lays out the page.
+GRID = frozenset({"table", "tr"})
+PROSE = HEADINGS | GRID | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 # Tags, and words in classes, ids and roles, by which page furniture is commonly marked.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
@@ -159,7 +161,8 @@ def _absorb(slot: Slot, node: Node, memo: dict) -> int:
 def _run_key(element: Element) -> object:
     """Equal for neighbours that repeat one part. Nameless boxes may each play a part of their own."""
     label = element.label
-    return label if label.tag in PROSE or label.names or label.tag == "article" else element
+    repeats = label.tag in PROSE or label.names or label.tag == "article"
+    return label if repeats and label.tag not in GRID else element
 
 
 def _is_furniture(label: Label) -> bool:
@@ -196,6 +199,10 @@ def _is_prose(node: Node) -> bool:
     return node.label.tag == "p" and node.slot.link_chars <= MAX_LINK_SHARE * node.slot.chars
 
 
+def _is_box(node: Node) -> bool:
+    return node.label.tag not in PROSE or node.label.tag in GRID and node.has_headline
+
+
 def _headline_varies(tree: Node) -> bool:
     return any(node.label.tag == "h1" and _content(node, True) for node in _walk(tree))
 
@@ -229,7 +236,7 @@ def _region(node: Node) -> Node:
     """Go down into the box that holds the article, until its parts lie side by side."""
     if node.label.tag == "article":
         return node
-    boxes = [child for child in node.children if child.label.tag not in PROSE and child.weight]
+    boxes = [child for child in node.children if child.weight and _is_box(child)]
     boxes.sort(key=lambda box: (box.has_article, box.has_headline, box.weight), reverse=True)
     for box in boxes:
         share = box.weight / sum(child.weight for child in node.children)
