@@ -24,10 +24,7 @@ OPTIONS = {
     "--target": {"required": True, "help": "the column to chart or to predict"},
     "--features": {"required": True, "nargs": "+", "help": "the columns to predict from"},
     "--trees": {"type": int, "help": "how many trees to grow"},
-    "--max-depth": {
-        "type": lambda text: None if text == "full" else int(text),
-        "help": "how deep a tree may grow; 'full' grows it until its leaves are pure",
-    },
+    "--max-depth": {"type": int, "help": "how deep a tree may grow, at most 30"},
     "--model": {"required": True, "help": "the output of a job that publishes a model"},
     "--baseline": {"required": True, "help": "the Parquet table to compare with"},
     "--interval": {"help": "such as '1 minute'; without it, stop when all input is read"},

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.jobs.loading import load_table
-from tablefit.operators.deep_forest import DeepForest, fit_deep_forest
 from tablefit.operators.evaluation import (
     actual_and_predicted,
     ideal_line,
@@ -22,7 +21,7 @@ from tablefit.operators.split import exact_split, held_out_rows, training_rows,
 from tablefit.sources.publishing import new_version, version_folder, write_tables
 
 RECORD_KEY = "_record"
-MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, Forest, DeepForest)}
+MODEL_KINDS = {kind.__name__: kind for kind in (LinearModel, Forest)}
 
 
 def publish_model(spark: SparkSession, model: Model, output: str) -> None:
@@ -43,24 +42,20 @@ def run_forest_training(
     features: Sequence[str],
     target: str,
     trees: int = DEFAULT_SETTINGS.trees,
-    max_depth: int | None = DEFAULT_SETTINGS.max_depth,
+    max_depth: int = DEFAULT_SETTINGS.max_depth,
 ) -> dict[str, DataFrame]:
     """Train a random forest on chosen columns of CSV files, holding out exactly a fifth.
 
-    Without a maximum depth, trees grow until their leaves are pure. Publishes the ``model``, the
-    ``columns`` on offer, the number of rows ``loaded``, the ascending ``importances``, the held-out
-    ``predictions``, their ``metrics`` and their ``ideal_line``.
+    Publishes the ``model``, the ``columns`` on offer, the number of rows ``loaded``, the ascending
+    ``importances``, the held-out ``predictions``, their ``metrics`` and their ``ideal_line``.
     """
     table = load_table(spark, source)
     require_roles(table, features, target)
     # Records may repeat, key and all, and an exact split has to tell the copies apart.
     records = with_row_numbers(table, RECORD_KEY)
     split = exact_split(model_rows(records, features, target), RECORD_KEY)
-    task = training_rows(split), features, target, RECORD_KEY
-    if max_depth is None:
-        forest = fit_deep_forest(*task, trees)
-    else:
-        forest = fit_forest(*task, ForestSettings(trees, max_depth))
+    settings = ForestSettings(trees, max_depth)
+    forest = fit_forest(training_rows(split), features, target, RECORD_KEY, settings)
 
     with new_version(spark, output) as folder:
         forest.save(spark, f"{folder}/model")

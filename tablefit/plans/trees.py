@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablefit.functions.aggregates import error_metrics, mean
 from tablefit.jobs.scoring import run_batch_scoring, run_whatif
 from tablefit.jobs.training import publish_model
-from tablefit.operators.deep_forest import fit_deep_forest
 from tablefit.operators.evaluation import METRIC_ROWS, actual_and_predicted
 from tablefit.operators.forest import Forest, fit_forest
 from tablefit.operators.grouping import fill_groups
@@ -75,13 +74,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("better", F.expr("if(forest_mse < linear_mse, 'forest', 'linear')"))
 
 
-def forest_full_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual and predicted profit of the held-out rows, from 200 trees with pure leaves."""
-    split = _split_lines(spark, data_dir)
-    forest = fit_deep_forest(training_rows(split), MAIN_FEATURES, TARGET, ROW_KEY)
-    return actual_and_predicted(forest, held_out_rows(split), [ROW_KEY])
-
-
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the one threshold that best separates high from low profit."""
     return best_split_by_feature(read_table(spark, data_dir, "cleaned_lines"), ALL_FEATURES, TARGET)

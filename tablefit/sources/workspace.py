@@ -34,12 +34,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows too large to be read in Parquet's column batches."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of a block. Lost partitions are computed again.
