@@ -1,15 +1,11 @@
-"""Random forest regression with MLlib, arranged so that a larger table only adds scanning.
+"""Random forest regression with MLlib, on every training row and alike on any cluster.
 
 MLlib splits features only at a limited number of thresholds, so rows that fall between the same
-thresholds on every feature, a *cell*, are alike to every tree. Fixing the thresholds beforehand
-lets both ends use that:
+thresholds on every feature, a *cell*, are alike to every tree. The thresholds are fixed beforehand,
+which lets them follow long tails, and lets scoring ask the trees once per cell.
 
-* Training on a large table sums each cell's rows into a few weighted bundles first. Every row
-  counts, and split gains, leaf means and importances are those of the rows themselves. The one
-  difference is that the bootstrap draws bundles of rows rather than single rows.
-* Scoring asks the trees once per cell and looks the answers up.
-
-The gain ends where nearly every row has a cell of its own, as with many continuous features.
+MLlib seeds its bootstrap per partition. The rows are therefore dealt out by a hash of their key, into
+a number of partitions that depends on their count alone.
 """
 
 import math
@@ -20,7 +16,7 @@ import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import as_double, column
@@ -30,31 +26,24 @@ from tablefit.functions.numbers import all_finite, finite
 from tablefit.operators.grouping import fixed_partitions
 from tablefit.operators.lookup import Lookup
 from tablefit.operators.model import read_layout, write_layout
-from tablefit.operators.profile import MAX_SKETCH_TASKS
 from tablefit.operators.roles import model_rows, require_numeric
 from tablefit.sources.tables import from_records
-from tablefit.sources.workspace import shared_folder
+from tablefit.sources.workspace import cached, shared_folder
 
 THRESHOLD_PROBES = 1000
 MIN_TASK_EXAMPLES, MAX_TASK_EXAMPLES = 1000, 100_000
+SMALL_TABLE_TASKS = 8
 MAX_BROADCAST_CELLS = 50_000
-MAX_BUNDLES_PER_CELL = 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Bootstrap trees on squared error, with every feature eligible at every split.
-
-    A table of up to `bundles` training rows is resampled row by row. A larger one is divided at
-    random into about that many bundles of alike rows, and at least one for each occupied cell.
-    `math.inf` keeps single rows at any size.
-    """
+    """Bootstrap trees on squared error, with every feature eligible at every split."""
 
     trees: int = 200
-    max_depth: int = 6
+    max_depth: int = 8
     bins: int = 32
     seed: int = DEFAULT_SEED
-    bundles: float = 10_000
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -173,15 +162,16 @@ def fit_forest(
 ) -> Forest:
     """Fit on the complete rows, unscaled. `key` tells rows apart, so that retries draw alike."""
     rows = model_rows(training, features, target)
-    forest = _place_thresholds(rows, features, target, settings.bins)
-    if not forest.n_train:
-        return forest
+    y = as_double(target)
+    n, lowest, highest = rows.agg(F.count("*"), F.min(y), F.max(y)).first()
+    if not n:
+        return Forest(list(features), target, n)
+    forest = Forest(list(features), target, n, [lowest, highest])
     # MLlib cuts the lineage of its cached node ids by checkpoints in this folder.
     shared_folder(rows.sparkSession)
     learner = RandomForestRegressor(
         featuresCol="_vector",
         labelCol="label",
-        weightCol="weight",
         predictionCol="_prediction",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
@@ -190,7 +180,13 @@ def fit_forest(
         seed=settings.seed,
         cacheNodeIds=True,
     )
-    return replace(forest, trees=learner.fit(_examples(forest, rows, key, settings)))
+    with cached(_deal_examples(forest, rows, key, settings.seed)) as examples:
+        inputs = examples.columns[2:]
+        cells = _Cells(_place_thresholds(examples, inputs, settings.bins))
+        # Neighbours in one cell take the same way through every tree, which keeps caches warm.
+        binned = cells.assign(examples, inputs).sortWithinPartitions(*cells.bins, "draw", "label")
+        trees = learner.fit(cells.with_vectors(binned))
+    return replace(forest, thresholds=cells.thresholds, trees=trees)
 
 
 def importance_table(
@@ -203,19 +199,32 @@ def importance_table(
     return table.withColumn("shown", format_fixed(F.col("importance"), 3))
 
 
-def _place_thresholds(rows: DataFrame, features: Sequence[str], target: str, bins: int) -> Forest:
-    """A forest without trees yet, from one pass over the training rows."""
-    shares = F.lit(np.linspace(0, 1, THRESHOLD_PROBES))
-    sketches = (
-        F.percentile_approx(as_double(name), shares, 2 * THRESHOLD_PROBES) for name in features
+def _deal_examples(forest: Forest, rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """One example per row, as ``draw``, ``label`` and the features, in a fixed place and order."""
+    examples = rows.select(
+        F.xxhash64(column(key), F.lit(seed)).alias("draw"),
+        (as_double(forest.target) - forest.origin).alias("label"),
+        *(as_double(name).alias(f"x{i}") for i, name in enumerate(forest.features)),
     )
-    y = as_double(target)
-    figures = F.count("*"), F.min(y), F.max(y), F.array(*sketches).alias("probes")
-    n, lowest, highest, probes = rows.coalesce(MAX_SKETCH_TASKS).agg(*figures).first()
-    if not n:
-        return Forest(list(features), target, n)
-    thresholds = [_choose_thresholds(np.array(values), bins) for values in probes]
-    return Forest(list(features), target, n, [lowest, highest], thresholds)
+    # Each task sends statistics for all nodes, so few examples should not occupy many tasks.
+    fewest = min(SMALL_TABLE_TASKS, forest.n_train // MIN_TASK_EXAMPLES + 1)
+    tasks = max(fewest, forest.n_train // MAX_TASK_EXAMPLES)
+    return examples.repartition(tasks, "draw").sortWithinPartitions(*examples.columns)
+
+
+def _place_thresholds(examples: DataFrame, inputs: Sequence[str], bins: int) -> list[list[float]]:
+    """Each feature's thresholds, from its quantiles over all examples.
+
+    Every partition is a random share of the rows and sketches its own quantiles. Their medians are
+    taken in a second step, which unlike a merge of sketches does not depend on who finishes first.
+    """
+    shares = F.lit(np.linspace(0, 1, THRESHOLD_PROBES))
+    sketches = (F.percentile_approx(x, shares, 2 * THRESHOLD_PROBES).alias(x) for x in inputs)
+    own = examples.withColumn("task", F.spark_partition_id()).groupBy("task").agg(*sketches)
+    probes = own.select(F.posexplode(F.arrays_zip(*inputs))).select("pos", "col.*")
+    medians = (F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {x}) AS {x}") for x in inputs)
+    found = probes.groupBy("pos").agg(*medians).toArrow()
+    return [_choose_thresholds(np.sort(found[x].to_numpy()), bins) for x in inputs]
 
 
 def _choose_thresholds(probes: np.ndarray, bins: int) -> list[float]:
@@ -236,37 +245,3 @@ def _choose_thresholds(probes: np.ndarray, bins: int) -> list[float]:
         by_rank = np.quantile(probes, np.linspace(0, 1, bins // 2 + 2)[1:-1], method="higher")
         cuts = np.concatenate([by_value, by_rank])
     return np.unique(cuts + 0.0).tolist()
-
-
-def _examples(forest: Forest, rows: DataFrame, key: str, settings: ForestSettings) -> DataFrame:
-    """The weighted examples that the bootstrap draws from, in an order that retries repeat."""
-    cells = _Cells(forest.thresholds)
-    examples = cells.assign(rows, forest.features).select(
-        *cells.bins,
-        F.xxhash64(column(key), F.lit(settings.seed)).alias("draw"),
-        F.lit(1).alias("weight"),
-        (column(forest.target) - forest.origin).alias("total"),
-    )
-    most = int(min(forest.n_train, cells.count + settings.bundles))
-    # Each task sends statistics for all nodes, so few examples should not occupy a large cluster.
-    cores = min(rows.sparkSession.sparkContext.defaultParallelism, most // MIN_TASK_EXAMPLES + 1)
-    tasks = max(cores, most // MAX_TASK_EXAMPLES)
-    if forest.n_train > settings.bundles:
-        examples = _bundle(examples, cells.bins, forest.n_train / settings.bundles, tasks)
-    else:
-        examples = examples.repartition(tasks, "draw")
-    ordered = examples.sortWithinPartitions(*cells.bins, "draw")
-    return cells.with_vectors(ordered.withColumn("label", F.expr("total / weight")))
-
-
-def _bundle(rows: DataFrame, cell: Sequence[str], rows_per_bundle: float, tasks: int) -> DataFrame:
-    """Sum each cell's rows into as many bundles as its size calls for."""
-
-    def merge(table: DataFrame, bundles: Column) -> DataFrame:
-        drawn = table.withColumn("draw", F.pmod("draw", bundles)).groupBy(*cell, "draw")
-        return drawn.agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-
-    # The first merge leaves so few rows per cell that even the largest cell fits in one task.
-    finest = merge(rows, F.lit(MAX_BUNDLES_PER_CELL)).repartition(tasks, *cell)
-    cell_rows = F.sum("weight").over(Window.partitionBy(*cell))
-    return merge(finest, F.ceil(cell_rows / rows_per_bundle))

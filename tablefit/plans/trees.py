@@ -18,7 +18,7 @@ from tablefit.plans.inputs import fit_profit_model
 from tablefit.retail import ALL_FEATURES, MAIN_FEATURES, ROW_KEY, TARGET
 from tablefit.sources.publishing import publish
 from tablefit.sources.tables import from_records, read_table, table_path
-from tablefit.sources.workspace import scratch_path
+from tablefit.sources.workspace import materialize, scratch_path
 
 DISCOUNT_PERCENTS = list(range(0, 80, 10))
 
@@ -88,8 +88,10 @@ def regression_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_lines(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MAIN_FEATURES
 ) -> DataFrame:
+    """The exact split, stored once so that fitting and scoring each read only their own side."""
     lines = model_rows(read_table(spark, data_dir, "cleaned_lines"), features, TARGET)
-    return exact_split(lines.select(ROW_KEY, *features, TARGET), ROW_KEY)
+    split = exact_split(lines.select(ROW_KEY, *features, TARGET), ROW_KEY)
+    return materialize(split, "forest-split", partition_by="side")
 
 
 def _fit(split: DataFrame, features: Sequence[str] = MAIN_FEATURES) -> Forest:

@@ -1,6 +1,6 @@
 import math
+import os
 from bisect import bisect_right
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -26,6 +26,12 @@ from tests.support import (
 QUICK = ForestSettings(trees=20)
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_dir):
+    """The largest tables, on which the forest has tens of thousands of training rows."""
+    return os.path.join(os.path.dirname(data_dir), "sf0.1")
+
+
 @pytest.fixture(scope="module")
 def sides(data_dir):
     """The training and held-out rows of the exact split, worked out in pandas."""
@@ -85,12 +91,27 @@ def test_a_stored_forest_predicts_as_the_fitted_one(spark, forest, lines, tmp_pa
     assert predictions_of(loaded, lines).equals(predictions_of(forest, lines))
 
 
-def test_drawing_bundles_gives_nearly_the_forest_of_drawing_rows(spark, forest, lines):
-    bundled = fit_forest(lines, MAIN_FEATURES, "profit", "row_id", replace(QUICK, bundles=2000))
-    assert predictions_of(bundled, lines).corr(predictions_of(forest, lines)) > 0.995
-    tables = (model.importances(spark).toPandas() for model in (bundled, forest))
-    shares = (table.importance.tolist() for table in tables)
-    assert next(shares) == pytest.approx(next(shares), abs=0.02)
+def test_the_learner_gets_one_unweighted_example_per_row(lines, monkeypatch):
+    given = []
+    monkeypatch.setattr(
+        RandomForestRegressor,
+        "fit",
+        lambda learner, examples: given.extend([learner, examples.select("label").toPandas()]),
+    )
+    fit_forest(lines, MAIN_FEATURES, "profit", "row_id")
+    learner, examples = given
+    complete = lines.toPandas().replace([INF, -INF], NAN).dropna(subset=MAIN_MEASURES)
+    assert len(complete) > 50_000 and sorted(examples.label) == sorted(complete.profit)
+    assert (learner.getNumTrees(), learner.getMaxDepth(), learner.getBootstrap()) == (200, 8, True)
+    assert not learner.isSet("weightCol")
+
+
+def test_the_forest_does_not_depend_on_cores_or_layout(spark, forest, lines, settings, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    settings("spark.sql.shuffle.partitions", "3")
+    again = fit_forest(lines.repartition(13), MAIN_FEATURES, "profit", "row_id", QUICK)
+    assert again.thresholds == forest.thresholds
+    assert np.allclose(predictions_of(again, lines), predictions_of(forest, lines), equal_nan=True)
 
 
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, None), (1, 0.1), (9, 0.1)])
