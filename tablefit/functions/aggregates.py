@@ -5,7 +5,6 @@ partial results can leave a trace of rounding noise in its variance.
 """
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,22 +42,45 @@ def basic_statistics(value: Column) -> list[Column]:
     ]
 
 
-def approximate_quantiles(
-    value: Column, shares: Mapping[str, float], rank_error: float
-) -> list[Column]:
-    """For each named share, a value of the group that ranks within `rank_error` of it.
+def merged_statistics() -> list[Column]:
+    """`basic_statistics` of a whole group, from those of a modest number of its parts."""
+    n, lowest, highest = F.sum("n"), F.min("minimum"), F.max("maximum")
+    centre = F.try_divide(F.sum(F.col("n") * F.col("mean")), n)
+
+    def squares_around(part: Column, point: Column) -> Column:
+        within = (part["n"] - 1) * F.coalesce(part["stddev"], F.lit(0.0)) ** 2
+        return within + part["n"] * (part["mean"] - point) ** 2
+
+    parts = F.collect_list(F.when(F.col("n") > 0, F.struct("n", "mean", "stddev")))
+    squares = F.zip_with(parts, F.array_repeat(centre, F.size(parts)), squares_around)
+    stddev = F.sqrt(F.try_divide(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b), n - 1))
+    return [
+        F.coalesce(n, F.lit(0)).alias("n"),
+        F.coalesce(F.sum("n_missing"), F.lit(0)).alias("n_missing"),
+        F.when(lowest < highest, centre).otherwise(lowest).alias("mean"),
+        F.when(lowest < highest, stddev).when(n > 1, 0.0).alias("stddev"),
+        lowest.alias("minimum"),
+        highest.alias("maximum"),
+    ]
+
+
+def quantile_sketch(value: Column, rank_error: float) -> Column:
+    """A sketch whose quantiles are values of the group that rank within `rank_error` of their share.
 
     The KLL sketch (Karnin, Lang and Liberty, 2016) loses no accuracy however often it is merged.
     Its error is random, and it is sized so that the allowed error is about nine standard errors.
     """
+    return F.kll_sketch_agg_double(value, _sketch_size(rank_error))
+
+
+def merged_sketch(sketch: Column, rank_error: float) -> Column:
+    return F.kll_merge_agg_double(sketch, _sketch_size(rank_error))
+
+
+def _sketch_size(rank_error: float) -> int:
     if not MIN_RANK_ERROR <= rank_error < 1:
         raise ValueError(f"rank_error must lie in [{MIN_RANK_ERROR}, 1), got {rank_error}")
-    sketch = F.kll_sketch_agg_double(value, math.ceil(10 / rank_error))
-    filled = F.count(value) > 0
-    return [
-        F.when(filled, F.kll_sketch_get_quantile_double(sketch, F.lit(share))).alias(name)
-        for name, share in shares.items()
-    ]
+    return math.ceil(10 / rank_error)
 
 
 def error_metrics(actual: Column, predicted: Column) -> list[Column]:

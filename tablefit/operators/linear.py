@@ -13,13 +13,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.functions.columns import column
+from tablefit.functions.columns import column, columns_of
 from tablefit.functions.numbers import finite
 from tablefit.operators.model import read_layout, write_layout
 from tablefit.operators.moments import Moments, collect_moments
 from tablefit.operators.roles import model_rows, require_numeric
 from tablefit.operators.split import TEST
 from tablefit.sources.tables import from_records
+from tablefit.sources.workspace import cached
 
 # Directions with a smaller share of the variance than this are rounding noise: collinearity.
 RANK_TOLERANCE = 1e-12
@@ -166,11 +167,13 @@ def fit_and_evaluate(
 def fit_mllib_linear(training: DataFrame, features: Sequence[str], target: str) -> PipelineModel:
     """The same model as MLlib stages, for tools that expect a `PipelineModel`.
 
-    It assembles, standardises and regresses in separate passes, and predicts into ``predicted``.
+    It assembles, standardises and regresses from a cached copy, and predicts into ``predicted``.
     """
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="assembled", handleInvalid="keep"),
         StandardScaler(inputCol="assembled", outputCol="standardised", withMean=True),
         LinearRegression(featuresCol="standardised", labelCol=target, predictionCol="predicted"),
     ]
-    return Pipeline(stages=stages).fit(model_rows(training, features, target))
+    examples = model_rows(training, features, target).select(*columns_of([*features, target]))
+    with cached(examples):
+        return Pipeline(stages=stages).fit(examples)

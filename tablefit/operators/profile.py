@@ -1,11 +1,17 @@
 """What a table holds: its columns, its first rows, its gaps and its statistics."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.functions.aggregates import QUARTILES, approximate_quantiles, basic_statistics
+from tablefit.functions.aggregates import (
+    QUARTILES,
+    basic_statistics,
+    merged_sketch,
+    merged_statistics,
+    quantile_sketch,
+)
 from tablefit.functions.columns import as_double, column, columns_of, pick
 from tablefit.functions.numbers import finite
 from tablefit.operators.grouping import fill_groups
@@ -15,8 +21,9 @@ from tablefit.sources.tables import from_records
 # Side by side, the aggregates of more columns would outgrow Spark's generated code.
 NARROW_COLUMNS = 6
 
-# Every task sends its sketches of a group to the same reducer, which bounds how many may run.
-MAX_SKETCH_TASKS = 20_000
+# Sketches are merged in two steps, the first over this many tasks each. So even a million tasks
+# send no reducer more than a thousand sketches of a group.
+TASKS_PER_MERGE = 1_000
 
 
 def schema_table(rows: DataFrame) -> DataFrame:
@@ -78,14 +85,38 @@ def column_statistics(
     or the quantiles that `shares` names. The rows may be a stream.
     """
     require_numeric(rows, names)
+    if rank_error is None:
+        return _per_column(rows, names, by, basic_statistics)
+
+    def with_sketch(value: Column) -> list[Column]:
+        return [*basic_statistics(value), quantile_sketch(value, rank_error).alias("sketch")]
+
+    if rows.isStreaming:
+        # A batch of a stream is sized to the cluster, so its tasks are few enough for one merge.
+        found = _per_column(rows, names, by, with_sketch)
+    else:
+        salted = rows.withColumn("_part", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        parts = _per_column(salted, names, [*by, "_part"], with_sketch)
+        if not by:
+            every_measure = from_records(rows.sparkSession, zip(names), "measure string")
+            parts = parts.unionByName(every_measure, allowMissingColumns=True)
+        sketch = merged_sketch(F.col("sketch"), rank_error).alias("sketch")
+        found = parts.groupBy(*columns_of(by), "measure").agg(*merged_statistics(), sketch)
+    quantiles = {
+        name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+        for name, share in shares.items()
+    }
+    return found.withColumns(quantiles).drop("sketch")
+
+
+def _per_column(
+    rows: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str],
+    statistics: Callable[[Column], list[Column]],
+) -> DataFrame:
+    """The `by` columns, the ``measure`` and the `statistics` of its finite values."""
     groups = columns_of(by)
-    if rank_error is not None:
-        rows = rows.coalesce(MAX_SKETCH_TASKS)
-
-    def statistics(value: Column) -> list[Column]:
-        quantiles = [] if rank_error is None else approximate_quantiles(value, shares, rank_error)
-        return basic_statistics(value) + quantiles
-
     if len(names) <= NARROW_COLUMNS or rows.isStreaming:
         values = {name: f"_value{i}" for i, name in enumerate(names)}
         cleaned = rows.select(*groups, *(finite(column(n)).alias(v) for n, v in values.items()))

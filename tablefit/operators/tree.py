@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablefit.functions.aggregates import mean
 from tablefit.functions.columns import as_double, pick
 from tablefit.operators.profile import stack_values
 from tablefit.operators.ranges import ROWS_PER_RANGE, ValueRanges
 from tablefit.operators.roles import complete_rows, model_rows, require_roles
-from tablefit.operators.split_search import best_splits
+from tablefit.operators.split_search import best_splits, weight_sums
 from tablefit.sources.tables import from_records
+from tablefit.sources.workspace import materialize
 
 FEATURE_TIES = 1e-12
 NODE_TIES = 1e-9
@@ -54,7 +54,11 @@ def tree_rules(
     if not 1 <= depth <= MAX_READABLE_DEPTH:
         raise ValueError(f"depth must lie between 1 and {MAX_READABLE_DEPTH}, got {depth}")
     usable = model_rows(rows, features, target)
-    examples, _, ranges = _prepare(usable, features, target, rows_per_task)
+    examples, origin, ranges = _prepare(usable, features, target, rows_per_task)
+    # Rows with equal features go the same way, so every level can work from their sums.
+    extremes = F.min("y").alias("lowest"), F.max("y").alias("highest")
+    alike = examples.groupBy(*examples.columns[: len(features)]).agg(*weight_sums(), *extremes)
+    examples = materialize(alike, "tree-points")
     splits: dict[int, Row] = {}
     for level in range(depth):
         placed = examples.withColumn("node", _route(splits)).where(F.col("node") >= 1 << level)
@@ -64,15 +68,16 @@ def tree_rules(
     lineage = F.array(*(F.shiftright("leaf", up) for up in range(depth + 1)))
     nodes = (
         examples.withColumn("leaf", _route(splits))
-        .select(F.explode(lineage).alias("node"), "y")
+        .select(F.explode(lineage).alias("node"), "*")
         .where(F.col("node") > 0)
         .groupBy("node")
-        .agg(F.count("*"), mean(F.col("y")), F.min("y") < F.max("y"))
+        .agg(*weight_sums(), F.min("lowest"), F.max("highest"))
     )
     rules, inner = [], {0}
-    for node, n, mean_target, varies in sorted(nodes.collect()):
+    for node, n, total, lowest, highest in sorted(nodes.collect()):
         if node // 2 in inner:
-            rule = None, None
+            varies, rule = lowest < highest, (None, None)
+            mean_target = origin + total / n if varies else lowest
             # The search also divides nodes whose targets are all equal. They are leaves.
             if varies and node in splits:
                 rule = features[splits[node].position], splits[node].threshold

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tablefit.plans.catalogue import all_queries
 from tests.support import plan_of
@@ -16,7 +17,7 @@ BUDGETS = {
     "upload_row_counts": (2, 0),
     "upload_schema_inference": (2, 1),
     "scenario_parsing": (4, 1),
-    "region_segment_summary": (6, 1),
+    "region_segment_summary": (6, 2),
     "ideal_line_ends": (3, 1),
     "run_metrics": (4, 2),
     "largest_errors": (4, 2),
@@ -34,6 +35,36 @@ def test_a_query_reads_and_shuffles_no_more_than_it_needs(spark, data_dir, name)
     assert "Python" not in plan
 
 
+# For queries that fit a model: how often they go through their table.
+PASSES = {
+    "summary_table_approx": 1,
+    "linear_metrics": 1,
+    "linear_mllib_metrics": 2,
+    "regression_tree_rules": 2,
+    "forest_test_predictions": 3,
+    "model_comparison": 3,
+}
+
+
+@pytest.mark.parametrize("name", PASSES)
+def test_a_query_reads_its_table_no_more_often_than_it_needs(spark, data_dir, monkeypatch, name):
+    n_rows = spark.read.parquet(f"{data_dir}/cleaned_lines.parquet").count()
+    seen, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def count(batches):
+        for batch in batches:
+            yield batch
+            seen.add(len(batch))
+
+    def read_counting(reader, path):
+        table = read(reader, path)
+        return table.mapInArrow(count, table.schema) if path.startswith(data_dir) else table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_counting)
+    all_queries()[name](spark, data_dir).collect()
+    assert seen.value // n_rows == PASSES[name]
+
+
 def test_the_check_for_gaps_reaches_the_scan(spark, data_dir, settings):
     settings("spark.sql.maxMetadataStringLength", "1000")
     assert "LessThan(sales,Infinity)" in plan_of(all_queries()["feature_vectors"](spark, data_dir))

@@ -159,3 +159,15 @@ def test_the_streamed_summary_covers_every_row(spark, data_dir):
     assert [row.measure for row in found] == ["sales", "quantity", "discount", "profit"]
     for row in found:
         assert_summarises(row, lines[row.measure].dropna())
+
+
+@pytest.mark.parametrize("n_columns", [2, 8])
+def test_statistics_merged_in_two_steps_equal_those_of_all_values(spark, monkeypatch, n_columns):
+    monkeypatch.setattr("tablefit.operators.profile.TASKS_PER_MERGE", 2)
+    shifts = (f"if(id < 3000, NULL, 1e9 + id * {k}) AS x{k}" for k in range(n_columns))
+    rows = spark.range(0, 10_000, numPartitions=9).selectExpr(*shifts)
+    for k, row in enumerate(sorted(column_statistics(rows, rows.columns, rank_error=0.01).collect())):
+        values = 1e9 + np.arange(3_000, 10_000) * k
+        figures = map(float, (values.mean(), values.std(ddof=1), values.min(), values.max()))
+        assert_same_rows([row[:7]], [(f"x{k}", 7_000, 3_000, *figures)])
+        assert_quartiles_within_one_percent(row[7:], values)
