@@ -26,6 +26,12 @@ OPTIONS = {
     "--trees": {"type": int, "help": "how many trees to grow"},
     "--max-depth": {"type": int, "help": "how deep a tree may grow, at most 30"},
     "--model": {"required": True, "help": "the output of a job that publishes a model"},
+    "--encodings": {"help": "the preparation that encoded the model's categories, if another job"},
+    "--source-format": {"choices": loading.SOURCE_FORMATS, "help": "parquet, unless stated"},
+    "--layout": {
+        "choices": loading.LAYOUTS,
+        "help": "insist on the cleaned header (default), only report others, or infer any columns",
+    },
     "--baseline": {"required": True, "help": "the Parquet table to compare with"},
     "--interval": {"help": "such as '1 minute'; without it, stop when all input is read"},
 }
@@ -70,18 +76,19 @@ def run_query(spark: SparkSession, query: Query, data_dir: str, to: str | None =
 
 
 JOBS = {
-    "clean": (preparation.run_cleaning, "source output"),
-    "prepare": (preparation.run_preparation, "source output"),
-    "raw-to-model": (preparation.run_raw_to_model, "source output"),
-    "load": (loading.run_typed_load, "source output"),
-    "describe": (analysis.run_description, "source output"),
-    "analyse": (analysis.run_profit_analysis, "source output"),
-    "distribution": (analysis.run_distribution, "source output --target"),
+    "import": (loading.run_csv_import, "source output"),
+    "clean": (preparation.run_cleaning, "source output --source-format"),
+    "prepare": (preparation.run_preparation, "source output --source-format"),
+    "raw-to-model": (preparation.run_raw_to_model, "source output --source-format"),
+    "load": (loading.run_typed_load, "source output --layout"),
+    "describe": (analysis.run_description, "source output --layout"),
+    "analyse": (analysis.run_profit_analysis, "source output --layout"),
+    "distribution": (analysis.run_distribution, "source output --target --layout"),
     "train-forest": (
         training.run_forest_training,
-        "source output --features --target --trees --max-depth",
+        "source output --features --target --trees --max-depth --layout",
     ),
-    "score": (scoring.run_batch_scoring, "source output --model"),
+    "score": (scoring.run_batch_scoring, "source output --model --encodings --source-format"),
     "whatif": (scoring.run_whatif, "source output --model"),
     "predict": (predict, "values --model"),
     "follow-csv": (following.follow_csv_files, "source output --interval"),

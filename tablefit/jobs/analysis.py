@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.functions.aggregates import DEFAULT_RANK_ERROR
 from tablefit.functions.columns import column
-from tablefit.jobs.loading import load_split_table, load_table
+from tablefit.jobs.loading import CLEANED, load_table
 from tablefit.operators.correlation import correlation_matrix, heat_map
 from tablefit.operators.density import kernel_densities
 from tablefit.operators.evaluation import actual_and_predicted, ideal_line, metric_rows
@@ -32,33 +32,38 @@ MEASURES = headings(MAIN_MEASURES)
 PROFIT = CSV_HEADINGS[TARGET]
 
 
-def run_description(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_description(
+    spark: SparkSession, source: str, output: str, layout: str = CLEANED
+) -> dict[str, DataFrame]:
     """Describe sales, quantity, discount and profit in the cleaned CSV files.
 
     Publishes ``columns``, ``preview``, ``statistics`` and ``correlations``, and the last two again
     for reading: as the eight-row ``summary`` and as a ``heat_map`` labelled to two decimals.
     """
-    table = load_table(spark, source)
+    table, reports = load_table(spark, source, layout)
     require_numeric(table, MEASURES)
     with cached(table.select(*MEASURES)) as measures, new_version(spark, output) as folder:
-        return _write_description(table, measures, folder)
+        return _write_description(table, measures, reports, folder)
 
 
-def run_profit_analysis(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_profit_analysis(
+    spark: SparkSession, source: str, output: str, layout: str = CLEANED
+) -> dict[str, DataFrame]:
     """Describe the cleaned CSV files, then fit and test the linear profit model on an 80/20 split.
 
     Publishes what `run_description` does, the ``model``, its ``coefficients`` and ``metrics``, the
     ``predictions`` for every test row, and a one-row ``overview``.
     """
-    table = load_split_table(spark, source)
+    table, reports = load_table(spark, source, layout, split=True)
     require_numeric(table, MEASURES)
     needed = table.drop(*headings(DERIVED_FEATURES))
     with cached(needed) as split, new_version(spark, output) as folder:
-        return _write_description(table.drop("side"), split, folder) | _write_fit(split, folder)
+        description = _write_description(table.drop("side"), split, reports, folder)
+        return description | _write_fit(split, folder)
 
 
 def run_distribution(
-    spark: SparkSession, source: str, output: str, target: str
+    spark: SparkSession, source: str, output: str, target: str, layout: str = CLEANED
 ) -> dict[str, DataFrame]:
     """Chart one column as a 100-bin histogram of unit area and a 500-point density curve.
 
@@ -66,7 +71,7 @@ def run_distribution(
     """
     if not target:
         raise ValueError("Choose a target column")
-    table = load_table(spark, source)
+    table, reports = load_table(spark, source, layout)
     require_numeric(table, [target])
     with cached(table.select(column(target))) as values:
         extents = measure_extents(values, [target])
@@ -77,10 +82,12 @@ def run_distribution(
             "'curve' AS series", "point_no AS idx", "x", "density"
         )
         chart = bars.unionByName(curve, allowMissingColumns=True)
-        return publish(output, {"loaded": row_count(values), "chart": chart})
+        return publish(output, {"loaded": row_count(values), "chart": chart} | reports)
 
 
-def _write_description(table: DataFrame, measures: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _write_description(
+    table: DataFrame, measures: DataFrame, reports: dict[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
     matrix_order = headings(CORRELATION_ORDER)
     figures = {
         "columns": schema_table(table),
@@ -88,7 +95,7 @@ def _write_description(table: DataFrame, measures: DataFrame, folder: str) -> di
         "statistics": column_statistics(measures, MEASURES, rank_error=DEFAULT_RANK_ERROR),
         "correlations": correlation_matrix(measures, matrix_order, missing="zero"),
     }
-    stored = write_tables(folder, figures)
+    stored = write_tables(folder, figures | reports)
     layouts = {
         "summary": summary_layout(stored["statistics"], MEASURES),
         "heat_map": heat_map(stored["correlations"], matrix_order),

@@ -1,56 +1,103 @@
-"""The inputs of the jobs, and the job that turns CSV files into a typed table."""
+"""The inputs of the jobs, and the jobs that turn CSV files into typed tables."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.numbers import all_finite
+from tablefit.operators.orders import CLEAN, current_lines
 from tablefit.operators.roles import require_types
 from tablefit.operators.split import random_split, weighted_split
-from tablefit.retail import ALL_MEASURES, CSV_HEADER, CSV_HEADINGS, EXPORT_TYPES, TARGET
+from tablefit.retail import (
+    ALL_MEASURES,
+    CSV_HEADER,
+    CSV_HEADINGS,
+    EXPORT_COLUMNS,
+    EXPORT_REQUIRED,
+    EXPORT_TYPES,
+    TARGET,
+)
 from tablefit.sources.csv_files import read_csv
+from tablefit.sources.csv_import import import_records, read_whole_files
 from tablefit.sources.csv_lines import (
     RECORD,
     REJECTED,
     SKIPPED,
     classify_lines,
-    has_header,
+    file_headers,
     key_text,
     parse_records,
     read_csv_lines,
 )
-from tablefit.sources.publishing import new_version, resolve_input
+from tablefit.sources.publishing import new_version, publish, resolve_input, write_tables
+from tablefit.sources.workspace import materialize
 
-# Where the cleaning job publishes the lines without problems, and the preparation job its files.
-ACCEPTED_LINES = "lines/verdict=accepted"
+# Where the import and cleaning jobs publish their lines, and the preparation job its files.
+ORDER_LINES = "lines"
 CLEANED_FILES = "cleaned"
 
+SOURCE_FORMATS = PARQUET, CSV = "parquet", "csv"
+LAYOUTS = CLEANED, POSITIONAL, INFERRED = "cleaned", "positional", "inferred"
+
+
+class LoadedTable(NamedTuple):
+    """The records of CSV files, and the reports on those files that a job should publish."""
+
+    records: DataFrame
+    reports: dict[str, DataFrame]
+
+
+def load_export(spark: SparkSession, source: str, source_format: str = PARQUET) -> LoadedTable:
+    """The raw order export with its columns checked. `source` may be an import's or cleaning's output.
 
-def load_export(spark: SparkSession, source: str) -> DataFrame:
-    """The raw order export, or a cleaning's accepted lines, with its columns checked."""
-    export = spark.read.parquet(resolve_input(spark, source, ACCEPTED_LINES))
+    CSV files are imported as by `run_csv_import`, and their ``quarantine`` is reported.
+    """
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"The source format must be one of {SOURCE_FORMATS}")
+    if source_format == CSV:
+        records = import_records(read_whole_files(spark, source), EXPORT_COLUMNS, EXPORT_REQUIRED)
+        records = materialize(records, "imported-records")
+        quarantine = records.where("reason IS NOT NULL").drop(*EXPORT_COLUMNS)
+        export = records.where("reason IS NULL").select(*EXPORT_COLUMNS)
+        return LoadedTable(export, {"quarantine": quarantine})
+    export = spark.read.parquet(resolve_input(spark, source, ORDER_LINES))
     require_types(export, EXPORT_TYPES)
-    return export
+    if "verdict" in export.columns:
+        export = export.where(F.col("verdict") == CLEAN)
+    return LoadedTable(export, {})
 
 
-def load_table(spark: SparkSession, source: str) -> DataFrame:
-    """The records of CSV files under their header's names. `source` may be a preparation's output.
+def run_csv_import(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+    """Import the raw order export from CSV files as the typed table of current lines.
 
-    Files with the cleaned table's header are checked line by line. Any other header is taken as it
-    is, and the types are inferred from the values.
+    Publishes the ``lines``, each at its latest version across all files, and the ``quarantine``:
+    every rejected file and record with its file name and the reason.
     """
-    path = resolve_input(spark, source, CLEANED_FILES)
-    if not has_header(spark, path, CSV_HEADER):
-        return read_csv(spark, path)
-    return parse_records(read_csv_lines(spark, path), CSV_HEADER)
+    export, reports = load_export(spark, source, CSV)
+    return publish(output, {ORDER_LINES: current_lines(export, export.columns)} | reports)
+
 
+def load_table(
+    spark: SparkSession, source: str, layout: str = CLEANED, split: bool = False
+) -> LoadedTable:
+    """The records of CSV files under their header's names. `source` may be a preparation's output.
+
+    * ``cleaned`` files are checked line by line, and refused unless each has the cleaned header.
+    * ``positional`` files are read in the same way whatever their headers say.
+    * ``inferred`` files may have any columns, whose types are found from their values.
 
-def load_split_table(spark: SparkSession, source: str) -> DataFrame:
-    """`load_table` with each record's ``side`` of an 80/20 split, by its Row ID if it has one."""
-    path = resolve_input(spark, source, CLEANED_FILES)
-    if not has_header(spark, path, CSV_HEADER):
-        return random_split(read_csv(spark, path))
-    lines = weighted_split(read_csv_lines(spark, path).withColumn("key", key_text()), "key")
-    return parse_records(lines, CSV_HEADER, keep=["side"])
+    The first two report every file's own header as ``headers``. `split` adds each record's ``side``
+    of an 80/20 split: by Row ID, or at random for inferred files.
+    """
+    if layout == INFERRED:
+        table = read_csv(spark, resolve_input(spark, source, CLEANED_FILES))
+        return LoadedTable(random_split(table) if split else table, {})
+    lines, reports = _cleaned_lines(spark, source, layout)
+    if not split:
+        return LoadedTable(parse_records(lines, CSV_HEADER), reports)
+    sides = weighted_split(lines.withColumn("key", key_text()), "key")
+    return LoadedTable(parse_records(sides, CSV_HEADER, keep=["side"]), reports)
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
@@ -76,12 +123,32 @@ def load_results(stored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_typed_load(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_typed_load(
+    spark: SparkSession, source: str, output: str, layout: str = CLEANED
+) -> dict[str, DataFrame]:
     """Store the cleaned CSV files as a typed table, with the broken lines set aside.
 
-    One pass without a shuffle writes ``lines/kind=record`` and ``lines/kind=rejected``.
+    One pass without a shuffle writes ``lines/kind=record`` and ``lines/kind=rejected``. The files'
+    ``headers`` are published beside them.
     """
-    lines = sort_lines(read_csv_lines(spark, resolve_input(spark, source, CLEANED_FILES)))
+    lines, reports = _cleaned_lines(spark, source, layout)
+    lines = sort_lines(lines)
     with new_version(spark, output) as folder:
         lines.write.partitionBy("kind").parquet(f"{folder}/lines")
-    return load_results(spark.read.schema(lines.schema).parquet(f"{folder}/lines"))
+        reports = write_tables(folder, reports)
+    return load_results(spark.read.schema(lines.schema).parquet(f"{folder}/lines")) | reports
+
+
+def _cleaned_lines(spark: SparkSession, source: str, layout: str) -> LoadedTable:
+    if layout not in (CLEANED, POSITIONAL):
+        raise ValueError(f"This job cannot read files in the layout {layout!r}")
+    lines = read_csv_lines(spark, resolve_input(spark, source, CLEANED_FILES))
+    headers = file_headers(lines, CSV_HEADER)
+    if layout == CLEANED:
+        headers = materialize(headers, "headers")
+        if odd := headers.where("status != 'ok'").orderBy("file_name").first():
+            raise ValueError(
+                f"The header of {odd.file_name} is {odd.status}; expected {','.join(CSV_HEADER)}."
+                f" Choose the layout {INFERRED!r} to read columns by name, or {POSITIONAL!r}."
+            )
+    return LoadedTable(lines, {"headers": headers})

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.jobs.loading import CLEANED_FILES, load_export
+from tablefit.jobs.loading import CLEANED_FILES, ORDER_LINES, PARQUET, LoadedTable, load_export
 from tablefit.operators.encoding import apply_target_encoding, fit_target_encoding
 from tablefit.operators.evaluation import METRIC_ROWS
 from tablefit.operators.linear import fit_and_evaluate
-from tablefit.operators.orders import clean_lines, current_lines, with_date_features
+from tablefit.operators.orders import REJECTED, clean_lines, current_lines, with_date_features
 from tablefit.operators.roles import complete_rows
 from tablefit.operators.split import training_rows, weighted_split
 from tablefit.operators.summary import summary
@@ -28,47 +28,53 @@ from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import materialize
 
 
-def run_cleaning(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_cleaning(
+    spark: SparkSession, source: str, output: str, source_format: str = PARQUET
+) -> dict[str, DataFrame]:
     """Reduce the raw export to its current lines, tidy them, and set the unusable ones aside.
 
-    Publishes all ``lines``, partitioned into ``accepted`` and ``rejected`` by their ``verdict``,
+    Publishes all ``lines``, partitioned into ``clean`` and ``rejected`` by their ``verdict``,
     and an ``audit`` that counts each problem. The output can be the source of `run_preparation`.
     """
-    verdict = F.when(F.col("problems").isNull(), "accepted").otherwise("rejected")
-    lines = clean_lines(load_export(spark, source)).withColumn("verdict", verdict)
+    export, reports = load_export(spark, source, source_format)
+    lines = clean_lines(export)
     with new_version(spark, output) as folder:
-        lines.write.partitionBy("verdict").parquet(f"{folder}/lines")
-        stored = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
-        rejected = stored.where(F.col("verdict") == "rejected")
+        lines.write.partitionBy("verdict").parquet(f"{folder}/{ORDER_LINES}")
+        stored = spark.read.schema(lines.schema).parquet(f"{folder}/{ORDER_LINES}")
+        rejected = stored.where(F.col("verdict") == REJECTED)
         problems = rejected.select(F.explode(F.split("problems", ",")).alias("problem"))
         audit = problems.groupBy("problem").agg(F.count("*").alias("n_lines"))
-        return {"lines": stored} | write_tables(folder, {"audit": audit})
+        return {ORDER_LINES: stored} | write_tables(folder, {"audit": audit} | reports)
 
 
-def run_preparation(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_preparation(
+    spark: SparkSession, source: str, output: str, source_format: str = PARQUET
+) -> dict[str, DataFrame]:
     """Turn the raw export into the cleaned CSV files that the other jobs read.
 
     Publishes the ``cleaned`` files, with date features and target-encoded categories, and the
     ``encodings``, which are learned from the training rows only.
     """
-    export = load_export(spark, source)
+    export = load_export(spark, source, source_format)
     with new_version(spark, output) as folder:
-        prepared, encodings = _prepare(export, MAIN_MEASURES, folder)
+        prepared, learned = _prepare(export, MAIN_MEASURES, folder)
         files = prepared.select(*CSV_HEADINGS).toDF(*CSV_HEADER)
         export_csv(files, f"{folder}/{CLEANED_FILES}")
     cleaned = read_exported_csv(spark, f"{folder}/{CLEANED_FILES}", files.schema)
-    return {CLEANED_FILES: cleaned.toDF(*CSV_HEADINGS), "encodings": encodings}
+    return {CLEANED_FILES: cleaned.toDF(*CSV_HEADINGS)} | learned
 
 
-def run_raw_to_model(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_raw_to_model(
+    spark: SparkSession, source: str, output: str, source_format: str = PARQUET
+) -> dict[str, DataFrame]:
     """Go from the raw export to a tested linear model on all eight features.
 
     Publishes the ``prepared`` table, its ``summary``, the ``encodings``, the ``model``, and its
     coefficients and test metrics as ``figures``.
     """
-    export = load_export(spark, source)
+    export = load_export(spark, source, source_format)
     with new_version(spark, output) as folder:
-        prepared, encodings = _prepare(export, [*MAIN_MEASURES, *DATE_FEATURES], folder)
+        prepared, learned = _prepare(export, [*MAIN_MEASURES, *DATE_FEATURES], folder)
         stored = write_tables(folder, {"prepared": prepared.select(*CSV_HEADINGS, "side")})
         model, evaluation = fit_and_evaluate(stored["prepared"], ALL_FEATURES, TARGET)
         model.save(spark, f"{folder}/model")
@@ -78,15 +84,18 @@ def run_raw_to_model(spark: SparkSession, source: str, output: str) -> dict[str,
             "summary": summary(stored["prepared"], MAIN_MEASURES),
             "figures": from_records(spark, figures.items(), "figure string, figure_value double"),
         }
-        return stored | {"encodings": encodings} | write_tables(folder, reports)
+        return stored | learned | write_tables(folder, reports)
 
 
-def _prepare(export: DataFrame, required: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
-    """The current lines that have all `required` values, split and encoded, and the encodings."""
-    lines = complete_rows(with_date_features(current_lines(export, list(EXPORT_TYPES))), required)
+def _prepare(
+    export: LoadedTable, required: list[str], folder: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The current lines with all `required` values, split and encoded, and what was stored for it."""
+    current = current_lines(export.records, list(EXPORT_TYPES))
+    lines = complete_rows(with_date_features(current), required)
     needed = lines.select(ROW_KEY, *MAIN_MEASURES, *DATE_FEATURES, *ENCODED_CATEGORIES)
     # Learning and applying the encodings both read the lines; storing them saves a second shuffle.
     split = materialize(weighted_split(needed, ROW_KEY), "current-lines")
     learned = fit_target_encoding(training_rows(split), list(ENCODED_CATEGORIES), TARGET)
-    encodings = write_tables(folder, {"encodings": learned})["encodings"]
-    return apply_target_encoding(split, encodings, ENCODED_CATEGORIES), encodings
+    stored = write_tables(folder, {"encodings": learned} | export.reports)
+    return apply_target_encoding(split, stored["encodings"], ENCODED_CATEGORIES), stored

@@ -6,15 +6,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.functions.columns import quoted
-from tablefit.jobs.loading import load_export
+from tablefit.jobs.loading import PARQUET, load_export
 from tablefit.jobs.training import load_model
+from tablefit.operators.encoding import apply_target_encoding
 from tablefit.operators.evaluation import actual_and_predicted
 from tablefit.operators.model import Model
-from tablefit.operators.orders import current_lines
-from tablefit.operators.roles import require_roles
+from tablefit.operators.orders import current_lines, with_date_features
+from tablefit.operators.roles import require_numeric
 from tablefit.operators.scenarios import answer_scenarios, parse_scenarios
-from tablefit.retail import CSV_HEADINGS, REQUEST_KEY, ROW_KEY
-from tablefit.sources.publishing import publish
+from tablefit.retail import (
+    CSV_HEADINGS,
+    DATE_FEATURES,
+    DERIVED_FEATURES,
+    ENCODED_CATEGORIES,
+    REQUEST_KEY,
+    ROW_KEY,
+)
+from tablefit.sources import filesystem
+from tablefit.sources.publishing import publish, read_published, version_folder
 from tablefit.sources.tables import from_records
 
 
@@ -38,16 +47,33 @@ def answer_requests(model: Model, requests: DataFrame) -> DataFrame:
 
 
 def run_batch_scoring(
-    spark: SparkSession, source: str, output: str, model: str
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: str,
+    encodings: str | None = None,
+    source_format: str = PARQUET,
 ) -> dict[str, DataFrame]:
     """Predict the profit of every current line of the raw export with a published model.
 
-    Publishes ``scores``: ``row_id, actual, predicted``, with null where a value is missing.
+    Publishes ``scores``: ``row_id``, the derived features that the model uses, ``actual`` and
+    ``predicted``, with null where a value is missing. Categories get the encodings that were
+    published with the model, or else by the preparation named in `encodings`. Nothing is learned.
     """
-    fitted, export = load_table_model(spark, model), load_export(spark, source)
-    require_roles(export, fitted.features, fitted.target)
-    lines = current_lines(export, [*fitted.features, fitted.target])
-    return publish(output, {"scores": actual_and_predicted(fitted, lines, [ROW_KEY])})
+    fitted = load_table_model(spark, model)
+    export, reports = load_export(spark, source, source_format)
+    derived = [name for name in fitted.features if name in DERIVED_FEATURES]
+    dates = ["order_date", "ship_date"] if set(derived) & set(DATE_FEATURES) else []
+    categories = {name: code for name, code in ENCODED_CATEGORIES.items() if code in derived}
+    given = [name for name in [*fitted.features, fitted.target] if name not in derived]
+    require_numeric(export, given)
+    lines = current_lines(export, [*given, *dates, *categories])
+    if dates:
+        lines = with_date_features(lines)
+    if categories:
+        lines = apply_target_encoding(lines, _load_encodings(spark, encodings or model), categories)
+    scores = actual_and_predicted(fitted, lines, [ROW_KEY, *derived])
+    return publish(output, {"scores": scores} | reports)
 
 
 def run_whatif(spark: SparkSession, source: str, output: str, model: str) -> dict[str, DataFrame]:
@@ -70,3 +96,9 @@ def answer_one(spark: SparkSession, model: str, texts: Sequence[str]) -> str:
     if answer.bad_fields:
         raise ValueError(f"No finite number for {answer.bad_fields}")
     return answer.shown
+
+
+def _load_encodings(spark: SparkSession, output: str) -> DataFrame:
+    if not filesystem.last_match(spark, version_folder(spark, output), "encodings"):
+        raise ValueError(f"{output} holds no encodings; name the preparation that learned them")
+    return read_published(spark, output, "encodings")

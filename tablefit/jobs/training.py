@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.jobs.loading import load_table
+from tablefit.jobs.loading import CLEANED, load_table
 from tablefit.operators.evaluation import (
     actual_and_predicted,
     ideal_line,
@@ -43,13 +43,14 @@ def run_forest_training(
     target: str,
     trees: int = DEFAULT_SETTINGS.trees,
     max_depth: int = DEFAULT_SETTINGS.max_depth,
+    layout: str = CLEANED,
 ) -> dict[str, DataFrame]:
     """Train a random forest on chosen columns of CSV files, holding out exactly a fifth.
 
     Publishes the ``model``, the ``columns`` on offer, the number of rows ``loaded``, the ascending
     ``importances``, the held-out ``predictions``, their ``metrics`` and their ``ideal_line``.
     """
-    table = load_table(spark, source)
+    table, file_reports = load_table(spark, source, layout)
     require_roles(table, features, target)
     # Records may repeat, key and all, and an exact split has to tell the copies apart.
     records = with_row_numbers(table, RECORD_KEY)
@@ -65,7 +66,7 @@ def run_forest_training(
             "importances": forest.importances(spark),
             "predictions": actual_and_predicted(forest, held_out_rows(split), table.columns[:1]),
         }
-        stored = write_tables(folder, outputs)
+        stored = write_tables(folder, outputs | file_reports)
         sizes = {"n_train": F.lit(forest.n_train).cast("bigint"), "n_test": F.expr("n + n_skipped")}
         metrics = regression_metrics(stored["predictions"]).withColumns(sizes)
         reports = {

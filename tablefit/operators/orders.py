@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.functions.numbers import all_finite, finite
+from tablefit.functions.numbers import finite
 from tablefit.operators.grouping import latest_versions
+from tablefit.operators.lookup import Lookup
 from tablefit.retail import ENCODED_CATEGORIES, MAIN_MEASURES, ROW_KEY, ROW_VERSION
+from tablefit.sources.workspace import materialize
 
 MONEY_AND_RATES = ["sales", "discount", "profit"]
+CLEAN, REJECTED = "clean", "rejected"
+ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def current_lines(export: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -30,27 +34,37 @@ def with_finite_amounts(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: finite(F.col(name)) for name in MONEY_AND_RATES})
 
 
-def tidy_label(label: Column) -> Column:
-    """One spelling for a category: single spaces, capitalised words, and null for empty text."""
-    words = F.trim(F.regexp_replace(label, r"[\s\p{Z}]++", " "))
-    return F.nullif(F.initcap(words), F.lit(""))
+def tidy_categories(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Trim the named columns, make empty text null, and spell texts alike that differ only in case.
+
+    Each takes its commonest spelling in that column; of equally common ones, the first by code point.
+    """
+    blanks = F.lit(ASCII_WHITE_SPACE)
+    lines = lines.withColumns({name: F.nullif(F.btrim(name, blanks), F.lit("")) for name in names})
+    cells = lines.select(F.posexplode(F.array(*names)).alias("position", "text")).dropna()
+    commonest = F.min_by("text", F.struct(-F.col("count"), "text")).alias("_spelling")
+    counted = cells.groupBy("position", "text").count()
+    chosen = counted.groupBy("position", F.lower("text").alias("folded")).agg(commonest)
+    spellings = Lookup.build(chosen, ["position", "folded"])
+    for position, name in enumerate(names):
+        lines = spellings.attach(lines, [F.lit(position), F.lower(name)])
+        lines = lines.withColumn(name, F.col("_spelling")).drop("_spelling")
+    return lines
 
 
 def line_problems() -> dict[str, Column]:
     """What makes an order line unfit for modelling. A loss or a large amount does not."""
-    return {
-        "missing_measure": ~all_finite(MAIN_MEASURES).eqNullSafe(True),
-        "missing_date": F.col("order_date").isNull() | F.col("ship_date").isNull(),
-        "shipped_before_ordered": F.col("ship_date") < F.col("order_date"),
-        "negative_sales": F.col("sales") < 0,
-        "quantity_below_one": F.col("quantity") < 1,
-        "discount_out_of_range": ~F.col("discount").between(0, 1),
-    }
+    missing = {name: F.col(name).isNull() for name in ["order_date", "ship_date", *MAIN_MEASURES]}
+    return missing | {"ships_before_order": F.col("ship_date") < F.col("order_date")}
 
 
 def clean_lines(export: DataFrame) -> DataFrame:
-    """Every current line with tidy categories, and its ``problems`` joined by commas or null."""
-    lines = with_finite_amounts(current_lines(export, export.columns))
+    """Every current line with tidy categories, its ``problems`` joined by commas, and a ``verdict``."""
+    # Counting spellings and applying them both read the lines; storing them saves a second shuffle.
+    lines = materialize(with_finite_amounts(current_lines(export, export.columns)), "current-lines")
     found = F.concat_ws(",", *(F.when(broken, name) for name, broken in line_problems().items()))
-    tidied = {name: tidy_label(F.col(name)) for name in ENCODED_CATEGORIES}
-    return lines.withColumns(tidied | {"problems": F.nullif(found, F.lit(""))})
+    judgement = {
+        "problems": F.nullif(found, F.lit("")),
+        "verdict": F.when(found == "", CLEAN).otherwise(REJECTED),
+    }
+    return tidy_categories(lines, list(ENCODED_CATEGORIES)).withColumns(judgement)

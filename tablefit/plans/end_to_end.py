@@ -1,10 +1,15 @@
-"""Whole jobs run on the retailer's tables. Each publishes into the shared scratch folder."""
+"""Whole jobs run on the retailer's tables. Each publishes into the shared scratch folder.
+
+The archived CSV files are read by position, so an odd header is reported and stops nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.jobs.analysis import run_description, run_distribution, run_profit_analysis
+from tablefit.jobs.loading import POSITIONAL, run_csv_import
 from tablefit.jobs.preparation import run_cleaning, run_preparation, run_raw_to_model
+from tablefit.jobs.scoring import run_batch_scoring
 from tablefit.jobs.training import run_forest_training
 from tablefit.retail import ALL_FEATURES, CORRELATION_ORDER, CSV_HEADINGS, TARGET, headings
 from tablefit.sources.tables import table_path
@@ -14,13 +19,13 @@ from tablefit.sources.workspace import scratch_path
 def profit_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the cleaned CSV files and test the linear profit model; return the overview."""
     source, output = table_path(data_dir, "cleaned_csv"), scratch_path(spark, "profit-analysis")
-    return run_profit_analysis(spark, source, output)["overview"]
+    return run_profit_analysis(spark, source, output, POSITIONAL)["overview"]
 
 
 def describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the cleaned CSV files; return each main measure's statistics and correlations."""
     source, output = table_path(data_dir, "cleaned_csv"), scratch_path(spark, "description")
-    results = run_description(spark, source, output)
+    results = run_description(spark, source, output, POSITIONAL)
     correlations = (
         results["correlations"]
         .groupBy("measure_x")
@@ -34,14 +39,21 @@ def describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the histogram and density curve of profit in the cleaned CSV files; return both."""
     source, output = table_path(data_dir, "cleaned_csv"), scratch_path(spark, "distribution")
-    return run_distribution(spark, source, output, CSV_HEADINGS[TARGET])["chart"]
+    return run_distribution(spark, source, output, CSV_HEADINGS[TARGET], POSITIONAL)["chart"]
 
 
 def forest_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and keep a forest on all features of the cleaned CSV files; return its metrics."""
     source, output = table_path(data_dir, "cleaned_csv"), scratch_path(spark, "forest-training")
     features, target = headings(ALL_FEATURES), CSV_HEADINGS[TARGET]
-    return run_forest_training(spark, source, output, features, target)["metrics"]
+    results = run_forest_training(spark, source, output, features, target, layout=POSITIONAL)
+    return results["metrics"]
+
+
+def raw_csv_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the raw export from its CSV files; return the typed current lines."""
+    source, output = table_path(data_dir, "export_files"), scratch_path(spark, "csv-import")
+    return run_csv_import(spark, source, output)["lines"]
 
 
 def raw_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +72,11 @@ def raw_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw export to a tested linear model; return its coefficients and metrics."""
     source, output = table_path(data_dir, "order_lines"), scratch_path(spark, "raw-to-model")
     return run_raw_to_model(spark, source, output)["figures"]
+
+
+def derived_feature_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the eight-feature model; score every current line from it and its stored encodings."""
+    source, model = table_path(data_dir, "order_lines"), scratch_path(spark, "raw-to-model")
+    run_raw_to_model(spark, source, model)
+    scored = run_batch_scoring(spark, source, scratch_path(spark, "derived-scores"), model)
+    return scored["scores"].drop("actual")

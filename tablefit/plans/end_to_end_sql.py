@@ -7,11 +7,13 @@ from tablefit.plans.inputs_sql import (
     IN_BIN,
     METRICS,
     TESTED_MODEL,
+    WHITE_SPACE,
     all_finite,
+    finite,
     side,
     stacked,
 )
-from tablefit.retail import MAIN_MEASURES
+from tablefit.retail import ENCODED_CATEGORIES, MAIN_MEASURES
 
 
 def _encoded(name: str) -> str:
@@ -19,6 +21,28 @@ def _encoded(name: str) -> str:
     return f"coalesce({own}, avg(profit) FILTER (side = 'train') OVER ()) AS te_{name}"
 
 
+def _per_category(template: str) -> str:
+    return ", ".join(template.format(name) for name in ENCODED_CATEGORIES)
+
+
+_TRIMMED = f"nullif(regexp_replace({{0}}, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g'), '') AS {{0}}"
+_COMMONEST = "first({0}) OVER (PARTITION BY lower({0}) ORDER BY n_{0} DESC, {0}) AS {0}"
+_GAPS = [f"if({name} IS NULL, '{name}', NULL)" for name in ["order_date", "ship_date", *MAIN_MEASURES]]
+
+RAW_CLEANING_JOB = f"""
+WITH {CURRENT_LINES},
+trimmed AS (
+  SELECT * EXCLUDE (order_year, shipping_days, side) REPLACE ({_per_category(_TRIMMED)},
+    {finite("sales")} AS sales, {finite("discount")} AS discount, {finite("profit")} AS profit)
+  FROM current_lines),
+counted AS (SELECT *, {_per_category("count(*) OVER (PARTITION BY {0}) AS n_{0}")} FROM trimmed)
+SELECT * EXCLUDE ({_per_category("n_{0}")}) REPLACE ({_per_category(_COMMONEST)}),
+  nullif(concat_ws(',', {", ".join(_GAPS)},
+    if(ship_date < order_date, 'ships_before_order', NULL)), '') AS problems,
+  if(problems IS NULL, 'clean', 'rejected') AS verdict
+FROM counted
+"""
+
 PROFIT_ANALYSIS_JOB = f"""
 WITH {CSV_RECORDS},
 examples AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.formatting import format_dollars, format_fixed
-from tablefit.jobs.loading import run_typed_load
+from tablefit.jobs.loading import POSITIONAL, run_typed_load
 from tablefit.jobs.scoring import parse_requests
 from tablefit.operators.scenarios import name_bad_fields
 from tablefit.retail import MAIN_FEATURES, ROW_KEY, TARGET
@@ -17,7 +17,7 @@ from tablefit.sources.workspace import scratch_path
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned CSV files as a typed table, quarantining broken lines; return the table."""
     source, output = table_path(data_dir, "cleaned_csv"), scratch_path(spark, "typed-load")
-    return run_typed_load(spark, source, output)["records"]
+    return run_typed_load(spark, source, output, POSITIONAL)["records"]
 
 
 def upload_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

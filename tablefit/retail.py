@@ -32,6 +32,31 @@ CSV_HEADINGS = {
 }
 CSV_HEADER = list(CSV_HEADINGS.values())
 
+# All columns of the raw export in order, with their types.
+EXPORT_COLUMNS = {
+    "row_id": "bigint",
+    "order_id": "bigint",
+    "order_date": "date",
+    "ship_date": "date",
+    "ship_mode": "string",
+    "customer_id": "bigint",
+    "segment": "string",
+    "city": "string",
+    "postal_code": "string",
+    "region": "string",
+    "product_id": "string",
+    "category": "string",
+    "sub_category": "string",
+    "product_name": "string",
+    "sales": "double",
+    "quantity": "int",
+    "discount": "double",
+    "profit": "double",
+    "remark": "string",
+    "exported_at": "timestamp_ntz",
+}
+EXPORT_REQUIRED = [ROW_KEY, "order_id", ROW_VERSION]
+
 # The columns of the raw export that preparation reads, with their types.
 EXPORT_TYPES = {
     "row_id": "bigint",

@@ -1,14 +1,29 @@
 """Where a CSV field ends, and what it stands for: a missing value, or a value of which types."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablefit.functions.numbers import DECIMAL, matches, parse_integer
+from tablefit.functions.numbers import DECIMAL, INTEGER, finite, matches, parse_integer
 
 # Only a quote at the start of a field opens quoting. All repetition is possessive, so matching
 # takes linear time and no stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
+# A record is matched with its line ending, and a field with a comma after it.
+RECORD_OR_REST = rf"(?s)\G(?:\r?\n)*+(?:({FIELD}(?:,{FIELD})*+\n)|.++)"
+TERMINATED_FIELD = rf"\G({FIELD}),"
+
+DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+SPELLINGS = {
+    "int": INTEGER,
+    "bigint": INTEGER,
+    "double": DECIMAL,
+    "date": DATE,
+    "timestamp_ntz": f"{DATE} {TIME}",
+}
 
 # The texts that mean "no value", quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -17,6 +32,43 @@ MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None")
 TYPE_FLAGS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
+def split_records(content: Column) -> Column:
+    """The records of a whole file with their line endings, without byte-order mark and empty lines.
+
+    If a quote is never closed, the rest of the file comes as one empty text.
+    """
+    text = F.concat(F.regexp_replace(content, "\\A\ufeff", ""), F.lit("\r\n"))
+    return F.regexp_extract_all(text, F.lit(RECORD_OR_REST))
+
+
+def split_fields(line: Column) -> Column:
+    """The still quoted fields of one of `split_records`."""
+    ending = F.when(line.endswith("\r\n"), 2).otherwise(1)
+    record = F.substr(line, F.lit(1), F.length(line) - ending)
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(TERMINATED_FIELD))
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """Drop the enclosing quotes and undouble the inner ones. Text after them stays as it is."""
+    parts = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.regexp_extract(field, parts, 2))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TOKENS), text)
+
+
+def parse_as(text: Column, kind: str) -> Column:
+    """The finite value that the text spells, spaces aside, or null. A string stays as it is."""
+    if kind == "string":
+        return unless_missing(text)
+    value = F.trim(text).try_cast(kind)
+    return F.when(matches(text, SPELLINGS[kind]), finite(value) if kind == "double" else value)
+
+
 def fitting_types(text: Column) -> Column:
     """The flags of all types that can hold the text; null for a missing value."""
     return (
@@ -27,8 +79,8 @@ def fitting_types(text: Column) -> Column:
     )
 
 
-def common_type(flags: Column) -> Column:
+def common_type(flags: Column, types: Mapping[str, int] = TYPE_FLAGS) -> Column:
     """Aggregate `fitting_types` to the narrowest type that holds every value, or ``string``."""
     shared = F.bit_and(flags)
-    fitting = (F.when(shared.bitwiseAND(flag) > 0, name) for name, flag in TYPE_FLAGS.items())
+    fitting = (F.when(shared.bitwiseAND(flag) > 0, name) for name, flag in types.items())
     return F.coalesce(*fitting, F.lit("string"))

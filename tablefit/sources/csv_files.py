@@ -1,17 +1,24 @@
 """CSV files of any layout: loading with inferred types, and an export that loses nothing."""
 
+import csv
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablefit.functions.columns import column, columns_of
 from tablefit.functions.numbers import matches
+from tablefit.sources import filesystem
 from tablefit.sources.csv_fields import (
+    DATE,
     FIELD,
     MISSING_TOKENS,
+    TIME,
     TYPE_FLAGS,
     common_type,
     fitting_types,
@@ -32,26 +39,37 @@ EXPORT_DIALECT = DIALECT | {
 # A file with quoted line breaks is read by one task, so no exported file may grow large.
 ROWS_PER_FILE = 1_000_000
 
+INFERRED_TYPES = TYPE_FLAGS | {"date": 8, "timestamp_ntz": 16, "timestamp": 32}
+# Each order of the columns is a scan of its own in the plan.
+MAX_COLUMN_ORDERS = 50
+
+_MISFIT = "_misfit_record"
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
-    multiline: bool | None = None,
 ) -> DataFrame:
     """CSV files with a header as a typed table, in which the `missing` texts are null.
 
-    Without a schema, one extra pass gives each column the narrowest of ``bigint``, ``double``,
-    ``boolean`` and ``string`` that fits all its values. `multiline` allows line breaks inside
-    quotes, at the price of one task per file; unless it is given, a pass looks for such breaks.
+    Every file is read under its own header, so files may order their columns differently. Nothing is
+    cut or relabelled: differing or repeated names, and a record wider than its header, raise
+    `ValueError`. A short record is padded with nulls, and a repeat of the header is no record. Only
+    a file with line breaks inside quotes is read by a single task.
+
+    Without a schema, each column gets the first of `INFERRED_TYPES` that fits all its values. A
+    leading zero, as in the postal code 02134, keeps a column ``string``. Times are ``timestamp`` if
+    they state their zone, and ``timestamp_ntz`` if not.
     """
-    if multiline is None:
-        multiline = _has_open_quotes(spark.read.text(path))
-    reader = spark.read.options(**DIALECT, multiLine=multiline)
-    raw = reader.csv(path)
-    texts = raw.withColumns({n: F.when(~column(n).isin(*missing), column(n)) for n in raw.columns})
-    types = _infer_types(texts) if schema is None else {f.name: f.dataType for f in schema}
+    names, layouts = _survey(spark, path)
+    parts = (_read_texts(spark, *layout, paths) for layout, paths in layouts.items())
+    raw = reduce(DataFrame.unionByName, parts)
+    texts = raw.withColumns({n: F.when(~column(n).isin(*missing), column(n)) for n in names})
+    types = _check_records(texts, names, infer=schema is None)
+    if schema is not None:
+        types = {field.name: field.dataType for field in schema}
     return texts.select(*(column(name).try_cast(kind).alias(name) for name, kind in types.items()))
 
 
@@ -71,16 +89,81 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return reader.schema(schema).csv(path)
 
 
-def _has_open_quotes(lines: DataFrame) -> bool:
-    whole_record = F.col("value").rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
-    return not lines.where(F.col("value").contains('"') & ~whole_record).isEmpty()
+def _survey(spark: SparkSession, path: str) -> tuple[tuple[str, ...], dict[tuple, list[str]]]:
+    """The first file's column names, and all files by their names and need for multi-line reading.
 
-
-def _infer_types(texts: DataFrame) -> dict[str, str]:
-    fields = F.array(*columns_of(texts.columns))
-    cells = texts.select(F.posexplode(fields).alias("position", "text"))
-    # One overflowed value should not make a column of numbers unusable.
-    infinite = matches(F.col("text"), "(?i)[+-]?inf(?:inity)?")
-    flags = F.when(infinite, TYPE_FLAGS["double"]).otherwise(fitting_types(F.col("text")))
-    found = dict(cells.groupBy("position").agg(common_type(flags)).collect())
-    return {name: found.get(position, "string") for position, name in enumerate(texts.columns)}
+    The executors find both. One row per file is collected, as for the listing of the folder.
+    """
+    line, file = F.col("value"), F.col("_metadata")
+    open_quote = line.contains('"') & ~line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    place = F.struct(file.file_block_start, F.monotonically_increasing_id())
+    lines = spark.read.text(path).where(F.trim(line) != "")
+    lines = lines.select(line, file.file_path.alias("file"), place.alias("place"))
+    files = lines.groupBy("file").agg(F.min_by(line, "place"), F.bool_or(open_quote))
+    first, layouts = None, defaultdict(list)
+    for address, header, multiline in sorted(files.collect()):
+        names = _header_names(header, unquote(address))
+        first = first or names
+        if set(names) != set(first):
+            raise ValueError(f"{unquote(address)} has the columns {names}, but others have {first}")
+        layouts[names, multiline].append(filesystem.literal(unquote(address)))
+    if not layouts:
+        raise ValueError(f"No file with a header in {path}")
+    if len({names for names, _ in layouts}) > MAX_COLUMN_ORDERS:
+        raise ValueError(f"The files order their columns in more than {MAX_COLUMN_ORDERS} ways")
+    return first, layouts if len(layouts) > 1 else dict.fromkeys(layouts, [path])
+
+
+def _header_names(header: str, file: str) -> tuple[str, ...]:
+    """The names in a header line. As in Spark, an empty one becomes ``_c`` and its position."""
+    try:
+        (fields,) = csv.reader([header], strict=True)
+    except csv.Error as fault:
+        raise ValueError(f"The header of {file} cannot be read: {fault}") from None
+    names = tuple(name or f"_c{position}" for position, name in enumerate(fields))
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"The header of {file} repeats a name: {header}")
+    return names
+
+
+def _read_texts(
+    spark: SparkSession, names: Sequence[str], multiline: bool, paths: list[str]
+) -> DataFrame:
+    """The fields as text, beside the whole record if their number is not that of the names."""
+    schema = StructType([StructField(name, StringType()) for name in (*names, _MISFIT)])
+    checks = {"columnNameOfCorruptRecord": _MISFIT, "columnPruning": False}
+    rows = spark.read.options(**DIALECT, **checks, multiLine=multiline).schema(schema).csv(paths)
+    # Spark overlooks a header that stands after a byte-order mark and an empty line.
+    return rows.where(F.array(*columns_of(names)) != F.lit(list(names)))
+
+
+def _check_records(texts: DataFrame, names: Sequence[str], infer: bool) -> dict[str, str]:
+    """Refuse over-wide records, and in the same pass find each column's type if asked to."""
+    too_wide = F.col(_MISFIT).rlike(rf"\A[\r\n]*+(?:{FIELD},){{{len(names)}}}+")
+    fields = F.posexplode(F.array(*columns_of(names if infer else names[:1])))
+    checked = texts.withColumn(_MISFIT, F.when(too_wide, F.left(_MISFIT, F.lit(200))))
+    cells = checked.select(F.col(_MISFIT).isNotNull().alias("wide"), fields.alias("position", "text"))
+    kind = common_type(_fitting_types(F.col("text")), INFERRED_TYPES)
+    found = cells.groupBy("position").agg(kind, F.bool_or("wide")).collect()
+    if any(wide for *_, wide in found):
+        example = checked.dropna(subset=_MISFIT).first()[_MISFIT].strip()
+        raise ValueError(f"A record has more fields than its header's {len(names)}: {example}")
+    types = {position: name for position, name, _ in found}
+    return {name: types.get(position, "string") for position, name in enumerate(names)}
+
+
+def _fitting_types(text: Column) -> Column:
+    flags, moment = INFERRED_TYPES, rf"{DATE}[ T]{TIME}(?:\.[0-9]{{1,6}})?"
+
+    def spells(pattern: str, kind: str) -> Column:
+        return matches(text, pattern) & text.try_cast(kind).isNotNull()
+
+    return (
+        F.when(spells(DATE, "date"), flags["date"] | flags["timestamp_ntz"])
+        .when(spells(moment, "timestamp_ntz"), flags["timestamp_ntz"])
+        .when(spells(moment + "(?:Z|[+-][0-9]{2}:[0-9]{2})", "timestamp"), flags["timestamp"])
+        .when(matches(text, "0[0-9]++"), 0)
+        # One overflowed value should not make a column of numbers unusable.
+        .when(matches(text, "(?i)[+-]?inf(?:inity)?"), flags["double"])
+        .otherwise(fitting_types(text))
+    )

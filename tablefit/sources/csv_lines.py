@@ -16,6 +16,9 @@ from tablefit.sources.tables import stream_parquet, stream_reader
 
 RECORD, SKIPPED, REJECTED = "record", "skipped", "rejected"
 
+# Spark gives the name as it stands in a URL, where a plus sign is no space.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
 
 def read_csv_lines(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
     """``file_name, line_text`` of every line of some CSV files, headers included.
@@ -23,19 +26,36 @@ def read_csv_lines(spark: SparkSession, source: str, streaming: bool = False) ->
     The source is a CSV file, a folder of them, or a ``.parquet`` archive that stores such files
     with one row per line. An archive is read in place rather than unpacked first.
     """
-    if _is_archive(source):
+    if is_archive(source):
         archive = stream_parquet(spark, source) if streaming else spark.read.parquet(source)
         return archive.select("file_name", "line_text")
     reader = stream_reader(spark) if streaming else spark.read
-    # Spark gives the name as it stands in a URL, where a plus sign is no space.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return reader.text(source).selectExpr(file_name, "value AS line_text")
+    return reader.text(source).selectExpr(FILE_NAME, "value AS line_text")
+
 
+def file_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """``file_name``, the names in that file's ``header``, and its ``status``.
 
-def has_header(spark: SparkSession, source: str, header: Sequence[str]) -> bool:
-    """Whether the first file starts with this header. An archive has no first file, and passes."""
-    first = None if _is_archive(source) else spark.read.text(source).first()
-    return first is None or [name.strip() for name in first.value.split(",")] == list(header)
+    A header is a line with one of the expected names as a field, wherever in the file it stands. The
+    status is ``ok``, ``reordered``, ``different`` or ``missing``. Of several headers in one file, the
+    worst is reported. Files without any text have no row.
+    """
+    text, names, wanted = F.col("line_text"), F.col("header"), F.lit(list(expected))
+    known = "|".join(rf"\Q{name}\E" for name in expected)
+    # Records start with a digit, and so are spared the search.
+    is_header = text.rlike(rf"(?s)\A(?![0-9]).*?(?<![^,]) *+(?:{known}) *+(?:,|\z)")
+    seen = lines.where(text != "").select("file_name", F.when(is_header, text).alias("line_text"))
+    status = (
+        F.when(names.isNull(), "missing")
+        .when(names == wanted, "ok")
+        .when(F.array_sort(names) == F.array_sort(wanted), "reordered")
+        .otherwise("different")
+    )
+    fields = F.transform(F.split(text, ","), lambda name: F.trim(name))
+    judged = seen.distinct().withColumn("header", fields).withColumn("status", status)
+    gravity = F.array_position(F.lit(["missing", "ok", "different", "reordered"]), F.col("status"))
+    worst = F.max_by(F.struct("header", "status"), F.struct(gravity, "header")).alias("worst")
+    return judged.groupBy("file_name").agg(worst).select("file_name", "worst.*")
 
 
 def key_text() -> Column:
@@ -63,7 +83,7 @@ def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return typed.withColumn("line_text", F.when(kind == REJECTED, text))
 
 
-def _is_archive(source: str) -> bool:
+def is_archive(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 

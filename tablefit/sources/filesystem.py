@@ -12,6 +12,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
+def literal(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.isFile(location)
@@ -22,8 +27,7 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     system, location = _resolve(spark, folder)
     if not system.isDirectory(location):
         return None
-    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    matches = system.globStatus(_resolve(spark, f"{literal_folder}/{pattern}")[1])
+    matches = system.globStatus(_resolve(spark, f"{literal(folder)}/{pattern}")[1])
     return matches[-1].getPath().getName() if matches else None
 
 

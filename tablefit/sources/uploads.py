@@ -9,17 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.sources.csv_fields import (
-    FIELD,
-    MISSING_TOKENS,
-    QUOTED_TEXT,
     common_type,
     fitting_types,
+    split_fields,
+    split_records,
+    unless_missing,
+    unquote,
 )
 
-# A record is matched with its line ending, and a field with a comma after it.
-RECORD_OR_REST = rf"(?s)\G(?:\r?\n)*+(?:({FIELD}(?:,{FIELD})*+\n)|.++)"
-TERMINATED_FIELD = rf"\G({FIELD}),"
-
 
 def upload_status(uploads: DataFrame) -> DataFrame:
     """``file_id, status, n_columns, n_rows``; the sizes are given for ``ok`` files only."""
@@ -35,7 +32,8 @@ def upload_status(uploads: DataFrame) -> DataFrame:
 def upload_cells(uploads: DataFrame) -> DataFrame:
     """``file_id, record_no, column_no, cell`` of the ``ok`` files; a missing cell is null."""
     body = _fields(uploads).where(F.col("record_no") > 0)
-    return body.select("file_id", "record_no", "column_no", _cell().alias("cell"))
+    cell = unless_missing(F.col("text")).alias("cell")
+    return body.select("file_id", "record_no", "column_no", cell)
 
 
 def upload_schemas(uploads: DataFrame) -> DataFrame:
@@ -44,8 +42,8 @@ def upload_schemas(uploads: DataFrame) -> DataFrame:
     fields = _fields(uploads).select(
         "file_id",
         "column_no",
-        _unquote(F.get("header", F.col("column_no") - 1)).alias("column_name"),
-        F.when(~in_header, _cell()).alias("cell"),
+        unquote(F.get("header", F.col("column_no") - 1)).alias("column_name"),
+        F.when(~in_header, unless_missing(F.col("text"))).alias("cell"),
     )
     return fields.groupBy("file_id", "column_no", "column_name").agg(
         common_type(fitting_types(F.col("cell"))).alias("column_type")
@@ -54,13 +52,11 @@ def upload_schemas(uploads: DataFrame) -> DataFrame:
 
 def _parse(uploads: DataFrame) -> DataFrame:
     """``file_id, status, records``: the header and the records as arrays of still quoted fields."""
-    text = F.concat(F.regexp_replace("csv_text", "\\A\ufeff", ""), F.lit("\r\n"))
-    lines = uploads.withColumn("lines", F.regexp_extract_all(text, F.lit(RECORD_OR_REST)))
+    lines = uploads.withColumn("lines", split_records(F.col("csv_text")))
     split = lines.select(
         "file_id",
-        # What follows an unclosed quote matches as the rest, which captures nothing.
         F.array_contains("lines", "").alias("unclosed"),
-        F.transform("lines", _split_fields).alias("records"),
+        F.transform("lines", split_fields).alias("records"),
     )
     records = F.col("records")
     too_wide = F.exists(records, lambda record: F.size(record) > F.size(F.get(records, 0)))
@@ -72,13 +68,6 @@ def _parse(uploads: DataFrame) -> DataFrame:
     return split.select("file_id", status.alias("status"), "records")
 
 
-def _split_fields(line: Column) -> Column:
-    ending = F.when(line.endswith("\r\n"), 2).otherwise(1)
-    record = F.substr(line, F.lit(1), F.length(line) - ending)
-    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(TERMINATED_FIELD))
-    return F.when(line.contains('"'), by_pattern).otherwise(F.split(record, ","))
-
-
 def _fields(uploads: DataFrame) -> DataFrame:
     """One row per field of the ``ok`` files, with its unquoted ``text``. Record 0 is the header."""
     readable = F.when(F.col("status") == "ok", F.col("records"))
@@ -94,17 +83,5 @@ def _fields(uploads: DataFrame) -> DataFrame:
         "header",
         "record_no",
         (F.col("position") + 1).alias("column_no"),
-        _unquote(F.col("field")).alias("text"),
+        unquote(F.col("field")).alias("text"),
     )
-
-
-def _unquote(field: Column) -> Column:
-    """Drop the enclosing quotes and undouble the inner ones. Text after them stays as it is."""
-    parts = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
-    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inner, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def _cell() -> Column:
-    return F.when(~F.col("text").isin(*MISSING_TOKENS), F.col("text"))

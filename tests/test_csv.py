@@ -70,6 +70,45 @@ def test_a_schema_replaces_inference_and_quotes_may_span_lines(spark, tmp_path):
     assert table.collect() == [("007", "two\nlines")]
 
 
+def test_dates_and_times_are_inferred_and_leading_zeros_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "day,time,both,zoned,no_day,code,number\n"
+        "2024-01-02,2024-01-02 03:04:05,2024-01-02,2024-01-02T03:04:05Z,2023-02-29,02134,0\n"
+        "NA,2024-01-02T03:04:05.5,2024-01-02 03:04:05,2024-01-02 03:04:05+01:00,2024-01-02,7,0.5\n"
+    )
+    table, time = read_csv(spark, str(tmp_path)), dt.datetime(2024, 1, 2, 3, 4, 5)
+    kinds = "date timestamp_ntz timestamp_ntz timestamp string string double"
+    assert [kind for _, kind in table.dtypes] == kinds.split()
+    expected = time.date(), time, dt.datetime(2024, 1, 2), "2023-02-29", "02134", 0.0
+    assert table.drop("zoned").first() == expected
+
+
+def test_each_file_has_its_own_header_and_only_some_are_read_whole(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "a [1]+%20.csv").write_text("\n" * 1_500 + "a,b\n" + "10,20\n" * 1_000 + "10\n")
+    (tmp_path / "b.csv").write_bytes('\r\nb,a\r\n"two\nlines",30\r\n'.encode("utf-8-sig"))
+    table = read_csv(spark, str(tmp_path))
+    assert_same_rows(table.collect(), [(10, "20")] * 1_000 + [(10, None), (30, "two\nlines")])
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [
+        ("a,b\n3,4,5,6", "more fields than its header's 2: 3,4,5,6"),
+        ('a,b\n\n"x\ny",4,,6', "more fields"),
+        ("a,c\n3,4", "b.csv has the columns"),
+        ("7,7\n3,4", "b.csv repeats a name"),
+        ('a,"b\n3,4', "header of .*b.csv cannot be read"),
+    ],
+)
+def test_files_that_would_lose_or_mislabel_fields_are_refused(spark, tmp_path, second_file, complaint):
+    (tmp_path / "a.csv").write_text('a,b\n"1,1,1",2')
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
 def test_an_export_reads_back_value_for_value(spark, settings, tmp_path, zone):
     settings("spark.sql.session.timeZone", zone)

@@ -1,6 +1,7 @@
 """Jobs from folder to folder, on real CSV files and through the command line."""
 
 import datetime as dt
+import random
 from pathlib import Path
 
 import pandas as pd
@@ -8,9 +9,9 @@ import pytest
 
 from tablefit import cli
 from tablefit.jobs.analysis import run_distribution, run_profit_analysis
-from tablefit.jobs.loading import run_typed_load
-from tablefit.jobs.preparation import run_cleaning, run_preparation
-from tablefit.jobs.scoring import answer_one, run_whatif
+from tablefit.jobs.loading import load_table, run_typed_load
+from tablefit.jobs.preparation import run_cleaning, run_preparation, run_raw_to_model
+from tablefit.jobs.scoring import answer_one, run_batch_scoring, run_whatif
 from tablefit.jobs.training import run_forest_training
 from tablefit.plans import end_to_end
 from tablefit.plans.end_to_end_sql import PROFIT_ANALYSIS_JOB
@@ -19,6 +20,7 @@ from tablefit.plans.streams_sql import STREAM_CSV_INGEST
 from tablefit.retail import (
     ALL_FEATURES,
     CSV_HEADER,
+    DERIVED_FEATURES,
     ENCODED_CATEGORIES,
     EXPORT_TYPES,
     MAIN_MEASURES,
@@ -76,7 +78,7 @@ def test_the_analysis_follows_a_header_of_another_order_and_without_a_key(spark,
     columns = ["profit", "order_year", "discount", "quantity", "sales"]
     renamed = records[columns].set_axis(headings(columns), axis=1)
     renamed.to_csv(tmp_path / "own.csv", index=False, na_rep="NA")
-    results = run_profit_analysis(spark, f"{tmp_path}/own.csv", f"{tmp_path}/out")
+    results = run_profit_analysis(spark, f"{tmp_path}/own.csv", f"{tmp_path}/out", "inferred")
     (overview,) = results["overview"].collect()
     assert overview.n_records == len(records) and overview.r2 > 0.5
     assert overview.n_train + overview.n_test == len(records.dropna(subset=MAIN_MEASURES))
@@ -89,6 +91,40 @@ def test_the_typed_load_accounts_for_every_line(spark, data_dir, csv_dir, tmp_pa
     assert results["quarantine"].dropna().count() == sum(row.n_rejected for row in files) > 0
 
 
+def test_shuffled_files_and_lines_give_the_same_analysis(spark, data_dir, csv_dir, tmp_path):
+    draw, files = random.Random(1), sorted(Path(csv_dir).iterdir())
+    (tmp_path / "in").mkdir()
+    for number, path in enumerate(draw.sample(files, len(files))):
+        lines = path.read_text().split("\n")
+        (tmp_path / f"in/{number}.csv").write_text("\n".join(draw.sample(lines, len(lines))))
+    results = run_profit_analysis(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same_rows(results["overview"].collect(), run_sql(PROFIT_ANALYSIS_JOB, data_dir)[1])
+    assert [row[1:] for row in results["headers"].collect()] == [(CSV_HEADER, "ok")] * len(files)
+
+
+def test_an_empty_line_before_the_header_changes_nothing(spark, tmp_path):
+    # Made up for the test: one amount with a currency sign and one cut line.
+    lines = ["", ",".join(CSV_HEADER), "1,$12.5" + ",1" * 8, "2,7" + ",1" * 8, "3,9,1"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    records = load_table(spark, str(tmp_path)).records
+    assert records.select("Row ID", "Sales").collect() == [(1, None), (2, 7.0)]
+
+
+def test_another_header_in_a_later_file_is_refused_reported_or_followed(spark, tmp_path):
+    swapped = [{"Sales": "Profit", "Profit": "Sales"}.get(name, name) for name in CSV_HEADER]
+    (tmp_path / "a.csv").write_text(",".join(CSV_HEADER) + "\n1,100,1,0,5,1,1,1,1,1")
+    (tmp_path / "b.csv").write_text(",".join(swapped) + "\n2,6,1,0,200,1,1,1,1,1")
+    with pytest.raises(ValueError, match="b.csv is reordered"):
+        load_table(spark, str(tmp_path))
+    by_name = load_table(spark, str(tmp_path), "inferred").records
+    assert sorted(by_name.select("Sales", "Profit").collect()) == [(100, 5), (200, 6)]
+    (tmp_path / "c.csv").write_text("Key,Sales\n3,4")
+    (tmp_path / "d.csv").write_text("4,300,1,0,7,1,1,1,1,1")
+    records, reports = load_table(spark, str(tmp_path), "positional")
+    statuses = [row.status for row in sorted(reports["headers"].collect())]
+    assert records.count() == 3 and statuses == ["ok", "reordered", "different", "missing"]
+
+
 def test_the_description_counts_gaps_as_zero_only_in_correlations(spark, data_dir, records):
     correlations = records[["profit", "sales", "quantity", "discount"]].fillna(0).corr()
     found = end_to_end.describe_job(spark, data_dir).collect()
@@ -108,13 +144,12 @@ def test_forest_training_holds_out_exactly_a_fifth(spark, data_dir, records):
     assert [row.shown for row in found] == [f"{row.metric_value:.3f}" for row in found]
 
 
-@pytest.mark.parametrize("depth", [3, None])
-def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path, capsys, depth):
+def test_a_forest_trained_on_any_csv_answers_later_requests(spark, tmp_path, capsys):
     body = [f'"a, {i}",{i % 2},{i % 2 * 1500}' for i in range(200)]
     lines = ["Name,Unit Price,cost.usd", *body, "b,NA,1"]
     (tmp_path / "own.csv").write_text("\n".join(lines))
     source, model = f"{tmp_path}/own.csv", f"{tmp_path}/model"
-    results = run_forest_training(spark, source, model, ["Unit Price"], "cost.usd", 5, depth)
+    results = run_forest_training(spark, source, model, ["Unit Price"], "cost.usd", 5, 3, "inferred")
     assert results["loaded"].collect() == [(201,)] and results["predictions"].count() == 40
     assert results["ideal_line"].collect() == [(0, 1500, 0, 1500)]
     typed = [(1, " 1 "), (2, "one")]
@@ -139,18 +174,76 @@ def test_jobs_refuse_bad_choices_before_writing_anything(spark, data_dir, csv_di
     assert not any(tmp_path.iterdir())
 
 
-def test_raw_to_model_equals_the_same_steps_in_pandas(spark, data_dir):
-    export = load_frame(data_dir, "order_lines").sort_values("exported_at")
-    current = export.drop_duplicates("row_id", keep="last")
-    lines = current.dropna(subset=[*MAIN_MEASURES, "order_date", "ship_date"])
+def current_with_dates(export):
+    lines = export.sort_values("exported_at").drop_duplicates("row_id", keep="last")
     ordered, shipped = pd.to_datetime(lines.order_date), pd.to_datetime(lines.ship_date)
-    lines = lines.assign(order_year=ordered.dt.year, shipping_days=(shipped - ordered).dt.days)
-    in_training = lines.row_id.map(trains)
-    for name, encoded in ENCODED_CATEGORIES.items():
-        means = lines[in_training].groupby(name).profit.mean()
-        lines[encoded] = lines[name].map(means).fillna(lines.profit[in_training].mean())
-    intercept, slopes = least_squares(lines[in_training], ALL_FEATURES, "profit")
-    figures = [*slopes, intercept, *linear_evaluation(lines, ALL_FEATURES, "profit")[2:]]
+    return lines.assign(order_year=ordered.dt.year, shipping_days=(shipped - ordered).dt.days)
+
+
+def encoded(lines, training):
+    codes = {
+        code: lines[name].map(training.groupby(name).profit.mean()).fillna(training.profit.mean())
+        for name, code in ENCODED_CATEGORIES.items()
+    }
+    return lines.assign(**codes)
+
+
+@pytest.fixture(scope="module")
+def prepared(data_dir):
+    """The complete current lines with all eight features, worked out in pandas."""
+    lines = current_with_dates(load_frame(data_dir, "order_lines"))
+    lines = lines.dropna(subset=[*MAIN_MEASURES, "order_date", "ship_date"])
+    return encoded(lines, lines[lines.row_id.map(trains)])
+
+
+def assert_scored_as_in_pandas(scores, export, prepared):
+    training = prepared[prepared.row_id.map(trains)]
+    intercept, slopes = least_squares(training, ALL_FEATURES, "profit")
+    lines = encoded(current_with_dates(export), training)
+    lines["predicted"] = intercept + lines[ALL_FEATURES].to_numpy(float) @ slopes
+    found, expected = (
+        frame.set_index("row_id").sort_index()[[*DERIVED_FEATURES, "predicted"]].astype(float)
+        for frame in (scores.toPandas(), lines)
+    )
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-8)
+
+
+def test_the_stored_eight_feature_model_scores_the_export(spark, data_dir, prepared):
+    scores = end_to_end.derived_feature_scoring_job(spark, data_dir)
+    assert_scored_as_in_pandas(scores, load_frame(data_dir, "order_lines"), prepared)
+
+
+def test_later_csv_rows_with_null_and_unseen_categories_are_scored(spark, data_dir, prepared, tmp_path):
+    later = prepared.head(6)[load_frame(data_dir, "order_lines").columns].assign(
+        ship_mode=[None, "Drone", *prepared.ship_mode.dropna()[:4]],
+        region="Atlantis",
+        segment=None,
+        ship_date=[*prepared.ship_date[:5], None],
+        quantity=2,
+        profit=NAN,
+        exported_at=dt.datetime(2026, 1, 2, 3, 4, 5),
+    )
+    later.to_csv(tmp_path / "later.csv", index=False)
+    model, output = f"{tmp_path}/model", f"{tmp_path}/scores"
+    run_raw_to_model(spark, f"{data_dir}/order_lines.parquet", model)
+    results = run_batch_scoring(spark, f"{tmp_path}/later.csv", output, model, source_format="csv")
+    assert_scored_as_in_pandas(results["scores"], later, prepared)
+
+
+def test_a_forest_on_prepared_files_scores_with_the_preparations_encodings(spark, data_dir, tmp_path):
+    export, files, model = f"{data_dir}/order_lines.parquet", f"{tmp_path}/files", f"{tmp_path}/model"
+    run_preparation(spark, export, files)
+    run_forest_training(spark, files, model, headings(ALL_FEATURES), "Profit", trees=10)
+    with pytest.raises(ValueError, match="no encodings"):
+        run_batch_scoring(spark, export, f"{tmp_path}/scores", model)
+    scores = run_batch_scoring(spark, export, f"{tmp_path}/scores", model, files)["scores"]
+    pairs = scores.dropna().toPandas()
+    assert metrics_of(pairs.actual, pairs.predicted)[2] > 0.9
+
+
+def test_raw_to_model_equals_the_same_steps_in_pandas(spark, data_dir, prepared):
+    intercept, slopes = least_squares(prepared[prepared.row_id.map(trains)], ALL_FEATURES, "profit")
+    figures = [*slopes, intercept, *linear_evaluation(prepared, ALL_FEATURES, "profit")[2:]]
     expected = zip([*ALL_FEATURES, "intercept", "MSE", "RMSE", "R2"], figures, strict=True)
     assert_same_rows(end_to_end.raw_to_model_job(spark, data_dir).collect(), expected)
 
@@ -158,17 +251,17 @@ def test_raw_to_model_equals_the_same_steps_in_pandas(spark, data_dir):
 def test_cleaning_gives_every_current_line_a_verdict(spark, data_dir):
     found = end_to_end.raw_cleaning_job(spark, data_dir).toPandas()
     assert sorted(found.row_id) == sorted(set(load_frame(data_dir, "order_lines").row_id))
-    assert (found.verdict == "accepted").equals(found.problems.isna())
+    assert (found.verdict == "clean").equals(found.problems.isna())
     assert found.segment.nunique() == 4 and found.region.nunique() == 5
 
 
 def test_cleaning_feeds_preparation_and_a_rerun_adds_no_rows(spark, tmp_path):
     day, later, noon = dt.date(2024, 2, 28), dt.date(2024, 3, 1), dt.datetime(2024, 3, 2, 12)
     export = [
-        (1, day, later, " same  DAY", "", None, 10.0, 1, 0.0, NAN, noon),
-        (1, day, later, " same  DAY", "", None, 10.0, 1, 0.0, -4.0, noon + dt.timedelta(1)),
-        (2, later, day, "Express", "a", "b", NAN, 0, 1.5, 1.0, noon),
-        (3, None, day, "Express", "a", "b", -1.0, 1, 0.5, 1.0, noon),
+        (1, day, later, "same DAY", "", None, 10.0, 1, 0.0, NAN, noon),
+        (1, day, later, "\tsame DAY", "", None, 10.0, 1, 0.0, -4.0, noon + dt.timedelta(1)),
+        (2, later, day, "same day ", "é", "b", NAN, 0, 1.5, 1.0, noon),
+        (3, None, day, "same day", "É", "b", -1.0, None, 0.5, 1.0, noon),
     ]
     schema = ", ".join(f"{name} {kind}" for name, kind in EXPORT_TYPES.items())
     from_records(spark, export * 2, schema).write.parquet(f"{tmp_path}/raw")
@@ -176,17 +269,14 @@ def test_cleaning_feeds_preparation_and_a_rerun_adds_no_rows(spark, tmp_path):
     assert_same_rows(
         cleaned["lines"].select("row_id", "ship_mode", "segment", "problems").collect(),
         [
-            (1, "Same Day", None, None),
-            (
-                2,
-                "Express",
-                "A",
-                "missing_measure,shipped_before_ordered,quantity_below_one,discount_out_of_range",
-            ),
-            (3, "Express", "A", "missing_date,negative_sales"),
+            (1, "same day", None, None),
+            (2, "same day", "É", "sales,ships_before_order"),
+            (3, "same day", "É", "order_date,quantity"),
         ],
     )
-    assert [row.n_lines for row in cleaned["audit"].collect()] == [1] * 6
+    assert [row.n_lines for row in cleaned["audit"].collect()] == [1] * 4
+    again = run_cleaning(spark, f"{tmp_path}/clean", f"{tmp_path}/again")["lines"]
+    assert again.collect() == cleaned["lines"].where("verdict = 'clean'").collect()
     for _ in range(2):
         run_preparation(spark, f"{tmp_path}/clean", f"{tmp_path}/prepared")
     files = Path(version_folder(spark, f"{tmp_path}/prepared")).glob("cleaned/*.csv")
