@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,16 @@ def read_file(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
         return stream.readAllBytes().decode()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name inside `parent`, and remove that folder when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Cannot make the new folder {path}")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablefit.sources.filesystem import temporary_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary: ContextVar[str | None] = ContextVar("temporary scratch folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share. Only a local session gets a temporary one by default."""
@@ -22,8 +27,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tablefit-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_temporary.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch paths taken inside this block lie in a new folder, which is removed when it ends."""
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _temporary.set(folder)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -45,3 +60,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tablefit-{spark.sparkContext.applicationId}"

@@ -56,9 +56,9 @@ def test_column_choice_validation(spark, data_dir, lines):
 
 def test_split_balance(spark, data_dir, lines):
     expected = [
-        ("train" if training else "test", name, v.count(), v.isna().sum(), v.mean(), v.std(), v.min(), v.max())
-        for training, side in lines.groupby(lines.row_id.map(trains))
-        for name, v in side[ALL_MEASURES].items()
+        (side, name, values.count(), values.isna().sum(), *values.agg(["mean", "std", "min", "max"]))
+        for side, own in lines.groupby(lines.row_id.map(lambda key: "train" if trains(key) else "test"))
+        for name, values in own[ALL_MEASURES].items()
     ]
     assert_gives(features.split_balance(spark, data_dir), expected)
 
