@@ -83,10 +83,6 @@ class PageReader(HTMLParser):
         self._end_block()
         return Page(self._open[0], self._blocks)
 
-    def updatepos(self, i: int, j: int) -> int:
-        """Line numbers are of no use here, and counting them takes a tenth of the time."""
-        return j
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in OUTERMOST:
             self.handle_data(" " if tag in ("br", "hr") else "")

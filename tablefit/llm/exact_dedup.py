@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablefit.llm.corpus import WHITE_SPACE, keep_documents, texts
-from tablefit.llm.scratch import stored, write_table
+from tablefit.llm.scratch import stored, stored_result, write_table
 from tablefit.llm.spreading import LANE_ROWS, hot_keys, lane
 from tablefit.operators.lookup import Lookup
 from tablefit.sources.workspace import scratch_path
@@ -96,8 +96,12 @@ def exact_duplicates(docs: DataFrame, **index_settings: int) -> DataFrame:
     empty and blank texts are therefore one group. Of a group, the longest original text stays, and
     of those the smallest id. A repeated row adds to its group's size, but only one row is kept.
     """
-    index = HashIndex.build(docs, scratch_path(docs.sparkSession, "hash-index"), **index_settings)
-    return index.entries().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+    def groups() -> DataFrame:
+        index = HashIndex.build(docs, scratch_path(docs.sparkSession, "hash-index"), **index_settings)
+        return index.entries().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+    return stored_result(docs.sparkSession, groups, "exact-duplicates")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

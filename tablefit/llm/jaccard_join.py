@@ -24,7 +24,7 @@ from tablefit.llm.arrays import bounds_of, ranges, run_bounds, run_numbers, run_
 from tablefit.llm.components import component_roots
 from tablefit.llm.corpus import keep_documents
 from tablefit.llm.gram_counts import Block, BlockedCorpus
-from tablefit.llm.scratch import stored
+from tablefit.llm.scratch import stored, stored_result
 from tablefit.llm.words import gram_hashes
 from tablefit.operators.lookup import Lookup
 
@@ -169,10 +169,18 @@ class JaccardJoin:
         return (member["doc_id"] < F.col("query.below")) & similar
 
 
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The `JaccardJoin.components` of the documents, with none of the join's tables left behind."""
+
+    def components() -> DataFrame:
+        return JaccardJoin.of(docs, words, percent).components()
+
+    return stored_result(docs.sparkSession, components, "near-duplicates")
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Of each component, the document with the smallest id."""
-    components = JaccardJoin.of(docs, words, percent).components()
-    return keep_documents(docs, components.where("doc_id = component_id"))
+    return keep_documents(docs, near_duplicates(docs, words, percent).where("doc_id = component_id"))
 
 
 def _overlap(shingles: Column) -> Column:

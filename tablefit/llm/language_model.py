@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablefit.llm.arrays import bounds_of, run_numbers, run_sums
 from tablefit.llm.gram_counts import Block, BlockedCorpus, count_distinct
-from tablefit.llm.scratch import stored
+from tablefit.llm.scratch import stored, stored_result
 from tablefit.llm.words import gram_hashes, hash_texts, previous
 
 MAX_ORDER = 4
@@ -58,12 +58,7 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3) -> DataFram
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {MAX_ORDER}")
-    corpus = BlockedCorpus.of(docs, trains)
-    totals = [corpus.totals(partial(_tally, n)) for n in range(1, order + 1)]
-    tokens = corpus.counted_words + corpus.counted_docs
-    training = _Training(corpus.counted_docs, tokens, count_distinct(totals[0]))
-    weights = _learn_weights(corpus, totals, training)
-    return corpus.map_with(totals, partial(_score, training, weights), _SCORES)
+    return stored_result(docs.sparkSession, partial(_learn_and_score, docs, trains, order), "scores")
 
 
 def fit_mixture(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -80,6 +75,15 @@ def fit_mixture(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _learn_and_score(docs: DataFrame, trains: Column, order: int) -> DataFrame:
+    corpus = BlockedCorpus.of(docs, trains)
+    totals = [corpus.totals(partial(_tally, n)) for n in range(1, order + 1)]
+    tokens = corpus.counted_words + corpus.counted_docs
+    training = _Training(corpus.counted_docs, tokens, count_distinct(totals[0]))
+    weights = _learn_weights(corpus, totals, training)
+    return corpus.map_with(totals, partial(_score, training, weights), _SCORES)
+
+
 def _learn_weights(
     corpus: BlockedCorpus, totals: Sequence[DataFrame], training: _Training
 ) -> np.ndarray:

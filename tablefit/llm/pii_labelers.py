@@ -188,7 +188,7 @@ FINDERS = (
         cues="apikey|bearer|key|passwd|password|secret|token",
     ),
     Finder(
-        "birth_date",
+        "birthday",
         rf"\b(?:[0-9]{{1,4}}[./-][0-9]{{1,2}}[./-]|(?:[0-9]{{1,2}} )?(?:{MONTHS})[a-z]*+ (?:[0-9]{{1,2}}, )?)"
         r"[0-9]{2,4}\b",
         needs="[0-9]",

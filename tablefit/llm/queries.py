@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablefit.llm.exact_dedup import exact_duplicates
 from tablefit.llm.html_extraction import extract_main_text
-from tablefit.llm.jaccard_join import JaccardJoin
+from tablefit.llm.jaccard_join import near_duplicates
 from tablefit.llm.language_model import score_documents
 from tablefit.llm.mixing import cycled_schedules, plan_mix
 from tablefit.llm.packing import pack_documents
@@ -33,6 +33,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder, TOKENIZER_FILE)
 
 
+def in_training_folds() -> Column:
+    """Whether a document is in the six of seven folds that the language model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, and list what reading the archive back finds."""
     pages = read_table(spark, data_dir, "pages")
@@ -87,13 +92,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a trigram model learned from six sevenths of them."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
-    return score_documents(read_table(spark, data_dir, "documents"), trains=fold != 2)
+    return score_documents(read_table(spark, data_dir, "documents"), in_training_folds())
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component, where a link is a Jaccard similarity of 0.9 on 3-word shingles."""
-    return JaccardJoin.of(read_table(spark, data_dir, "documents"), words=3, percent=90).components()
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=90)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Intermediate tables of corpus jobs, whose rows are large and whose shuffles are larger."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from tablefit.sources.workspace import scratch_path
+from pyspark.sql import DataFrame, SparkSession
+
+from tablefit.sources.workspace import scratch_path, temporary_scratch
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, measured often, bound the memory of writers and readers when rows hold megabytes.
@@ -28,7 +30,16 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and go on from a copy in the shared folder, which outlives executors."""
-    spark = rows.sparkSession
+    return _copy(rows, scratch_path(rows.sparkSession, label))
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `stored`, and the scratch tables that `compute` makes on the way are removed again."""
     path = scratch_path(spark, label)
+    with temporary_scratch(spark):
+        return _copy(compute(), path)
+
+
+def _copy(rows: DataFrame, path: str) -> DataFrame:
     write_table(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ PERSONAL = [
     ("ssn", "SSN: {}", "123-45-6789"),
     ("iban", "{}", "DE89 3704 0044 0532 0130 00"),
     ("secret", 'token = "{}"', "0123456789abcdef0123456789abcdef01234567"),
-    ("birth_date", "born on {}", "March 3, 1980"),
+    ("birthday", "born on {}", "March 3, 1980"),
     ("address", "{}", "12 Example Hill Road"),
     ("name", "Dear {},", "Zorvan Quellin"),
     ("name", "Ask {}", "Maria Exampleson"),
