@@ -3,17 +3,20 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.llm.exact_dedup import drop_exact_duplicates
 from tablefit.llm.jaccard_join import drop_near_duplicates
 from tablefit.llm.mixing import cycled_schedules, mix_documents
-from tablefit.llm.packing import pack_documents
+from tablefit.llm.packing import assemble_sequences, pack_documents
 from tablefit.llm.quality import clean_documents
 from tablefit.llm.queries import CURRICULUM, END_ID, tokenizer_path
-from tablefit.llm.scratch import stored
+from tablefit.llm.scratch import stored, write_table
 from tablefit.sources.tables import read_table
+from tablefit.sources.workspace import temporary_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with temporary_scratch(spark):
+        write_table(assemble_sequences(run(spark, arguments.data_dir)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
