@@ -15,6 +15,8 @@ from itertools import groupby
 from tablefit.llm.dom import HEADINGS, Element, Label, Page, TextBlock
 
 MIN_TEMPLATE_PAGES = 3
+# A few articles can share a sentence by chance, so a constant paragraph needs more evidence.
+MIN_PROSE_TEMPLATE_PAGES = 6
 TEMPLATE_SHARE = 0.9
 # Pages that differ in less than this share of their text are copies of one article.
 MIN_VARYING_SHARE = 0.1
@@ -65,7 +67,8 @@ class Slot:
     link_chars: int = 0
 
     def is_template(self, text: str) -> bool:
-        return self.texts[text] >= max(MIN_TEMPLATE_PAGES, TEMPLATE_SHARE * self.pages)
+        fewest = MIN_PROSE_TEMPLATE_PAGES if self.label.tag in PROSE else MIN_TEMPLATE_PAGES
+        return self.texts[text] >= max(fewest, TEMPLATE_SHARE * self.pages)
 
 
 def main_texts(pages: Sequence[Page]) -> list[str]:

@@ -53,9 +53,10 @@ def test_only_the_article_is_left(layout):
     assert extract(*sources) == list(articles)
 
 
-def test_constant_text_is_known_as_template_only_from_other_pages():
-    (source, article), *_ = site(LAYOUTS["marked up"], 1)
-    assert extract(source) == [f"{article} Thanks for reading our site."]
+@pytest.mark.parametrize("n_pages", [1, 3])
+def test_a_paragraph_is_template_only_if_enough_pages_share_it(n_pages):
+    sources, articles = zip(*site(LAYOUTS["marked up"], n_pages))
+    assert extract(*sources) == [f"{article} Thanks for reading our site." for article in articles]
 
 
 def test_optional_parts_do_not_shift_the_alignment():

@@ -7,7 +7,6 @@ import pytest
 
 from tablefit.llm.queries import archived_pages
 from tablefit.llm.warc import Archive, read_warc_files, write_warc_files
-from tablefit.sources.tables import from_records
 from tests.llm.samples import ODD_TEXTS, data_folder, pages, stored_rows
 from tests.support import assert_same_rows
 
