@@ -63,7 +63,7 @@ def read_csv(
     leading zero, as in the postal code 02134, keeps a column ``string``. Times are ``timestamp`` if
     they state their zone, and ``timestamp_ntz`` if not.
     """
-    names, layouts = _survey(spark, path)
+    names, layouts = _inspect_files(spark, path)
     parts = (_read_texts(spark, *layout, paths) for layout, paths in layouts.items())
     raw = reduce(DataFrame.unionByName, parts)
     texts = raw.withColumns({n: F.when(~column(n).isin(*missing), column(n)) for n in names})
@@ -89,7 +89,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return reader.schema(schema).csv(path)
 
 
-def _survey(spark: SparkSession, path: str) -> tuple[tuple[str, ...], dict[tuple, list[str]]]:
+def _inspect_files(spark: SparkSession, path: str) -> tuple[tuple[str, ...], dict[tuple, list[str]]]:
     """The first file's column names, and all files by their names and need for multi-line reading.
 
     The executors find both. One row per file is collected, as for the listing of the folder.
