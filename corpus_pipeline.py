@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input,
+extra ones included, and an empty input gives an empty result. Rows without an id are left out. A null
+text counts as empty: the quality rules reject it, exact deduplication keeps one, near deduplication
+keeps all, mixing never draws it, and packing gives it the end id alone. Repeated rows pass the quality
+rules together, stay once after either deduplication, and count again in mixing and packing.
 """
 
 import argparse
