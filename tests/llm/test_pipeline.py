@@ -1,8 +1,10 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tablefit.sources.tables import read_table
-from tests.llm.samples import words_of
+from tests.llm.samples import documents, odd_corpus, words_of
 from tests.llm.test_exact_dedup import plain_groups
 from tests.llm.test_jaccard_join import plain_components
 from tests.llm.test_mixing import plain_targets
@@ -42,3 +44,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     pieces = sorted(docs.collect())
     assert [piece.doc_id for piece in pieces if piece.start == 0] == [row[0] for row in mixed]
     assert sorted(corpus_pipeline.run(spark, data_dir).collect()) == pieces
+
+
+@pytest.mark.parametrize(
+    ("name", "null_texts", "repeats"),
+    [("quality_rules", 0, 2), ("exact_dedup", 0, 1), ("near_dedup", 2, 1), ("source_mixing", 0, 6)],
+)
+def test_a_stage_takes_odd_rows_and_keeps_extra_columns(spark, name, null_texts, repeats):
+    twice = [(9_999, " ".join(map(str, range(30))), "tiny")] * 2
+    docs = documents(spark, [*odd_corpus(), *twice, (None, twice[0][1], None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    rows = result.collect()
+    assert result.dtypes == docs.dtypes and {row["key"] for row in rows} == {"clash"}
+    assert sum(row.text is None for row in rows) == null_texts
+    ids = Counter(row.doc_id for row in rows)
+    assert ids[9_999] == repeats and None not in ids
