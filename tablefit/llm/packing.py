@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,7 +56,8 @@ def pack_documents(
         raise ValueError("A sequence must hold at least one token")
     tokenizer = Tokenizer.from_file(tokenizer_file)
     dtype = id_type(tokenizer, end_id)
-    tokens = texts(docs).mapInArrow(partial(_tokenize, tokenizer.to_str(), end_id, seed), _TOKENS)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer.to_str()})
+    tokens = texts(docs).mapInArrow(partial(_tokenize, shared, end_id, seed), _TOKENS)
     tokens = stored(tokens.withColumn("row", F.monotonically_increasing_id()), "tokens")
     along_curve = ["curve_key", "doc_id", "doc_tokens", "row"]
     placed = with_totals_before(tokens.drop("ids"), along_curve, first=F.col("doc_tokens"))
@@ -108,12 +110,14 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _tokenize(
-    definition: str, end_id: int, seed: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, end_id: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    # A Python worker keeps its own copy of a broadcast between tasks, and so the words it has learned.
+    own = shared.value
+    if "encoder" not in own:
+        own["encoder"] = WordwiseEncoder(Tokenizer.from_str(own["tokenizer"]), end_id)
     for rows in text_blocks(batches):
-        encoder = encoder or WordwiseEncoder(Tokenizer.from_str(definition), end_id)
-        ids, lengths = encoder.encode(rows["text"])
+        ids, lengths = own["encoder"].encode(rows["text"])
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],

@@ -1,7 +1,8 @@
 """Byte-level BPE for many texts at once, asking the tokenizer about each distinct word only once."""
 
 import os
-from itertools import batched, chain
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,21 +11,23 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tablefit.llm.arrays import bounds_of, pack, unpack
 
-REMEMBERED_WORDS = 700_000
+MEMORY_BYTES = 48 << 20
 WORDS_PER_CALL = 500
 
 
 def id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
     """The narrowest type for the ids of a tokenizer, which must be one that `WordwiseEncoder` suits."""
-    splitter = tokenizer.pre_tokenizer
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
     if not byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
         raise ValueError("Only byte-level BPE without a normalizer or prefix space is supported")
+    if any(token.lstrip or token.rstrip or re.search(r"[^!-~]|[.,]", token.content) for token in added):
+        raise ValueError("Added tokens must be ASCII, without white space, full stops or commas")
     return np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
 
 
 class WordwiseEncoder:
-    """Gives exactly the tokenizer's ids, as none of its tokens runs from a word into the next space."""
+    """Gives exactly the tokenizer's ids, because it cuts texts only where no token can run across."""
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         # Spark already gives every core a task.
@@ -35,45 +38,56 @@ class WordwiseEncoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many belong to each text."""
         data, text_bounds = unpack(texts, np.uint8), bounds_of(pc.binary_length(texts).to_numpy())
-        cuts = _safe_cuts(data, text_bounds)
+        cuttable = _token_boundaries(data)
+        cuttable[text_bounds] = True
+        cuts = np.flatnonzero(cuttable)
         words = pack(data, cuts).dictionary_encode()
-        per_word = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
+        per_word = self._look_up(words.dictionary).take(words.indices)
         n_ids = pc.binary_length(per_word).to_numpy() // self._dtype.itemsize
         bounds = bounds_of(n_ids)[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(unpack(per_word, self._dtype), bounds[1:], self._end_id)
         return ids, np.diff(bounds) + 1
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for new in batched([word for word in words if word not in known], WORDS_PER_CALL):
-            self._learn(new)
-        return pa.array(list(map(known.__getitem__, words)), pa.binary())
+    def _look_up(self, words: pa.Array) -> pa.ChunkedArray:
+        """The ids of distinct words, from memory where possible. A full memory keeps its older half."""
+        known = self._known
+        if known.nbytes > MEMORY_BYTES:
+            known = known.slice(0, len(known) // 2)
+        places, rows = pc.index_in(known["word"], value_set=words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = len(known) + np.arange(len(unknown))
+        new = words.take(unknown)
+        learned = pa.table({"word": new, "ids": self._ask_tokenizer(new)})
+        self._known = pa.concat_tables([known, learned]).combine_chunks()
+        return self._known["ids"].take(rows)
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        """Words from inside a text can be encoded as one text. Those from its ends go alone."""
-        inner, outer = [], []
-        for word in words:
-            (inner if word[0] == " " and not word[-1].isspace() else outer).append(word)
-        encoded = self._tokenizer.encode_batch_fast(["".join(inner), *outer], add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), self._dtype)
-        word_bounds = bounds_of([len(word.encode()) for word in inner + outer])
-        cuts = (np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ids.itemsize).tolist()
-        packed = ids.tobytes()
-        self._known.update(zip(inner + outer, [packed[a:b] for a, b in zip(cuts, cuts[1:])]))
+    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
+        """Calls are slow, so words go in as one text for as long as no token can run across them."""
+        data, bounds = unpack(words, np.uint8), bounds_of(pc.binary_length(words).to_numpy())
+        apart = ~_token_boundaries(data)[bounds]
+        apart[::WORDS_PER_CALL] = True
+        texts = pack(data, bounds[apart]).cast(pa.string()).to_pylist()
+        calls = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in calls), self._dtype)
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of texts, and the spaces after a one- or two-byte character that is no white space."""
-    cuts = np.zeros(len(data) + 1, bool)
-    before, two_before = data[1:-1], data[:-2]
-    solid = (before > 0x20) & (before < 0x7F) | (two_before >= 0xC3) & (two_before <= 0xDF)
-    cuts[2:-1] = (data[2:] == 0x20) & solid
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+def _token_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether a token is sure to start there, whatever surrounds it.
+
+    That holds for a space or line feed after a visible character of one or two bytes, and for a full
+    stop or comma after a small ASCII letter.
+    """
+    two_before, before, here = data[:-2], data[1:-1], data[2:]
+    visible = (before > 0x20) & (before < 0x7F) | (two_before >= 0xC3) & (two_before <= 0xDF)
+    letter = (before >= ord("a")) & (before <= ord("z"))
+    sure = np.zeros(len(data) + 1, bool)
+    sure[2:-1] = visible & ((here == ord(" ")) | (here == ord("\n")))
+    sure[2:-1] |= letter & ((here == ord(".")) | (here == ord(",")))
+    return sure

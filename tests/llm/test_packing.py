@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 from tablefit.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from tablefit.llm.queries import packed_pieces, tokenizer_path
 from tablefit.llm.tokenizing import WordwiseEncoder
-from tests.llm.samples import documents, stored_rows
+from tests.llm.samples import documents, prose, stored_rows
 
 PIECES = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "\x00", "᠎"]
-PIECES += ["a", "the", "'s", "'", "é", "ß", "😀", "配", "12", ".", "<|endoftext|>"]
+PIECES += ["a", "the", "'s", "'", "é", "ß", "😀", "配", "12", ".", ",", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, text
     assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_forgetting_words_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("tablefit.llm.tokenizing.MEMORY_BYTES", 1_000)
+    for seed in range(5):
+        text = prose(random.Random(seed), 500)
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(tokenizer, text)
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (4, 3)])
 def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     cells = np.array(list(itertools.product(range(1 << bits), repeat=dimensions)))
