@@ -1,17 +1,13 @@
-"""Learn from labelers' votes alone: their reliabilities by EM, then a classifier on the soft labels.
-
-Both work on counts of distinct rows of votes and features, of which there is a fixed, small number
-whatever the size of the corpus.
-"""
+"""Learn from labelers' votes alone: their reliabilities by EM, then a classifier on the soft labels."""
 
 import numpy as np
 
 PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 20
 RELIABILITY_RANGE = (0.6, 0.995)
-PRIOR_STRENGTH = 5.0
+PRIOR_STRENGTH = 1.0
 MAX_ITERATIONS = 200
-TOLERANCE = 1e-9
+TOLERANCE = 1e-7
 
 
 def log_odds(probability: np.ndarray) -> np.ndarray:
@@ -25,8 +21,8 @@ def logistic(score: np.ndarray) -> np.ndarray:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, if they err independently (Dawid and Skene, 1979).
 
-    Votes are 1, -1 or 0, one column per labeler. A weak prior and the range keep labelers better than
-    chance, without which the two classes could swap.
+    Votes are 1, -1 or 0, one column per labeler, and each row stands for `counts` spans. A weak prior and
+    the range keep labelers better than chance, without which the two classes could swap.
     """
     reliability = np.full(votes.shape[1], PRIOR_RELIABILITY)
     cast = counts @ np.abs(votes) + PRIOR_VOTES
@@ -40,21 +36,19 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return reliability
 
 
-def fit_classifier(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray
-) -> np.ndarray:
+def fit_classifier(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Logistic regression on soft labels by Newton's method, with weights pulled towards `prior`."""
 
     def loss(weights: np.ndarray) -> float:
         scores = features @ weights
-        misfit = counts @ (np.logaddexp(0, scores) - labels * scores)
+        misfit = np.sum(np.logaddexp(0, scores) - labels * scores)
         return misfit + PRIOR_STRENGTH / 2 * np.square(weights - prior).sum()
 
     weights = prior
     for _ in range(MAX_ITERATIONS):
         guess = logistic(features @ weights)
-        slope = features.T @ (counts * (labels - guess)) - PRIOR_STRENGTH * (weights - prior)
-        curvature = (features.T * counts * guess * (1 - guess)) @ features
+        slope = features.T @ (labels - guess) - PRIOR_STRENGTH * (weights - prior)
+        curvature = (features.T * guess * (1 - guess)) @ features
         step = np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), slope)
         while loss(weights + step) > loss(weights):
             step /= 2

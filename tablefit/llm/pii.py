@@ -2,100 +2,127 @@
 
 Loose patterns propose spans, and format, gazetteer, context and boundary labelers vote on each.
 Expectation-maximisation over the votes of the whole corpus estimates how reliable each labeler is.
-The resulting soft labels train a logistic classifier, which also sees a span's kind and shape, and
-which decides.
+The resulting soft labels train a logistic classifier per finder, which also sees a span's shape and
+neighbouring words. It learns from every example twice, once with the votes hidden, and so can recognise
+spans on which all labelers abstain.
 
-All work on texts is DataFrame code inside each document's own row. Only counts of vote patterns are
-shuffled and collected: at most one row per finder, set of votes and shape.
+All work on texts is DataFrame code inside each document's own row. Only the counts of vote patterns,
+and the features of a bounded sample of spans, are collected.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablefit.llm.corpus import texts
 from tablefit.llm.label_model import estimate_reliabilities, fit_classifier, log_odds, logistic
-from tablefit.llm.pii_labelers import FINDERS, LABELERS, Finder, digits_of
+from tablefit.llm.pii_labelers import CONTEXT_CHARS, FINDERS, LABELERS, Finder
 from tablefit.llm.scratch import stored
 
 KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
+MAX_EXAMPLES = 2_000
 MIN_PROBABILITY = 0.55
-LONG_SPAN = 12
-N_SHAPES = 2
+# The soft label of a span on which no labeler votes.
+UNVOTED_LABEL = 0.1
+HASHED_FEATURES = 256
 
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,certain:boolean,probability:double>>"
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Each labeler's reliability, the weights of a span's votes and shape, and a bias per finder."""
+    """Each labeler's reliability, and per finder the weights of features, votes and their absence."""
 
     reliabilities: dict[str, float]
-    weights: list[float]
-    biases: list[float]
+    weights: list[list[float]]
 
     @classmethod
-    def fit(cls, candidates: DataFrame) -> "SpanClassifier":
-        """Learn from every span that `propose_spans` found and that a labeler voted on."""
-        spans = candidates.select(F.inline("candidates"))
-        patterns = sorted(spans.groupBy("finder", "features").count().collect())
-        n_votes, n_own = len(LABELERS), len(LABELERS) + N_SHAPES
-        own = np.array([row["features"] for row in patterns], float).reshape(-1, n_own)
-        finders = np.eye(len(FINDERS))[[row["finder"] for row in patterns]]
-        votes = own[:, :n_votes]
-        counts = np.array([row["count"] for row in patterns], float) * votes.any(axis=1)
-        reliabilities = estimate_reliabilities(votes, counts)
-        trust = log_odds(reliabilities)
-        prior = np.concatenate([trust, np.zeros(N_SHAPES + len(FINDERS))])
-        fitted = fit_classifier(np.hstack([own, finders]), logistic(votes @ trust), counts, prior)
-        by_name = dict(zip(LABELERS, reliabilities.tolist()))
-        return cls(by_name, fitted[:n_own].tolist(), fitted[n_own:].tolist())
+    def fit(cls, candidates: DataFrame, max_examples: int = MAX_EXAMPLES) -> "SpanClassifier":
+        """Weigh the labelers on all of `propose_spans`, and train on up to `max_examples` per finder."""
+        spans = candidates.select("doc_id", F.inline("candidates"))
+        patterns = sorted(spans.groupBy("finder", "votes").count().collect())
+        counts = np.array([row["count"] for row in patterns], float)
+        reliabilities = estimate_reliabilities(_votes_of(patterns), counts)
+
+        n_spans = [sum(n for finder, _, n in patterns if finder == i) for i in range(len(FINDERS))]
+        draw = F.pmod(F.xxhash64("doc_id", "start"), F.get(F.lit(n_spans), "finder"))
+        example = F.min(F.struct("votes", "features")).alias("example")
+        # Each of the lowest draws gives one example, however many spans happen to share it.
+        drawn = spans.where(draw < max_examples).groupBy("finder", draw).agg(example)
+        sample = sorted(drawn.select("finder", "example.*").collect())
+        own = ([row for row in sample if row["finder"] == i] for i in range(len(FINDERS)))
+        weights = [_train(examples, log_odds(reliabilities)).tolist() for examples in own]
+        return cls(dict(zip(LABELERS, reliabilities.tolist())), weights)
 
     def decide(self, candidates: DataFrame) -> DataFrame:
         """Replace the column ``candidates`` by the accepted ``spans``, ordered by kind and start."""
+        all_weights = F.from_json(F.lit(json.dumps(self.weights)), "array<array<double>>")
 
         def judged(span: Column) -> Column:
-            terms = (weight * span["features"][i] for i, weight in enumerate(self.weights))
-            score = sum(terms, F.get(F.lit(self.biases), span["finder"]))
-            trusted = F.get(F.lit([finder.certain for finder in FINDERS]), span["finder"])
-            return F.struct(
-                F.get(F.lit([KINDS.index(f.kind) for f in FINDERS]), span["finder"]).alias("kind"),
+            finder, votes = span["finder"], span["votes"]
+            weights = all_weights[finder]
+            evidence = F.array_append(votes, F.forall(votes, lambda vote: vote == 0).cast("int"))
+            terms = F.concat(
+                F.transform(span["features"], lambda feature: weights[feature]),
+                F.transform(evidence, lambda value, i: value * weights[HASHED_FEATURES + i]),
+            )
+            probability = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
+            certain = F.lit([option.certain for option in FINDERS])[finder]
+            described = F.struct(
+                F.lit([KINDS.index(option.kind) for option in FINDERS])[finder].alias("kind"),
                 span["start"].alias("start"),
                 span["end"].alias("end"),
-                (trusted & (span["features"][0] == 1)).alias("certain"),
-                (1 / (1 + F.exp(-score))).alias("probability"),
+                certain.alias("certain"),
+                F.when(certain, 1.0).otherwise(probability).alias("probability"),
             )
-
-        def backed(span: Column) -> Column:
-            return F.array_contains(F.slice(span["features"], 1, len(LABELERS)), 1)
+            accepted = F.when(certain, votes[0] == 1).otherwise(probability >= MIN_PROBABILITY)
+            return F.when(accepted, described)
 
         def named(span: Column) -> Column:
-            return span.withField("kind", F.get(F.lit(list(KINDS)), span["kind"]))
+            return span.withField("kind", F.lit(list(KINDS))[span["kind"]])
 
-        spans = F.transform(F.filter("candidates", backed), judged)
-        spans = F.filter(spans, lambda s: s["certain"] | (s["probability"] >= MIN_PROBABILITY))
-        spans = F.transform(_let(F.array_sort(spans), _without_echoes), named).cast(_SPANS)
+        spans = F.array_sort(F.array_compact(F.transform("candidates", judged)))
+        spans = F.transform(_let(spans, _without_echoes), named).cast(_SPANS)
         return candidates.withColumn("spans", spans).drop("candidates")
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and its ``candidates``: each one's finder, place, votes and shape."""
+    """``doc_id``, ``text`` and its ``candidates``: each one's finder, place, votes and features."""
     found = (_candidates(number, finder) for number, finder in enumerate(FINDERS))
     return texts(docs).withColumn("candidates", F.flatten(F.array_compact(F.array(*found))))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Per row, ``doc_id`` and its ``spans``: ``kind``, ``start``, ``end``, ``certain``, ``probability``.
 
     Places count code points from 0, and ends are exclusive. Well-formed e-mail and IP addresses, card
-    numbers and international phone numbers are `certain` and always reported. The classifier adds
-    others, if at least one labeler backs them. An empty text has no spans, and a repeated row gets
-    the same spans again.
+    numbers and international phone numbers are `certain` and always reported. The classifier, trained on
+    at most `max_examples` spans per finder, judges all spans of the other finders. A null or empty text
+    has no spans, and a repeated row gets the same spans again.
     """
     candidates = stored(propose_spans(docs).drop("text"), "candidate-spans")
-    return SpanClassifier.fit(candidates).decide(candidates)
+    return SpanClassifier.fit(candidates, max_examples).decide(candidates)
+
+
+def _votes_of(rows: list[Row]) -> np.ndarray:
+    return np.array([row["votes"] for row in rows], float).reshape(-1, len(LABELERS))
+
+
+def _train(examples: list[Row], trust: np.ndarray) -> np.ndarray:
+    """One finder's weights. Without examples they give the labelers' weighted vote."""
+    votes, features = _votes_of(examples), np.zeros((len(examples), HASHED_FEATURES))
+    for row, example in zip(features, examples):
+        np.add.at(row, example["features"], 1)
+
+    def inputs(shown: np.ndarray) -> np.ndarray:
+        return np.column_stack([features, shown, ~shown.any(axis=1)])
+
+    prior = np.concatenate([np.zeros(HASHED_FEATURES), trust, [log_odds(UNVOTED_LABEL)]])
+    labels = np.tile(logistic(inputs(votes) @ prior), 2)
+    return fit_classifier(np.vstack([inputs(votes), inputs(0 * votes)]), labels, prior)
 
 
 def _let(value: Column, body) -> Column:
@@ -119,14 +146,13 @@ def _candidates(number: int, finder: Finder) -> Column:
 
     def describe(found: Column, gaps: Column) -> Column:
         def candidate(end: Column, i: Column) -> Column:
-            length = F.length(found[i])
-            shape = [length >= LONG_SPAN, 2 * F.length(digits_of(found[i])) > length]
-            votes = finder.votes(found[i], gaps[i], gaps[i + 1])
+            around = found[i], gaps[i], gaps[i + 1]
             return F.struct(
                 F.lit(number).alias("finder"),
-                (end - length).alias("start"),
+                (end - F.length(found[i])).alias("start"),
                 end.alias("end"),
-                F.array(*votes, *(flag.cast("int") for flag in shape)).alias("features"),
+                F.array(*finder.votes(*around)).alias("votes"),
+                F.array(*_features(*around)).alias("features"),
             )
 
         strides = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
@@ -140,6 +166,19 @@ def _candidates(number: int, finder: Finder) -> Column:
     return F.when(F.col("text").rlike(finder.needs), _let(matches, located))
 
 
+def _features(found: Column, before: Column, after: Column) -> list[Column]:
+    """Hashes of a constant, the span's shape and rough length, and the words on both sides.
+
+    Its own letters are left out, or the classifier would merely learn the gazetteers by heart.
+    """
+    shape = F.regexp_replace(F.regexp_replace(found, r"\p{L}+", "a"), "[0-9]+", "9")
+    last_word = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"(\p{L}++)\P{L}*+\z", 1)
+    next_word = F.regexp_extract(F.left(after, F.lit(CONTEXT_CHARS)), r"\p{L}+", 0)
+    values = F.lit(1), shape, F.floor(F.log2(F.length(found))), F.lower(last_word), next_word
+    hashes = (F.xxhash64(F.lit(place), value) for place, value in enumerate(values))
+    return [F.pmod(hashed, F.lit(HASHED_FEATURES)).cast("int") for hashed in hashes]
+
+
 def _without_echoes(spans: Column) -> Column:
     """Drop an added span that only overlaps its predecessor of the same kind, as part of a number."""
 

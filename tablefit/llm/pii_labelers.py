@@ -41,7 +41,7 @@ class Finder:
     """Where candidates of one `kind` come from, and what each labeler looks for in them.
 
     `well_formed` is true or false where the format decides, and null where it says nothing. If the
-    finder is `certain`, a well-formed match is personal data whatever the classifier makes of it.
+    finder is `certain`, that check is final, whatever the classifier makes of the match.
     `needs` is a cheap pattern that every text with a match contains.
     """
 
@@ -69,7 +69,7 @@ class Finder:
         ]
 
 
-def digits_of(found: Column) -> Column:
+def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]+", "")
 
 
@@ -86,7 +86,7 @@ def _is_card(found: Column) -> Column:
         value = digit.try_cast("int") * (1 + place % 2)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    digits = digits_of(found)
+    digits = _digits(found)
     total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b)
     return F.length(digits).between(16, 19) & (total % 10 == 0)
 
@@ -142,7 +142,7 @@ FINDERS = (
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         needs="[+]",
-        well_formed=lambda found: F.length(digits_of(found)).between(8, 15),
+        well_formed=lambda found: F.length(_digits(found)).between(8, 15),
         gazetteer=r"^\+(?:1|3[1-49]|4[1349]|5[25]|61|8[16]|91)",
         cues=_PHONE_CUES,
         certain=True,

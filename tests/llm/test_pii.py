@@ -7,6 +7,7 @@ import pytest
 
 from tablefit.llm.label_model import estimate_reliabilities, fit_classifier, logistic
 from tablefit.llm.pii import find_personal_data
+from tablefit.llm.pii_labelers import GIVEN_NAMES
 from tablefit.llm.queries import personal_data
 from tests.llm.samples import ODD_TEXTS, data_folder, documents, prose, stored_rows
 from tests.support import assert_same_rows
@@ -95,6 +96,20 @@ def test_the_classifier_adds_personal_spans_and_leaves_others(spark):
     assert [[(s.kind, texts[key][s.start : s.end]) for s in spans] for key, spans in found] == expected
 
 
+def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
+    draw = random.Random(13)
+
+    def mention(cue, first_word=None):
+        pair = f"{first_word or prose(draw, 1).title() + 'ina'} {prose(draw, 1).title()}"
+        return f"{prose(draw, 3)} {cue} {pair} {prose(draw, 3)}"
+
+    texts = [mention("patient") for _ in range(10)] + [mention("near") for _ in range(400)]
+    texts += [mention("patient", draw.choice(GIVEN_NAMES.split("|"))) for _ in range(400)]
+    found = sorted(find_personal_data(documents(spark, enumerate(texts)), max_examples=600).collect())
+    flagged = np.array([len(row.spans) for row in found])
+    assert flagged[:10].mean() >= 0.8 and flagged[10:410].mean() <= 0.01 and flagged[410:].all()
+
+
 def test_very_long_runs_and_very_many_spans_are_handled(spark):
     runs = ["1", "1 ", "1.", "a", "a@", "+1", "+1 ", "Ab ", "a dot ", "a-"]
     texts = [f"a@b{'.c' * 50_000}", "a@b.c " * 20_000, *(f"@ 7 {run * 50_000}" for run in runs)]
@@ -111,7 +126,7 @@ def test_reliabilities_are_recovered_from_votes_alone():
 
 
 def test_the_classifier_fits_soft_labels():
-    features, weights = np.random.default_rng(7).normal(size=(50, 3)), np.array([2.0, -1.0, 0.0])
+    features, weights = np.random.default_rng(7).normal(size=(1_000_000, 3)), np.array([2.0, -1.0, 0.0])
     for prior in np.zeros(3), np.array([-6.0, 6.0, 6.0]):
-        fitted = fit_classifier(features, logistic(features @ weights), np.full(50, 1e6), prior)
+        fitted = fit_classifier(features, logistic(features @ weights), prior)
         assert fitted == pytest.approx(weights, abs=1e-3)
