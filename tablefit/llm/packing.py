@@ -100,9 +100,8 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 def curve_keys(ids: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
     """The Hilbert key of each document's randomly projected unit vector of hashed token counts."""
-    features = (ids.astype(np.uint64) * MIXER >> 64 - FEATURE_BITS).astype(np.int64)
-    cells = run_numbers(lengths) << FEATURE_BITS | features
-    counts = np.bincount(cells, minlength=len(lengths) << FEATURE_BITS).reshape(len(lengths), -1)
+    features = np.split(ids * np.uint32(MIXER >> 32) >> 32 - FEATURE_BITS, np.cumsum(lengths)[:-1])
+    counts = np.array([np.bincount(own, minlength=1 << FEATURE_BITS) for own in features])
     directions = np.random.default_rng(seed).standard_normal((1 << FEATURE_BITS, DIMENSIONS))
     projected = np.einsum("df,fk->dk", np.sqrt(counts), directions) / np.sqrt(lengths)[:, None]
     grid = (np.tanh(projected) + 1) / 2 * ((1 << BITS_PER_DIMENSION) - 1)

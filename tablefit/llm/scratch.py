@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablefit.sources.workspace import scratch_path, temporary_scratch
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, Python workers get small batches, and its shuffle files go when it is done.
+WRITE_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 # Small row groups, measured often, bound the memory of writers and readers when rows hold megabytes.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -18,14 +22,16 @@ PARQUET_OPTIONS = {
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write a new Parquet table, and let Spark free the shuffle files that led to it."""
+    """Write a new Parquet table under `WRITE_SETTINGS`, and restore the session's own afterwards."""
     settings = rows.sparkSession.conf
-    previous = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
+    previous = {name: settings.get(name) for name in WRITE_SETTINGS}
     try:
+        for name, value in WRITE_SETTINGS.items():
+            settings.set(name, value)
         rows.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by or None)
     finally:
-        settings.set(RELEASE_SHUFFLES, previous)
+        for name, value in previous.items():
+            settings.set(name, value)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

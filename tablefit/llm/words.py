@@ -35,6 +35,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = run_bounds(sizes[:-1] * n_blocks // max(sizes[-1], 1))
         for start, length in zip(bounds, np.diff(bounds)):
             yield batch.slice(start, length)
+    # The worker outlives its task, and would hold on to this memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablefit.llm import spreading, words
 from tablefit.llm.arrays import bounds_of, pack_small, unpack_small
 from tablefit.llm.components import component_roots
-from tablefit.llm.scratch import RELEASE_SHUFFLES, stored
+from tablefit.llm.scratch import WRITE_SETTINGS, stored
 from tablefit.sources.tables import from_records
 from tablefit.sources.workspace import shared_folder
 from tests.llm.samples import words_of
@@ -54,10 +54,10 @@ def test_the_number_of_hot_keys_is_bounded(spark, monkeypatch):
 
 
 def test_stored_tables_lie_in_the_shared_folder_and_leave_the_settings_alone(spark):
-    before = spark.conf.get(RELEASE_SHUFFLES)
+    before = list(map(spark.conf.get, WRITE_SETTINGS))
     files = stored(spark.range(3), "numbers").inputFiles()
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
-    assert spark.conf.get(RELEASE_SHUFFLES) == before
+    assert list(map(spark.conf.get, WRITE_SETTINGS)) == before
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
