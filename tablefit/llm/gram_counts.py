@@ -3,7 +3,8 @@
 This is a grouped sum joined back to its input, arranged for a table with a hundred times more
 n-grams than documents. Documents are stored in blocks. Each block sums its own n-grams, so that even
 the most frequent one leaves it only once, and sends them to buckets by fingerprint. A bucket adds
-them up and answers each block with the totals alone, in the order in which it was asked.
+them up and answers each block with the totals alone, in the order in which it was asked. In a large
+corpus a bucket knows only its region's sums, and asks the next tier for the totals in the same way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,17 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablefit.llm.arrays import (
-    bounds_of,
-    bucket_of,
-    pack,
-    pack_small,
-    run_bounds,
-    unpack,
-    unpack_small,
-)
+from tablefit.llm.arrays import bounds_of, pack, pack_small, run_bounds, unpack, unpack_small
 from tablefit.llm.corpus import texts
 from tablefit.llm.scratch import stored
+from tablefit.llm.tiers import Tier, plan_tiers
 from tablefit.llm.words import encode_words, hash_texts, text_blocks
 
 BUCKET_GRAMS = 500_000
@@ -36,8 +30,8 @@ _BLOCK = (
     "doc_ids binary, counted binary, lengths binary, codes binary, vocabulary binary,"
     " n_items long, counted_docs long, counted_words long"
 )
-_QUESTION = "block long, bucket long, grams binary, counts binary"
-_ANSWER = "block long, bucket long, totals binary, n_distinct long"
+_QUESTION = "asker long, bucket long, grams binary, counts binary"
+_ANSWER = "asker long, bucket long, totals binary, n_distinct long"
 
 
 class Block(NamedTuple):
@@ -71,24 +65,14 @@ class BlockedCorpus:
 
     def totals(self, tally: Tally) -> DataFrame:
         """Add up over all blocks what `tally` returns: distinct sorted fingerprints and counts."""
-        n_buckets = self.n_buckets
+        tiers = plan_tiers(self.n_buckets)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-                grams, counts = tally(_decode(row))
-                buckets = bucket_of(grams, n_buckets)
-                bounds = run_bounds(buckets)
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(bounds) - 1, row["block"][0].as_py()),
-                        "bucket": buckets[bounds[:-1]],
-                        "grams": pack(grams, bounds),
-                        "counts": pack_small(counts, bounds),
-                    }
-                )
-
-        questions = self.blocks.mapInArrow(ask, _QUESTION)
-        return stored(questions.groupBy("bucket").applyInArrow(_answer, _ANSWER), "gram-totals")
+                block = row["block"][0].as_py()
+                yield _ask(tiers[0], block, tiers[0].draw_region(block), *tally(_decode(row)))
+
+        return _answers(self.blocks.mapInArrow(ask, _QUESTION), tiers)
 
     def map_with(
         self,
@@ -105,14 +89,13 @@ class BlockedCorpus:
             return function(_decode(row), found)
 
         labelled = (table.withColumn("tally", F.lit(i)) for i, table in enumerate(totals))
-        answers = reduce(DataFrame.unionByName, labelled).groupBy("block")
+        answers = reduce(DataFrame.unionByName, labelled).groupBy("asker")
         return self.blocks.groupBy("block").cogroup(answers).applyInArrow(apply, schema)
 
 
 def count_distinct(totals: DataFrame) -> int:
     """How many different fingerprints have a total above zero."""
-    buckets = totals.groupBy("bucket").agg(F.max("n_distinct").alias("n"))
-    return buckets.agg(F.sum("n")).first()[0] or 0
+    return totals.agg(F.sum("n_distinct")).first()[0] or 0
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +125,62 @@ def _decode(row: pa.Table | pa.RecordBatch) -> Block:
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _answers(questions: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    """The totals over the whole corpus, for questions put to the first of `tiers`."""
+    if len(tiers) == 1:
+        return stored(questions.groupBy("bucket").applyInArrow(_answer, _ANSWER), "gram-totals")
+    buckets = stored(questions, "gram-questions").groupBy("bucket")
+    passed_on = buckets.applyInArrow(lambda asked: _pass_on(*tiers[:2], asked), _QUESTION)
+    answered = _answers(passed_on, tiers[1:]).groupBy("asker")
+    return stored(buckets.cogroup(answered).applyInArrow(_relay, _ANSWER), "gram-totals")
+
+
+def _ask(tier: Tier, asker: int, region: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    buckets = tier.buckets(region, grams)
+    bounds = run_bounds(buckets)
+    return pa.record_batch(
+        {
+            "asker": np.full(len(bounds) - 1, asker),
+            "bucket": buckets[bounds[:-1]],
+            "grams": pack(grams, bounds),
+            "counts": pack_small(counts, bounds),
+        }
+    )
+
+
+def _add_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bucket's distinct fingerprints, their sums, and which of them each asked one is."""
     distinct, which = np.unique(unpack(questions["grams"], np.uint64), return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, which, unpack_small(questions["counts"]))
-    bounds = bounds_of(pc.binary_length(questions["grams"]).to_numpy() // distinct.itemsize)
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, which, unpack_small(questions["counts"]))
+    return distinct, sums, which
+
+
+def _pass_on(tier: Tier, above: Tier, questions: pa.Table) -> pa.Table:
+    bucket = questions["bucket"][0].as_py()
+    distinct, sums, _ = _add_up(questions)
+    return pa.table(_ask(above, bucket, tier.region_of(bucket), distinct, sums))
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    _, totals, which = _add_up(questions)
+    return _replies(questions, totals[which], np.count_nonzero(totals))
+
+
+def _relay(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    _, which = np.unique(unpack(questions["grams"], np.uint64), return_inverse=True)
+    totals = unpack_small(answers.sort_by("bucket")["totals"])
+    return _replies(questions, totals[which], pc.sum(answers["n_distinct"]).as_py())
+
+
+def _replies(questions: pa.Table, totals: np.ndarray, n_distinct: int) -> pa.Table:
+    """One row per question. Only the first carries `n_distinct`, so that the column can be summed."""
+    bounds = bounds_of(pc.binary_length(questions["grams"]).to_numpy() // np.uint64().itemsize)
     return pa.table(
         {
-            "block": questions["block"],
+            "asker": questions["asker"],
             "bucket": questions["bucket"],
-            "totals": pack_small(totals[which], bounds),
-            "n_distinct": np.full(len(questions), np.count_nonzero(totals)),
+            "totals": pack_small(totals, bounds),
+            "n_distinct": np.where(np.arange(len(questions)) == 0, n_distinct, 0),
         }
     )

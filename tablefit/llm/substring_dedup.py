@@ -11,20 +11,20 @@ the automaton matches their text. Two different windows with the same 64-bit fin
 leave a repeat in place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.llm.arrays import (
     as_lists,
     bounds_of,
-    bucket_of,
     pack,
     pack_small,
     ranges,
@@ -35,7 +35,8 @@ from tablefit.llm.arrays import (
     unpack_small,
 )
 from tablefit.llm.corpus import texts
-from tablefit.llm.scratch import stored
+from tablefit.llm.scratch import stored, stored_result
+from tablefit.llm.tiers import Tier, plan_tiers
 from tablefit.llm.words import covered, encode_words, split_words, text_blocks, windows
 
 SHARD_BYTES = 2 << 20
@@ -49,6 +50,36 @@ _PASSAGES = "shard long, origin long, passage string"
 _CLEANED = "doc_id long, n_words long, n_removed long, text string"
 
 
+class _Sightings(NamedTuple):
+    """Windows by fingerprint, each with its document and the place of its first word there."""
+
+    fingerprints: np.ndarray
+    doc_ids: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def received(cls, rows: pa.Table) -> "_Sightings":
+        """What a bucket was sent, sorted by fingerprint."""
+        fingerprints = unpack(rows["fingerprints"], np.uint64)
+        seen = cls(fingerprints, unpack_small(rows["doc_ids"]), unpack_small(rows["places"]))
+        return seen.take(np.argsort(fingerprints))
+
+    def take(self, chosen: np.ndarray) -> "_Sightings":
+        return _Sightings(*(values[chosen] for values in self))
+
+    def sent_to(self, buckets: np.ndarray) -> pa.RecordBatch:
+        """One row per run of equal `buckets`."""
+        bounds = run_bounds(buckets)
+        return pa.record_batch(
+            {
+                "bucket": buckets[bounds[:-1]],
+                "fingerprints": pack(self.fingerprints, bounds),
+                "doc_ids": pack_small(self.doc_ids, bounds),
+                "places": pack_small(self.places, bounds),
+            }
+        )
+
+
 def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, and the other words joined by spaces: ``text``.
 
@@ -62,9 +93,16 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     n_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     n_shards = n_bytes // shard_bytes + 1
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).alias("shard")
+    recurring = partial(_recurring_passages, rows, window, shard, plan_tiers(n_shards))
+    passages = stored_result(docs.sparkSession, recurring, "passages")
+    shards = rows.select("*", shard).groupBy("shard").cogroup(passages.groupBy("shard"))
+    return shards.applyInArrow(_scan_shard, _CLEANED)
+
 
-    sightings = rows.mapInArrow(partial(_sight, window, n_shards), _SIGHTINGS)
-    pointers = stored(sightings.groupBy("bucket").applyInArrow(_point, _POINTERS), "pointers")
+def _recurring_passages(rows: DataFrame, window: int, shard: Column, tiers: Sequence[Tier]) -> DataFrame:
+    """Per ``shard``, each ``passage`` that one of its documents shares with an earlier ``origin``."""
+    sightings = rows.mapInArrow(partial(_sight, window, tiers[0]), _SIGHTINGS)
+    pointers = stored(_pointers(sightings, tiers), "pointers")
     in_order = pointers.repartition("doc_id").sortWithinPartitions(*pointers.columns)
     orders = in_order.mapInArrow(partial(_merge, window), _ORDERS)
     orders = orders.select("origin", shard, "start", "end").distinct()
@@ -73,13 +111,19 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
     fetches = fetches.agg(F.collect_list(F.struct("shard", "start", "end")).alias("orders"))
     origins = rows.withColumnRenamed("doc_id", "origin")
     fetched = origins.join(fetches.select("origin", "orders"), "origin")
-    passages = stored(fetched.mapInArrow(_cut_passages, _PASSAGES), "passages")
+    return fetched.mapInArrow(_cut_passages, _PASSAGES)
 
-    shards = rows.select("*", shard).groupBy("shard").cogroup(passages.groupBy("shard"))
-    return shards.applyInArrow(_scan_shard, _CLEANED)
+
+def _pointers(sightings: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    """Any earlier document will do as an origin, so only a region's earliest goes to the next tier."""
+    if len(tiers) == 1:
+        return sightings.groupBy("bucket").applyInArrow(_point, _POINTERS)
+    buckets = stored(sightings, "sightings").groupBy("bucket")
+    passed_on = buckets.applyInArrow(lambda seen: _pass_on(*tiers[:2], seen), _SIGHTINGS)
+    return buckets.applyInArrow(_point, _POINTERS).unionByName(_pointers(passed_on, tiers[1:]))
 
 
-def _sight(window: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sight(window: int, tier: Tier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each window to a bucket where it meets its origin, if it has one.
 
     Only a block's earliest document takes a window to the fingerprint's own bucket. The block's other
@@ -96,19 +140,11 @@ def _sight(window: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> It
         later = doc_ids > doc_ids[earliest]
         copies = np.flatnonzero(np.bincount(earliest[later]))
         sent = np.concatenate([np.arange(len(later)), copies])
-        salt = np.concatenate([later, np.ones(len(copies), bool)]) * (doc_ids[0] % n_buckets)
-        buckets = (bucket_of(fingerprints[sent], n_buckets) + salt) % n_buckets
+        salt = np.concatenate([later, np.ones(len(copies), bool)]) * (doc_ids[0] % tier.n_ranges)
+        buckets = tier.buckets(tier.draw_region(doc_ids[0]), fingerprints[sent], salt)
         # Within a bucket the sightings stay in document order, where their ids compress well.
         buckets, turn = np.divmod(np.sort(buckets * len(sent) + np.arange(len(sent))), len(sent))
-        sent, bounds = sent[turn], run_bounds(buckets)
-        yield pa.record_batch(
-            {
-                "bucket": buckets[bounds[:-1]],
-                "fingerprints": pack(fingerprints[sent], bounds),
-                "doc_ids": pack_small(doc_ids[sent], bounds),
-                "places": pack_small(places[sent], bounds),
-            }
-        )
+        yield _Sightings(fingerprints, doc_ids, places).take(sent[turn]).sent_to(buckets)
 
 
 def _earliest(fingerprints: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -119,12 +155,19 @@ def _earliest(fingerprints: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return firsts[run_bounds(runs[firsts])[:-1]][runs]
 
 
+def _pass_on(tier: Tier, above: Tier, sightings: pa.Table) -> pa.Table:
+    """Send on what found no origin in its region. Salted sightings stay, being copies of others."""
+    bucket, seen = sightings["bucket"][0].as_py(), _Sightings.received(sightings)
+    region = tier.region_of(bucket)
+    first = seen.doc_ids == seen.doc_ids[_earliest(seen.fingerprints, seen.doc_ids)]
+    seen = seen.take(first & (tier.buckets(region, seen.fingerprints) == bucket))
+    return pa.table(seen.sent_to(above.buckets(region, seen.fingerprints)))
+
+
 def _point(sightings: pa.Table) -> pa.Table:
     """Point each window at its ``start`` in the earliest document, unless it is in that document."""
-    fingerprints = unpack(sightings["fingerprints"], np.uint64)
-    order = np.argsort(fingerprints)
-    doc_ids, places = (unpack_small(sightings[name])[order] for name in ("doc_ids", "places"))
-    earliest = _earliest(fingerprints[order], doc_ids)
+    fingerprints, doc_ids, places = _Sightings.received(sightings)
+    earliest = _earliest(fingerprints, doc_ids)
     later = np.flatnonzero(doc_ids > doc_ids[earliest])
     origin = earliest[later]
     return pa.table(

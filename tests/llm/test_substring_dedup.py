@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tablefit.llm import substring_dedup
+from tablefit.llm import substring_dedup, tiers
 from tablefit.llm.queries import repeated_passages
 from tablefit.llm.substring_dedup import remove_repeats
 from tablefit.llm.words import windows
@@ -38,6 +38,14 @@ def test_overlapping_repeats_across_many_shards(spark, width):
     assert sorted(found) == sorted(plain_removal(rows, width))
 
 
+@pytest.mark.parametrize("fan_in", [3, 12])
+def test_origins_are_found_across_regions(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(tiers, "FAN_IN", fan_in)
+    rows = odd_corpus()
+    found = remove_repeats(documents(spark, rows).repartition(20), shard_bytes=10_000).collect()
+    assert sorted(found) == sorted(plain_removal(rows, 13))
+
+
 def test_colliding_fingerprints_never_remove_a_word_wrongly(spark, monkeypatch):
     def weak(words, width):
         fingerprints, counts = windows(words, width)
