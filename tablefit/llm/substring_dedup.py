@@ -42,6 +42,8 @@ from tablefit.llm.words import covered, encode_words, split_words, text_blocks,
 SHARD_BYTES = 2 << 20
 # An origin's text is fetched once for this many shards, which bounds the orders that one row lists.
 SHARDS_PER_FETCH = 256
+# Where a refrain is taken to lie. It is next to no real place, so its pointer merges with none.
+NOWHERE = -(2**62)
 
 _SIGHTINGS = "bucket long, fingerprints binary, doc_ids binary, places binary"
 _POINTERS = "doc_id long, origin long, shift long, start long"
@@ -51,7 +53,11 @@ _CLEANED = "doc_id long, n_words long, n_removed long, text string"
 
 
 class _Sightings(NamedTuple):
-    """Windows by fingerprint, each with its document and the place of its first word there."""
+    """Windows by fingerprint, each with its document and the place of its first word there.
+
+    A refrain is a window that fills much of one document. It is sighted once, with its place
+    complemented, and becomes a passage of its own, whose every occurrence the automaton then finds.
+    """
 
     fingerprints: np.ndarray
     doc_ids: np.ndarray
@@ -139,8 +145,11 @@ def _sight(window: int, tier: Tier, batches: Iterator[pa.RecordBatch]) -> Iterat
         earliest[order] = order[_earliest(fingerprints[order], doc_ids[order])]
         later = doc_ids > doc_ids[earliest]
         copies = np.flatnonzero(np.bincount(earliest[later]))
-        sent = np.concatenate([np.arange(len(later)), copies])
-        salt = np.concatenate([later, np.ones(len(copies), bool)]) * (doc_ids[0] % tier.n_ranges)
+        refrain = ~later & (np.bincount(earliest[~later]) > window)[earliest]
+        places[refrain] = ~places[refrain]
+        needed = np.flatnonzero(~refrain | (earliest == np.arange(len(earliest))))
+        sent = np.concatenate([needed, copies])
+        salt = np.concatenate([later[needed], np.ones(len(copies), bool)]) * (doc_ids[0] % tier.n_ranges)
         buckets = tier.buckets(tier.draw_region(doc_ids[0]), fingerprints[sent], salt)
         # Within a bucket the sightings stay in document order, where their ids compress well.
         buckets, turn = np.divmod(np.sort(buckets * len(sent) + np.arange(len(sent))), len(sent))
@@ -170,14 +179,9 @@ def _point(sightings: pa.Table) -> pa.Table:
     earliest = _earliest(fingerprints, doc_ids)
     later = np.flatnonzero(doc_ids > doc_ids[earliest])
     origin = earliest[later]
-    return pa.table(
-        {
-            "doc_id": doc_ids[later],
-            "origin": doc_ids[origin],
-            "shift": places[later] - places[origin],
-            "start": places[origin],
-        }
-    )
+    start = np.maximum(places[origin], ~places[origin])
+    shift = np.where(places[later] < 0, NOWHERE, places[later]) - start
+    return pa.table({"doc_id": doc_ids[later], "origin": doc_ids[origin], "shift": shift, "start": start})
 
 
 def _merge(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,15 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablefit.llm import substring_dedup, tiers
+from tablefit.llm.arrays import unpack
 from tablefit.llm.queries import repeated_passages
 from tablefit.llm.substring_dedup import remove_repeats
 from tablefit.llm.words import windows
-from tests.llm.samples import documents, odd_corpus, stored_rows, words_of
+from tests.llm.samples import documents, odd_corpus, prose, stored_rows, words_of
 
 
 def plain_removal(rows, width):
@@ -55,3 +57,23 @@ def test_colliding_fingerprints_never_remove_a_word_wrongly(spark, monkeypatch):
     rows = odd_corpus()
     found = sorted(remove_repeats(documents(spark, rows)).collect())
     assert all(row.n_removed <= plain[2] for row, plain in zip(found, plain_removal(rows, 13)))
+
+
+def test_a_refrain_is_sent_once_however_often_a_text_repeats_it():
+    rows = pa.record_batch({"doc_id": [1], "text": ["tick tock " * 50_000]})
+    (sent,) = substring_dedup._sight(13, tiers.Tier(1, 1), [rows])
+    assert len(unpack(sent["fingerprints"], np.uint64)) == 2
+
+
+def test_every_occurrence_of_a_refrain_goes_whatever_surrounds_it(spark, monkeypatch):
+    monkeypatch.setattr(tiers, "FAN_IN", 5)
+    draw = random.Random(2)
+    refrains = [prose(draw, draw.randint(3, 6)) for _ in range(6)]
+
+    def song():
+        refrain = draw.choice(refrains)
+        return " ".join(f"{prose(draw, draw.randint(0, 2))} {refrain}" for _ in range(draw.randint(1, 9)))
+
+    rows = [(draw.randrange(70), song()) for _ in range(80)]
+    found = remove_repeats(documents(spark, rows).repartition(20), 3, shard_bytes=500).collect()
+    assert sorted(found) == sorted(plain_removal(rows, 3))
