@@ -12,15 +12,17 @@ that follow it in a file.
 import gzip
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.llm.arrays import run_bounds, unpack
 from tablefit.llm.corpus import web_pages
 from tablefit.llm.scratch import stored, write_table
 from tablefit.llm.spreading import hot_keys, lane
@@ -30,7 +32,7 @@ MIN_REVISIT_BYTES = 100
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 UNKNOWN_URI = "about:blank"
 RECORDS_PER_FILE = 10_000
-RECORDS_PER_BATCH = 256
+BATCH_BYTES = 4 << 20
 
 # Fixed parts of the WARC 1.1 format (ISO 28500).
 LINE_END = "\r\n"
@@ -155,17 +157,52 @@ def write_warc_files(records: DataFrame, path: str, per_file: int = RECORDS_PER_
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files. A task holds one file at a time in memory."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (cell.as_py() for batch in batches for cell in batch["content"]):
-            stream = io.BytesIO(content)
-            stream = gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream
-            for records in batched(_scan(stream), RECORDS_PER_BATCH):
+    """The records of plain or gzipped WARC files.
+
+    Files named ``*.gz`` may have any size: Spark never splits them, so their lines stream through one
+    task in order. Any other file is held whole by its task, since a split could begin inside a record.
+    """
+    streams = F.col("_metadata.file_name").endswith(".gz")
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    line = F.concat(F.lit(b"\n"), F.col("value").cast("binary")).alias("content")
+    lines = spark.read.text(path, lineSep="\n").where(streams).select(file, line)
+    whole = spark.read.format("binaryFile").load(path).where(~streams).select(file, "content")
+    return lines.unionByName(whole).mapInArrow(_read_records, "record binary")
+
+
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes, read as one stream."""
+
+    def __init__(self, pieces: Iterable[memoryview]) -> None:
+        self._pieces, self._rest = filter(len, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or next(self._pieces, self._rest)
+        size = min(len(buffer), len(piece))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
+
+
+def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the ``content`` of each ``file``, which comes in consecutive rows, into records."""
+    pieces = (
+        (batch["file"][start].as_py(), unpack(batch["content"][start:end], "u1").data)
+        for batch in batches
+        for start, end in pairwise(run_bounds(batch["file"].to_numpy()))
+    )
+    records, size = [], 0
+    for _, own in groupby(pieces, itemgetter(0)):
+        stream = io.BufferedReader(_Concatenation(map(itemgetter(1), own)))
+        for record in _scan(gzip.open(stream) if stream.peek().startswith(b"\x1f\x8b") else stream):
+            records.append(record)
+            size += len(record)
+            if size >= BATCH_BYTES:
                 yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(read, "record binary")
+                records, size = [], 0
+    yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
 
 def _scan(stream: BinaryIO) -> Iterator[bytes]:

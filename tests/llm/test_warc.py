@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -73,3 +74,27 @@ def test_an_altered_payload_or_a_cut_file_fails_the_read(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"response", b"whole block")[:-3])
     with pytest.raises(Exception, match="ends inside a record"):
         read_warc_files(spark, f"{tmp_path}/cut.warc").collect()
+
+
+def test_files_that_span_many_batches_and_splits_are_read_byte_for_byte(spark, tmp_path):
+    draw = random.Random(3)
+    # Made up for the test: blocks of line ends, bytes that are no text, and starts of records.
+    parts = [b"\n", b"\r", b"\r\n\r\n", b"\xff\x00", b"\xef\xbb\xbf", b"WARC/1.0\r\n"]
+    blocks = [b"".join(draw.choices(parts, k=draw.randint(0, 200))) for _ in range(199)]
+    records = [record(b"resource", block, b"text/plain") for block in [b"x" * 5_000_000, *blocks]]
+    files = [b"".join(one + b"\r\n\r\n" for one in records[i::5]) for i in range(5)]
+    (tmp_path / "plain.warc").write_bytes(files.pop())
+    for name, content in zip(["a.warc.gz", "b.warc.gz", "c.warc.gz", "packed", "empty.gz"], [*files, b""]):
+        (tmp_path / name).write_bytes(gzip.compress(content))
+    for setting, value in ("minPartitionNum", "1"), ("maxPartitionBytes", "2000"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+        session.conf.set(f"spark.sql.files.{setting}", value)
+        found = read_warc_files(session, str(tmp_path)).collect()
+        assert sorted(row.record for row in found) == sorted(records)
+
+
+def test_a_packed_file_that_lacks_its_last_byte_of_payload_fails_the_read(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record(b"response", b"whole block\n")[:-1]))
+    with pytest.raises(Exception, match="ends inside a record"):
+        read_warc_files(spark, str(tmp_path)).collect()
