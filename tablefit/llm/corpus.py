@@ -1,5 +1,7 @@
 """The input columns that all corpus operators start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` applied to `value`, which is computed once however often `body` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and `others`, for every row that has an id."""
     doc_id = F.col("doc_id").cast("bigint")

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablefit.llm.corpus import texts
+from tablefit.llm.corpus import let, texts
 from tablefit.llm.label_model import estimate_reliabilities, fit_classifier, log_odds, logistic
 from tablefit.llm.pii_labelers import CONTEXT_CHARS, FINDERS, LABELERS, Finder
 from tablefit.llm.scratch import stored
@@ -85,7 +85,7 @@ class SpanClassifier:
             return span.withField("kind", F.lit(list(KINDS))[span["kind"]])
 
         spans = F.array_sort(F.array_compact(F.transform("candidates", judged)))
-        spans = F.transform(_let(spans, _without_echoes), named).cast(_SPANS)
+        spans = F.transform(let(spans, _without_echoes), named).cast(_SPANS)
         return candidates.withColumn("spans", spans).drop("candidates")
 
 
@@ -125,11 +125,6 @@ def _train(examples: list[Row], trust: np.ndarray) -> np.ndarray:
     return fit_classifier(np.vstack([inputs(votes), inputs(0 * votes)]), labels, prior)
 
 
-def _let(value: Column, body) -> Column:
-    """`body` applied to `value`, which is computed once however often `body` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _running_sums(values: Column) -> Column:
     """The cumulative sums of an array, by doubling strides; appending would take quadratic time."""
 
@@ -160,10 +155,10 @@ def _candidates(number: int, finder: Finder) -> Column:
 
     def located(found: Column) -> Column:
         gaps = F.split("text", finder.pattern)
-        return F.when(F.size(found) > 0, _let(gaps, lambda between: describe(found, between)))
+        return F.when(F.size(found) > 0, let(gaps, lambda between: describe(found, between)))
 
     matches = F.regexp_extract_all("text", F.lit(finder.pattern), 0)
-    return F.when(F.col("text").rlike(finder.needs), _let(matches, located))
+    return F.when(F.col("text").rlike(finder.needs), let(matches, located))
 
 
 def _features(found: Column, before: Column, after: Column) -> list[Column]:

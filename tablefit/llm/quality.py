@@ -12,12 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablefit.functions.columns import column
 from tablefit.llm.arrays import as_lists, bounds_of, ranges, run_numbers, run_sums
-from tablefit.llm.corpus import texts
+from tablefit.llm.corpus import let, texts
 from tablefit.llm.scratch import stored
 from tablefit.llm.words import MIXER, Words, covered, encode_words, hash_texts, text_blocks, windows
 from tablefit.operators.lookup import Lookup
@@ -87,12 +87,22 @@ def clean_documents(
     rows = texts(docs, F.xxhash64(column(host)).alias("host_key"), F.struct("*").alias("row"))
     rows = rows.withColumn("text_key", F.xxhash64("text")).drop("text")
     removed = F.col("removed_lines")
-    lines = F.filter(F.split("row.text", "\n"), lambda _, place: ~F.array_contains(removed, place))
-    text = F.when(F.size(removed) > 0, F.array_join(lines, "\n")).otherwise(F.col("row.text"))
+    text = F.col("row.text")
+    text = F.when(F.size(removed) > 0, _without_lines(text, removed)).otherwise(text)
     joined = rows.join(kept.dropDuplicates(_ROW), _ROW)
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines at the `removed` places, in linear time however many those are."""
+
+    def others(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.transform(places, lambda place: lines[place])
+
+    return F.array_join(let(F.split(text, "\n"), others), "\n")
+
+
 def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """``removed_lines`` and ``removed_words`` of the rows that have any."""
     zipped = F.posexplode(F.arrays_zip("line_keys", "line_words")).alias("place", "line")

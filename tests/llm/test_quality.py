@@ -62,3 +62,11 @@ def test_a_line_must_also_be_in_a_share_of_the_hosts_documents(spark):
     rows = [(i, prose(draw, 30) + "\nsee also" * (i < 10), "host") for i in range(100)]
     cleaned = clean_documents(documents(spark, rows), QualityRules(max_line_share=0.1))
     assert sorted(row[:3] for row in cleaned.collect()) == rows
+
+
+def test_a_text_of_very_many_lines_loses_just_its_boilerplate(spark):
+    draw = random.Random(13)
+    lines = [prose(draw, 4) for _ in range(100_000)]
+    paged = "\n".join(f"page {i}\n{line}" for i, line in enumerate(lines))
+    rows = [(0, paged, "host"), *((i, f"page 1\n{prose(draw, 30)}", "host") for i in range(1, 9))]
+    assert clean_documents(documents(spark, rows)).where("doc_id = 0").first().text == "\n".join(lines)
