@@ -29,17 +29,33 @@ CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
+# A table is part of the text, unless it holds the headline and so lays out the page.
+GRID = frozenset({"table", "tr"})
+PROSE = HEADINGS | GRID | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
+# Tags, and words in classes, ids and roles, by which page furniture is commonly marked.
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_NAMES = frozenset(
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies copyright foot footer header masthead"
+    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
+    " share sharing side sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+LANDMARKS = ("article", "main")
 
+# Classes like "has-sidebar" and "comments-open" tell of an element's state, not of what it is.
+_STATE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S++|\b\w++-(?:closed|enabled|open)\b")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
 class Label(NamedTuple):
-    """What an element is called: its tag, and the words of its class, id and role."""
+    """An element's tag, the words of its class, id and role, and what those say that it is."""
 
     tag: str
     names: frozenset[str] = frozenset()
+    landmark: str = ""
+    is_furniture: bool = False
 
 
 @dataclass(eq=False, slots=True)
@@ -90,7 +106,9 @@ class PageReader(HTMLParser):
         if len(self._skipped) == 1 and _closes(tag, self._skipped[0]):
             self._skipped.clear()
         found = dict(attrs)
-        if self._skipped or tag in UNSEEN or _is_hidden(found):
+        label = self._label(tag, found.get("class"), found.get("id"), found.get("role"))
+        loose_furniture = tag in INLINE and label.is_furniture and self._open[-1].label.tag not in PROSE
+        if self._skipped or tag in UNSEEN or loose_furniture or _is_hidden(found):
             self._skipped.append(tag)
         elif tag in INLINE:
             self._in_link |= tag == "a" and "href" in found
@@ -99,8 +117,7 @@ class PageReader(HTMLParser):
             while _closes(tag, self._open[-1].label.tag):
                 self._open.pop()
             if len(self._open) < MAX_DEPTH:
-                names = (found.get("class"), found.get("id"), found.get("role"))
-                element = Element(self._label(tag, *names))
+                element = Element(label)
                 self._open[-1].children.append(element)
                 self._open.append(element)
 
@@ -130,8 +147,11 @@ class PageReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _label(tag: str, *names: str | None) -> Label:
-    return Label(tag, frozenset(map(str.lower, _NAME_PART.findall(" ".join(filter(None, names))))))
+def _label(tag: str, classes: str | None, identifier: str | None, role: str | None) -> Label:
+    called = _STATE.sub(" ", " ".join(filter(None, (classes, identifier, role))))
+    names = frozenset(map(str.lower, _NAME_PART.findall(called)))
+    landmark = next((name for name in (tag, role) if name in LANDMARKS), "")
+    return Label(tag, names, landmark, tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names))
 
 
 def _closes(tag: str, open_tag: str) -> bool:

@@ -4,9 +4,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefit.llm.articles import main_texts
 from tablefit.llm.corpus import web_pages
 from tablefit.llm.dom import PageReader
-from tablefit.llm.wrappers import main_texts
 from tablefit.operators.lookup import Lookup
 
 COHORT_PAGES = 64

@@ -1,44 +1,24 @@
-"""Induce the template that some pages of one site share, and read each page's article out of it.
+"""Induce the template that some pages of one site share.
 
 The pages' trees are aligned with a growing wrapper tree by simple tree matching (Yang, 1991), and what
 finds no partner is added to the wrapper. A text that stands in the same slot on nearly all pages is
-template. Slots whose text varies are content. Since menus, adverts and comments vary as well, the
-article is the region where that content is concentrated, without the slots that are mostly links or
-that call themselves page furniture.
+template. Slots whose text varies are content.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from tablefit.llm.dom import HEADINGS, Element, Label, Page, TextBlock
+from tablefit.llm.dom import GRID, PROSE, Element, Label, Page, TextBlock
 
 MIN_TEMPLATE_PAGES = 3
 # A few articles can share a sentence by chance, so a constant paragraph needs more evidence.
 MIN_PROSE_TEMPLATE_PAGES = 6
 TEMPLATE_SHARE = 0.9
-# Pages that differ in less than this share of their text are copies of one article.
-MIN_VARYING_SHARE = 0.1
-MAX_LINK_SHARE = 0.6
-REGION_SHARE = 0.6
-HEADLINE_REGION_SHARE = 0.2
-RECORD_WEIGHT = 0.2
 # Beyond this many children, their order is ignored and they are matched by label.
 MAX_ALIGNED = 48
 
-# A table is part of the text, unless it holds the headline and so lays out the page.
-GRID = frozenset({"table", "tr"})
-PROSE = HEADINGS | GRID | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
-# Tags, and words in classes, ids and roles, by which page furniture is commonly marked.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright foot footer header masthead"
-    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
-    " share sharing side sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -65,18 +45,22 @@ class Slot:
     texts: Counter = field(default_factory=Counter)
     chars: int = 0
     link_chars: int = 0
+    repeats: bool = False
+
+    def is_constant(self, text: str) -> bool:
+        return self.texts[text] >= max(MIN_TEMPLATE_PAGES, TEMPLATE_SHARE * self.pages)
 
     def is_template(self, text: str) -> bool:
-        fewest = MIN_PROSE_TEMPLATE_PAGES if self.label.tag in PROSE else MIN_TEMPLATE_PAGES
-        return self.texts[text] >= max(fewest, TEMPLATE_SHARE * self.pages)
+        proven = self.label.tag not in PROSE or self.texts[text] >= MIN_PROSE_TEMPLATE_PAGES
+        return proven and self.is_constant(text)
 
 
-def main_texts(pages: Sequence[Page]) -> list[str]:
-    """The article of each page: its blocks in page order, joined by one space."""
+def align_pages(pages: Sequence[Page]) -> list[Node]:
+    """Each page's `outline`, with every node in a slot of the wrapper that they make together."""
     wrapper, outlines = Slot(Label("body")), [outline(page) for page in pages]
     for tree in outlines:
         _absorb(wrapper, tree, {})
-    return [_article(page, tree) for page, tree in zip(pages, outlines)]
+    return outlines
 
 
 def outline(page: Page) -> Node:
@@ -104,7 +88,7 @@ def outline(page: Page) -> Node:
 
 def match_trees(slot: Slot, node: Node, memo: dict) -> tuple[int, dict[Node, Slot]]:
     """Simple tree matching: the most nodes that can be paired top-down, and the children's pairs."""
-    if slot.label.tag != node.label.tag or _is_furniture(slot.label) != _is_furniture(node.label):
+    if slot.label.tag != node.label.tag or slot.label.is_furniture != node.label.is_furniture:
         return 0, {}
     if slot.label != node.label and not slot.label.names & node.label.names:
         return 0, {}
@@ -154,6 +138,7 @@ def _absorb(slot: Slot, node: Node, memo: dict) -> int:
         link_chars += _absorb(partner, child, memo)
         last = partner
     slot.pages += 1
+    slot.repeats |= node.repeats > 1
     slot.chars += node.chars
     slot.link_chars += link_chars
     for text in {block.text for block in node.blocks}:
@@ -166,88 +151,3 @@ def _run_key(element: Element) -> object:
     label = element.label
     repeats = label.tag in PROSE or label.names or label.tag == "article"
     return label if repeats and label.tag not in GRID else element
-
-
-def _is_furniture(label: Label) -> bool:
-    return label.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(label.names)
-
-
-def _article(page: Page, tree: Node) -> str:
-    _prune(tree, tree.chars, in_article=False)
-    readable = sum(len(block.text) for node in _walk(tree) for block in node.blocks)
-    varying = sum(len(block.text) for node in _walk(tree) for block in _content(node, True))
-    templated = varying >= MIN_VARYING_SHARE * readable or _headline_varies(tree)
-    _weigh(tree, templated)
-    region = _region(tree)
-    chosen = {block for node in _walk(region) for block in _content(node, templated)}
-    return " ".join(block.text for block in page.blocks if block in chosen)
-
-
-def _prune(node: Node, page_chars: int, in_article: bool) -> None:
-    """Cut off furniture and link lists, but not an article's own header or a box around the article."""
-
-    def stays(child: Node) -> bool:
-        if _is_furniture(child.label):
-            return child.has_headline and (in_article or 2 * child.chars > page_chars)
-        linked = child.slot.link_chars > MAX_LINK_SHARE * child.slot.chars
-        return not linked or child.has_headline or any(_is_prose(n) for n in _walk(child))
-
-    in_article = in_article or node.label.tag == "article"
-    node.children = [child for child in node.children if child.chars and stays(child)]
-    for child in node.children:
-        _prune(child, page_chars, in_article)
-
-
-def _is_prose(node: Node) -> bool:
-    return node.label.tag == "p" and node.slot.link_chars <= MAX_LINK_SHARE * node.slot.chars
-
-
-def _is_box(node: Node) -> bool:
-    return node.label.tag not in PROSE or node.label.tag in GRID and node.has_headline
-
-
-def _headline_varies(tree: Node) -> bool:
-    return any(node.label.tag == "h1" and _content(node, True) for node in _walk(tree))
-
-
-def _walk(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _walk(child)
-
-
-def _content(node: Node, templated: bool) -> list[TextBlock]:
-    return [block for block in node.blocks if not (templated and node.slot.is_template(block.text))]
-
-
-def _weigh(node: Node, templated: bool) -> None:
-    """Weigh each subtree by its varying text outside links. Lists of records, like comments, count less."""
-    for child in node.children:
-        _weigh(child, templated)
-    node.weight = sum(len(block.text) - block.link_chars for block in _content(node, templated))
-    node.weight += sum(child.weight for child in node.children)
-    if node.repeats > 1 and node.children and node.label.tag not in PROSE:
-        node.weight *= RECORD_WEIGHT
-    elif node.weight:
-        marked = node.label.tag in ("article", "main")
-        node.has_article = marked or any(child.has_article for child in node.children)
-    headed = node.label.tag == "h1" or any(child.has_headline for child in node.children)
-    node.has_headline = headed and node.weight > 0
-
-
-def _region(node: Node) -> Node:
-    """Go down into the box that holds the article, until its parts lie side by side."""
-    if node.label.tag == "article":
-        return node
-    boxes = [child for child in node.children if child.weight and _is_box(child)]
-    boxes.sort(key=lambda box: (box.has_article, box.has_headline, box.weight), reverse=True)
-    for box in boxes:
-        share = box.weight / sum(child.weight for child in node.children)
-        has_body = any(n.weight and n.blocks and n.label.tag not in HEADINGS for n in _walk(box))
-        if box.has_article and (box.has_headline or share >= HEADLINE_REGION_SHARE):
-            return _region(box)
-        if box.has_headline and has_body and share >= HEADLINE_REGION_SHARE:
-            return _region(box)
-        if not node.has_headline and box.weight >= REGION_SHARE * node.weight:
-            return _region(box)
-    return node

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from tablefit.llm.articles import main_texts
 from tablefit.llm.dom import PageReader
 from tablefit.llm.html_extraction import extract_main_text
 from tablefit.llm.queries import page_articles
-from tablefit.llm.wrappers import main_texts
 from tests.llm.samples import pages, prose, stored_rows
 
 # Made-up layouts. {} stands for text that varies from page to page but is no part of the article.
@@ -30,6 +30,55 @@ LAYOUTS = {
         <td><h1>HEADLINE</h1>BODY<td>{}</table>""",
     "all in a form": """<form class="with-sidebar"><div class=menu>{}</div>
         <div class=post><h1>HEADLINE</h1>BODY</div><div class=sidebar>LONG</div></form>""",
+    "blog theme": """<body class="single has-sidebar"><div id=page><header class=site-header>
+        <p>{}</p></header><div id=content><div id=primary><div class="post">
+        <header class="entry-header"><h1 class=entry-title>HEADLINE</h1></header>
+        <div class=entry-content>BODY</div></div><div id=comments><p>LONG</p></div></div>
+        <div id=secondary class=widget-area><p>LONG</p></div></div></div>""",
+    "main with header": """<header><h1>Site</h1></header><main><header>
+        <h1>HEADLINE</h1></header>BODY</main><footer>{}</footer>""",
+    "a frame named after its sidebar": """<div class=header><h1>Site</h1></div>
+        <div class="layout with-sidebar"><div class=content><h2>HEADLINE</h2>BODY</div>
+        <div class=sidebar><p>LONG</p></div></div>""",
+    "classes that tell of state": """<nav><a href=/>{}</a></nav>
+        <article class="post category-social tag-menu comments-open"><h1>HEADLINE</h1>BODY</article>
+        <section class=comments><p>LONG</p><p>LONG</p><p>LONG</p><p>LONG</p></section>""",
+    "a form with comments": """<form id=aspnetForm><div class=menu>{}</div><div class=post>
+        <h1>HEADLINE</h1>BODY</div><div class=comments><p>LONG</p><p>LONG</p></div></form>""",
+    "a form without h1": """<form id=aspnetForm><div class=menu>{}</div><div class=post>
+        <h2>HEADLINE</h2>BODY</div></form>""",
+    "headline apart": """<div class=a><a href=/>{}</a></div><div class=b><h1>HEADLINE</h1></div>
+        <div class=c><div class=d>BODY</div><div class=e><h3>More</h3><p>{}</p></div></div>
+        <div class=f>Copyright {}</div>""",
+    "comments inside the article": """<article><h1>HEADLINE</h1>BODY<section class=zz>
+        <h3>Comments</h3><div class=u><b>{}</b><p>LONG</p></div><div class=u><b>{}</b><p>LONG</p>
+        </div></section></article>""",
+    "replies as articles": """<article><h1>HEADLINE</h1>BODY<section><article><p>LONG</p></article>
+        <article><p>LONG</p></article></section></article>""",
+    "comments beside the text": """<div class=k><h1>HEADLINE</h1><div class=t>BODY</div>
+        <div class=z><h3>Readers say</h3><div class=u><p>LONG</p></div><div class=u><p>LONG</p>
+        </div></div></div>""",
+    "comments as a list": """<div class=k><h2>HEADLINE</h2>BODY</div><div class=z>
+        <h3>Readers say</h3><ol><li><p>LONG</p><li><p>LONG</p><li><p>LONG</p><li><p>LONG</p></ol>
+        </div>""",
+    "labelled advert": """<div class=k><h1>HEADLINE</h1>BODY<div class=x7><div>Advertisement</div>
+        <p>{}</p></div></div>""",
+    "the site's name as h1": """<div class=a><h1>The Site</h1><p>{}</p></div><div class=k>
+        <h2>HEADLINE</h2>BODY</div><div class=s><h3>About</h3><p>LONG</p></div>""",
+    "inline advert": """<article>
+        <h1>HEADLINE</h1>BODY<ins class="adsbygoogle ad">{}</ins><span class=sponsored>{}</span></article>""",
+    "flat body": """<body><a href=/>{}</a> | <a href=/>{}</a>
+        <h1>HEADLINE</h1>BODY<hr><small>Copyright the site</small></body>""",
+    "a linked headline": """<div class=post><h2><a href=/x>HEADLINE</a></h2>BODY</div>
+        <div class=footer>{}</div>""",
+    "roles": """<div role=banner>{}</div><div role=main><h2>HEADLINE</h2>BODY</div><div class=y>
+        <p>LONG</p><p>LONG</p><p>LONG</p></div>""",
+    "a teaser": """<div class=k><h1>HEADLINE</h1>BODY</div><div class=m><article><h3>{}</h3>
+        <p>LONG</p></article></div>""",
+    "related links": """<article><h1>HEADLINE</h1>BODY<div class=r><h3>Read more</h3><ul>
+        <li><a href=/>{}</a><li><a href=/>{}</a></ul></div></article>""",
+    "counted comments": """<main><h1>HEADLINE</h1>BODY<div id=discussion><h3>3 comments</h3>
+        <div class=c><p>LONG</p></div></div></main>""",
 }
 
 
@@ -59,6 +108,37 @@ def test_a_paragraph_is_template_only_if_enough_pages_share_it(n_pages):
     assert extract(*sources) == [f"{article} Thanks for reading our site." for article in articles]
 
 
+@pytest.mark.parametrize("frame", ["article", "main", "div"])
+@pytest.mark.parametrize("n_pages", [1, 4, 12])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section><h2>{}</h2><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>",
+        "<div class=part><h3>{}</h3><p>{}</p></div><div class=part><h3>{}</h3><p>{}</p></div>",
+        "<ul><li>{}<li><p>{}</p></ul><blockquote><p>{}</p></blockquote>",
+        "<table><tr><th>{}<th>{}<tr><td>{}<td>{}</table><figure><figcaption>{}</figcaption></figure>",
+        "<pre><code>{} <span class=comment>{}</span></code></pre>",
+        "<p>{} <a class=related href=/>{}</a> {}</p><h2><a href=#a>{}</a></h2><p>{}</p>",
+        "<div>Copyright {}</div><div><p>Comments {}</p></div>",
+    ],
+    ids=lambda part: part[:12],
+)
+def test_every_part_of_an_article_stays(frame, n_pages, part):
+    draw = random.Random(2)
+    layout = f"<{frame}><h1>{{}}</h1><p>{{}}</p>{part}<p>{{}}</p></{frame}>"
+    articles = [re.sub(r"\{}", lambda _: prose(draw, 9), layout) for _ in range(n_pages)]
+    found = extract(*(f"<nav>Home</nav>{article}<footer>Bye</footer>" for article in articles))
+    assert found == [" ".join(re.sub("<[^>]*>", " ", article).split()) for article in articles]
+
+
+@pytest.mark.parametrize("frame", ["article", "div"])
+def test_a_section_under_a_constant_heading_keeps_its_text(frame):
+    draw = random.Random(3)
+    layout = "<{0}><h1>{1}</h1><p>{2}</p><div><h2>Ingredients</h2><ul><li>{3}<li>{4}</ul></div></{0}>"
+    recipes = [[prose(draw, 8) for _ in range(4)] for _ in range(8)]
+    assert extract(*(layout.format(frame, *parts) for parts in recipes)) == list(map(" ".join, recipes))
+
+
 def test_optional_parts_do_not_shift_the_alignment():
     sources, articles = zip(*site(LAYOUTS["nameless boxes"], 9))
     extra = "<div><ul><li><a href=/>Offer</a></ul></div>"
