@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from tablefit.llm import gram_counts, tiers
+from tablefit.llm.jaccard_join import near_duplicates
 from tablefit.llm.language_model import score_documents
 from tablefit.llm.queries import in_training_folds
 from tablefit.llm.tiers import Tier, plan_tiers
 from tests.llm.samples import documents, odd_corpus
+from tests.llm.test_jaccard_join import plain_components
 from tests.support import assert_same_rows
 
 
@@ -36,3 +38,11 @@ def test_counts_through_several_tiers_give_the_same_scores(spark, monkeypatch, f
     monkeypatch.setattr(gram_counts, "BUCKET_GRAMS", 1_000)
     monkeypatch.setattr(tiers, "FAN_IN", fan_in)
     assert_same_rows(score_documents(docs, in_training_folds(), order=2).collect(), direct)
+
+
+def test_near_duplicates_in_different_regions_find_each_other(spark, monkeypatch):
+    monkeypatch.setattr(gram_counts, "BUCKET_GRAMS", 1_000)
+    monkeypatch.setattr(tiers, "FAN_IN", 4)
+    rows = odd_corpus()
+    found = near_duplicates(documents(spark, rows).repartition(20)).collect()
+    assert sorted(found) == plain_components(rows, 5, 80)
