@@ -6,11 +6,11 @@ that call themselves page furniture, or that the template sets apart under a cap
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import takewhile
 
 from tablefit.llm.dom import GRID, HEADINGS, PROSE, Page, TextBlock
-from tablefit.llm.wrappers import Node, align_pages
+from tablefit.llm.wrappers import Node, align_pages, walk
 
 # Pages that differ in less than this share of their text are copies of one article.
 MIN_VARYING_SHARE = 0.1
@@ -34,17 +34,19 @@ COPYRIGHT = re.compile(r"©|copyright\b|all rights reserved", re.IGNORECASE)
 
 def main_texts(pages: Sequence[Page]) -> list[str]:
     """The article of each page: its blocks in page order, joined by one space."""
-    return [_article(page, tree) for page, tree in zip(pages, align_pages(pages))]
+    return [article_text(page.blocks, tree) for page, tree in zip(pages, align_pages(pages))]
 
 
-def _article(page: Page, tree: Node) -> str:
+def article_text(blocks: Sequence[TextBlock], tree: Node) -> str:
+    """The article among one page's blocks, given its outline with every node in a slot."""
+
     def content_of(region: Node) -> list[TextBlock]:
-        chosen = {block for node in _walk(region) for block in _content(node, templated)}
-        return [block for block in page.blocks if block in chosen]
+        chosen = {block for node in walk(region) for block in _content(node, templated)}
+        return [block for block in blocks if block in chosen]
 
     _prune(tree, tree.chars, landmarks=frozenset())
-    readable = sum(len(block.text) for node in _walk(tree) for block in node.blocks)
-    varying = sum(len(block.text) for node in _walk(tree) for block in _content(node, True))
+    readable = sum(len(block.text) for node in walk(tree) for block in node.blocks)
+    varying = sum(len(block.text) for node in walk(tree) for block in _content(node, True))
     templated = varying >= MIN_VARYING_SHARE * readable or _headline_varies(tree)
     _drop_asides(tree, readable)
     _weigh(tree, templated, _headline_tag(content_of(tree)))
@@ -61,7 +63,7 @@ def _prune(node: Node, page_chars: int, landmarks: frozenset[str]) -> None:
             return _belongs_to_article(child, landmarks) or _surrounds_article(child, page_chars)
         if child.slot.link_chars <= MAX_LINK_SHARE * child.slot.chars or child.has_headline:
             return True
-        return child.label.tag in HEADINGS and has_prose or any(map(_is_prose, _walk(child)))
+        return child.label.tag in HEADINGS and has_prose or any(map(_is_prose, walk(child)))
 
     node.children = [child for child in node.children if child.chars and stays(child)]
     if node.children and _is_box(node):
@@ -74,13 +76,13 @@ def _belongs_to_article(node: Node, landmarks: frozenset[str]) -> bool:
     """Whether something that is named like furniture is the article's own header."""
     is_header = node.label.tag == "header" or "header" in node.label.names
     if "article" in landmarks or is_header and node.label.names & ARTICLE_NAMES:
-        return node.has_headline or is_header and any(n.label.tag in TITLES for n in _walk(node))
+        return node.has_headline or is_header and any(n.label.tag in TITLES for n in walk(node))
     return "main" in landmarks and is_header and node.has_headline
 
 
 def _surrounds_article(node: Node, page_chars: int) -> bool:
     """Whether something that is named like furniture is a frame around the page."""
-    inner = [n for child in node.children for n in _walk(child)]
+    inner = [n for child in node.children for n in walk(child)]
     if node.has_headline and 2 * node.chars > page_chars:
         return True
     if node.label.tag == "form" and node.chars >= PAGE_FORM_SHARE * page_chars:
@@ -100,7 +102,7 @@ def _drop_asides(tree: Node, readable: int) -> None:
         if begun and in_article and node.label.landmark == "article" and not node.has_headline:
             return False
         if _is_box(node) and (begun or node.chars < MINOR_SHARE * readable):
-            if _is_aside(node, parent, in_article) and (begun or not any(map(_leads, _walk(node)))):
+            if _is_aside(node, parent, in_article) and (begun or not any(map(_leads, walk(node)))):
                 return False
         titled = titled or node.label.tag in TITLES and _varies(node)
         begun = begun or titled and node.label.tag == "p" and _varies(node)
@@ -116,7 +118,7 @@ def _is_aside(box: Node, parent: Node, in_article: bool) -> bool:
     opening = box
     while opening.children and (not opening.blocks or opening.children[0].label.tag in HEADINGS):
         opening = opening.children[0]
-    if not opening.blocks or box.has_headline and any(map(_leads, _walk(box))):
+    if not opening.blocks or box.has_headline and any(map(_leads, walk(box))):
         return False
     captions = [block.text for block in opening.blocks[: box.repeats]]
     if len(captions) < box.repeats:
@@ -128,7 +130,7 @@ def _is_aside(box: Node, parent: Node, in_article: bool) -> bool:
         return not amid_article
     if opening.label.tag not in HEADINGS or not all(map(opening.slot.is_constant, captions)):
         return False
-    return not amid_article or any(n.slot.repeats and n.children for n in _walk(box) if n is not box)
+    return not amid_article or any(n.slot.repeats and n.children for n in walk(box) if n is not box)
 
 
 def _headline_tag(blocks: list[TextBlock]) -> str:
@@ -165,7 +167,7 @@ def _region(node: Node) -> Node:
     boxes.sort(key=lambda box: (box.has_article, box.has_headline, box.weight), reverse=True)
     minor = MINOR_SHARE * sum(child.weight for child in node.children)
     for box in boxes:
-        has_body = any(n.weight and n.blocks and n.label.tag not in HEADINGS for n in _walk(box))
+        has_body = any(n.weight and n.blocks and n.label.tag not in HEADINGS for n in walk(box))
         if box.has_article and (box.has_headline or box.weight >= minor):
             return _region(box)
         if box.has_headline and has_body and box.weight >= minor:
@@ -175,12 +177,6 @@ def _region(node: Node) -> Node:
     return node
 
 
-def _walk(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _walk(child)
-
-
 def _content(node: Node, templated: bool) -> list[TextBlock]:
     return [block for block in node.blocks if not (templated and node.slot.is_template(block.text))]
 
@@ -195,7 +191,7 @@ def _leads(node: Node) -> bool:
 
 
 def _headline_varies(tree: Node) -> bool:
-    return any(node.label.tag == "h1" and _content(node, True) for node in _walk(tree))
+    return any(node.label.tag == "h1" and _content(node, True) for node in walk(tree))
 
 
 def _is_prose(node: Node) -> bool:

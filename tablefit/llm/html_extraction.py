@@ -1,16 +1,58 @@
 """Extract the main text of web pages by inducing a wrapper from other pages of the same host."""
 
+import json
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
-from tablefit.llm.articles import main_texts
+from tablefit.llm.articles import article_text
 from tablefit.llm.corpus import web_pages
-from tablefit.llm.dom import PageReader
+from tablefit.llm.dom import Element, Page, PageReader, TextBlock
+from tablefit.llm.scratch import stored
+from tablefit.llm.wrappers import (
+    MIN_TEMPLATE_PAGES,
+    TEMPLATE_SHARE,
+    Slot,
+    align_shapes,
+    measured,
+    outline,
+    shape_of,
+    tree_of,
+    walk,
+)
 from tablefit.operators.lookup import Lookup
 
 COHORT_PAGES = 64
 
+_NODE = pa.struct(
+    {"chars": pa.int64(), "link_chars": pa.int64(), "repeats": pa.bool_(), "texts": pa.list_(pa.int64())}
+)
+_PARSED = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "host": pa.int64(),
+        "digest": pa.binary(),
+        "shape_id": pa.int64(),
+        "shape": pa.string(),
+        "nodes": pa.list_(_NODE),
+        "content": pa.string(),
+    }
+)
+_ALIGNED = pa.schema(
+    {
+        "host": pa.int64(),
+        "cohort": pa.int64(),
+        "shape_id": pa.int64(),
+        "slots": pa.list_(pa.int32()),
+        "wrapper": pa.string(),
+    }
+)
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host name without user, port or leading ``www.``; empty if there is none."""
@@ -21,25 +63,125 @@ def host_of(url: Column) -> Column:
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Per row: ``page_id``, ``url``, and the article as ``text``, which is empty if there is none.
 
-    A host's pages are dealt into cohorts of about `cohort_pages`, and each cohort induces its own
-    wrapper. So every page takes part, and the largest host is spread like any other.
+    Each host gets one wrapper, and what is template is decided from counts over all its different
+    pages. Pages of one shape are aligned as one, about `cohort_pages` of them at a time, so that the
+    work on a large host is spread.
+
+    Pages without a usable URL count as one host. A host's pages with identical HTML, and so repeated
+    rows, count once and get the same text. With fewer than three different pages nothing can be told
+    to be template, and the article is found from the page's own structure.
+    """
+    rows = web_pages(pages).withColumns(
+        {"host": F.xxhash64(host_of(F.col("url"))), "digest": F.unhex(F.sha2("html", 256))}
+    )
+    parsed = stored(rows.mapInArrow(_parse, from_arrow_schema(_PARSED)), "outlines")
+    shapes = parsed.select("host", "shape_id", "shape").distinct()
+    places = Lookup.build(_places(shapes, max(cohort_pages, 2)), ["host", "shape_id", "node"])
+    different = parsed.select("host", "digest", "shape_id", "nodes").distinct()
+    nodes = different.select("host", "shape_id", F.posexplode("nodes").alias("node", "held"))
+    counts = _slot_counts(places.attach(nodes).select("host", "slot", "held.*"))
+
+    slot = F.struct("node", "pages", "chars", "link_chars", "repeats", "constants", "constant_pages")
+    by_shape = counts.attach(places.table).groupBy("host", "shape_id")
+    slots = by_shape.agg(F.to_json(F.sort_array(F.collect_list(slot))).alias("slots"))
+    placed = Lookup.build(slots, ["host", "shape_id"]).attach(parsed)
+    outlines = placed.select("page_id", "url", "shape", "content", "slots")
+    return outlines.mapInArrow(_extract, "page_id long, url string, text string")
+
 
-    Pages without a usable URL count as one host. Pages with identical HTML, and so repeated rows, are
-    aligned once and get the same text. With fewer than three different pages nothing can be told to be
-    template, and the article is found from the page's own structure.
+def _places(shapes: DataFrame, cohort_size: int, of_wrappers: bool = False) -> DataFrame:
+    """Per ``host``, ``shape_id`` and ``node``, its ``slot`` in the wrapper of the whole host.
+
+    Each cohort of shapes makes a wrapper. Those are aligned in turn, until a host has only one.
     """
-    rows = web_pages(pages).withColumn("host", F.xxhash64(host_of(F.col("url"))))
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    rows = Lookup.build(hosts.where("n_cohorts > 1"), ["host"]).attach(rows)
-    cohort = F.pmod(F.xxhash64("page_id"), F.coalesce("n_cohorts", F.lit(1)))
-    cohorts = rows.withColumn("cohort", cohort).drop("n_cohorts").groupBy("host", "cohort")
-    return cohorts.applyInArrow(_extract, "page_id long, url string, text string")
 
+    def align(cohort: pa.Table) -> pa.Table:
+        return _align_cohort(cohort, of_wrappers)
+
+    hosts = shapes.groupBy("host").agg(F.ceil(F.count("*") / cohort_size).alias("n_cohorts"))
+    split = Lookup.build(hosts.where("n_cohorts > 1"), ["host"])
+    # The cohort is null where it is the host's only one.
+    dealt = split.attach(shapes).withColumn("cohort", F.pmod(F.xxhash64("shape_id"), F.col("n_cohorts")))
+    aligned = dealt.groupBy("host", "cohort").applyInArrow(align, from_arrow_schema(_ALIGNED))
+    aligned = stored(aligned, "alignments")
+    places = aligned.select("host", "cohort", "shape_id", F.posexplode("slots").alias("node", "slot"))
+    if not split.is_empty:
+        wrappers = aligned.where("wrapper IS NOT NULL").select("host", "cohort", "wrapper")
+        merged = _places(wrappers.toDF("host", "shape_id", "shape"), cohort_size, of_wrappers=True)
+        keys = ["host", "cohort", "slot"]
+        places = places.join(merged.toDF(*keys, "host_slot").hint("merge"), keys, "left")
+        places = places.withColumn("slot", F.coalesce("host_slot", "slot"))
+    return places.select("host", "shape_id", "node", "slot")
+
+
+def _slot_counts(nodes: DataFrame) -> Lookup:
+    """Per ``host`` and ``slot``, the totals of its nodes, and its constant texts with their page counts.
+
+    A constant text is on nearly all of a slot's pages, so there are about as few as one page holds.
+    """
+    keys = ["host", "slot"]
+    sums = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    totals = nodes.groupBy(keys).agg(F.count("*").alias("pages"), *sums, F.max("repeats").alias("repeats"))
+    totals = Lookup.build(totals, keys)
+    texts = nodes.select(*keys, F.explode("texts").alias("text")).groupBy(*keys, "text").count()
+    shared = totals.attach(texts.where(F.col("count") >= MIN_TEMPLATE_PAGES))
+    constant = shared.where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+    found = constant.groupBy(keys).agg(F.collect_list(F.struct("text", "count")).alias("found"))
+    lists = found.select(*keys, "found.text", "found.count").toDF(*keys, "constants", "constant_pages")
+    return Lookup.build(totals.table.join(lists, keys, "left"), keys)
 
-def _extract(cohort: pa.Table) -> pa.Table:
-    sources = cohort["html"].to_pylist()
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reader = PageReader()
+    for batch in batches:
+        rows = [row | _describe(reader.read(row["html"])) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _PARSED)
+
+
+def _describe(page: Page) -> dict:
+    """A page's shape, what its nodes add to their slots' counts, and the content that fills them."""
+    tree = outline(page)
+    shape, nodes = shape_of(tree), list(walk(tree))
+    numbers = {block.owner: number for number, node in enumerate(nodes) for block in node.blocks}
+    blocks = [(numbers[block.owner], block.text, block.link_chars) for block in page.blocks]
+    held = [(n.chars, n.link_chars, n.repeats > 1, sorted({_hash(b.text) for b in n.blocks})) for n in nodes]
+    content = json.dumps([[node.repeats for node in nodes], blocks], ensure_ascii=False)
+    return {"shape_id": _hash(shape), "shape": shape, "nodes": held, "content": content}
+
+
+def _align_cohort(cohort: pa.Table, of_wrappers: bool) -> pa.Table:
+    """Each shape's slots. The first row also has the wrapper, if there are others to merge it with."""
     # Sorting makes the wrapper independent of the order in which the rows arrive.
-    distinct, reader = sorted(set(sources)), PageReader()
-    found = dict(zip(distinct, main_texts([reader.read(html) for html in distinct])))
-    text = pa.array([found[html] for html in sources], pa.string())
-    return pa.table({"page_id": cohort["page_id"], "url": cohort["url"], "text": text})
+    cohort = cohort.sort_by([("shape", "ascending"), ("shape_id", "ascending")])
+    wrapper, slots = align_shapes(cohort["shape"].to_pylist(), any_order=of_wrappers)
+    wrappers = [wrapper if cohort["cohort"][0].is_valid else None] + [None] * (len(cohort) - 1)
+    return pa.table([cohort["host"], cohort["cohort"], cohort["shape_id"], slots, wrappers], schema=_ALIGNED)
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(batch["shape"], batch["content"], batch["slots"])
+        text = pa.array((_article(*(cell.as_py() for cell in row)) for row in rows), pa.string())
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": text})
+
+
+def _article(shape: str, content: str, slots: str) -> str:
+    """The article of a described page, given the host's counts for the slot of each node."""
+    nodes, (repeats, texts) = list(walk(tree_of(shape))), json.loads(content)
+    owners, blocks = [Element(node.label) for node in nodes], []
+    for number, text, link_chars in texts:
+        blocks.append(TextBlock(owners[number], text, link_chars))
+        nodes[number].blocks.append(blocks[-1])
+    for node, n_elements, slot in zip(nodes, repeats, json.loads(slots), strict=True):
+        totals = {name: slot[name] for name in ("pages", "chars", "link_chars", "repeats")}
+        node.repeats, node.slot = n_elements, Slot(node.label, **totals)
+        if "constants" in slot:
+            counts = dict(zip(slot["constants"], slot["constant_pages"]))
+            node.slot.texts.update({block.text: counts.get(_hash(block.text), 0) for block in node.blocks})
+    for node in reversed(nodes):
+        measured(node)
+    return article_text(blocks, nodes[0])
+
+
+def _hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)

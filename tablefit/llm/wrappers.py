@@ -5,8 +5,9 @@ finds no partner is added to the wrapper. A text that stands in the same slot on
 template. Slots whose text varies are content.
 """
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -30,6 +31,7 @@ class Node:
     repeats: int
     slot: "Slot | None" = None
     chars: int = 0
+    link_chars: int = 0
     weight: float = 0
     has_headline: bool = False
     has_article: bool = False
@@ -63,6 +65,43 @@ def align_pages(pages: Sequence[Page]) -> list[Node]:
     return outlines
 
 
+def align_shapes(shapes: Sequence[str], any_order: bool) -> tuple[str, list[list[int]]]:
+    """The shape of the wrapper that the shapes make together, and for each shape its nodes' slots.
+
+    Nodes and slots are numbered as `walk` meets them. Shapes of wrappers need `any_order`, because
+    slots that stem from different pages stand in no meaningful order.
+    """
+    wrapper, trees = Slot(Label("body")), [tree_of(shape) for shape in shapes]
+    for tree in trees:
+        _absorb(wrapper, tree, {}, any_order)
+    numbers = {slot: number for number, slot in enumerate(walk(wrapper))}
+    return shape_of(wrapper), [[numbers[node.slot] for node in walk(tree)] for tree in trees]
+
+
+def shape_of(tree: Node | Slot) -> str:
+    """The tree's labels and their nesting, which are all that its alignment depends on."""
+    entries = [(node.label, len(node.children)) for node in walk(tree)]
+    return json.dumps(entries, default=sorted, separators=(",", ":"))
+
+
+def tree_of(shape: str) -> Node:
+    """An outline of the given shape, without text."""
+    entries = iter(json.loads(shape))
+
+    def build() -> Node:
+        (tag, names, *kind), n_children = next(entries)
+        return Node(Label(tag, frozenset(names), *kind), [build() for _ in range(n_children)], [], 1)
+
+    return build()
+
+
+def walk[Tree: (Node, Slot)](tree: Tree) -> Iterator[Tree]:
+    """The tree's root, followed by the subtree of each child."""
+    yield tree
+    for child in tree.children:
+        yield from walk(child)
+
+
 def outline(page: Page) -> Node:
     """The page's tree, with runs of paragraphs and of like records folded into one node each."""
     held = defaultdict(list)
@@ -78,14 +117,24 @@ def outline(page: Page) -> Node:
                 by_label[child.label].append(child)
             runs = by_label.values()
         blocks = [block for element in elements for block in held.get(element, ())]
-        node = Node(elements[0].label, [fold(run) for run in runs], blocks, len(elements))
-        node.chars = sum(len(b.text) for b in blocks) + sum(child.chars for child in node.children)
-        node.has_headline = node.label.tag == "h1" or any(c.has_headline for c in node.children)
-        return node
+        return measured(Node(elements[0].label, [fold(run) for run in runs], blocks, len(elements)))
 
     return fold([page.root])
 
 
+def measured(node: Node) -> Node:
+    """Total what the node holds, from its blocks and its already measured children."""
+    node.chars, node.link_chars, node.has_headline = 0, 0, node.label.tag == "h1"
+    for block in node.blocks:
+        node.chars += len(block.text)
+        node.link_chars += block.link_chars
+    for child in node.children:
+        node.chars += child.chars
+        node.link_chars += child.link_chars
+        node.has_headline |= child.has_headline
+    return node
+
+
 def match_trees(slot: Slot, node: Node, memo: dict) -> tuple[int, dict[Node, Slot]]:
     """Simple tree matching: the most nodes that can be paired top-down, and the children's pairs."""
     if slot.label.tag != node.label.tag or slot.label.is_furniture != node.label.is_furniture:
@@ -103,8 +152,7 @@ def match_trees(slot: Slot, node: Node, memo: dict) -> tuple[int, dict[Node, Slo
 def _align(slots: list[Slot], nodes: list[Node], memo: dict) -> dict[Node, Slot]:
     """The order-keeping pairing of two rows of subtrees with the greatest total match."""
     if max(len(slots), len(nodes)) > 2 * MAX_ALIGNED:
-        free = {slot.label: slot for slot in slots}
-        return {node: free.pop(node.label) for node in nodes if node.label in free}
+        return _align_by_label(slots, nodes, memo)
     best = [[0] * (len(nodes) + 1)]
     for slot in slots:
         above, row = best[-1], [0]
@@ -124,10 +172,48 @@ def _align(slots: list[Slot], nodes: list[Node], memo: dict) -> dict[Node, Slot]
     return pairs
 
 
-def _absorb(slot: Slot, node: Node, memo: dict) -> int:
-    """Enter a page's subtree into its slot, adding the slots it lacks. Returns its link characters."""
+def _align_by_label(slots: list[Slot], nodes: list[Node], memo: dict) -> dict[Node, Slot]:
+    """A pairing of two long rows that keeps the order only among subtrees of one label."""
+    rows, pairs = {node.label: ([], []) for node in nodes}, {}
+    for slot in slots:
+        if slot.label in rows:
+            rows[slot.label][0].append(slot)
+    for node in nodes:
+        rows[node.label][1].append(node)
+    for like_slots, like_nodes in rows.values():
+        wide = max(len(like_slots), len(like_nodes)) > 2 * MAX_ALIGNED
+        pairs.update(zip(like_nodes, like_slots) if wide else _align(like_slots, like_nodes, memo))
+    return _pair_rest(slots, nodes, pairs, memo)
+
+
+def _pair_rest(slots: list[Slot], nodes: list[Node], pairs: dict[Node, Slot], memo: dict) -> dict[Node, Slot]:
+    """`pairs`, and a free slot for each other node that matches one, wherever that stands."""
+
+    def keys(label: Label) -> list[tuple]:
+        return [(label.tag, label.is_furniture, name) for name in sorted(label.names) or [""]]
+
+    pairs, taken, free = dict(pairs), set(pairs.values()), defaultdict(list)
+    for slot in reversed(slots):
+        for key in keys(slot.label):
+            free[key].append(slot)
+    for node in (node for node in nodes if node not in pairs):
+        candidates = []
+        for key in keys(node.label):
+            while free[key] and free[key][-1] in taken:
+                free[key].pop()
+            candidates += free[key][-1:]
+        if candidates:
+            pairs[node] = max(candidates, key=lambda slot: match_trees(slot, node, memo)[0])
+            taken.add(pairs[node])
+    return pairs
+
+
+def _absorb(slot: Slot, node: Node, memo: dict, any_order: bool = False) -> None:
+    """Enter a page's subtree into its slot, adding the slots it lacks."""
     node.slot = slot
-    pairs, link_chars = match_trees(slot, node, memo)[1], sum(b.link_chars for b in node.blocks)
+    pairs = match_trees(slot, node, memo)[1]
+    if any_order and len(pairs) < len(node.children):
+        pairs = _pair_rest(slot.children, node.children, pairs, memo)
     last = None
     for child in node.children:
         partner = pairs.get(child)
@@ -135,15 +221,14 @@ def _absorb(slot: Slot, node: Node, memo: dict) -> int:
             partner, wide = Slot(child.label), len(slot.children) > 2 * MAX_ALIGNED
             place = len(slot.children) if wide else slot.children.index(last) + 1 if last else 0
             slot.children.insert(place, partner)
-        link_chars += _absorb(partner, child, memo)
+        _absorb(partner, child, memo, any_order)
         last = partner
     slot.pages += 1
     slot.repeats |= node.repeats > 1
     slot.chars += node.chars
-    slot.link_chars += link_chars
+    slot.link_chars += node.link_chars
     for text in {block.text for block in node.blocks}:
         slot.texts[text] += 1
-    return link_chars
 
 
 def _run_key(element: Element) -> object:

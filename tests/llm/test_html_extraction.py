@@ -1,6 +1,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -146,6 +147,13 @@ def test_optional_parts_do_not_shift_the_alignment():
     assert extract(*varied) == list(articles)
 
 
+def test_boxes_with_a_name_in_common_still_meet_in_a_very_wide_wrapper():
+    draw = random.Random(5)
+    sources, articles = zip(*site(LAYOUTS["marked up"], 60))
+    frame = "<aside class=a{0}></aside><aside class=b{0}></aside><div class='page {0}'>{1}</div>"
+    assert extract(*(frame.format(prose(draw, 3).replace(" ", ""), s) for s in sources)) == list(articles)
+
+
 def test_copies_of_one_article_are_not_taken_for_template():
     article = prose(random.Random(1), 80)
     sources = (f"<nav>{i}</nav><article><p>{article}</p></article><div>{i}</div>" for i in range(5))
@@ -183,6 +191,46 @@ def test_hosts_are_kept_apart_and_a_large_one_is_split(spark):
     assert sorted(extract_main_text(pages(spark, rows), cohort_pages=20).collect()) == expected
 
 
+def wrong_articles(spark, hosts, **options):
+    """Per host of ``(source, article)`` pairs, the number of pages that give another text."""
+    cases = [(host, *page) for host, host_pages in hosts.items() for page in host_pages]
+    rows = [(i, f"https://{host}.example/{i}", source) for i, (host, source, _) in enumerate(cases)]
+    found = sorted(extract_main_text(pages(spark, rows), **options).collect())
+    return Counter(host for (host, _, article), row in zip(cases, found, strict=True) if row.text != article)
+
+
+def test_a_flood_of_copies_neither_hides_template_nor_becomes_it(spark):
+    # A made-up error page, whose paragraph has the same slot as those of the "marked up" articles.
+    flood = [("<main><article><p>No such page.</p></article></main>", "No such page.")] * 2_000
+    hosts = {
+        "notice": [*site(LAYOUTS["marked up"], 40), *flood],
+        "comments": [*site(LAYOUTS["comments beside the text"], 40), *flood],
+    }
+    assert wrong_articles(spark, hosts) == {}
+
+
+def test_the_template_of_a_rare_layout_is_counted_over_its_whole_host(spark):
+    usual, rare = list(site(LAYOUTS["table"], 600)), list(site(LAYOUTS["marked up"], 6))
+    unproven = [(source, f"{article} Thanks for reading our site.") for source, article in rare[:5]]
+    assert wrong_articles(spark, {"six": usual + rare, "five": usual + unproven * 3}) == {}
+
+
+@pytest.mark.parametrize("cohort_pages", [4, 64])
+def test_pages_that_all_differ_in_shape_meet_in_one_wrapper(spark, cohort_pages):
+    draw = random.Random(4)
+
+    def varied(layout, n_pages):
+        for source, article in site(LAYOUTS[layout], n_pages):
+            yield f"<aside class={prose(draw, 3).replace(' ', '')}></aside>{source}", article
+
+    hosts = {
+        "named": [*varied("table", 300), *varied("marked up", 6)],
+        "nameless": [*varied("blog theme", 300), *varied("nameless boxes", 3)],
+        "small": list(varied("nameless boxes", 3)),
+    }
+    assert wrong_articles(spark, hosts, cohort_pages=cohort_pages) == {}
+
+
 def test_the_stored_pages_give_their_article_elements(spark, data_dir):
     expected = []
     for page_id, url, source in stored_rows(data_dir, "pages"):
