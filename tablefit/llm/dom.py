@@ -1,12 +1,16 @@
 """A page's tree of block elements, with the text that each holds directly."""
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+# Trees are walked by recursion, so very long chains of nested elements are shortened in the middle.
+# So many outermost and innermost levels always stay as they are.
 MAX_DEPTH = 100
+INNER_LEVELS = 40
 
 # Element classes of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -89,6 +93,8 @@ class PageReader(HTMLParser):
         self._open, self._blocks, self._pieces = [Element(Label("body"))], [], []
         self._link_chars, self._in_link = 0, False
         self._skipped: list[str] = []
+        # Counts by tag spare a stray end tag the search through all that is open.
+        self._n_open, self._n_skipped, self._is_deep = defaultdict(int), defaultdict(int), False
         # The standard parser fails on unknown marked sections and on very long numeric references,
         # and searches the rest of the page again for every tag that never ends.
         html = _OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!_")
@@ -97,44 +103,46 @@ class PageReader(HTMLParser):
         if not self.rawdata.startswith("<"):
             self.close()
         self._end_block()
-        return Page(self._open[0], self._blocks)
+        page = Page(self._open[0], self._blocks)
+        return _shortened(page) if self._is_deep else page
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in OUTERMOST:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
         if len(self._skipped) == 1 and _closes(tag, self._skipped[0]):
-            self._skipped.clear()
+            self._pop_skipped()
         found = dict(attrs)
         label = self._label(tag, found.get("class"), found.get("id"), found.get("role"))
         loose_furniture = tag in INLINE and label.is_furniture and self._open[-1].label.tag not in PROSE
         if self._skipped or tag in UNSEEN or loose_furniture or _is_hidden(found):
             self._skipped.append(tag)
+            self._n_skipped[tag] += 1
         elif tag in INLINE:
             self._in_link |= tag == "a" and "href" in found
         else:
             self._end_block()
             while _closes(tag, self._open[-1].label.tag):
-                self._open.pop()
-            if len(self._open) < MAX_DEPTH:
-                element = Element(label)
-                self._open[-1].children.append(element)
-                self._open.append(element)
+                self._pop_open()
+            element = Element(label)
+            self._open[-1].children.append(element)
+            self._open.append(element)
+            self._n_open[tag] += 1
+            self._is_deep |= len(self._open) > MAX_DEPTH + INNER_LEVELS
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._skipped[-MAX_DEPTH:]:
-            while self._skipped.pop() != tag:
+        if self._n_skipped.get(tag):
+            while self._pop_skipped() != tag:
                 pass
         elif tag in INLINE:
             self._in_link &= tag != "a"
-        else:
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].label.tag == tag:
-                    self._end_block()
-                    self._skipped.clear()
-                    self._in_link = False
-                    del self._open[depth:]
-                    break
+        elif self._n_open.get(tag):
+            self._end_block()
+            self._skipped.clear()
+            self._n_skipped.clear()
+            self._in_link = False
+            while self._pop_open() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self._skipped:
@@ -146,6 +154,44 @@ class PageReader(HTMLParser):
             self._blocks.append(TextBlock(self._open[-1], text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
+    def _pop_open(self) -> str:
+        tag = self._open.pop().label.tag
+        self._n_open[tag] -= 1
+        return tag
+
+    def _pop_skipped(self) -> str:
+        tag = self._skipped.pop()
+        self._n_skipped[tag] -= 1
+        return tag
+
+
+def _shortened(page: Page) -> Page:
+    """The page without the elements between its outer and inner levels. What they hold moves up.
+
+    Among those, the outermost landmark or furniture of each kind stays, so that its content is known.
+    """
+    elements, heights = [page.root], {}
+    for element in elements:
+        elements.extend(element.children)
+    for element in reversed(elements):
+        heights[element] = 1 + max((heights[child] for child in element.children), default=0)
+
+    holders, pending = {}, [(page.root, Element(Label("html")), 0, frozenset())]
+    while pending:
+        element, holder, depth, known = pending.pop()
+        marks = _marks(element.label) if depth >= MAX_DEPTH else frozenset()
+        if depth < MAX_DEPTH or heights[element] <= INNER_LEVELS or marks - known:
+            holder.children.append(element)
+            holder = element
+        pending += [(child, holder, depth + 1, known | marks) for child in reversed(element.children)]
+        holders[element], element.children = holder, []
+    return Page(page.root, [block._replace(owner=holders[block.owner]) for block in page.blocks])
+
+
+def _marks(label: Label) -> frozenset[str]:
+    """The words that make an element furniture or a landmark."""
+    return label.names & FURNITURE_NAMES | FURNITURE_TAGS & {label.tag} | {label.landmark} - {""}
+
 
 def _label(tag: str, classes: str | None, identifier: str | None, role: str | None) -> Label:
     called = _STATE.sub(" ", " ".join(filter(None, (classes, identifier, role))))

@@ -181,6 +181,36 @@ def test_odd_markup(source, text):
     assert extract(source) == [text]
 
 
+def nested(depth, inner):
+    return "<div>" * depth + inner + "</div>" * depth
+
+
+@pytest.mark.parametrize("depth", [110, 3_000])
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<p>two</p>",
+        "<nav><p>no</p></nav><p>two</p><footer>no</footer>",
+        f"<p>two</p><div class=comments>no{nested(300, '<p>no</p>')}</div>",
+    ],
+    ids=["plain", "furniture", "deep furniture"],
+)
+def test_deep_elements_keep_their_end_tags_and_labels(depth, inner):
+    source = f"<div><article><h1>Title</h1><p>one</p>{nested(depth, inner)}<p>three</p></article></div>"
+    assert extract(source) == ["Title one two three"]
+
+
+def test_the_text_of_every_level_stays_in_order():
+    levels = [str(level) for level in range(999)]
+    source = "<div>".join(levels[:500]) + "</div>" + "</div>".join(levels[500:])
+    assert extract(nested(200, f"<nav>no</nav><article>{source}</article>")) == [" ".join(levels)]
+
+
+def test_an_unseen_element_ends_however_many_tags_are_open_inside():
+    source = f"<article><p>one</p><select>{'<option>no' * 200}</select><p>two</p></article>"
+    assert extract(source) == ["one two"]
+
+
 def test_hosts_are_kept_apart_and_a_large_one_is_split(spark):
     rows, expected = [(-1, None, None)], [(-1, None, "")]
     for number, layout in enumerate(LAYOUTS.values()):
@@ -231,6 +261,14 @@ def test_pages_that_all_differ_in_shape_meet_in_one_wrapper(spark, cohort_pages)
     assert wrong_articles(spark, hosts, cohort_pages=cohort_pages) == {}
 
 
+def test_layouts_are_recognised_at_any_depth(spark):
+    hosts = {
+        f"site{number}": [(nested(300, source), article) for source, article in site(layout, 6)]
+        for number, layout in enumerate(LAYOUTS.values())
+    }
+    assert wrong_articles(spark, hosts) == {}
+
+
 def test_the_stored_pages_give_their_article_elements(spark, data_dir):
     expected = []
     for page_id, url, source in stored_rows(data_dir, "pages"):
