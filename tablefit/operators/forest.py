@@ -1,4 +1,4 @@
-"""Random forest regression with MLlib, on every training row and alike on any cluster.
+"""Random forest regression, on every training row and alike on any cluster.
 
 MLlib splits features only at a limited number of thresholds, so rows that fall between the same
 thresholds on every feature, a *cell*, are alike to every tree. The thresholds are fixed beforehand,
@@ -6,11 +6,16 @@ which lets them follow long tails, and lets scoring ask the trees once per cell.
 
 MLlib seeds its bootstrap per partition. The rows are therefore dealt out by a hash of their key, into
 a number of partitions that depends on their count alone.
+
+MLlib walks every row down every tree at every level, and keeps two numbers per row and tree. Above
+`MAX_WALKED_ROWS` the trees are grown from each bootstrap sample's sums per cell instead (see
+`bagging`). That draws other random numbers, but samples and splits in the same way.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -23,6 +28,8 @@ from tablefit.functions.columns import as_double, column
 from tablefit.functions.formatting import format_fixed
 from tablefit.functions.hashing import DEFAULT_SEED
 from tablefit.functions.numbers import all_finite, finite
+from tablefit.operators.bagging import grow_trees
+from tablefit.operators.forest_export import as_mllib_forest
 from tablefit.operators.grouping import fixed_partitions
 from tablefit.operators.lookup import Lookup
 from tablefit.operators.model import read_layout, write_layout
@@ -34,6 +41,8 @@ THRESHOLD_PROBES = 1000
 MIN_TASK_EXAMPLES, MAX_TASK_EXAMPLES = 1000, 100_000
 SMALL_TABLE_TASKS = 8
 MAX_BROADCAST_CELLS = 50_000
+MAX_WALKED_ROWS = 100_000
+MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -167,25 +176,11 @@ def fit_forest(
     if not n:
         return Forest(list(features), target, n)
     forest = Forest(list(features), target, n, [lowest, highest])
-    # MLlib cuts the lineage of its cached node ids by checkpoints in this folder.
-    shared_folder(rows.sparkSession)
-    learner = RandomForestRegressor(
-        featuresCol="_vector",
-        labelCol="label",
-        predictionCol="_prediction",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.bins,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-        cacheNodeIds=True,
-    )
+    fit = _fit_on_rows if n <= MAX_WALKED_ROWS else partial(_fit_on_sums, n)
     with cached(_deal_examples(forest, rows, key, settings.seed)) as examples:
         inputs = examples.columns[2:]
         cells = _Cells(_place_thresholds(examples, inputs, settings.bins))
-        # Neighbours in one cell take the same way through every tree, which keeps caches warm.
-        binned = cells.assign(examples, inputs).sortWithinPartitions(*cells.bins, "draw", "label")
-        trees = learner.fit(cells.with_vectors(binned))
+        trees = fit(cells.assign(examples, inputs), cells, settings)
     return replace(forest, thresholds=cells.thresholds, trees=trees)
 
 
@@ -199,6 +194,31 @@ def importance_table(
     return table.withColumn("shown", format_fixed(F.col("importance"), 3))
 
 
+def _tree_params(settings: ForestSettings) -> dict[str, int | str]:
+    names = {"featuresCol": "_vector", "labelCol": "label", "predictionCol": "_prediction"}
+    return names | {"maxDepth": settings.max_depth, "maxBins": settings.bins, "seed": settings.seed}
+
+
+def _fit_on_rows(binned: DataFrame, cells: _Cells, settings: ForestSettings) -> RandomForestRegressionModel:
+    # MLlib cuts the lineage of its cached node ids by checkpoints in this folder.
+    shared_folder(binned.sparkSession)
+    learner = RandomForestRegressor(
+        numTrees=settings.trees, featureSubsetStrategy="all", cacheNodeIds=True, **_tree_params(settings)
+    )
+    # Neighbours in one cell take the same way through every tree, which keeps caches warm.
+    return learner.fit(cells.with_vectors(binned.sortWithinPartitions(*cells.bins, "draw", "label")))
+
+
+def _fit_on_sums(
+    n_rows: int, binned: DataFrame, cells: _Cells, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    # An MLlib model would refuse these too, but only after all the work is done.
+    if settings.trees < 1 or settings.bins < 2 or not 0 <= settings.max_depth <= MAX_DEPTH:
+        raise ValueError(f"A forest needs a tree, two bins and a depth from 0 to {MAX_DEPTH}, got {settings}")
+    nodes = grow_trees(binned, cells.bins, n_rows, settings.trees, settings.max_depth, settings.seed)
+    return as_mllib_forest(binned.sparkSession, nodes, len(cells.bins), _tree_params(settings))
+
+
 def _deal_examples(forest: Forest, rows: DataFrame, key: str, seed: int) -> DataFrame:
     """One example per row, as ``draw``, ``label`` and the features, in a fixed place and order."""
     examples = rows.select(
