@@ -19,3 +19,9 @@ def test_sales_and_discount_matter_most_to_a_large_forest(run):
     found = run("forest_importances").sort_values("place")
     assert np.isclose(found.importance.sum(), 1) and found.importance.min() >= 0
     assert set(found.feature[6:]) == {"sales", "discount"} and found.importance[6:].sum() > 0.9
+
+
+def test_a_large_forest_predicts_held_out_rows_well(run):
+    found = run("forest_test_predictions")
+    assert found.row_id.is_unique and found.predicted.notna().all()
+    assert np.mean((found.actual - found.predicted) ** 2) < 0.2 * np.var(found.actual)
