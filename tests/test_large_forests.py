@@ -25,3 +25,9 @@ def test_a_large_forest_predicts_held_out_rows_well(run):
     found = run("forest_test_predictions")
     assert found.row_id.is_unique and found.predicted.notna().all()
     assert np.mean((found.actual - found.predicted) ** 2) < 0.2 * np.var(found.actual)
+
+
+def test_a_large_forest_beats_the_line(run):
+    (found,) = run("model_comparison").itertuples()
+    assert found.better == "forest" and found.forest_r2 > 0.8
+    assert found.n_test == np.ceil((found.n_train + found.n_test) / 5)
