@@ -31,3 +31,10 @@ def test_a_large_forest_beats_the_line(run):
     (found,) = run("model_comparison").itertuples()
     assert found.better == "forest" and found.forest_r2 > 0.8
     assert found.n_test == np.ceil((found.n_train + found.n_test) / 5)
+
+
+def test_a_large_forest_scores_order_lines_after_it_was_stored(run):
+    found = run("forest_batch_scoring")
+    pairs = found.dropna()
+    assert found.row_id.is_unique and len(pairs) > 0.9 * len(found)
+    assert np.mean((pairs.actual - pairs.predicted) ** 2) < 0.2 * np.var(pairs.actual)
