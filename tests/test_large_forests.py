@@ -38,3 +38,9 @@ def test_a_large_forest_scores_order_lines_after_it_was_stored(run):
     pairs = found.dropna()
     assert found.row_id.is_unique and len(pairs) > 0.9 * len(found)
     assert np.mean((pairs.actual - pairs.predicted) ** 2) < 0.2 * np.var(pairs.actual)
+
+
+def test_a_large_forest_answers_exactly_the_usable_requests(run):
+    found = run("forest_whatif_job")
+    assert found.prediction.isna().equals(found.bad_fields.notna()) and found.prediction.nunique() > 100
+    assert found.shown.dropna().tolist() == [f"${x:,.2f}" for x in found.prediction.dropna()]
