@@ -44,3 +44,9 @@ def test_a_large_forest_answers_exactly_the_usable_requests(run):
     found = run("forest_whatif_job")
     assert found.prediction.isna().equals(found.bad_fields.notna()) and found.prediction.nunique() > 100
     assert found.shown.dropna().tolist() == [f"${x:,.2f}" for x in found.prediction.dropna()]
+
+
+def test_a_large_forest_expects_less_profit_at_higher_discounts(run):
+    found = run("forest_discount_sweep").set_index("discount_pct")
+    assert len(found) == 8 and found.n.nunique() == 1
+    assert found.mean_predicted[0] > found.mean_predicted[30] > found.mean_predicted[70]
