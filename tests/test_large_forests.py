@@ -50,3 +50,8 @@ def test_a_large_forest_expects_less_profit_at_higher_discounts(run):
     found = run("forest_discount_sweep").set_index("discount_pct")
     assert len(found) == 8 and found.n.nunique() == 1
     assert found.mean_predicted[0] > found.mean_predicted[30] > found.mean_predicted[70]
+
+
+def test_a_large_forest_learns_from_csv_files(run):
+    value = run("forest_training_job").set_index("metric").metric_value
+    assert value["RMSE"] ** 2 == pytest.approx(value["MSE"]) and 0.8 < value["R2"] < 1
