@@ -24,6 +24,9 @@ from tablefit.sources.workspace import cached
 
 ROWS_PER_TASK = 400_000
 DRAW_BITS = 16
+MAX_LAYERS = 32
+# The combinations of bins in a table of several features: for one node, and for all nodes of a level.
+MAX_NODE_BINS, MAX_LEVEL_BINS = 2**10, 2**17
 
 _SUMS = "node bigint, position bigint, value double, weight double, total double"
 _LEAF = {"left": -1, "position": -1, "threshold": math.inf, "reduction": 0.0}
@@ -41,7 +44,7 @@ def grow_trees(
     tasks = cores * math.ceil(n_rows / (cores * ROWS_PER_TASK))
     # Ranges keep a cell's rows together, yet share a crowded cell among several tasks.
     ranged = _with_tickets(examples, bins).repartitionByRange(tasks, *bins, "ticket")
-    packed = ranged.sortWithinPartitions(*bins).mapInArrow(partial(_pack, trees, seed), "block binary")
+    packed = ranged.mapInArrow(partial(_pack, trees, seed), "block binary")
     nodes = pd.DataFrame({"tree": range(trees), "depth": 0, **_LEAF})
     with cached(packed) as blocks:
         for depth in range(max(max_depth, 1)):
@@ -72,77 +75,132 @@ def _bootstrap_counts(tickets: np.ndarray, trees: Iterable[int], seed: int) -> I
         odd = np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64) | 1
         draws = tickets.view(np.uint64) * odd
         draws >>= 64 - DRAW_BITS
-        yield counts.take(draws.view(np.int64))
+        yield counts.take(draws.view(np.int64), mode="clip")
 
 
 def _cell_sums(block: dict[str, np.ndarray], trees: list[int], seed: int) -> Iterable[Sequence[np.ndarray]]:
     """For each tree, the weight and the total that its sample has in each of a block's cells."""
     if "sums" in block:
         return block["sums"][trees]
-    by_cell = partial(np.add.reduceat, indices=block["starts"], dtype=float)
+    by_cell = partial(_add_by_cell, block["layers"], block["starts"])
     samples = _bootstrap_counts(block["tickets"], trees, seed)
     return ((by_cell(counts), by_cell(counts * block["labels"])) for counts in samples)
 
 
+def _lay_out(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The cells of some rows, largest first, with an order of the rows and its ``layers`` and ``starts``.
+
+    Adding small cells up one by one is slow, so their rows are added a layer at a time: the first row
+    of every cell, then the second, and so on. After `MAX_LAYERS` the rest follow cell by cell.
+    """
+    # Bins fit a byte or two, and such keys are sorted by counting, in linear time.
+    bins = bins.astype(np.min_scalar_type(bins.max()))
+    order = np.lexsort(bins[::-1])
+    firsts = np.flatnonzero(np.append(True, np.diff(bins.take(order, axis=1)).any(axis=0)))
+    sizes = np.diff(firsts, append=len(order))
+    largest = np.argsort(-sizes, kind="stable")
+    firsts, sizes = firsts[largest], sizes[largest]
+    layers = [firsts[sizes > rank] + rank for rank in range(MAX_LAYERS)]
+    excess = sizes[sizes > MAX_LAYERS] - MAX_LAYERS
+    starts = np.cumsum(excess) - excess
+    rest = np.repeat(firsts[: len(excess)] + MAX_LAYERS - starts, excess) + np.arange(excess.sum())
+    layout = {"layers": np.cumsum(list(map(len, layers))), "starts": starts}
+    return bins.take(order[firsts], axis=1), order[np.concatenate([*layers, rest])], layout
+
+
+def _add_by_cell(layers: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each cell's sum of `values`, which are in the order of `_lay_out`."""
+    first, *later, rest = np.split(values, layers)
+    sums = first.astype(float)
+    for layer in [*later, np.add.reduceat(rest, starts, dtype=float)]:
+        sums[: len(layer)] += layer
+    return sums
+
+
 def _pack(trees: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's cells as one block, with their sums or, if those take more room, their rows."""
     batches = list(batches)
     if not batches:
         return
     tickets, labels, *bins = (values.to_numpy() for values in pa.Table.from_batches(batches).columns)
-    starts = np.flatnonzero(np.any([np.diff(values, prepend=-1) != 0 for values in bins], axis=0))
-    block = {"starts": starts, "tickets": tickets, "labels": labels}
-    if trees * len(starts) <= len(tickets):
+    cells, order, layout = _lay_out(np.array(bins))
+    block = {"tickets": tickets[order], "labels": labels[order], **layout}
+    if trees * cells.shape[1] <= len(tickets):
         block = {"sums": np.array(list(_cell_sums(block, list(range(trees)), seed)))}
     stored = io.BytesIO()
-    np.savez(stored, cells=[values[starts] for values in bins], **block)
+    np.savez(stored, cells=cells, **block)
     yield pa.record_batch({"block": [stored.getvalue()]})
 
 
 def _sum_level(nodes: pd.DataFrame, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's share of the weight and total in each bin of the deepest nodes."""
     rules = list(zip(nodes.left, nodes.position, nodes.threshold, strict=True))
-    deepest = nodes[nodes.depth == nodes.depth.max()].groupby("tree").groups
+    deepest = nodes[nodes.depth == nodes.depth.max()]
+    trees, first = deepest.tree.unique().tolist(), deepest.index[0]
+    limit = min(MAX_NODE_BINS, MAX_LEVEL_BINS // deepest.tree.value_counts().max())
     for stored in (value for batch in batches for value in batch["block"]):
         block = dict(np.load(io.BytesIO(stored.as_py())))
-        cells, sums = block["cells"], _cell_sums(block, list(deepest), seed)
-        for (tree, ids), (weights, totals) in zip(deepest.items(), sums, strict=True):
-            reached = _descend(cells, tree, rules)
-            own = reached >= ids[0]
-            taken = slice(None) if own.all() else own
-            yield _sum_bins(ids.to_numpy(), reached[taken], cells[:, taken], weights[taken], totals[taken])
-
-
-def _descend(cells: np.ndarray, root: int, rules: Sequence[tuple[int, int, float]]) -> np.ndarray:
-    """The leaf that each cell reaches."""
-    reached = np.empty(cells.shape[1], int)
-    pending = [(root, np.arange(len(reached)))]
+        cells, grid = block["cells"], _JointBins(block["cells"], limit)
+        for tree, sums in zip(trees, _cell_sums(block, trees, seed), strict=True):
+            if reached := {node: members for node, members in _descend(cells, tree, rules) if node >= first}:
+                yield grid.add_up(reached, sums)
+
+
+def _descend(
+    cells: np.ndarray, root: int, rules: Sequence[tuple[int, int, float]]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The leaves that cells reach, each with the numbers of those cells."""
+    pending = [(root, np.arange(cells.shape[1]))]
     while pending:
         node, members = pending.pop()
         left, position, threshold = rules[node]
         if left < 0:
-            reached[members] = node
-        elif len(members):
-            above = cells[position].take(members) > math.floor(threshold)
-            pending += [(left, members[~above]), (left + 1, members[above])]
-    return reached
-
-
-def _sum_bins(
-    ids: np.ndarray, reached: np.ndarray, cells: np.ndarray, weights: np.ndarray, totals: np.ndarray
-) -> pa.RecordBatch:
-    """Add cells up by node, feature and bin. The nodes have the consecutive `ids`."""
-    width = cells.max(initial=0) + 2
-    offsets, size = (reached - ids[0]) * width, len(ids) * width
-    weight, total = np.empty((2, len(cells), len(ids), width))
-    for position, values in enumerate(cells):
-        slots = offsets + values
-        weight[position] = np.bincount(slots, weights, size).reshape(-1, width)
-        total[position] = np.bincount(slots, totals, size).reshape(-1, width)
-    # With the empty bin above an occupied one, a threshold falls at the low end of a gap, as in MLlib.
-    kept = position, node, value = np.nonzero(weight + np.roll(weight, 1, axis=2))
-    columns = [ids[node], position, value.astype(float), weight[kept], total[kept]]
-    return pa.record_batch(columns, names=["node", "position", "value", "weight", "total"])
+            yield node, members
+            continue
+        above = cells[position].take(members) > math.floor(threshold)
+        if 0 < np.count_nonzero(above) < len(members):
+            pending += [(left, members.compress(~above)), (left + 1, members.compress(above))]
+        else:
+            pending.append((left + int(above[0]), members))
+
+
+class _JointBins:
+    """A block's features in groups that span at most `limit` combinations of bins, or else stand alone.
+
+    One pass over the cells fills a group's small table, and each feature's sums are a margin of it.
+    """
+
+    def __init__(self, cells: np.ndarray, limit: int) -> None:
+        self.lowest = cells.min(axis=1).astype(int)
+        self.spans = cells.max(axis=1) - self.lowest + 1
+        self.groups = [[0]]
+        for position in range(1, len(cells)):
+            if self.spans[[*self.groups[-1], position]].prod() > limit:
+                self.groups.append([])
+            self.groups[-1].append(position)
+        steps = cells - self.lowest[:, None]
+        self.codes = [np.ravel_multi_index(steps[group], self.spans[group]) for group in self.groups]
+
+    def add_up(self, reached: dict[int, np.ndarray], sums: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """The cells' weights and totals, added up by the node that they reached, feature and bin."""
+        # Cells in earlier leaves go to one more place, which is dropped.
+        places, n_places = np.full(len(sums[0]), len(reached)), len(reached) + 1
+        for place, members in enumerate(reached.values()):
+            places[members] = place
+        margins = np.zeros((2, len(self.spans), self.spans.max() + 1, n_places))
+        for group, codes in zip(self.groups, self.codes, strict=True):
+            slots, size = codes * n_places + places, self.spans[group].prod() * n_places
+            joint = np.array([np.bincount(slots, values, size) for values in sums])
+            for position in group:
+                joint = joint.reshape(2, self.spans[position], -1, n_places)
+                margins[:, position, : self.spans[position]] = joint.sum(axis=2)
+                joint = joint.sum(axis=1)
+        weight, total = margins[..., :-1]
+        # With the empty bin above an occupied one, a threshold falls at the low end of a gap, as in MLlib.
+        kept = position, step, place = np.nonzero(weight + np.roll(weight, 1, axis=1))
+        value = (self.lowest[position] + step).astype(float)
+        columns = [np.array(list(reached))[place], position, value, weight[kept], total[kept]]
+        return pa.record_batch(columns, names=["node", "position", "value", "weight", "total"])
 
 
 def _weigh_roots(roots: pd.DataFrame, best: pd.DataFrame) -> pd.DataFrame:

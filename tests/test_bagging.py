@@ -70,6 +70,51 @@ def test_what_a_task_keeps_and_sends_does_not_grow_with_the_rows_of_its_cells():
     assert kept_and_sent(100_000) == kept_and_sent(1000)
 
 
+def test_a_task_gathers_the_rows_of_its_cells_in_whatever_order_they_arrive():
+    roots = pd.DataFrame({"tree": range(3), "depth": 0, **bagging._LEAF})
+    tickets, number = np.random.default_rng(0).integers(-(2**63), 2**63, 1000), np.arange(1000)
+    mixed = pa.record_batch({"ticket": tickets, "label": number / 4, "a": number % 3 * 256, "b": number % 2})
+
+    def kept_and_sent(batch):
+        (block,) = bagging._pack(3, 42, [batch])
+        return block.nbytes, pa.Table.from_batches(bagging._sum_level(roots, 42, [block])).to_pylist()
+
+    assert kept_and_sent(mixed) == kept_and_sent(mixed.sort_by([("a", "ascending"), ("b", "ascending")]))
+
+
+@pytest.fixture(scope="module")
+def scattered():
+    """Rows with eight features, most of them in small cells and some in crowded ones."""
+    draw, n = np.random.default_rng(0), 20_000
+    bins = np.minimum(draw.geometric(0.6, size=(8, n)), 4) * np.array([[1], [3], *[[1]] * 6])
+    columns = [draw.integers(-(2**63), 2**63, n), draw.integers(-99, 99, n) / 4, *bins[:, np.lexsort(bins)]]
+    return pa.record_batch(columns, names=["ticket", "label", *"abcdefgh"])
+
+
+@pytest.mark.parametrize("node_bins", [0, 50, 1024])
+def test_the_sums_of_a_level_are_those_of_the_single_rows(scattered, monkeypatch, node_bins):
+    monkeypatch.setattr(bagging, "MAX_NODE_BINS", node_bins)
+    rules = {"left": [1, 3, -1, -1, -1], "position": [7, 1, -1, -1, -1], "threshold": [2.5, 3.5, 0, 0, 0]}
+    nodes = pd.DataFrame({"tree": 0, "depth": [0, 1, 1, 2, 2], **rules})
+    (sent,) = bagging._sum_level(nodes, 42, bagging._pack(200, 42, [scattered]))
+    found = sent.to_pandas().query("weight > 0").set_index(["node", "position", "value"]).sort_index()
+
+    rows = scattered.to_pandas()
+    (counts,) = bagging._bootstrap_counts(rows.ticket.to_numpy(), [0], 42)
+    rows = rows.assign(node=3 + (rows.b > 3.5), weight=counts * 1.0, total=counts * rows.label)[rows.h < 2.5]
+    rows = rows.rename(columns={name: position for position, name in enumerate("abcdefgh")})
+    values = rows.melt(["node", "weight", "total"], range(8), "position")
+    assert found.to_dict() == values.groupby(["node", "position", "value"]).sum().to_dict()
+
+
+def test_features_with_few_bins_share_their_passes_over_the_cells(scattered, monkeypatch):
+    root = pd.DataFrame({"tree": [0], "depth": 0, **bagging._LEAF})
+    blocks, passes, count = list(bagging._pack(200, 42, [scattered])), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(given) or count(*given))
+    (sent,) = bagging._sum_level(root, 42, blocks)
+    assert len(sent["position"].unique()) == 8 and len(passes) == 4
+
+
 def test_the_trees_do_not_depend_on_how_rows_are_shared_out(examples, monkeypatch):
     def predictions(rows):
         scored = fit_forest(rows, BINS, "label", "draw", SMALL).score(examples)
