@@ -159,7 +159,9 @@ class Forest:
             return ask_trees(binned)
         # Walking hundreds of trees is slow, so even a few megabytes of cells are shared out.
         occupied = binned.select(*cells.bins).distinct().repartition(fixed_partitions(spark))
-        return Lookup.build(ask_trees(occupied), cells.bins).attach(binned)
+        # Neighbouring cells take nearly the same way through every tree, which keeps caches warm.
+        answers = ask_trees(occupied.sortWithinPartitions(*cells.bins))
+        return Lookup.build(answers, cells.bins).attach(binned)
 
 
 def fit_forest(

@@ -85,6 +85,16 @@ def test_looking_cells_up_equals_asking_the_trees(forest, lines, monkeypatch, br
         assert row.predicted == forest.trees.predict(Vectors.dense(*bins))
 
 
+def test_each_task_asks_the_trees_about_its_cells_in_order(forest, lines, monkeypatch):
+    asked, transform = [], forest.trees.transform
+    monkeypatch.setattr(forests, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(forest.trees, "transform", lambda cells: asked.append(cells) or transform(cells))
+    forest.score(lines)
+    (cells,) = asked
+    found = cells.drop("_vector").selectExpr("spark_partition_id()", "*").collect()
+    assert len(found) > 1000 and found == sorted(found)
+
+
 def test_a_stored_forest_predicts_as_the_fitted_one(spark, forest, lines, tmp_path):
     forest.save(spark, f"{tmp_path}/model")
     loaded = Forest.load(spark, f"{tmp_path}/model")
