@@ -4,12 +4,16 @@ Each row draws for itself how often it occurs in each tree's sample. A split is
 and the total target on its two sides, and rows with equal bins, a *cell*, never part. So tasks add
 the drawn rows up per tree and cell, and Spark finds all splits of a level from those sums. The trees
 are the ones that the single rows would give.
+
+On a small grid of cells the rows are added up once, where they lie, and the levels cost the same for
+any number of rows. On a large one, each task gets a range of the cells with their rows.
 """
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -23,28 +27,46 @@ from tablefit.operators.tree import NODE_TIES
 from tablefit.sources.workspace import cached
 
 ROWS_PER_TASK = 400_000
+# A grid is small if a task can hold this many pairs of sums, one for each tree and cell.
+MAX_GRID_SUMS = 2**23
+# The rows that fill one such grid, and those that stay in the processor's cache while all trees draw.
+ROWS_PER_GRID, ROWS_PER_SLICE = 2_000_000, 32_000
 DRAW_BITS = 16
 MAX_LAYERS = 32
 # The combinations of bins in a table of several features: for one node, and for all nodes of a level.
 MAX_NODE_BINS, MAX_LEVEL_BINS = 2**10, 2**17
 
 _SUMS = "node bigint, position bigint, value double, weight double, total double"
+_TREE_SUMS = "tree bigint, cells array<bigint>, sums array<double>"
 _LEAF = {"left": -1, "position": -1, "threshold": math.inf, "reduction": 0.0}
 
 
 def grow_trees(
-    examples: DataFrame, bins: Sequence[str], n_rows: int, trees: int, max_depth: int, seed: int
+    examples: DataFrame,
+    bins: Sequence[str],
+    n_rows: int,
+    trees: int,
+    max_depth: int,
+    seed: int,
+    shape: Sequence[int] = (),
 ) -> pd.DataFrame:
     """The nodes of all trees, from examples with a ``draw``, a ``label`` and the `bins`.
 
+    `shape` gives each feature's number of bins, if known. It changes the plan and not the trees.
+
     A node has its ``tree, depth, weight, mean``, its split's ``position, threshold, reduction`` and
     the row number of its ``left`` child, which is -1 in a leaf. The right child follows the left one.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(n_rows / (cores * ROWS_PER_TASK))
-    # Ranges keep a cell's rows together, yet share a crowded cell among several tasks.
-    ranged = _with_tickets(examples, bins).repartitionByRange(tasks, *bins, "ticket")
-    packed = ranged.mapInArrow(partial(_pack, trees, seed), "block binary")
+    rows, cores = _with_tickets(examples, bins), examples.sparkSession.sparkContext.defaultParallelism
+    if shape and trees * math.prod(shape) <= MAX_GRID_SUMS:
+        tasks = cores * math.ceil(n_rows / (cores * ROWS_PER_GRID))
+        shares = rows.coalesce(tasks).mapInArrow(partial(_sum_grid, shape, trees, seed), _TREE_SUMS)
+        packed = shares.repartition(cores, "tree").mapInArrow(partial(_pack_trees, shape), "block binary")
+    else:
+        tasks = cores * math.ceil(n_rows / (cores * ROWS_PER_TASK))
+        # Ranges keep a cell's rows together, yet share a crowded cell among several tasks.
+        ranged = rows.repartitionByRange(tasks, *bins, "ticket")
+        packed = ranged.mapInArrow(partial(_pack, trees, seed), "block binary")
     nodes = pd.DataFrame({"tree": range(trees), "depth": 0, **_LEAF})
     with cached(packed) as blocks:
         for depth in range(max(max_depth, 1)):
@@ -68,18 +90,81 @@ def _with_tickets(examples: DataFrame, bins: Sequence[str]) -> DataFrame:
 
 def _bootstrap_counts(tickets: np.ndarray, trees: Iterable[int], seed: int) -> Iterator[np.ndarray]:
     """For each tree, how often its sample holds each row: Poisson counts with mean 1, as in MLlib."""
-    at_most = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(DRAW_BITS)])
-    counts = np.searchsorted(at_most, (np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype(np.uint8)
+    draws = np.empty(len(tickets), np.uint64)
     for tree in trees:
         # The top bits of a product with a random odd number are a new hash for every tree.
-        odd = np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64) | 1
-        draws = tickets.view(np.uint64) * odd
+        np.multiply(tickets.view(np.uint64), _odd_number(seed, tree), out=draws)
         draws >>= 64 - DRAW_BITS
-        yield counts.take(draws.view(np.int64), mode="clip")
+        yield _count_of_each_draw().take(draws.view(np.int64), mode="clip")
+
+
+@lru_cache(maxsize=1)
+def _count_of_each_draw() -> np.ndarray:
+    at_most = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(DRAW_BITS)])
+    return np.searchsorted(at_most, (np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype(np.uint8)
+
+
+@lru_cache(maxsize=2**14)
+def _odd_number(seed: int, tree: int) -> np.uint64:
+    return np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64)[0] | 1
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches as tables of about `ROWS_PER_TASK` rows, so that a task holds no more at a time."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= ROWS_PER_TASK:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
+def _sum_grid(
+    shape: Sequence[int], trees: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each tree, the cells that a task's share of its sample occupies, their weights and totals."""
+    sums = np.zeros((trees, 2, math.prod(shape)))
+    for rows in _gather(batches):
+        tickets, labels, *bins = (values.to_numpy() for values in rows.columns)
+        codes = np.ravel_multi_index(bins, shape).astype(np.min_scalar_type(math.prod(shape)))
+        for part in np.array_split(np.argsort(codes, kind="stable"), math.ceil(len(rows) / ROWS_PER_SLICE)):
+            (cells, starts), targets = np.unique(codes[part].astype(int), return_index=True), labels[part]
+            samples = _bootstrap_counts(tickets[part], range(trees), seed)
+            for (weight, total), counts in zip(sums, samples, strict=True):
+                drawn = counts.astype(float)
+                weight[cells] += np.add.reduceat(drawn, starts)
+                drawn *= targets
+                total[cells] += np.add.reduceat(drawn, starts)
+    for tree, own in enumerate(sums):
+        if len(cells := np.flatnonzero(own[0])):
+            yield pa.record_batch({"tree": [tree], "cells": [cells], "sums": [own[:, cells].ravel()]})
+
+
+def _pack_trees(shape: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's ``trees`` as one block, with the sums of their whole samples."""
+    sums = defaultdict(partial(np.zeros, (2, math.prod(shape))))
+    for batch in batches:
+        for tree, cells, share in zip(*batch.columns, strict=True):
+            sums[tree.as_py()][:, cells.values.to_numpy()] += share.values.to_numpy().reshape(2, -1)
+    if trees := sorted(sums):
+        grid = np.array([sums[tree] for tree in trees])
+        occupied = np.flatnonzero(grid[:, 0].any(axis=0))
+        yield _block(cells=np.array(np.unravel_index(occupied, shape)), trees=trees, sums=grid[..., occupied])
+
+
+def _block(**arrays: np.ndarray | list[int]) -> pa.RecordBatch:
+    stored = io.BytesIO()
+    np.savez(stored, **arrays)
+    return pa.record_batch({"block": [stored.getvalue()]})
 
 
 def _cell_sums(block: dict[str, np.ndarray], trees: list[int], seed: int) -> Iterable[Sequence[np.ndarray]]:
     """For each tree, the weight and the total that its sample has in each of a block's cells."""
+    if "trees" in block:
+        return block["sums"][np.searchsorted(block["trees"], trees)]
     if "sums" in block:
         return block["sums"][trees]
     by_cell = partial(_add_by_cell, block["layers"], block["starts"])
@@ -127,9 +212,7 @@ def _pack(trees: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     block = {"tickets": tickets[order], "labels": labels[order], **layout}
     if trees * cells.shape[1] <= len(tickets):
         block = {"sums": np.array(list(_cell_sums(block, list(range(trees)), seed)))}
-    stored = io.BytesIO()
-    np.savez(stored, cells=cells, **block)
-    yield pa.record_batch({"block": [stored.getvalue()]})
+    yield _block(cells=cells, **block)
 
 
 def _sum_level(nodes: pd.DataFrame, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +224,8 @@ def _sum_level(nodes: pd.DataFrame, seed: int, batches: Iterator[pa.RecordBatch]
     for stored in (value for batch in batches for value in batch["block"]):
         block = dict(np.load(io.BytesIO(stored.as_py())))
         cells, grid = block["cells"], _JointBins(block["cells"], limit)
-        for tree, sums in zip(trees, _cell_sums(block, trees, seed), strict=True):
+        own = np.intersect1d(trees, block.get("trees", trees)).tolist()
+        for tree, sums in zip(own, _cell_sums(block, own, seed), strict=True):
             if reached := {node: members for node, members in _descend(cells, tree, rules) if node >= first}:
                 yield grid.add_up(reached, sums)
 

@@ -69,9 +69,14 @@ class _Cells:
         """The columns that hold a row's bin of each feature."""
         return [f"_bin{i}" for i in range(len(self.thresholds))]
 
+    @property
+    def shape(self) -> list[int]:
+        """Each feature's number of bins."""
+        return [len(cuts) + 1 for cuts in self.thresholds]
+
     @property
     def count(self) -> int:
-        return math.prod(len(cuts) + 1 for cuts in self.thresholds)
+        return math.prod(self.shape)
 
     def assign(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add the `bins`. Missing values land in some bin and have to be masked by the caller."""
@@ -217,7 +222,9 @@ def _fit_on_sums(
     # An MLlib model would refuse these too, but only after all the work is done.
     if settings.trees < 1 or settings.bins < 2 or not 0 <= settings.max_depth <= MAX_DEPTH:
         raise ValueError(f"A forest needs a tree, two bins and a depth from 0 to {MAX_DEPTH}, got {settings}")
-    nodes = grow_trees(binned, cells.bins, n_rows, settings.trees, settings.max_depth, settings.seed)
+    nodes = grow_trees(
+        binned, cells.bins, n_rows, settings.trees, settings.max_depth, settings.seed, cells.shape
+    )
     return as_mllib_forest(binned.sparkSession, nodes, len(cells.bins), _tree_params(settings))
 
 

@@ -142,3 +142,36 @@ def test_targets_whose_sums_overflow_do_not_stop_the_fit(spark):
 def test_a_depth_that_no_model_can_hold_is_refused(examples):
     with pytest.raises(ValueError, match="depth from 0 to 30"):
         fit_forest(examples, BINS, "label", "draw", ForestSettings(max_depth=31))
+
+
+def test_a_small_grid_gives_the_trees_of_a_large_one(examples):
+    choices = {"n_rows": examples.count(), "trees": 12, "max_depth": 4, "seed": 7}
+    found = bagging.grow_trees(examples, BINS, shape=[6, 7, 8], **choices)
+    pd.testing.assert_frame_equal(found, bagging.grow_trees(examples, BINS, **choices), rtol=1e-9)
+
+
+def test_the_sums_of_a_small_grid_are_those_of_the_single_rows(scattered, monkeypatch):
+    monkeypatch.setattr(bagging, "ROWS_PER_TASK", 3000)
+    monkeypatch.setattr(bagging, "ROWS_PER_SLICE", 700)
+    rows, shape = pa.table(scattered).select(["ticket", "label", "a", "b"]), [5, 13]
+    tasks = [rows[:7500].to_batches(1000), rows[7500:].to_batches(1000), []]
+    shares = [share for batches in tasks for share in bagging._sum_grid(shape, 3, 42, batches)]
+    roots = pd.DataFrame({"tree": range(3), "depth": 0, **bagging._LEAF})
+
+    def sent(blocks):
+        return pa.Table.from_batches(bagging._sum_level(roots, 42, blocks)).to_pylist()
+
+    assert sent(bagging._pack_trees(shape, shares)) == sent(bagging._pack(200, 42, rows.to_batches()))
+
+
+def test_the_levels_of_a_small_grid_get_each_sum_once_however_many_tasks_read_rows(examples, monkeypatch):
+    levels, search = [], bagging.best_splits
+
+    def search_and_keep(sums, *rest):
+        levels.append(sums.toPandas())
+        return search(sums, *rest)
+
+    monkeypatch.setattr(bagging, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(bagging, "best_splits", search_and_keep)
+    fit_forest(examples, BINS, "label", "draw", SMALL)
+    assert [sums.duplicated(["node", "position", "value"]).sum() for sums in levels] == [0, 0, 0]
