@@ -20,6 +20,8 @@ DEFAULT_TEST_SHARE = 0.2
 DIGEST_DIGITS = 32
 DIGITS_PER_PASS = 3
 SORTABLE_ROWS = 100_000
+# How many standard deviations from its expected place the end of the test side is looked for first.
+LIKELY_DEVIATIONS = 5
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -101,17 +103,45 @@ def _has_stored_positions(rows: DataFrame) -> bool:
 
 
 def _last_held_out(draws: DataFrame, share: Fraction) -> Row | None:
-    """The draw at the end of the test side, or None for an empty table.
+    """The draw at the end of the test side, or None for an empty table."""
+    # Hashing is the costly part of a pass, and a plain count needs none.
+    n = draws.count()
+    if not n:
+        return None
+    position = math.ceil(share * n)
+    return _likely_draw_at(draws, position, n) or _draw_at(draws, position)
+
+
+def _likely_draw_at(draws: DataFrame, position: int, n: int) -> Row | None:
+    """The draw at a position among `n` from one pass, or None if it is not near its expected place.
+
+    Digests are spread evenly, so only a few times the root of `n` of them are likely to hold that
+    position. Those are listed, and the ones before and after them are just counted.
+    """
+    expected = position / n
+    margin = LIKELY_DEVIATIONS * (math.sqrt(position * (1 - expected)) + 1) / n
+    if 2 * margin * n > SORTABLE_ROWS:
+        return None
+    span = 16**DIGEST_DIGITS
+    ends = (min(max(0, int(end * span)), span - 1) for end in (expected - margin, expected + margin))
+    low, high = (F.lit(f"{end:0{DIGEST_DIGITS}x}") for end in ends)
+    place = F.least(F.greatest("digest", low), high).alias("digest")
+    listed = F.when(F.col("digest").between(low, high), F.col("key")).alias("key")
+    for draw in draws.groupBy(place, listed).count().orderBy("digest", "key").take(SORTABLE_ROWS):
+        position -= draw["count"]
+        if position <= 0:
+            return None if draw.key is None else draw
+    return None
+
+
+def _draw_at(draws: DataFrame, position: int) -> Row:
+    """The draw at a position, however the digests are spread.
 
     Each pass counts the remaining draws by three more hex digits and keeps the one prefix in 4,096
     that holds the end, so two passes are enough for a trillion rows.
     """
-    position = None
     for digits in range(DIGITS_PER_PASS, DIGEST_DIGITS, DIGITS_PER_PASS):
         counts = sorted(draws.groupBy(F.substring("digest", 1, digits)).count().collect())
-        if not counts:
-            return None
-        position = position or math.ceil(share * sum(size for _, size in counts))
         for prefix, size in counts:
             if position <= size:
                 draws = draws.where(F.col("digest").startswith(prefix))

@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import pytest
@@ -36,6 +37,26 @@ def test_the_exact_split_narrows_down_large_tables_without_shuffling_them(spark,
     assert "Exchange" not in plan_of(rows)
 
 
+def test_the_end_of_the_exact_split_is_found_by_hashing_each_key_once(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counting_digest(key):
+        hashed.add(1)
+        return hashlib.md5(f"42|{key}".encode()).hexdigest()
+
+    monkeypatch.setattr(split, "digest", lambda key, _: counting_digest(key))
+    rows = split.exact_split(spark.range(5000), "id")
+    assert hashed.value == 5000
+    assert held_out(rows) == set(sorted(range(5000), key=md5_of)[:1000])
+
+
+@pytest.mark.parametrize(("side", "first", "last"), [("test", 0, 200), ("train", 1000, 1800)])
+def test_one_side_can_be_split_again_although_its_digests_are_crowded(spark, side, first, last):
+    rows = split.exact_split(spark.range(5000), "id").where(F.col("side") == side).select("id")
+    assert held_out(split.exact_split(rows, "id")) == set(sorted(range(5000), key=md5_of)[first:last])
+
+
 def test_numbered_copies_can_be_split_exactly(spark):
     copies = split.with_row_numbers(spark.range(101).select(F.lit(1).alias("same")), "id")
     assert len(held_out(split.exact_split(copies, "id"))) == 21
