@@ -1,9 +1,11 @@
 """The forest queries on the route that large tables take."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
+from tablefit.operators import bagging
 from tablefit.operators import forest as forests
 from tablefit.plans.catalogue import all_queries
 
@@ -55,3 +57,21 @@ def test_a_large_forest_expects_less_profit_at_higher_discounts(run):
 def test_a_large_forest_learns_from_csv_files(run):
     value = run("forest_training_job").set_index("metric").metric_value
     assert value["RMSE"] ** 2 == pytest.approx(value["MSE"]) and 0.8 < value["R2"] < 1
+
+
+@pytest.fixture
+def run_both_plans(spark, run, monkeypatch):
+    """A query's result from rows shuffled into ranges of cells, and from rows summed where they lie."""
+
+    def both(name, key):
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark.range(0)), "repartitionByRange", lambda *_: pytest.fail("Rows moved"))
+            in_place = run(name)
+        monkeypatch.setattr(bagging, "MAX_GRID_SUMS", 0)
+        return [found.set_index(key).sort_index() for found in (run(name), in_place)]
+
+    return both
+
+
+def test_requests_get_the_same_answers_from_rows_summed_in_place(run_both_plans):
+    pd.testing.assert_frame_equal(*run_both_plans("forest_whatif_job", "scenario_id"), rtol=1e-9)
