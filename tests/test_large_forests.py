@@ -75,3 +75,7 @@ def run_both_plans(spark, run, monkeypatch):
 
 def test_requests_get_the_same_answers_from_rows_summed_in_place(run_both_plans):
     pd.testing.assert_frame_equal(*run_both_plans("forest_whatif_job", "scenario_id"), rtol=1e-9)
+
+
+def test_the_sweep_gives_the_same_means_from_rows_summed_in_place(run_both_plans):
+    pd.testing.assert_frame_equal(*run_both_plans("forest_discount_sweep", "discount_pct"), rtol=1e-9)
